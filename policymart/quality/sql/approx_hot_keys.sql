@@ -1,0 +1,4 @@
+SELECT field_name, field_value, count(*) AS approx_count
+FROM raw_events UNPIVOT (field_value FOR field_name IN (customer_id, policy_id))
+GROUP BY field_name, field_value
+HAVING count(*) * 500 >= (SELECT count(*) FROM raw_events)

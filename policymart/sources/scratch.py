@@ -1,0 +1,56 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table cuts lineage and survives the loss of any executor. Unlike a checkpoint it can be
+read a column at a time, and Spark knows its true size when it plans a join.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from policymart.sources import storage
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder on shared storage. It is removed when the application ends."""
+    path = storage.child(_shared_folder(spark), f"policymart-{label}-{uuid.uuid4().hex}")
+    file_system, location = storage.hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once and return them as read back from a new folder."""
+    return _write_into(new_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, but the folder is removed as soon as the block ends."""
+    folder = new_folder(rows.sparkSession, label)
+    try:
+        yield _write_into(folder, rows)
+    finally:
+        file_system, location = storage.hadoop_path(rows.sparkSession, folder)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
+def _write_into(folder: str, rows: DataFrame) -> DataFrame:
+    storage.write_table(rows, folder, mode="append")
+    return storage.read_table(rows.sparkSession, folder, rows.schema)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="policymart-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,99 @@
+"""Folders and Parquet tables addressed by Hadoop path, so that HDFS and object stores work too."""
+
+import re
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """The path of ``names`` below ``folder``."""
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def path_safe(identifier: str) -> str:
+    """Check that a caller's id can stand in a path without leaving its folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", identifier):
+        raise ValueError(f"{identifier!r} is not a valid id: use letters, digits, '.', '_' and '-'")
+    return identifier
+
+
+def escape_glob(path: str) -> str:
+    """A glob that matches only ``path``. Spark's readers take every path as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as that file system names it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isDirectory(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, along with any missing folders above it."""
+    file_system, location = hadoop_path(spark, path)
+    file_system.createNewFile(location)
+
+
+def names_matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names directly in ``folder`` that match ``glob``."""
+    return sorted(path.getName() for path in _matches(spark, folder, glob))
+
+
+def subfolders_with(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names of the folders directly in ``folder`` that hold something matching ``glob``."""
+    return sorted({path.getParent().getName() for path in _matches(spark, folder, f"*/{glob}")})
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the last write of the table at ``path`` ran to its end."""
+    return exists(spark, child(path, SUCCESS_MARKER))
+
+
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
+    """Write a Parquet table and mark it complete, whatever the cluster's default for markers."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table that `write_table` finished; a half-written one is refused."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"No completely written table at {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(escape_glob(path))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for files as they arrive.
+
+    Spark would skip files over a week older than the newest. A file that is moved into the folder
+    keeps its modification time, so that limit is lifted.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def _matches(spark: SparkSession, folder: str, glob: str) -> list[JavaObject]:
+    file_system, pattern = hadoop_path(spark, child(escape_glob(folder), glob))
+    return [status.getPath() for status in file_system.globStatus(pattern) or []]
