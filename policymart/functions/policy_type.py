@@ -18,7 +18,8 @@ _PYTHON_LITERALS = {"None": "null", "True": "true", "False": "false"}
 _NO_VALUE = ("None", "null")
 
 # Nearly all rows hold just the two keys with plain values, and need no JSON parser.
-_PLAIN_VALUE = r"""(?:None|null|'[^'\\,:\x00-\x1f]*+'|"[^"\\,:\x00-\x1f]*+")"""
+_PLAIN_STRING = r"""(?!.None|.null)(?:'[^'\\,\x00-\x1f]*+'|"[^"\\,\x00-\x1f]*+")"""
+_PLAIN_VALUE = rf"(?:{_PLAIN_STRING}|None|null)"
 _PLAIN_DICTIONARY = rf"""\A\{{(['"])type\1: ?{_PLAIN_VALUE}, ?\1brand\1: ?{_PLAIN_VALUE}\}}\z"""
 
 
@@ -38,7 +39,8 @@ def parse_policy_type(text: Column) -> Column:
     A boolean or a whole string ``None`` or ``null`` counts as no value. Text that is not exactly
     one dictionary gives two nulls.
     """
-    return F.when(text.rlike(_PLAIN_DICTIONARY), _cut_plain(text)).otherwise(_parse_any(text))
+    plain = F.when(text.rlike(_PLAIN_DICTIONARY), _cut_plain(text))
+    return plain.when(text.contains("}"), _parse_any(text))
 
 
 def is_strict_json(text: Column) -> Column:
@@ -47,12 +49,18 @@ def is_strict_json(text: Column) -> Column:
 
 
 def _cut_plain(text: Column) -> Column:
-    def unquoted(entry: Column) -> Column:
-        token = F.btrim(F.substring_index(entry, ":", -1), F.lit(" }"))
-        no_value = [f"{quote}{word}{quote}" for word in _NO_VALUE for quote in ("", "'", '"')]
-        return F.when(~token.isin(no_value), F.substr(token, F.lit(2), F.length(token) - 2))
+    def string_before(part: Column, ending: str) -> Column:
+        """The content of the quoted string that ``part`` ends with, null for a bare word."""
+        contents = (
+            F.when(
+                part.endswith(quote + ending),
+                F.substring_index(F.substring_index(part, quote, -2), quote, 1),
+            )
+            for quote in ("'", '"')
+        )
+        return F.coalesce(*contents)
 
-    return _product(unquoted(F.substring_index(text, ",", 1)), unquoted(text))
+    return _product(string_before(F.substring_index(text, ",", 1), ""), string_before(text, "}"))
 
 
 def _parse_any(text: Column) -> Column:

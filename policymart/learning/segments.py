@@ -1,7 +1,6 @@
 """Clustering customers by what they hold, claim, cancel and pay."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +17,17 @@ def segment_customers(events: DataFrame, segments: int = 6, seed: int = 0) -> Da
     The features are logged and standardised, so neither a fleet account nor the scale of premiums
     dominates the distances.
     """
+    logged = {n: F.log1p(F.greatest(F.round(n, 6), F.lit(0))) for n in SEGMENT_FEATURES}
     activity = customer_activity(events).select("customer_id", *SEGMENT_FEATURES)
-    logged = (F.log1p(F.greatest(F.round(name, 6), F.lit(0))) for name in SEGMENT_FEATURES)
-    customers = materialize(activity, "customers").withColumn("logged", feature_vector(logged))
-    if customers.isEmpty():
-        assigned = customers.withColumn("segment", F.lit(0))
-    else:
-        scaler = StandardScaler(withMean=True, inputCol="logged", outputCol="features")
-        scaled = scaler.fit(customers).transform(customers)
+    customers = materialize(activity.withColumns(logged), "customers")
+    moments = customers.agg(*(F.struct(F.avg(n), F.stddev_pop(n)) for n in logged)).first()
+    varying = [(F.col(n) - mean) / spread for n, (mean, spread) in zip(logged, moments) if spread]
+    if varying:
+        scaled = customers.withColumn("features", feature_vector(varying))
         clustering = KMeans(k=segments, seed=seed, tol=0.02, predictionCol="segment")
         assigned = clustering.fit(scaled).transform(scaled)
+    else:
+        assigned = customers.withColumn("segment", F.lit(0))
     one_row_per_segment = assigned.groupBy("segment").agg(F.count("*").alias("segment_size"))
     sized = assigned.join(F.broadcast(one_row_per_segment), "segment", "left")
     return sized.select("customer_id", "segment", "segment_size")

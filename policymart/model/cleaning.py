@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,39 +64,14 @@ def type_events(raw: DataFrame) -> DataFrame:
     """
     absent = {name: F.lit(None).cast("string") for name in EVENT_FIELDS if name not in raw.columns}
     raw = raw.withColumns(absent)
-    given = {name: (F.col(name), raw.schema[name].dataType) for name in EVENT_FIELDS}
-    text = {name: _as_text(*given[name]) for name in EVENT_FIELDS}
-
-    validated_fields = with_columns_once(
-        raw.withColumn("original", F.struct(*(text[name].alias(name) for name in EVENT_FIELDS))),
-        {
-            "event_timestamp": _as_instant(*given["event_timestamp"]),
-            "coverage_amount": _as_number(*given["coverage_amount"]),
-        },
-    )
-    stay_text = ("policy_id", "customer_id", "event_type", "policy_type", "region")
-    typed = validated_fields.withColumns(
-        {
-            **{name: text[name] for name in stay_text},
-            "premium_amount": _as_number(*given["premium_amount"]),
-            "age_of_insured": _as_number(*given["age_of_insured"]),
-            "event_date": utc_date("event_timestamp"),
-            "_product": split_policy_type(*given["policy_type"]),
-        }
-    )
+    original, validated, others = _conversions(*(raw.schema[n].dataType for n in EVENT_FIELDS))
+    typed = with_columns_once(raw.withColumn("original", original), validated).withColumns(others)
     return typed.select("*", "_product.*").drop("_product")
 
 
 def check_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Type every row, then add the list of its ``validation_issues`` and ``is_valid``."""
-    violations = rules.violations()
-    codes = F.array(*(F.when(broken, code) for code, broken in violations.items()))
-    return type_events(raw).withColumns(
-        {
-            "validation_issues": F.array_compact(codes),
-            "is_valid": ~reduce(operator.or_, violations.values()),
-        }
-    )
+    return type_events(raw).withColumns(_verdict(rules))
 
 
 def split_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> Split:
@@ -131,6 +106,37 @@ def drop_resent_copies(events: DataFrame) -> DataFrame:
     )
 
 
+# Every job starts with these expressions, and building them takes thousands of calls to the JVM.
+@cache
+def _conversions(*field_types: DataType) -> tuple[Column, dict[str, Column], dict[str, Column]]:
+    """The original text, the typed fields that validation tests, and all other typed fields."""
+    given = {name: (F.col(name), kind) for name, kind in zip(EVENT_FIELDS, field_types)}
+    text = {name: _as_text(*given[name]) for name in EVENT_FIELDS}
+    validated = {
+        "event_timestamp": _as_instant(*given["event_timestamp"]),
+        "coverage_amount": _as_number(*given["coverage_amount"]),
+    }
+    stay_text = ("policy_id", "customer_id", "event_type", "policy_type", "region")
+    others = {
+        **{name: text[name] for name in stay_text},
+        "premium_amount": _as_number(*given["premium_amount"]),
+        "age_of_insured": _as_number(*given["age_of_insured"]),
+        "event_date": utc_date("event_timestamp"),
+        "_product": split_policy_type(*given["policy_type"]),
+    }
+    return F.struct(*(text[name].alias(name) for name in EVENT_FIELDS)), validated, others
+
+
+@cache
+def _verdict(rules: Rules) -> dict[str, Column]:
+    violations = rules.violations()
+    codes = F.array(*(F.when(broken, code) for code, broken in violations.items()))
+    return {
+        "validation_issues": F.array_compact(codes),
+        "is_valid": ~reduce(operator.or_, violations.values()),
+    }
+
+
 def _is_missing(name: str) -> Column:
     return F.isnull(name) | (F.col(name) == "")
 

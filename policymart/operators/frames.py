@@ -1,12 +1,16 @@
 """Small reshaping helpers."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Spark cuts files into splits of at least 4 MB, but far less compressed text keeps a core busy.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_A_TASK_BYTES = 256 * 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and null where a frame lacks one."""
@@ -26,15 +30,8 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
-    present = set(rows.columns)
-    return rows.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
+    return rows.withColumns(absent).to(schema)
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -45,8 +42,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     columns still reach the scan, and so run before the costly work.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    others = [rows[f"`{name}`"] for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(computed)))
+    replaced = [rows[name] for name in columns if name in rows.columns]
+    return rows.select("*", F.inline(F.array(computed))).drop(*replaced)
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:
@@ -59,6 +56,14 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
     return F.expr(f"`{day}` IN ({listed})") if found else F.lit(False)
 
 
+def spread_if_small(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every core a share of an input that is too small for Spark to split among them all."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    parts = min(cores, size // _WORTH_A_TASK_BYTES)
+    return rows.repartition(parts, *by) if parts > size // _SMALLEST_SPLIT_BYTES + 1 else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: the file size for a stored table, and cautious for anything else."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -15,9 +15,17 @@ from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.events import RENEWAL, is_lifecycle, is_type
 from policymart.model.marts import renewals_mart, status_mart
 from policymart.model.star import DIMENSIONS, build_fact, highest_key
-from policymart.operators.frames import on_days_of, union_all
+from policymart.operators.frames import conform, on_days_of, union_all
 from policymart.operators.joins import lookup, null_safe_join
-from policymart.schemas import MART_TABLES, QUARANTINE, RAW_EVENTS, RENEWALS_MART, STATUS_MART
+from policymart.schemas import (
+    CLEAN,
+    FACT,
+    MART_TABLES,
+    QUARANTINE,
+    RAW_EVENTS,
+    RENEWALS_MART,
+    STATUS_MART,
+)
 from policymart.session import run_together
 from policymart.sources.journal import JournalEntry
 from policymart.sources.warehouse import Warehouse
@@ -32,14 +40,29 @@ def merge_delivery(
     delivery_id: str | None = None,
     rules: Rules = STANDARD_RULES,
 ) -> "Merge":
-    """Bring the fact and dimensions up to date, and the marts and quarantine if they are stored.
+    """Bring the fact, the dimensions and every other table that the warehouse has up to date.
 
     ``delivery`` holds raw events with file and line. It is known by ``delivery_id``, by default a
     digest of its rows. Merging it again changes nothing, or finishes a merge that was interrupted.
     """
     entry = JournalEntry(warehouse, f"merge-{delivery_id or _digest(delivery)}")
     merge = Merge(warehouse, entry)
-    entry.run(partial(merge.prepare, delivery, rules), merge.apply)
+
+    def replace_files(name: str, rows: DataFrame, files: DataFrame) -> None:
+        stored = warehouse.read(name)
+        entry.save(name, _other_files(stored, files).union(conform(rows, stored.schema)))
+
+    def prepare() -> None:
+        clean, rejected = split_events(delivery, rules)
+        files = entry.save("files", delivery.select("source_file").distinct())
+        steps = {
+            name: partial(replace_files, name, rows, files)
+            for name, rows in {CLEAN: clean, QUARANTINE: rejected}.items()
+            if warehouse.has(name)
+        }
+        run_together(warehouse.spark, {FACT: partial(merge.prepare, clean, files), **steps})
+
+    entry.run(prepare, merge.apply)
     warehouse.publish()
     return merge
 
@@ -55,17 +78,14 @@ class Merge:
         self._warehouse = warehouse
         self._entry = entry
 
-    def prepare(self, delivery: DataFrame, rules: Rules) -> None:
-        """Work out every change and save it in the journal."""
+    def prepare(self, clean: DataFrame, files: DataFrame) -> None:
+        """Save in the journal what changes when ``clean`` takes the place of the rows of ``files``."""
         spark = self._warehouse.spark
-        clean, rejected = split_events(delivery, rules)
-        files = self._entry.save("files", delivery.select("source_file").distinct())
         found = run_together(
             spark,
             {
                 "added": partial(self._prepare_added_rows, clean),
                 "withdrawn": partial(self._prepare_withdrawn_rows, files),
-                "quarantine": partial(self._prepare_quarantine, rejected, files),
             },
         )
         added, withdrawn = found["added"], found["withdrawn"]
@@ -80,7 +100,7 @@ class Merge:
         """Copy the saved changes into the warehouse."""
         warehouse, entry = self._warehouse, self._entry
         writes = {name: partial(self._add_members, name) for name in DIMENSIONS}
-        for name in filter(entry.has, (*MART_TABLES, QUARANTINE)):
+        for name in filter(entry.has, (*MART_TABLES, CLEAN, QUARANTINE)):
             writes[name] = partial(warehouse.write, name, entry.saved(name), entry.run_id)
         rewritten = entry.saved("segments")
         for segment in _segments_of(entry.saved("withdrawn").unionByName(entry.saved("added"))):
@@ -141,12 +161,6 @@ class Merge:
         segments = _segments_of(withdrawn)
         return self._entry.save("withdrawn", withdrawn.where(F.col("segment").isin(segments)))
 
-    def _prepare_quarantine(self, rejected: DataFrame, files: DataFrame) -> None:
-        if self._warehouse.has(QUARANTINE):
-            stored = self._warehouse.read(QUARANTINE)
-            merged = union_all([_other_files(stored, files), rejected])
-            self._entry.save(QUARANTINE, merged.select(*stored.columns))
-
     def _prepare_segments(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
         neighbours = surviving.where(F.col("segment").isin(_segments_of(moved)))
         self._entry.save("segments", neighbours.unionByName(added))

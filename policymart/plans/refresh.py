@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from policymart.model.build import model_columns, with_lineage
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
+from policymart.model.events import INPUT_ORDER
 from policymart.model.marts import MARTS
 from policymart.model.star import DIMENSIONS, build_fact
-from policymart.operators.frames import union_labelled
+from policymart.operators.frames import spread_if_small, union_labelled
 from policymart.schemas import CLEAN, FACT, MODEL_TABLES, QUARANTINE, TABLE_SCHEMAS
 from policymart.session import run_together
 from policymart.sources import json_lines, storage
@@ -147,7 +148,7 @@ def load_extract(
                 store_pending({FACT: partial(fact_of, events)})
         store_pending({name: partial(mart, name) for name in MARTS})
 
-    split = split_events(with_lineage(raw), rules)
+    split = split_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
     sides = {CLEAN: lambda: split.clean, QUARANTINE: lambda: split.quarantine}
     run_together(
         warehouse.spark,

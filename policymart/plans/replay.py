@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events
 from policymart.model.events import INPUT_ORDER
 from policymart.operators.joins import null_safe_join
-from policymart.schemas import EVENT_FIELDS, QUARANTINE, TYPED_FIELDS
+from policymart.plans.merge import Merge
+from policymart.schemas import CLEAN, EVENT_FIELDS, FACT, QUARANTINE, TYPED_FIELDS
 from policymart.sources.journal import JournalEntry
 from policymart.sources.warehouse import Warehouse
 
@@ -14,25 +15,33 @@ from policymart.sources.warehouse import Warehouse
 def replay_quarantine(
     warehouse: Warehouse, fixes: DataFrame, replay_id: str, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Move the quarantined rows that ``fixes`` mend to the stored clean events.
+    """Release the quarantined rows that ``fixes`` mend into the stored clean events and model.
 
     Rows that still fail stay in the quarantine as they were, so pass all fixes filed so far. No row
     is released twice, whether the same replay is restarted or a later one follows. The result has
     one row for each row that was in the quarantine, with its values and issues after fixing.
     """
     entry = JournalEntry(warehouse, f"replay-{replay_id}")
+    merge = Merge(warehouse, entry)
 
     def prepare() -> None:
-        entry.save("outcome", apply_fixes(warehouse.read(QUARANTINE), fixes, rules))
+        outcome = entry.save("outcome", apply_fixes(warehouse.read(QUARANTINE), fixes, rules))
+        if warehouse.has(FACT):
+            no_files = outcome.select("source_file").limit(0)
+            merge.prepare(outcome.where("recovered"), no_files)
 
     def apply() -> None:
         outcome = entry.saved("outcome")
-        warehouse.release_clean_events(replay_id, outcome.where("recovered"))
+        if warehouse.has(FACT):
+            merge.apply()
+        if warehouse.has(CLEAN):
+            warehouse.release_clean_events(replay_id, outcome.where("recovered"))
         remaining = outcome.where(~F.col("recovered")).select("quarantined.*")
         warehouse.write(QUARANTINE, remaining, entry.run_id)
 
     entry.run(prepare, apply)
-    return entry.saved("outcome").drop("quarantined")
+    warehouse.publish()
+    return entry.saved("outcome").drop("quarantined", "event_date")
 
 
 def apply_fixes(quarantine: DataFrame, fixes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -56,6 +65,7 @@ def apply_fixes(quarantine: DataFrame, fixes: DataFrame, rules: Rules = STANDARD
         F.col("is_valid").alias("recovered"),
         "validation_issues",
         *TYPED_FIELDS,
+        "event_date",
         "quarantined",
     )
 

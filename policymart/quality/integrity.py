@@ -13,6 +13,9 @@ from policymart.schemas import FACT, RENEWALS_MART, STATUS_MART
 from policymart.sources.scratch import materialize
 from policymart.sources.warehouse import Warehouse
 
+# If one of these fails, the load is broken. The other checks measure what the senders delivered.
+STRUCTURAL_CHECKS = ("event_key_unique", "foreign_keys_exist", "daily_counts_match")
+
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """One row per check, with the rows checked and failed. A failed check stops no other."""

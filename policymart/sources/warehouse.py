@@ -8,7 +8,7 @@
     journal/                                  prepared merges and replays
 
 The fact is partitioned three ways. ``event_type`` and ``event_year`` serve queries, and within
-them files are clustered by month and product type. ``segment`` serves merges: it is a range of
+them rows are sorted by product type and time. ``segment`` serves merges: it is a range of
 ``event_sk``, so the rows of one input file lie together and can be replaced without rewriting the
 rest. Readers see none of the added columns.
 """
@@ -157,17 +157,9 @@ class Warehouse:
         """Add partition columns and cluster the rows. Rebalancing splits oversized clusters."""
         if name == FACT:
             partition = _PARTITION_COLUMNS[FACT]
-            added = {
-                "segment": self.segment_of_event(),
-                "event_year": F.year("event_date"),
-                "event_month": F.month("event_date"),
-            }
-            return (
-                rows.withColumns(added)
-                .hint("rebalance", *partition, "event_month", "product_type")
-                .drop("event_month")
-                .sortWithinPartitions(*partition, "product_type", "event_timestamp")
-            )
+            added = {"segment": self.segment_of_event(), "event_year": F.year("event_date")}
+            clustered = rows.withColumns(added).hint("rebalance", *partition)
+            return clustered.sortWithinPartitions(*partition, "product_type", "event_timestamp")
         if name == STATUS_MART:
             return rows.sortWithinPartitions("status", "policy_sk")
         if name == RENEWALS_MART:

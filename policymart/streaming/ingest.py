@@ -71,12 +71,12 @@ def first_copies(events: DataFrame, folder: str, keep: Sequence[str] = EVENT_DET
     them before the shuffle. An event is new if every copy so far came in the current batch.
     """
     # In a stream this is the time of the batch, and stays the same if the batch is run again.
-    batch_time = F.current_timestamp()
+    timed = events.withColumn("batch_time", F.current_timestamp())
     firsts = (
-        events.groupBy(*EVENT_IDENTITY)
+        timed.groupBy(*EVENT_IDENTITY)
         .agg(
             F.min(F.struct(*INPUT_ORDER, *keep)).alias("first"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
         .where("is_new")
         .select(*EVENT_IDENTITY, "first.*")

@@ -1,4 +1,4 @@
-"""Comparing Spark results with those of DuckDB, regardless of row order."""
+"""Reading Spark results in tests, and comparing them regardless of row order."""
 
 import math
 from pathlib import Path
@@ -21,6 +21,20 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as sorted tuples with nulls last and instants in UTC."""
+    table = (frame.select(*columns) if columns else frame).toArrow()
+    found = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after running it, so with the choices made at run time."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows. Doubles may differ by the noise of their summation order."""
     actual, expected = _comparable(actual), _comparable(expected)
@@ -35,8 +49,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
                 raise AssertionError(f"{name} differs:\n  got    {got}\n  wanted {wanted}")
 
 
-def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+def _comparable(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     fields = [
         pa.field(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type)
         for f in table.schema
