@@ -5,19 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from policymart.analytics.lifecycle import active_spells
 from policymart.functions.aggregates import first_known
 from policymart.functions.dates import MICROS_PER_DAY, in_year, micros_between, midnight, utc_date
 from policymart.model.events import (
     CLAIM,
     INPUT_ORDER,
     PURCHASE,
+    happened_before,
+    is_activating,
     is_lifecycle,
     is_type,
     policy_timeline,
     status_after,
 )
-from policymart.operators.ordering import Ordering, previous
+from policymart.operators.ordering import Ordering, following, previous
 
 
 def claims_timeline(events: DataFrame) -> Ordering:
@@ -100,14 +101,19 @@ def join_claim_runs(runs: DataFrame, gap_days: int = 7) -> DataFrame:
 
 
 def claim_frequency_by_segment(events: DataFrame, year: int) -> DataFrame:
-    """A year's claims per policy-year of exposure, for each product type and region."""
+    """A year's claims per policy-year of exposure, for each product type and region.
+
+    A policy is exposed from each purchase or renewal until its next lifecycle event.
+    """
     start, end = date(year, 1, 1), date(year + 1, 1, 1)
     covered = micros_between(
-        F.greatest("started_at", midnight(start)), F.least("ended_at", midnight(end))
+        F.greatest("event_timestamp", midnight(start)), F.least("next_at", midnight(end))
     )
+    lifecycle = events.where(is_lifecycle() & happened_before(end))
     exposure = (
-        active_spells(events)
-        .where(covered > 0)
+        policy_timeline(lifecycle)
+        .scan(lifecycle, next_at=following("event_timestamp"))
+        .where(is_activating() & (covered > 0))
         .groupBy("policy_id")
         .agg((F.sum(covered) / ((end - start).days * MICROS_PER_DAY)).alias("years"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from policymart.model.events import INPUT_ORDER, RENEWAL, is_type
 from policymart.operators.sampling import smallest_lots
 from policymart.sources import storage
+from policymart.sources.scratch import materialize
 
 # 2**14 registers take at most about 8 kB per sketch and give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -60,8 +61,7 @@ def audit_sample(events: DataFrame, seed: str, one_in: int = 100) -> DataFrame:
 
     An event's lot is the SHA-256 of ``seed:source_file:source_pos``, and the smallest lots win.
     """
-    lot = F.sha2(F.concat_ws(":", F.lit(seed), "source_file", F.col("source_pos").cast("string")), 256)
+    lot = F.sha2(F.concat_ws(":", F.lit(seed), *INPUT_ORDER), 256)
     strata = ["event_type", "product_type"]
-    return smallest_lots(events, strata, lot, one_in, INPUT_ORDER).select(
-        *INPUT_ORDER, *strata, "policy_id", "premium_amount", "stratum_size", "sample_size"
-    )
+    listed = materialize(events.select(*INPUT_ORDER, *strata, "policy_id", "premium_amount"), "lots")
+    return smallest_lots(listed, strata, lot, one_in, INPUT_ORDER)

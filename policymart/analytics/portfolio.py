@@ -10,9 +10,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policymart.analytics.lifecycle import active_spells
 from policymart.functions.aggregates import first_known
-from policymart.functions.dates import each_day, each_month, months_apart, utc_date
+from policymart.functions.dates import each_day, each_month, months_apart
 from policymart.model.events import (
     CANCELLATION,
     EVENT_ORDER,
@@ -29,12 +28,6 @@ from policymart.operators.ordering import previous
 from policymart.sources.scratch import materialize
 
 
-def policy_segments(events: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Every policy with the values of ``attributes`` that the policy dimension gives it."""
-    firsts = (first_known(name, INPUT_ORDER).alias(name) for name in attributes)
-    return events.groupBy("policy_id").agg(*firsts)
-
-
 def active_policies_daily(events: DataFrame, year: int) -> DataFrame:
     """The policies in force at the end of every day of a year, per product type."""
     first, last = F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))
@@ -42,7 +35,7 @@ def active_policies_daily(events: DataFrame, year: int) -> DataFrame:
     states = _period_ends(events, day, before=date(year + 1, 1, 1))
     changes = states.select("policy_id", "report_date", _change_in_force("report_date"))
     daily = (
-        policy_segments(events, ["product_type"])
+        _product_types(events)
         .join(changes.where(F.col("change") != 0), "policy_id", "left")
         .groupBy("product_type", "report_date")
         .agg(F.sum("change").alias("change"))
@@ -90,26 +83,30 @@ def active_customers_monthly(events: DataFrame, year: int) -> DataFrame:
 
 def movement_monthly(events: DataFrame, year: int) -> DataFrame:
     """Per month and product type, the way from the opening to the closing count of policies."""
-    months = each_month(F.lit(date(year - 1, 12, 1)), F.lit(date(year, 12, 1)))
-
-    def movement(kind: Column, instant: str) -> Column:
-        # Everything earlier is booked to the December before, which gives January its opening count.
-        month = F.greatest(F.trunc(utc_date(instant), "month"), F.lit(date(year - 1, 12, 1)))
-        return F.when(F.isnotnull(instant), F.struct(kind.alias("kind"), month.alias("report_month")))
-
-    opening = F.when(F.col("spell_no") == 1, "new").otherwise("reactivated")
-    movements = F.array(movement(opening, "started_at"), movement(F.lit("cancelled"), "ended_at"))
-    kinds = ("new", "reactivated", "cancelled")
-    monthly = (
-        policy_segments(events, ["product_type"])
-        .join(
-            active_spells(events)
-            .select("policy_id", F.inline(F.array_compact(movements)))
-            .groupBy("policy_id", "report_month")
-            .agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds)),
-            "policy_id",
-            "left",
+    # Everything earlier is booked to the December before, which gives January its opening count.
+    december = F.lit(date(year - 1, 12, 1))
+    months = each_month(december, F.lit(date(year, 12, 1)))
+    month = F.greatest(F.trunc("event_date", "month"), december).alias("report_month")
+    kinds = {
+        "new": is_activating() & F.isnull("ever_active"),
+        "reactivated": is_activating() & F.col("ever_active") & ~F.col("was_active"),
+        "cancelled": is_type(CANCELLATION) & F.col("was_active"),
+    }
+    lifecycle = events.where(is_lifecycle() & happened_before(date(year + 1, 1, 1)))
+    movements = (
+        policy_timeline(lifecycle)
+        .scan(
+            lifecycle,
+            was_active=previous(is_activating()),
+            ever_active=previous(F.when(is_activating(), True)),
         )
+        .where(~is_activating().eqNullSafe(F.col("was_active")))
+        .groupBy("policy_id", month)
+        .agg(*(F.count_if(happens).alias(kind) for kind, happens in kinds.items()))
+    )
+    monthly = (
+        _product_types(events)
+        .join(movements, "policy_id", "left")
         .groupBy("product_type", "report_month")
         .agg(*(F.sum(kind).alias(f"{kind}_count") for kind in kinds))
     )
@@ -193,6 +190,12 @@ def survival_curve(events: DataFrame, until: date) -> DataFrame:
     )
 
 
+def _product_types(events: DataFrame) -> DataFrame:
+    """Every policy with the product type that the policy dimension gives it."""
+    product_type = first_known("product_type", INPUT_ORDER).alias("product_type")
+    return events.groupBy("policy_id").agg(product_type)
+
+
 def _period_ends(events: DataFrame, period: Column, before: date) -> DataFrame:
     """Each policy's state at the end of every period in which it has a lifecycle event."""
     state = F.struct(*EVENT_ORDER, is_activating().alias("in_force"), "customer_id")

@@ -32,24 +32,32 @@ def premium_cube(events: DataFrame) -> DataFrame:
     ``rollup_level`` tells totals from real nulls: it adds 8, 4, 2 and 1 for those left out.
     """
     axes = ["event_year", *RATING_FACTORS]
-    # Each row is expanded 16 times, so a customer's events are folded together first.
-    per_customer = (
+    sums = [F.sum(name).alias(name) for name in ("event_count", "priced", "premium_total")]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1)))
+    rolled_up = {
+        axis: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(axis))
+        for bit, axis in enumerate(reversed(axes))
+    }
+    # ``cube`` with a distinct count would shuffle every row 16 times. Here each customer's cells are
+    # brought together first, so the levels are expanded and folded again within the task.
+    return (
         events.where(is_activating())
         .groupBy(F.year("event_date").alias("event_year"), *RATING_FACTORS, "customer_id")
         .agg(
-            F.count("*").alias("events"),
+            F.count("*").alias("event_count"),
             F.count("premium_amount").alias("priced"),
-            F.sum("premium_amount").alias("premium"),
+            F.sum("premium_amount").alias("premium_total"),
         )
+        .repartition("customer_id")
+        .withColumn("rollup_level", levels)
+        .withColumns(rolled_up)
+        .groupBy("rollup_level", *axes, "customer_id")
+        .agg(*sums)
+        .groupBy("rollup_level", *axes)
+        .agg(sums[0], F.count("*").alias("customer_count"), *sums[1:])
+        .withColumn("premium_mean", F.try_divide("premium_total", "priced"))
+        .drop("priced")
     )
-    totals = per_customer.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rollup_level"),
-        F.sum("events").alias("event_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
-        F.sum("premium").alias("premium_total"),
-        F.try_divide(F.sum("premium"), F.sum("priced")).alias("premium_mean"),
-    )
-    return totals.select("rollup_level", *totals.drop("rollup_level").columns)
 
 
 def price_changes(events: DataFrame) -> DataFrame:
@@ -96,9 +104,7 @@ def renewals_year_over_year(events: DataFrame, year: int) -> DataFrame:
     renewals = events.where(is_type(RENEWAL) & both_years).withColumn(
         "month", F.trunc("event_date", "month")
     )
-    monthly = exact_quantiles(
-        renewals, ["month", "product_type"], "premium_amount", {"median": 0.5}, INPUT_ORDER
-    )
+    monthly = exact_quantiles(renewals, ["month", "product_type"], "premium_amount", {"median": 0.5})
 
     def of_year(name: str, wanted: int) -> Column:
         return F.max(F.when(F.year("month") == wanted, F.col(name)))
@@ -118,12 +124,12 @@ def premium_outliers(events: DataFrame, fence_width: float = 3.0) -> DataFrame:
     """Premiums over ``fence_width`` interquartile ranges beyond their product's yearly quartiles."""
     group = ["product_type", "event_year"]
     premium = F.col("premium_amount")
-    written = events.where(is_activating()).select(
-        *INPUT_ORDER, "policy_id", "product_type", F.year("event_date").alias("event_year"), premium
-    )
-    quartiles = exact_quantiles(
-        written, group, "premium_amount", {"q1": 0.25, "q3": 0.75}, INPUT_ORDER
+    year = F.year("event_date").alias("event_year")
+    written = materialize(
+        events.where(is_activating()).select(*INPUT_ORDER, "policy_id", "product_type", year, premium),
+        "written-premiums",
     )
+    quartiles = exact_quantiles(written, group, "premium_amount", {"q1": 0.25, "q3": 0.75})
     fences = materialize(quartiles.drop("row_count"), "quartiles")
     reach = fence_width * (F.col("q3") - F.col("q1"))
     side = F.when(F.col("q1") - reach - premium > _FENCE_SLACK, "low").when(

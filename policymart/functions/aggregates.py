@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 def first_known(value: Column | str, order: Sequence[Column | str]) -> Column:
     """The group's first non-null ``value`` in ``order``."""
-    return F.min_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+    return F.min(_placed(value, order))["_value"]
 
 
 def last_known(value: Column | str, order: Sequence[Column | str]) -> Column:
     """The group's last non-null ``value`` in ``order``."""
-    return F.max_by(value, F.when(F.isnotnull(value), F.struct(*order)))
+    return F.max(_placed(value, order))["_value"]
+
+
+def _placed(value: Column | str, order: Sequence[Column | str]) -> Column:
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))

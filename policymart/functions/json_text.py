@@ -54,6 +54,16 @@ def parse_record(line: Column, fields: StructType) -> Column:
     return parse_object(_quote_non_finite(line), fields)
 
 
+def skeleton(line: Column) -> Column:
+    """A line with its plain string values emptied and its plain numbers set to 0.
+
+    Keys, kinds of value and any syntax errors stay, so a file's lines have few distinct skeletons.
+    """
+    plain_value = rf'(?s)({_DOUBLE_QUOTED})(?:( *+: *+")[^"\\\x00-\x1f]*+("))?'
+    emptied = F.regexp_replace(line, plain_value, "$1$2$3")
+    return replace_unquoted(emptied, r": *+-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])", ":0")
+
+
 def value_kinds(record: Column) -> Column:
     """The top-level keys of a well-formed record, as an array of ``(key, kind)``.
 
@@ -66,9 +76,7 @@ def value_kinds(record: Column) -> Column:
 
     def last_of_each_key(latest_first: Column) -> Column:
         keys = latest_first["key"]
-        distinct = F.filter(latest_first, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
-        no_repeats = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.when(no_repeats, latest_first).otherwise(distinct)
+        return F.filter(latest_first, lambda e, i: F.array_position(keys, e["key"]) == i + 1)
 
     def describe(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)

@@ -17,8 +17,10 @@ _FIELDS = StructType().add("type", StringType()).add("brand", StringType())
 _PYTHON_LITERALS = {"None": "null", "True": "true", "False": "false"}
 _NO_VALUE = ("None", "null")
 
+_IN_BRACES = r"(?sU)\A\s*+(\{.*\})\s*+\z"
+
 # Nearly all rows hold just the two keys with plain values, and need no JSON parser.
-_PLAIN_STRING = r"""(?!.None|.null)(?:'[^'\\,\x00-\x1f]*+'|"[^"\\,\x00-\x1f]*+")"""
+_PLAIN_STRING = r"""(?!.(?:None|null)['"])(?:'[^'\\,\x00-\x1f]*+'|"[^"\\,\x00-\x1f]*+")"""
 _PLAIN_VALUE = rf"(?:{_PLAIN_STRING}|None|null)"
 _PLAIN_DICTIONARY = rf"""\A\{{(['"])type\1: ?{_PLAIN_VALUE}, ?\1brand\1: ?{_PLAIN_VALUE}\}}\z"""
 
@@ -40,7 +42,7 @@ def parse_policy_type(text: Column) -> Column:
     one dictionary gives two nulls.
     """
     plain = F.when(text.rlike(_PLAIN_DICTIONARY), _cut_plain(text))
-    return plain.when(text.contains("}"), _parse_any(text))
+    return plain.when(text.rlike(_IN_BRACES), _parse_any(text))
 
 
 def is_strict_json(text: Column) -> Column:
@@ -64,7 +66,7 @@ def _cut_plain(text: Column) -> Column:
 
 
 def _parse_any(text: Column) -> Column:
-    body = F.regexp_extract(text, r"(?sU)\A\s*+(\{.*\})\s*+\z", 1)
+    body = F.regexp_extract(text, _IN_BRACES, 1)
     body = F.regexp_replace(body, r",[ \t\r\n]*+\}\z", "}")
     for python_word, json_word in _PYTHON_LITERALS.items():
         body = replace_unquoted(body, python_word, json_word)

@@ -28,9 +28,19 @@ def common_levels(rows: DataFrame, attributes: Sequence[str]) -> dict[str, list[
     return {name: sorted(r.value for r in found if r.attribute == name) for name in attributes}
 
 
-def indicators(attribute: str, levels: Iterable[str]) -> list[Column]:
-    """One 0/1 feature per level. Null, rare and unseen values have all zeros."""
-    return [F.col(attribute).eqNullSafe(level).cast("double") for level in levels]
+def per_level(attribute: str, levels: Sequence[str], *values: Column) -> Column:
+    """An array with one block per level: ``values`` in the row's own block and zeros elsewhere.
+
+    Null, rare and unseen values share a first block. Without ``values`` this is a one-hot code.
+    """
+    block = _doubles(values or [F.lit(1)])
+    place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(attribute))
+    before = F.zeroifnull(place).cast("int")
+
+    def zeros(blocks: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), blocks * max(len(values), 1))
+
+    return F.concat(zeros(before), block, zeros(len(levels) - before))
 
 
 def age_in_decades() -> Column:
@@ -43,6 +53,10 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def feature_vector(features: Iterable[Column]) -> Column:
-    """The features as an ML vector, with 0 for null."""
-    return array_to_vector(F.array(*(F.coalesce(f.cast("double"), F.lit(0.0)) for f in features)))
+def feature_vector(numbers: Iterable[Column], blocks: Iterable[Column] = ()) -> Column:
+    """An ML vector of single ``numbers``, with 0 for null, followed by `per_level` arrays."""
+    return array_to_vector(F.concat(_doubles(numbers), *blocks))
+
+
+def _doubles(numbers: Iterable[Column]) -> Column:
+    return F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers))

@@ -14,13 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.analytics.pricing import RATING_FACTORS
-from policymart.functions.aggregates import last_known
 from policymart.learning.features import (
     age_in_decades,
     clamp,
     common_levels,
     feature_vector,
-    indicators,
+    per_level,
 )
 from policymart.model.events import (
     CANCELLATION,
@@ -87,20 +86,21 @@ def _books(events: DataFrame, cutoff: date) -> DataFrame:
     both_dates = F.array(F.add_months(F.lit(cutoff), -12), F.lit(cutoff))
     days_ago = F.datediff("as_of", "event_date")
     past = days_ago > 0
-
-    def last(value: Column) -> Column:
-        return last_known(F.when(past, value), EVENT_ORDER)
-
     log_price = F.when(is_activating(), F.log("premium_amount"))
+    decision = F.struct(*EVENT_ORDER, is_activating().alias("active"), log_price.alias("price"))
+    decided = F.max(F.when(past & is_lifecycle(), decision))
+    # The policy is described by its latest event that names all rating factors, if it has one.
+    is_complete = F.concat(*RATING_FACTORS).isNotNull()
+    description = F.struct(is_complete, "event_date", *RATING_FACTORS, age_in_decades().alias("age"))
+    described = F.max(F.when(past, description))
     return (
         events.withColumn("as_of", F.explode(both_dates))
         .where(F.col("event_date") < F.add_months("as_of", 12))
         .groupBy("policy_id", "as_of")
         .agg(
-            last(F.when(is_lifecycle(), is_activating())).alias("active"),
-            *(last(F.col(name)).alias(name) for name in RATING_FACTORS),
-            last(age_in_decades()).alias("age"),
-            (last(log_price) - F.avg(F.when(past, log_price))).alias("price_rise"),
+            decided["active"].alias("active"),
+            *(described[name].alias(name) for name in (*RATING_FACTORS, "age")),
+            (decided["price"] - F.avg(F.when(past, log_price))).alias("price_rise"),
             F.min(F.when(past & is_lifecycle(), days_ago)).alias("idle_days"),
             F.max(days_ago).alias("known_days"),
             F.count_if(past & is_type(CLAIM)).alias("past_claims"),
@@ -117,12 +117,12 @@ def _features(levels: dict[str, list[str]]) -> Column:
     known_years = clamp(F.col("known_days") / _YEAR_DAYS, 0, 5)
     return feature_vector(
         [
-            *(feature for name in RATING_FACTORS for feature in indicators(name, levels[name])),
             *(F.col("idle_days") > step for step in _IDLE_STEPS),
             F.col("age"),
             clamp(F.col("price_rise"), -0.3, 0.3),
             F.least(known_years, F.lit(1)),
             F.log1p(F.least(F.col("past_claims") / (known_years + 1), F.lit(_ORDINARY_CLAIMS))),
             F.col("cancelled_before"),
-        ]
+        ],
+        [per_level(name, levels[name]) for name in RATING_FACTORS],
     )

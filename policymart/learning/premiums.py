@@ -14,7 +14,7 @@ from policymart.learning.features import (
     clamp,
     common_levels,
     feature_vector,
-    indicators,
+    per_level,
 )
 from policymart.model.cleaning import drop_resent_copies
 from policymart.model.events import (
@@ -102,16 +102,10 @@ def price_sensitivity(
 def _price_features(levels: dict[str, list[str]]) -> Column:
     age = age_in_decades()
     log_coverage = clamp(F.log("coverage_amount"), 0, 25)
-    products = indicators("product_type", levels["product_type"])
-    per_product = (age, age * age, log_coverage.isNull().cast("double"))
+    per_product = per_level("product_type", levels["product_type"], age, age * age, log_coverage.isNull())
     return feature_vector(
-        [
-            *(feature for name in RATING_FACTORS for feature in indicators(name, levels[name])),
-            log_coverage,
-            log_coverage.isNull(),
-            F.col("trend"),
-            *(product * feature for product in products for feature in per_product),
-        ]
+        [log_coverage, log_coverage.isNull(), F.col("trend")],
+        [*(per_level(name, levels[name]) for name in RATING_FACTORS), per_product],
     )
 
 

@@ -76,7 +76,11 @@ def check_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
 
 def split_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> Split:
     """Separate the events that pass every rule from the rest, which keep their reasons."""
-    checked = check_events(raw, rules)
+    return split_checked(check_events(raw, rules))
+
+
+def split_checked(checked: DataFrame) -> Split:
+    """Separate rows that `check_events` has already judged."""
     return Split(
         clean=checked.where("is_valid").drop("is_valid", "validation_issues", "original"),
         quarantine=checked.where(~F.col("is_valid")).drop("is_valid"),

@@ -4,17 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from policymart.model.events import (
-    EVENT_ORDER,
-    INPUT_ORDER,
-    RENEWAL,
-    deciding_events,
-    is_type,
-    status_after,
-)
+from policymart.model.events import EVENT_ORDER, RENEWAL, deciding_events, is_type, status_after
 from policymart.operators.quantiles import exact_quantiles
 from policymart.schemas import RENEWALS_MART, STATUS_MART, TABLE_SCHEMAS
 
+DAILY_GROUP = ("event_date", "product_type")
+
 # The fact has no line numbers, but event_sk follows them within each file, even after a merge.
 _FACT_EVENT_ORDER = ("event_timestamp", "source_file", "event_sk")
 
@@ -33,15 +28,11 @@ def policy_status(
     )
 
 
-def renewals_daily(events: DataFrame, row_id: Sequence[str] = INPUT_ORDER) -> DataFrame:
+def renewals_daily(events: DataFrame, by: Sequence[str] = DAILY_GROUP) -> DataFrame:
     """The number of renewals and their exact median premium, per day and product type."""
-    return exact_quantiles(
-        events.where(is_type(RENEWAL)),
-        ["event_date", "product_type"],
-        "premium_amount",
-        {"median_premium": 0.5},
-        row_id,
-    ).withColumnRenamed("row_count", "renewal_count")
+    renewals = events.where(is_type(RENEWAL))
+    daily = exact_quantiles(renewals, by, "premium_amount", {"median_premium": 0.5})
+    return daily.withColumnRenamed("row_count", "renewal_count")
 
 
 def status_mart(fact: DataFrame) -> DataFrame:
@@ -50,9 +41,4 @@ def status_mart(fact: DataFrame) -> DataFrame:
     return status.select(*TABLE_SCHEMAS[STATUS_MART].names)
 
 
-def renewals_mart(fact: DataFrame) -> DataFrame:
-    """The daily renewal mart of a fact table."""
-    return renewals_daily(fact, row_id=["event_sk"])
-
-
-MARTS = {STATUS_MART: status_mart, RENEWALS_MART: renewals_mart}
+MARTS = {STATUS_MART: status_mart, RENEWALS_MART: renewals_daily}

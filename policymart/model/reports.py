@@ -60,8 +60,8 @@ def renewals_by_type(events: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
 
 def median_renewal_by_day(events: DataFrame, product_type: str = REPORT_PRODUCT_TYPE) -> DataFrame:
     """The number and median premium of one product type's renewals on each day, by date."""
-    daily = renewals_daily(events.where(F.col("product_type").eqNullSafe(product_type)))
-    return _by_date(daily.drop("product_type"))
+    of_product = events.where(F.col("product_type").eqNullSafe(product_type))
+    return _by_date(renewals_daily(of_product, by=["event_date"]))
 
 
 def product_label() -> Column:

@@ -23,7 +23,6 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
-    row_id: Sequence[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
     """Per key, ``row_count`` and one column for each named quantile of ``value``.
@@ -32,12 +31,13 @@ def exact_quantiles(
     ``row_count`` only, and a group without any value has null quantiles. If ``rows`` is already
     aggregated, ``weight`` names the column that says how many rows each one stands for.
     """
-    histogram = (
+    histogram = materialize(
         rows.groupBy(*keys, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_count", F.when(F.isnotnull(value), F.col("_rows")).otherwise(0))
+        .withColumn("_count", F.when(F.isnotnull(value), F.col("_rows")).otherwise(0)),
+        "value-counts",
     )
-    ranked = Ordering.of(rows, keys, [value], row_id).scan(
+    ranked = Ordering.of(histogram, keys, [value]).scan(
         histogram, _below=sum_before("_count"), _size=total("_count")
     )
     return ranked.groupBy(*keys).agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from policymart.model.build import model_columns
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.events import RENEWAL, is_lifecycle, is_type
-from policymart.model.marts import renewals_mart, status_mart
+from policymart.model.marts import renewals_daily, status_mart
 from policymart.model.star import DIMENSIONS, build_fact, highest_key
 from policymart.operators.frames import conform, on_days_of, union_all
 from policymart.operators.joins import lookup, null_safe_join
@@ -194,7 +194,7 @@ class Merge:
     def _prepare_renewals(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
         stored = self._entry.save("previous_renewals", self._warehouse.read(RENEWALS_MART))
         affected = on_days_of(moved.where(is_type(RENEWAL)), "event_date")
-        restated = renewals_mart(surviving.unionByName(added).where(affected))
+        restated = renewals_daily(surviving.unionByName(added).where(affected))
         self._entry.save(RENEWALS_MART, stored.where(~affected).unionByName(restated))
 
     def _add_members(self, name: str) -> None:

@@ -7,6 +7,7 @@ snapshot and writes only the tables that it had not finished. A new id replaces
 import logging
 import secrets
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart.model.build import model_columns, with_lineage
-from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
+from policymart.model.cleaning import STANDARD_RULES, Rules, check_events, split_checked
 from policymart.model.events import INPUT_ORDER
 from policymart.model.marts import MARTS
 from policymart.model.star import DIMENSIONS, build_fact
@@ -141,21 +142,25 @@ def load_extract(
     def mart(name: str) -> DataFrame:
         return MARTS[name](warehouse.read(FACT))
 
-    def store_model(clean: DataFrame) -> None:
-        if pending & {*DIMENSIONS, FACT}:
-            with temporary_table(model_columns(clean), "clean-events") as events:
-                store_pending({name: partial(d.build, events) for name, d in DIMENSIONS.items()})
-                store_pending({FACT: partial(fact_of, events)})
-        store_pending({name: partial(mart, name) for name in MARTS})
-
-    split = split_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
-    sides = {CLEAN: lambda: split.clean, QUARANTINE: lambda: split.quarantine}
-    run_together(
-        warehouse.spark,
-        {"model": partial(store_model, split.clean), "split": partial(store_pending, sides)},
-    )
+    checked = check_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
+    # The star schema reads the events several times, so they are parsed once and stored for it.
+    builds_star = pending & {*DIMENSIONS, FACT}
+    with temporary_table(_slim(checked), "events") if builds_star else nullcontext(checked) as rows:
+        clean, rejected = split_checked(rows)
+        events = model_columns(clean)
+        dimensions = {name: partial(spec.build, events) for name, spec in DIMENSIONS.items()}
+        store_pending({**dimensions, CLEAN: lambda: clean, QUARANTINE: lambda: rejected})
+        store_pending({FACT: partial(fact_of, events)})
+    store_pending({name: partial(mart, name) for name in MARTS})
     warehouse.publish()
 
 
+def _slim(checked: DataFrame) -> DataFrame:
+    """Checked events that keep their bulky original text only where the quarantine needs it."""
+    kept = [*model_columns(checked).columns, "is_valid"]
+    evidence = [n for n in TABLE_SCHEMAS[QUARANTINE].names if n in checked.columns and n not in kept]
+    return checked.select(*kept, *(F.when(~F.col("is_valid"), F.col(n)).alias(n) for n in evidence))
+
+
 def _stamped(records: DataFrame) -> DataFrame:
     return records.withColumn("extracted_at", F.lit(datetime.now(timezone.utc)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from policymart.functions.dates import days_between, utc_date
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events
-from policymart.model.events import EVENT_ORDER, INPUT_ORDER, policy_timeline
+from policymart.model.events import EVENT_ORDER, policy_timeline
 from policymart.operators.frames import union_labelled
 from policymart.operators.ordering import max_before
 from policymart.operators.quantiles import exact_quantiles
@@ -106,9 +106,7 @@ def arrival_delays(events: DataFrame, late_after_days: float = 14) -> DataFrame:
             F.count_if(F.col("latest_seen") > F.col("event_timestamp")).alias("out_of_order_count"),
         )
     )
-    medians = exact_quantiles(
-        landed, ["landing_month"], "delay", {"median_delay_days": 0.5}, INPUT_ORDER
-    )
+    medians = exact_quantiles(landed, ["landing_month"], "delay", {"median_delay_days": 0.5})
     return counts.join(medians, "landing_month").select(
         "landing_month",
         F.col("row_count").alias("event_count"),

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.functions.coercion import parse_instant, parse_number
-from policymart.functions.json_text import bind, value_kinds
+from policymart.functions.json_text import bind, skeleton, value_kinds
 from policymart.functions.policy_type import parse_policy_type
 from policymart.operators.frames import with_columns_once
 from policymart.schemas import EVENT_FIELDS, NUMERIC_FIELDS
+from policymart.sources import json_lines
 
 
 def profile_fields(raw: DataFrame) -> DataFrame:
@@ -45,11 +46,14 @@ def profile_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def record_layouts(records: DataFrame) -> DataFrame:
+def record_layouts(lines: DataFrame) -> DataFrame:
     """Per file, top-level key and kind of value, the number of records that have it.
 
-    An event field that a record lacks counts under the kind ``absent``.
+    An event field that a record lacks counts under the kind ``absent``. Lines that differ only in
+    their values are counted together first, so that few need to be parsed.
     """
+    skeletons = lines.groupBy("source_file", skeleton(F.col("line_text")).alias("line_text")).count()
+    records = json_lines.records(json_lines.classify_lines(skeletons))
     present = F.col("present")
     absent = F.transform(
         F.array_except(F.lit(list(EVENT_FIELDS)), present["key"]),
@@ -57,9 +61,9 @@ def record_layouts(records: DataFrame) -> DataFrame:
     )
     return (
         with_columns_once(records, {"present": value_kinds(F.col("raw_line"))})
-        .select("source_file", F.inline(F.concat(present, absent)).alias("json_key", "value_kind"))
+        .select("*", F.inline(F.concat(present, absent)).alias("json_key", "value_kind"))
         .groupBy("source_file", "json_key", "value_kind")
-        .agg(F.count("*").alias("record_count"))
+        .agg(F.sum("count").alias("record_count"))
         .withColumn("expected", F.col("json_key").isin(*EVENT_FIELDS))
     )
 

@@ -38,7 +38,7 @@ def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and kinds of value in each archived input file, to catch changed record layouts."""
     lines = json_lines.archived_lines(tables.landing_lines(spark, data_dir))
-    return profiling.record_layouts(json_lines.records(json_lines.classify_lines(lines)))
+    return profiling.record_layouts(lines)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

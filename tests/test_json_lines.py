@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from policymart.functions.json_text import skeleton
 from policymart.quality.profiling import record_layouts
 from policymart.schemas import LANDING_LINES
 from policymart.sources import json_lines
@@ -67,9 +68,11 @@ def test_a_record_is_exactly_one_strict_object(spark, tmp_path):
     assert rows(found, "line_text", "line_kind") == expected
 
 
-def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path):
+@pytest.mark.parametrize("as_skeleton", [False, True])
+def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path, as_skeleton):
     draw = random.Random(0)
-    whole = json.dumps(event(premium_amount=float("nan"), office={"open": [True, 1.5e3, "é\\"]}))
+    office = {"floor": -10.25, "open": [True, 1.5e3, "é\\"]}
+    whole = json.dumps(event(premium_amount=float("nan"), age_of_insured=40, office=office))
 
     def damaged() -> str:
         at = draw.randrange(len(whole))
@@ -82,7 +85,10 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path):
             return False
 
     lines = [damaged() for _ in range(3000)]
-    found = rows(json_lines.corrupt_lines(classified(spark, tmp_path, lines)), "source_pos")
+    read = json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines}))
+    if as_skeleton:
+        read = read.withColumn("line_text", skeleton(read.line_text))
+    found = rows(json_lines.corrupt_lines(json_lines.classify_lines(read)), "source_pos")
     assert found == [(n,) for n, line in enumerate(lines, start=1) if not is_record(line)]
 
 
@@ -115,8 +121,7 @@ def test_the_inventory_accounts_for_every_file_and_line(spark, tmp_path):
 def test_layouts_count_present_and_absent_keys_of_archived_files(spark):
     lines = ['{"region": "x", "tag": 1}', '{"region": "y"}', '{"region": null}', "{}", "{oops"]
     archive = [(path, n, text) for path in ("a.json", "old/a.json") for n, text in enumerate(lines)]
-    selected = json_lines.archived_lines(spark.createDataFrame(archive, LANDING_LINES))
-    layouts = record_layouts(json_lines.records(json_lines.classify_lines(selected)))
+    layouts = record_layouts(json_lines.archived_lines(spark.createDataFrame(archive, LANDING_LINES)))
     assert rows(layouts.where("json_key IN ('region', 'tag', 'policy_id')")) == [
         ("a.json", "policy_id", "absent", 4, True),
         ("a.json", "region", "absent", 1, True),
