@@ -2,11 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.functions.aggregates import first_known
-from policymart.functions.dates import MICROS_PER_DAY, in_year, micros_between, midnight, utc_date
+from policymart.functions.dates import (
+    MICROS_PER_DAY,
+    in_year,
+    micros_between,
+    midnight,
+    months_apart,
+    utc_date,
+)
+from policymart.model.cleaning import EVENT_IDENTITY
 from policymart.model.events import (
     CLAIM,
     INPUT_ORDER,
@@ -19,6 +27,7 @@ from policymart.model.events import (
     status_after,
 )
 from policymart.operators.ordering import Ordering, following, previous
+from policymart.sources.scratch import materialize
 
 
 def claims_timeline(events: DataFrame) -> Ordering:
@@ -30,6 +39,7 @@ def claims_with_status(events: DataFrame) -> DataFrame:
     """Every claim with the status and coverage that its policy had at that moment."""
     decision = F.when(is_lifecycle(), F.struct("event_type", "event_timestamp", "coverage_amount"))
     status = status_after("decision.event_type")
+    coverage = F.when(status == "active", F.col("decision.coverage_amount"))
     return (
         claims_timeline(events)
         .scan(events, decision=previous(decision))
@@ -40,7 +50,7 @@ def claims_with_status(events: DataFrame) -> DataFrame:
             F.col("event_timestamp").alias("claimed_at"),
             F.coalesce(status, F.lit("unknown")).alias("status_at_claim"),
             F.col("decision.event_timestamp").alias("decided_at"),
-            F.when(status == "active", F.col("decision.coverage_amount")).alias("coverage_in_force"),
+            coverage.alias("coverage_in_force"),
         )
     )
 
@@ -133,3 +143,52 @@ def claim_frequency_by_segment(events: DataFrame, year: int) -> DataFrame:
             F.try_divide(F.sum("claims"), F.sum("years")).alias("claim_frequency"),
         )
     )
+
+
+def unreported_claims(events: DataFrame, as_of: date, months: int = 36) -> DataFrame:
+    """How many claims of each of the last ``months`` whole months before ``as_of`` are yet to land.
+
+    This is the chain-ladder method on distinct claims. Older months show by what factor a month's
+    count grows with each further month of deliveries, and a younger month is projected by the
+    factors that it still has ahead of it.
+    """
+    end = as_of.replace(day=1)
+    claim_month = F.trunc(utc_date("event_timestamp"), "month")
+    lag = F.greatest(months_apart(claim_month, utc_date("landed_at")), F.lit(0))
+    triangle = materialize(
+        events.where(is_type(CLAIM) & (F.col("landed_at") < midnight(end)))
+        .groupBy(*EVENT_IDENTITY)
+        .agg(F.min("landed_at").alias("landed_at"))
+        .groupBy(claim_month.alias("claim_month"), lag.alias("lag"))
+        .count()
+        .withColumn("age", months_apart("claim_month", F.lit(end)) - 1)
+        .where(F.col("age").between(0, months - 1)),
+        "claim-triangle",
+    )
+
+    def landed_by(step: Column) -> Column:
+        return F.sum(F.when(F.col("lag") <= step, F.col("count")))
+
+    # The factor of step n leads from a month's count at age n to its count at age n + 1.
+    step = F.col("step")
+    remaining_growth = (
+        triangle.where(F.col("age") > 0)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
+        .groupBy("step")
+        .agg((landed_by(step + 1) / landed_by(step)).alias("factor"))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), step)))
+        .groupBy("age")
+        .agg(F.product("factor").alias("growth"))
+    )
+    factor = F.coalesce("growth", F.lit(1.0))
+    return (
+        triangle.groupBy("claim_month", "age")
+        .agg(F.sum("count").alias("reported_claims"))
+        .join(remaining_growth, "age", "left")
+        .select(
+            "claim_month",
+            "reported_claims",
+            factor.alias("development_factor"),
+            (F.col("reported_claims") * (factor - 1)).alias("unreported_claims"),
+        )
+    )

@@ -16,12 +16,12 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def store_customer_sketches(events: DataFrame, path: str) -> DataFrame:
-    """Store one HyperLogLog sketch of customers per month and product type, and read them back."""
+    """Store a HyperLogLog sketch of customers per month and product type at a new ``path``."""
     sketches = events.groupBy(F.trunc("event_date", "month").alias("month"), "product_type").agg(
         F.count("*").alias("event_count"),
         F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("customers"),
     )
-    storage.write_table(sketches, path)
+    storage.write_table(sketches, path, mode="errorifexists")
     return storage.read_table(events.sparkSession, path, sketches.schema)
 
 
@@ -43,7 +43,7 @@ def customer_counts(sketches: DataFrame) -> DataFrame:
 
 
 def renewal_quantiles(events: DataFrame) -> DataFrame:
-    """Estimates of the median and upper percentiles of renewal premiums per year and product type."""
+    """The estimated median and upper percentiles of renewal premiums, per year and product type."""
     estimates = F.percentile_approx("premium_amount", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         events.where(is_type(RENEWAL))
@@ -63,5 +63,5 @@ def audit_sample(events: DataFrame, seed: str, one_in: int = 100) -> DataFrame:
     """
     lot = F.sha2(F.concat_ws(":", F.lit(seed), *INPUT_ORDER), 256)
     strata = ["event_type", "product_type"]
-    listed = materialize(events.select(*INPUT_ORDER, *strata, "policy_id", "premium_amount"), "lots")
-    return smallest_lots(listed, strata, lot, one_in, INPUT_ORDER)
+    listed = events.select(*INPUT_ORDER, *strata, "policy_id", "premium_amount")
+    return smallest_lots(materialize(listed, "population"), strata, lot, one_in, INPUT_ORDER)

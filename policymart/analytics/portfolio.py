@@ -4,10 +4,9 @@ Policies are never expanded to one row per period. Their changes are counted per
 running sum over those counts gives the stock. Each window here spans one row per calendar period.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from policymart.functions.aggregates import first_known
@@ -53,7 +52,7 @@ def active_customers_monthly(events: DataFrame, year: int) -> DataFrame:
     """
     december = date(year - 1, 12, 1)
     month_no = F.greatest(months_apart(F.lit(december), "event_date"), F.lit(0)).alias("month_no")
-    next_month_no = F.lead("month_no", 1, 13).over(Window.partitionBy("policy_id").orderBy("month_no"))
+    next_month_no = F.lead("month_no", 1, 13).over(_periods_of_policy().orderBy("month_no"))
     patterns = (
         _period_ends(events, month_no, before=date(year + 1, 1, 1))
         .withColumn("next_month_no", next_month_no)
@@ -131,7 +130,7 @@ def movement_monthly(events: DataFrame, year: int) -> DataFrame:
 def cohort_retention(events: DataFrame, until: date) -> DataFrame:
     """Of the policies first bought in each month, the share in force at every later month end."""
     month = F.trunc("event_date", "month").alias("month")
-    cohort_month = F.min(F.when(F.col("bought"), F.col("month"))).over(Window.partitionBy("policy_id"))
+    cohort_month = F.min(F.when(F.col("bought"), F.col("month"))).over(_periods_of_policy())
     monthly = (
         _period_ends(events, month, before=until)
         .withColumn("cohort_month", cohort_month)
@@ -176,6 +175,7 @@ def survival_curve(events: DataFrame, until: date) -> DataFrame:
         .where(F.isnotnull("start"))
     )
     duration = F.datediff(F.coalesce("ended_on", F.lit(until)), "start.event_date")
+    staying = 1 - F.col("cancelled") / F.col("at_risk")
     curve = Window.partitionBy("product_type")
     return (
         policies.groupBy("start.product_type", duration.alias("duration_days"))
@@ -183,10 +183,7 @@ def survival_curve(events: DataFrame, until: date) -> DataFrame:
         .withColumn("at_risk", F.sum("leaving").over(curve.orderBy(F.desc("duration_days"))))
         .where(F.col("cancelled") > 0)
         .select("product_type", "duration_days", "at_risk", "cancelled")
-        .withColumn(
-            "survival",
-            F.product(1 - F.col("cancelled") / F.col("at_risk")).over(curve.orderBy("duration_days")),
-        )
+        .withColumn("survival", F.product(staying).over(curve.orderBy("duration_days")))
     )
 
 
@@ -208,10 +205,15 @@ def _period_ends(events: DataFrame, period: Column, before: date) -> DataFrame:
     )
 
 
+def _periods_of_policy() -> WindowSpec:
+    """A window over `_period_ends`, where even the largest policy has just one row per period."""
+    return Window.partitionBy("policy_id")
+
+
 def _change_in_force(period: str) -> Column:
     """1 where a policy comes into force, -1 where it goes out, and otherwise 0."""
     in_force = F.col("in_force").cast("long")
-    earlier = F.lag(in_force, 1, 0).over(Window.partitionBy("policy_id").orderBy(period))
+    earlier = F.lag(in_force, 1, 0).over(_periods_of_policy().orderBy(period))
     return (in_force - earlier).alias("change")
 
 

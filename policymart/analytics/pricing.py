@@ -38,8 +38,8 @@ def premium_cube(events: DataFrame) -> DataFrame:
         axis: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(axis))
         for bit, axis in enumerate(reversed(axes))
     }
-    # ``cube`` with a distinct count would shuffle every row 16 times. Here each customer's cells are
-    # brought together first, so the levels are expanded and folded again within the task.
+    # ``cube`` with a distinct count would shuffle every row 16 times. Here each customer's cells
+    # are brought together first, so the levels are expanded and folded again within the task.
     return (
         events.where(is_activating())
         .groupBy(F.year("event_date").alias("event_year"), *RATING_FACTORS, "customer_id")
@@ -101,10 +101,9 @@ def rolling_renewal_median(events: DataFrame, days: int = 28) -> DataFrame:
 def renewals_year_over_year(events: DataFrame, year: int) -> DataFrame:
     """Each month's renewal count and median premium beside those of a year earlier."""
     both_years = F.col("event_date").between(date(year - 1, 1, 1), date(year, 12, 31))
-    renewals = events.where(is_type(RENEWAL) & both_years).withColumn(
-        "month", F.trunc("event_date", "month")
-    )
-    monthly = exact_quantiles(renewals, ["month", "product_type"], "premium_amount", {"median": 0.5})
+    renewals = events.where(is_type(RENEWAL) & both_years)
+    dated = renewals.withColumn("month", F.trunc("event_date", "month"))
+    monthly = exact_quantiles(dated, ["month", "product_type"], "premium_amount", {"median": 0.5})
 
     def of_year(name: str, wanted: int) -> Column:
         return F.max(F.when(F.year("month") == wanted, F.col(name)))
@@ -121,14 +120,15 @@ def renewals_year_over_year(events: DataFrame, year: int) -> DataFrame:
 
 
 def premium_outliers(events: DataFrame, fence_width: float = 3.0) -> DataFrame:
-    """Premiums over ``fence_width`` interquartile ranges beyond their product's yearly quartiles."""
+    """The premiums that lie beyond a fence of their product type and year.
+
+    The fences stand ``fence_width`` interquartile ranges outside the exact quartiles.
+    """
     group = ["product_type", "event_year"]
     premium = F.col("premium_amount")
     year = F.year("event_date").alias("event_year")
-    written = materialize(
-        events.where(is_activating()).select(*INPUT_ORDER, "policy_id", "product_type", year, premium),
-        "written-premiums",
-    )
+    shown = [*INPUT_ORDER, "policy_id", "product_type", year, premium]
+    written = materialize(events.where(is_activating()).select(shown), "written-premiums")
     quartiles = exact_quantiles(written, group, "premium_amount", {"q1": 0.25, "q3": 0.75})
     fences = materialize(quartiles.drop("row_count"), "quartiles")
     reach = fence_width * (F.col("q3") - F.col("q1"))

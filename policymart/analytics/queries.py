@@ -80,6 +80,13 @@ def claim_frequency_by_segment(
     return claims.claim_frequency_by_segment(staged_events(spark, data_dir), year)
 
 
+def unreported_claims(
+    spark: SparkSession, data_dir: str, as_of: date = VALUATION_DATE
+) -> DataFrame:
+    """The claims of each recent month that have probably happened but not yet been delivered."""
+    return claims.unreported_claims(staged_events(spark, data_dir), as_of)
+
+
 def premium_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written premium over every combination of year, product type, brand and region."""
     return pricing.premium_cube(staged_events(spark, data_dir))
@@ -115,7 +122,9 @@ def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.premium_outliers(staged_events(spark, data_dir))
 
 
-def earned_premium_monthly(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+def earned_premium_monthly(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
     """Premium spread over the days that it covers, per month and product type."""
     return pricing.earned_premium_monthly(staged_events(spark, data_dir), year)
 

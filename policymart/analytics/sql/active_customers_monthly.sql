@@ -3,7 +3,8 @@ WITH months AS (
 ),
 holders AS (
     SELECT report_month, customer_id,
-        bool_or(event_date <= last_day(report_month) AND last_day(report_month) < next_date) AS active,
+        bool_or(event_date <= last_day(report_month) AND last_day(report_month) < next_date)
+            AS active,
         bool_or(event_date < report_month AND report_month <= next_date) AS was_active
     FROM months LEFT JOIN {{standing_rows}} ON activates AND event_date <= last_day(report_month)
     GROUP BY ALL

@@ -15,7 +15,8 @@ claims AS (
     GROUP BY policy_id
 )
 SELECT product_type, region, count(*) FILTER (exposed > 0) AS exposed_policies,
-    coalesce(sum(exposed), 0) AS exposure_years, cast(coalesce(sum(claimed), 0) AS BIGINT) AS claim_count,
+    coalesce(sum(exposed), 0) AS exposure_years,
+    cast(coalesce(sum(claimed), 0) AS BIGINT) AS claim_count,
     claim_count / nullif(exposure_years, 0) AS claim_frequency
 FROM {{dim_policy}} LEFT JOIN exposure USING (policy_id) LEFT JOIN claims USING (policy_id)
 GROUP BY product_type, region

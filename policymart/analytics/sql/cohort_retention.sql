@@ -8,7 +8,8 @@ cohorts AS (
 followed AS (
     SELECT *, last_day(cohort_month + to_months(months_since)) AS month_end
     FROM (
-        SELECT *, cast(unnest(range(datediff('month', cohort_month, DATE '2025-07-01'))) AS INT) AS months_since
+        SELECT *, cast(unnest(range(datediff('month', cohort_month, DATE '2025-07-01'))) AS INT)
+            AS months_since
         FROM cohorts
     )
 )

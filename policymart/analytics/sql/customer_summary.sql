@@ -1,5 +1,6 @@
 WITH events AS (
-    SELECT *, max(event_no) FILTER (event_type <> 'claim') OVER (PARTITION BY policy_id) AS deciding_no
+    SELECT *,
+        max(event_no) FILTER (event_type <> 'claim') OVER (PARTITION BY policy_id) AS deciding_no
     FROM {{valid_rows}}
 )
 SELECT customer_id, count(DISTINCT policy_id) AS policy_count,

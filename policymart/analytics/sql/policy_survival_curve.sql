@@ -14,11 +14,13 @@ lives AS (
 ),
 steps AS (
     SELECT product_type, duration_days,
-        cast(sum(count(*)) OVER (PARTITION BY product_type ORDER BY duration_days DESC) AS BIGINT) AS at_risk,
+        cast(sum(count(*)) OVER (PARTITION BY product_type ORDER BY duration_days DESC) AS BIGINT)
+            AS at_risk,
         count(ended_on) AS cancelled
     FROM lives
     GROUP BY product_type, duration_days
 )
-SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY product_type ORDER BY duration_days) AS survival
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY product_type ORDER BY duration_days)
+    AS survival
 FROM steps
 WHERE cancelled > 0

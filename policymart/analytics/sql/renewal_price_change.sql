@@ -1,6 +1,7 @@
 WITH events AS {{valid_rows}},
 prices AS (
-    SELECT policy_id, event_timestamp AS previous_at, arg_max(premium_amount, event_no) AS previous_premium
+    SELECT policy_id, event_timestamp AS previous_at,
+        arg_max(premium_amount, event_no) AS previous_premium
     FROM events
     WHERE activates AND premium_amount IS NOT NULL
     GROUP BY ALL

@@ -47,18 +47,22 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> int:
     """Answer the standing analyst questions from a stored warehouse."""
-    warehouse = Warehouse(spark, options.output_dir)
-    log.info("Reporting on run %s", warehouse.current_run())
-    warehouse.publish()
+    _open_warehouse(spark, options).publish()
     for name, answer in reports.answer_from_tables(spark, options.year, options.product).items():
         _print_table(name, answer)
     return 0
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a Spark SQL query over the tables of a stored warehouse."""
+    _open_warehouse(spark, options).publish()
+    _print_table("result", spark.sql(options.query))
+    return 0
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a folder of new or redelivered files into the warehouse."""
-    warehouse = Warehouse(spark, options.output_dir)
-    log.info("Merging into run %s", warehouse.current_run())
+    warehouse = _open_warehouse(spark, options)
     delivery = refresh.stage_folder(warehouse, options.input_dir, f"delivery-{options.delivery_id}")
     merge_delivery(warehouse, delivery, options.delivery_id)
     _print_table("stored rows", warehouse.row_counts())
@@ -68,14 +72,14 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
 def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
     """Apply corrections to the quarantine and release the rows that then pass."""
     fixes = spark.read.schema(EVENT_FIXES).parquet(options.fixes)
-    outcome = replay_quarantine(Warehouse(spark, options.output_dir), fixes, options.replay_id)
+    outcome = replay_quarantine(_open_warehouse(spark, options), fixes, options.replay_id)
     _print_table("quarantined rows", outcome.groupBy("recovered").count())
     return 0
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the stored warehouse. The status is 1 if its keys or counts are broken."""
-    outcomes = check_warehouse(Warehouse(spark, options.output_dir)).collect()
+    outcomes = check_warehouse(_open_warehouse(spark, options)).collect()
     for outcome in outcomes:
         print(f"{outcome.check_name}: {outcome.failed_count} of {outcome.checked_count} rows fail")
     return int(any(o.check_name in STRUCTURAL_CHECKS and not o.passed for o in outcomes))
@@ -91,6 +95,14 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _open_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """The warehouse in the output folder, provided that one run loaded all of it."""
+    warehouse = Warehouse(spark, options.output_dir)
+    run_id = warehouse.current_run()
+    log.info("Using the warehouse of run %s", run_id)
+    return warehouse
+
+
 def _print_table(title: str, report: DataFrame) -> None:
     print(f"\n{title}")
     print(*report.columns, sep="\t")
@@ -126,6 +138,7 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--fixes", required=True, help="Parquet table of corrections")
     replay.add_argument("--replay-id", required=True, help="give the same id to resume")
 
+    add("sql", _sql).add_argument("query")
     add("check", _check)
     ingest = add("ingest", _ingest, reads_folder=True)
     ingest.add_argument("--once", action="store_true", help="stop when caught up")

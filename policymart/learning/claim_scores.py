@@ -28,7 +28,7 @@ _NEVER_DAYS = 100_000
 
 
 def score_claims(events: DataFrame) -> DataFrame:
-    """Every distinct claim with its ``anomaly_score``, ``main_reason`` and ``review_rank`` from 1."""
+    """Every distinct claim with its ``anomaly_score``, ``main_reason`` and ``review_rank``."""
     signals = _signals()
     shown = [*INPUT_ORDER, "policy_id", "customer_id", "product_type", "claimed_at"]
     claims = materialize(

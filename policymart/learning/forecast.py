@@ -37,11 +37,12 @@ def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
     for day, count in past.groupBy(day_no).agg(F.sum("count")).collect():
         totals[day] = count
 
+    factors = F.lit(_day_factors(totals)[:days].tolist())
     forecasts = (
         past.where(F.col("event_date") >= F.add_months(F.lit(start), -12))
         .groupBy("product_type")
         .agg((F.sum(F.when(day_no >= -_YEAR, F.col("count")).otherwise(0)) / _YEAR).alias("mean"))
-        .select("*", F.posexplode(F.lit(_day_factors(totals)[:days].tolist())).alias("no", "factor"))
+        .select("*", F.posexplode(factors).alias("no", "factor"))
         .withColumn("event_date", F.date_add(F.lit(start), "no"))
     )
     return null_safe_join(forecasts, daily, ["event_date", "product_type"], "left").select(

@@ -40,7 +40,7 @@ _ORDINARY_CLAIMS = 10
 
 
 def cancellation_risk(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each policy active at ``cutoff`` with its ``risk`` of cancellation and what really happened."""
+    """Each policy active at ``cutoff`` with its ``risk`` of cancellation and the real outcome."""
     scored = _learn_and_score(
         events,
         cutoff,
@@ -52,7 +52,7 @@ def cancellation_risk(events: DataFrame, cutoff: date) -> DataFrame:
 
 
 def expected_claims(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each policy active at ``cutoff`` with its ``expected_claims`` and the number it really made."""
+    """Each policy active at ``cutoff`` with its ``expected_claims`` and the real number."""
     scored = _learn_and_score(
         events,
         cutoff,
@@ -67,7 +67,7 @@ def expected_claims(events: DataFrame, cutoff: date) -> DataFrame:
 def _learn_and_score(
     events: DataFrame, cutoff: date, estimator: Estimator, label: Column, output: Column
 ) -> DataFrame:
-    """The book at ``cutoff`` with a ``score``, which is 0 if there is no earlier book to learn from."""
+    """The book at ``cutoff`` with a ``score``: 0 if there is no earlier book to learn from."""
     books = materialize(_books(events, cutoff), "policy-books")
     training, current = books.where(F.col("as_of") < cutoff), books.where(F.col("as_of") == cutoff)
     if training.isEmpty():
@@ -91,8 +91,8 @@ def _books(events: DataFrame, cutoff: date) -> DataFrame:
     decided = F.max(F.when(past & is_lifecycle(), decision))
     # The policy is described by its latest event that names all rating factors, if it has one.
     is_complete = F.concat(*RATING_FACTORS).isNotNull()
-    description = F.struct(is_complete, "event_date", *RATING_FACTORS, age_in_decades().alias("age"))
-    described = F.max(F.when(past, description))
+    age = age_in_decades().alias("age")
+    described = F.max(F.when(past, F.struct(is_complete, "event_date", *RATING_FACTORS, age)))
     return (
         events.withColumn("as_of", F.explode(both_dates))
         .where(F.col("event_date") < F.add_months("as_of", 12))

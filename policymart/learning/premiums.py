@@ -28,7 +28,7 @@ from policymart.model.events import (
     policy_timeline,
 )
 from policymart.operators.ordering import following, previous
-from policymart.sources.scratch import materialize, temporary_table
+from policymart.sources.scratch import materialize, scratch_scope
 
 # A renewal that more than doubles or halves a premium is taken for a keying error.
 _LARGEST_PRICE_STEP = math.log(2)
@@ -50,7 +50,8 @@ def impute_premiums(events: DataFrame, cutoff: date) -> DataFrame:
         .agg(F.avg(F.log("premium_amount")).alias("label"))
     )
     wanted = terms.where(F.isnull("premium_amount") | ~happened_before(cutoff))
-    with temporary_table(known.drop("policy_id"), "known-premiums") as training:
+    with scratch_scope():
+        training = materialize(known.drop("policy_id"), "known-premiums")
         if training.isEmpty():
             scored = wanted.withColumn("prediction", F.lit(0.0))
         else:
@@ -102,15 +103,16 @@ def price_sensitivity(
 def _price_features(levels: dict[str, list[str]]) -> Column:
     age = age_in_decades()
     log_coverage = clamp(F.log("coverage_amount"), 0, 25)
-    per_product = per_level("product_type", levels["product_type"], age, age * age, log_coverage.isNull())
+    no_coverage = log_coverage.isNull()
+    per_product = per_level("product_type", levels["product_type"], age, age * age, no_coverage)
     return feature_vector(
-        [log_coverage, log_coverage.isNull(), F.col("trend")],
+        [log_coverage, no_coverage, F.col("trend")],
         [*(per_level(name, levels[name]) for name in RATING_FACTORS), per_product],
     )
 
 
 def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> DataFrame:
-    """Each distinct renewal with its log price ``change`` and whether the policy was then ``lost``."""
+    """Each distinct renewal with its log price ``change`` and whether it was then ``lost``."""
     lifecycle = events.where(is_lifecycle() & happened_before(until))
     log_price = F.when(is_activating(), F.log("premium_amount"))
     placed = policy_timeline(lifecycle).scan(

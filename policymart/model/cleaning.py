@@ -66,7 +66,7 @@ def type_events(raw: DataFrame) -> DataFrame:
     raw = raw.withColumns(absent)
     original, validated, others = _conversions(*(raw.schema[n].dataType for n in EVENT_FIELDS))
     typed = with_columns_once(raw.withColumn("original", original), validated).withColumns(others)
-    return typed.select("*", "_product.*").drop("_product")
+    return typed.drop("product_type", "brand").select("*", "_product.*").drop("_product")
 
 
 def check_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:

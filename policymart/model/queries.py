@@ -194,8 +194,8 @@ def unknown_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's whole last lifecycle event."""
-    latest = deciding_events(staged_events(spark, data_dir), ["customer_id", *cleaning.EVENT_DETAILS])
-    return latest.select(*CLEAN_EVENTS.names)
+    details = ["customer_id", *cleaning.EVENT_DETAILS]
+    return deciding_events(staged_events(spark, data_dir), details).select(*CLEAN_EVENTS.names)
 
 
 # Dimensions
@@ -299,7 +299,8 @@ def mart_policy_status(spark: SparkSession, data_dir: str) -> DataFrame:
     used = staged_events(spark, data_dir).select(*INPUT_ORDER, *cleaning.EVENT_IDENTITY)
     events = materialize(used, "clean-events")
     keys = build.build_keys(events, ["dim_policy", "dim_customer"])
-    return star.attach_keys(marts.policy_status(events), keys).select(*TABLE_SCHEMAS[STATUS_MART].names)
+    status = star.attach_keys(marts.policy_status(events), keys)
+    return status.select(*TABLE_SCHEMAS[STATUS_MART].names)
 
 
 def mart_renewals_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ rewritten AS (
             CASE
                 WHEN token = 'None' THEN 'null'
                 WHEN token IN ('True', 'False') THEN lower(token)
-                WHEN length(token) > 1 AND token[1] IN ('''', '"') THEN '"' || coalesce(array_to_string([
+                WHEN length(token) > 1 AND token[1] IN ('''', '"')
+                    THEN '"' || coalesce(array_to_string([
                     CASE piece WHEN '\''' THEN '''' WHEN '"' THEN '\"' ELSE piece END
                     FOR piece IN regexp_extract_all(token[2:-2], '(?s)\\.|"|[^"\\]+')
                 ], ''), '') || '"'

@@ -31,7 +31,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types; absent ones are null."""
     absent = {name: F.lit(None) for name in schema.names if name not in rows.columns}
-    return rows.withColumns(absent).to(schema)
+    return rows.withColumns(absent).to(schema.toNullable())
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

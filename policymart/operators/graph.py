@@ -40,9 +40,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         parents.select("node", F.col("parent").alias("root"), F.lit(1).alias("depth")), "ancestors"
     )
     while True:
-        further = reach.select(
-            F.col("node").alias("root"), F.col("root").alias("beyond"), F.col("depth").alias("steps")
-        )
+        further = reach.select("node", "root", "depth").toDF("root", "beyond", "steps")
         reach = materialize(
             lookup(reach, further, ["root"], row_id=["node"]).select(
                 "node",

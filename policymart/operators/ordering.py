@@ -49,7 +49,12 @@ def following(value: Column | str) -> Running:
 
 def max_before(value: Column | str) -> Running:
     """The greatest ``value`` among the key's earlier rows."""
-    return Running(value, lambda v, w: F.max(v).over(_earlier(w)), lambda v, _: F.max(v), F.greatest)
+    return Running(
+        value,
+        over=lambda v, w: F.max(v).over(_earlier(w)),
+        summarise=lambda v, _: F.max(v),
+        combine=F.greatest,
+    )
 
 
 def sum_before(value: Column | str) -> Running:
@@ -105,23 +110,28 @@ class Ordering:
 
         sliced = rows if self._slice in rows.columns else self._with_slice(rows)
         slice_key = [*self._keys, self._slice]
-        across = {name: f"_across_{name}" for name in calculations}
-        slices_of_key = Window.partitionBy(*self._keys).orderBy(self._slice)
-        # One row per slice of a hot key: at most twice skew.MAX_SLICES, whatever the data's size.
-        summaries = (
-            sliced.where(skew.has_hash_in(self._keys, self._spread.hot_slices))
-            .groupBy(slice_key)
-            .agg(*(c.summarise(c.value, self._order).alias(n) for n, c in calculations.items()))
-            .select(
-                *slice_key,
-                *(c.over(n, slices_of_key).alias(across[n]) for n, c in calculations.items()),
-            )
-        )
         within = self._within(sliced, slice_key, calculations)
+        across = F.broadcast(self._across(sliced, calculations))
+        combined = {
+            name: calculation.combine(F.col(name), F.col("_across")[name])
+            for name, calculation in calculations.items()
+        }
+        joined = null_safe_join(within, across, slice_key, "left")
+        return joined.withColumns(combined).drop("_across")
+
+    def _across(self, sliced: DataFrame, calculations: dict[str, Running]) -> DataFrame:
+        """For each slice of a hot key, what the key's other slices contribute.
+
+        That is at most twice ``skew.MAX_SLICES`` rows, whatever the size of the data.
+        """
+        slices_of_key = Window.partitionBy(*self._keys).orderBy(self._slice)
+        summaries = (c.summarise(c.value, self._order).alias(n) for n, c in calculations.items())
+        contributions = (c.over(n, slices_of_key).alias(n) for n, c in calculations.items())
         return (
-            null_safe_join(within, F.broadcast(summaries), slice_key, "left")
-            .withColumns({n: c.combine(F.col(n), F.col(across[n])) for n, c in calculations.items()})
-            .drop(*across.values())
+            sliced.where(skew.has_hash_in(self._keys, self._spread.hot_slices))
+            .groupBy(*self._keys, self._slice)
+            .agg(*summaries)
+            .select(*self._keys, self._slice, F.struct(*contributions).alias("_across"))
         )
 
     def _within(
@@ -139,7 +149,7 @@ class Ordering:
         found = F.col(self._slice)
         for level in reversed(range(len(cuts).bit_length())):
             candidates = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
-            cut = F.get(F.from_json(F.lit(f"[{candidates}]"), points), found)
+            cut = F.get(F.from_json(F.lit(f"[{candidates}]"), points, skew.CUT_FORMAT), found)
             passed = F.when(cut <= F.col("_point"), 1).otherwise(0)
             rows = rows.withColumn(self._slice, found * 2 + passed)
         return rows.drop("_point")

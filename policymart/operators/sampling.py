@@ -9,7 +9,7 @@ from policymart.operators.frames import with_columns_once
 from policymart.operators.joins import lookup
 from policymart.sources.scratch import materialize
 
-# Lots are grouped by their leading hexadecimal digits, which cuts each stratum into 4,096 even parts.
+# Grouping lots by their leading hexadecimal digits cuts each stratum into 4,096 even parts.
 _RANGE_DIGITS = 3
 
 

@@ -18,6 +18,9 @@ SLICES_PER_PARTITION = 8
 HOT_KEY_SLICES = 4
 MAX_SLICES = 32_768
 
+# By default JSON would drop the microseconds, and copies of one instant could not be cut apart.
+CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 @dataclass(frozen=True)
 class KeySpread:
@@ -70,13 +73,13 @@ def measure_spread(
         .agg(F.min_by("point", "draw").alias("point"))
         .orderBy("point")
         .limit(capacity)
-        .select(F.col("point.part0").alias("key_hash"), F.to_json("point").alias("text"))
+        .select("point.part0", F.to_json("point", CUT_FORMAT))
         .collect()
     )
     hot_slices = {
         hashed: count // SAMPLES_PER_SLICE
-        for hashed, count in Counter(point.key_hash for point in sample).items()
+        for hashed, count in Counter(hashed for hashed, _ in sample).items()
         if count >= HOT_KEY_SLICES * SAMPLES_PER_SLICE or not keys
     }
-    hot_points = [point.text for point in sample if point.key_hash in hot_slices]
+    hot_points = [point for hashed, point in sample if hashed in hot_slices]
     return KeySpread(hot_slices, list(dict.fromkeys(hot_points[::SAMPLES_PER_SLICE])))

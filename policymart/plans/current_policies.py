@@ -12,7 +12,7 @@ from policymart.model.events import EVENT_ORDER, POLICY_ATTRIBUTES
 from policymart.model.star import DIMENSIONS, highest_key
 from policymart.schemas import INSTANT, LONG, TEXT, schema
 from policymart.sources.batch_tables import KeyedTable
-from policymart.sources.scratch import temporary_table
+from policymart.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = schema(
     policy_id=TEXT,
@@ -29,6 +29,7 @@ class CurrentPolicies:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(spark, path, _SCHEMA, key=("policy_id",))
 
+    @scratch_scope()
     def upsert(self, events: DataFrame) -> None:
         """Take in a delivery's clean events. Only the policies that it mentions are written.
 
@@ -36,15 +37,18 @@ class CurrentPolicies:
         delivery wins. Known policies keep their key, and new ones continue from the highest.
         """
         delivery_no = self._table.next_batch_id()
-        with temporary_table(_latest_attributes(events), "delivered-policies") as delivered:
-            stored = self._table.read(among=delivered.select("policy_id"))
-            old = stored.select("policy_id", "policy_sk", F.struct(*POLICY_ATTRIBUTES).alias("old"))
-            inserted = DIMENSIONS["dim_policy"].numbered(
-                delivered.join(old, "policy_id", "anti").withColumn("change", F.lit("inserted")),
-                after=highest_key(self._table.versions(), "policy_sk"),
-            )
-            rows = _updated(delivered.join(old, "policy_id")).unionByName(inserted)
-            self._table.upsert(rows.withColumn("delivery_no", F.lit(delivery_no)), delivery_no)
+        delivered = materialize(_latest_attributes(events), "delivered-policies")
+        old = self._table.read(among=delivered.select("policy_id")).select(
+            "policy_id", "policy_sk", F.struct(*POLICY_ATTRIBUTES).alias("old")
+        )
+        # Policies are never removed, so any stored version shows that a policy has its key.
+        known = self._table.versions()
+        inserted = DIMENSIONS["dim_policy"].numbered(
+            delivered.join(known, "policy_id", "anti").withColumn("change", F.lit("inserted")),
+            after=highest_key(known, "policy_sk"),
+        )
+        rows = _updated(delivered.join(old, "policy_id")).unionByName(inserted)
+        self._table.upsert(rows.withColumn("delivery_no", F.lit(delivery_no)), delivery_no)
 
     def read(self) -> DataFrame:
         """The dimension, with the ``change`` that the latest delivery made to each policy."""

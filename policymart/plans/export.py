@@ -17,9 +17,9 @@ _OUTER_PAD = 0x5C
 
 
 def export_masked_events(events: DataFrame, path: str, secret: str) -> DataFrame:
-    """Write `mask_events` to ``path`` and return the export as read back."""
+    """Write `mask_events` to ``path``, which must not exist yet, and return it as read back."""
     masked = mask_events(events, secret)
-    storage.write_table(masked, path)
+    storage.write_table(masked, path, mode="errorifexists")
     return storage.read_table(events.sparkSession, path, masked.schema)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from policymart.model.build import model_columns
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.events import RENEWAL, is_lifecycle, is_type
-from policymart.model.marts import renewals_daily, status_mart
+from policymart.model.marts import DAILY_GROUP, renewals_daily, status_mart
 from policymart.model.star import DIMENSIONS, build_fact, highest_key
 from policymart.operators.frames import conform, on_days_of, union_all
 from policymart.operators.joins import lookup, null_safe_join
@@ -25,6 +25,7 @@ from policymart.schemas import (
     RAW_EVENTS,
     RENEWALS_MART,
     STATUS_MART,
+    TABLE_SCHEMAS,
 )
 from policymart.session import run_together
 from policymart.sources.journal import JournalEntry
@@ -79,7 +80,7 @@ class Merge:
         self._entry = entry
 
     def prepare(self, clean: DataFrame, files: DataFrame) -> None:
-        """Save in the journal what changes when ``clean`` takes the place of the rows of ``files``."""
+        """Save in the journal what changes when ``clean`` replaces the rows of ``files``."""
         spark = self._warehouse.spark
         found = run_together(
             spark,
@@ -91,20 +92,22 @@ class Merge:
         added, withdrawn = found["added"], found["withdrawn"]
         surviving = _other_files(self._warehouse.segmented_fact(), files)
         moved = withdrawn.unionByName(added)
-        marts = {STATUS_MART: self._prepare_status, RENEWALS_MART: self._prepare_renewals}
-        steps = {name: step for name, step in marts.items() if self._warehouse.has(name)}
-        steps["segments"] = self._prepare_segments
-        run_together(spark, {n: partial(step, surviving, added, moved) for n, step in steps.items()})
+        marts = {
+            STATUS_MART: partial(self._prepare_status, surviving, added, moved),
+            RENEWALS_MART: partial(self._prepare_renewals, surviving.unionByName(added), moved),
+        }
+        run_together(spark, {name: marts[name] for name in filter(self._warehouse.has, marts)})
 
     def apply(self) -> None:
         """Copy the saved changes into the warehouse."""
         warehouse, entry = self._warehouse, self._entry
         writes = {name: partial(self._add_members, name) for name in DIMENSIONS}
         for name in filter(entry.has, (*MART_TABLES, CLEAN, QUARANTINE)):
-            writes[name] = partial(warehouse.write, name, entry.saved(name), entry.run_id)
-        rewritten = entry.saved("segments")
-        for segment in _segments_of(entry.saved("withdrawn").unionByName(entry.saved("added"))):
-            rows = rewritten.where(F.col("segment") == segment)
+            rows = entry.saved(name, TABLE_SCHEMAS[name])
+            writes[name] = partial(warehouse.write, name, rows, entry.run_id)
+        kept, withdrawn, added = map(entry.saved, ("kept", "withdrawn", "added"))
+        for segment in _segments_of(withdrawn.unionByName(added)):
+            rows = kept.unionByName(added).where(F.col("segment") == segment)
             writes[f"segment {segment}"] = partial(warehouse.replace_segment, segment, rows)
         run_together(warehouse.spark, writes)
 
@@ -137,7 +140,7 @@ class Merge:
             {"renewal_count": "previous_count", "median_premium": "previous_median"}
         )
         mart = self._warehouse.read(RENEWALS_MART)
-        compared = null_safe_join(mart, earlier, ["event_date", "product_type"], "left")
+        compared = null_safe_join(mart, earlier, DAILY_GROUP, "left")
         return compared.fillna({"previous_count": 0})
 
     def _prepare_added_rows(self, clean: DataFrame) -> DataFrame:
@@ -150,20 +153,21 @@ class Merge:
             return stored.unionByName(additions)
 
         dimensions = run_together(warehouse.spark, {n: partial(extended, n) for n in DIMENSIONS})
-        newest = warehouse.segmented_fact().where(F.col("segment") == warehouse.last_segment())
-        fact = build_fact(events, dimensions, after=highest_key(newest, "event_sk"))
-        return self._entry.save("added", fact.withColumn("segment", warehouse.segment_of_event()))
+        last_segment = warehouse.last_segment()
+        newest = warehouse.segmented_fact().where(F.col("segment") == last_segment)
+        last_key = highest_key(newest, "event_sk")
+        segment = last_segment + 1 + warehouse.segment_of_event(after=last_key)
+        fact = build_fact(events, dimensions, after=last_key)
+        return self._entry.save("added", fact.withColumn("segment", segment))
 
     def _prepare_withdrawn_rows(self, files: DataFrame) -> DataFrame:
+        """Save the rows of ``files``, and apart from them the rest of the segments they lie in."""
         fact = self._warehouse.segmented_fact()
         withdrawn = lookup(fact, files, ["source_file"], "semi", row_id=["event_sk"])
         # Finding the segments reads a single column. Only those segments are then read in full.
-        segments = _segments_of(withdrawn)
-        return self._entry.save("withdrawn", withdrawn.where(F.col("segment").isin(segments)))
-
-    def _prepare_segments(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
-        neighbours = surviving.where(F.col("segment").isin(_segments_of(moved)))
-        self._entry.save("segments", neighbours.unionByName(added))
+        affected = F.col("segment").isin(_segments_of(withdrawn))
+        self._entry.save("kept", _other_files(fact.where(affected), files))
+        return self._entry.save("withdrawn", withdrawn.where(affected))
 
     def _prepare_status(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
         """Decide the touched policies again, from their stored status and their new events.
@@ -191,16 +195,16 @@ class Merge:
         current = changes.where(F.isnotnull("status")).select(*stored.columns)
         self._entry.save(STATUS_MART, lookup(stored, touched, ["policy_sk"], "anti").union(current))
 
-    def _prepare_renewals(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
+    def _prepare_renewals(self, merged: DataFrame, moved: DataFrame) -> None:
         stored = self._entry.save("previous_renewals", self._warehouse.read(RENEWALS_MART))
         affected = on_days_of(moved.where(is_type(RENEWAL)), "event_date")
-        restated = renewals_daily(surviving.unionByName(added).where(affected))
+        restated = renewals_daily(merged.where(affected))
         self._entry.save(RENEWALS_MART, stored.where(~affected).unionByName(restated))
 
     def _add_members(self, name: str) -> None:
         """Append the new members, except any that an interrupted attempt has already stored."""
         key = DIMENSIONS[name].surrogate_key
-        additions = self._entry.saved(name)
+        additions = self._entry.saved(name, TABLE_SCHEMAS[name])
         lowest = additions.agg(F.min(key)).first()[0]
         if lowest is not None:
             present = self._warehouse.read(name).where(F.col(key) >= lowest)
@@ -232,6 +236,7 @@ def _segments_of(fact_rows: DataFrame) -> list[int]:
 
 def _digest(delivery: DataFrame) -> str:
     """A short id that depends on the delivery's rows but not on their order."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*(n for n in RAW_EVENTS.names if n in delivery.columns))))
+    present = [name for name in RAW_EVENTS.names if name in delivery.columns]
+    row_hash = F.xxhash64(*present, *map(F.isnull, present))
     count, digest = delivery.agg(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
     return f"{count}-{digest or 0}"

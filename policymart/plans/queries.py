@@ -46,13 +46,17 @@ def loaded_warehouse(
     return warehouse
 
 
-def staging_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def staging_snapshot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Snapshot the extract before any transform, and return the snapshot's records."""
     raw = tables.raw_events(spark, data_dir)
     return stage_extract(_warehouse(spark, output_dir), raw, new_run_id()).select(*raw.columns)
 
 
-def quarantine_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store every rejected event with all its reasons."""
     stored = loaded_warehouse(spark, data_dir, output_dir, [QUARANTINE]).read(QUARANTINE)
     return stored.select(*CLEAN_EVENTS.names, "policy_type", issue_text())
@@ -61,7 +65,7 @@ def quarantine_events(spark: SparkSession, data_dir: str, output_dir: str | None
 def quarantined_originals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the quarantine and show its rows as the senders wrote them, for a steward to correct."""
+    """Store the quarantine and show its rows as they were sent, for a steward to correct."""
     stored = loaded_warehouse(spark, data_dir, output_dir, [QUARANTINE]).read(QUARANTINE)
     return stored.select("source_file", "source_pos", "original.*", issue_text())
 
@@ -71,14 +75,18 @@ def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loaded_warehouse(spark, data_dir, output_dir).row_counts()
 
 
-def published_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def published_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the warehouse and count the rows that SQL finds under each table's name."""
     loaded_warehouse(spark, data_dir, output_dir)
     return count_rows({name: spark.table(name) for name in MODEL_TABLES})
 
 
-def warehouse_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the warehouse, open it again by its location, and answer the standing questions in SQL."""
+def warehouse_queries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the warehouse, reopen it by its location, and answer the standing questions in SQL."""
     location = loaded_warehouse(spark, data_dir, output_dir).root
     Warehouse(spark, location).publish()
     return reports.stack_answers(reports.answer_from_tables(spark))
@@ -89,7 +97,9 @@ def fact_partitions(spark: SparkSession, data_dir: str, output_dir: str | None =
     return loaded_warehouse(spark, data_dir, output_dir, _STAR_TABLES).fact_partitions()
 
 
-def stored_fact_slice(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stored_fact_slice(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact and fetch the auto renewals of 2024 without reading the rest."""
     warehouse = loaded_warehouse(spark, data_dir, output_dir, _STAR_TABLES)
     return warehouse.fact_slice(RENEWAL, "auto", date(2024, 1, 1), date(2025, 1, 1)).select(
@@ -138,7 +148,9 @@ def renewals_daily_restate(
     return merge_delivery(warehouse, tables.next_delivery(spark, data_dir)).renewals_report()
 
 
-def dim_policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dim_policy_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store each policy's current attributes, then upsert the next delivery into them."""
     folder = storage.child(_warehouse(spark, output_dir).root, "current_policies")
     dimension = CurrentPolicies(spark, folder)
@@ -147,7 +159,9 @@ def dim_policy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     return dimension.read()
 
 
-def quarantine_replay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def quarantine_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the stewards' corrections to the stored quarantine and release the rows that pass."""
     warehouse = loaded_warehouse(spark, data_dir, output_dir, [CLEAN, QUARANTINE])
     outcome = replay_quarantine(warehouse, tables.event_fixes(spark, data_dir), new_run_id())

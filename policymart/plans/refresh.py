@@ -6,8 +6,7 @@ snapshot and writes only the tables that it had not finished. A new id replaces
 
 import logging
 import secrets
-from collections.abc import Callable, Collection
-from contextlib import nullcontext
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -24,7 +23,7 @@ from policymart.operators.frames import spread_if_small, union_labelled
 from policymart.schemas import CLEAN, FACT, MODEL_TABLES, QUARANTINE, TABLE_SCHEMAS
 from policymart.session import run_together
 from policymart.sources import json_lines, storage
-from policymart.sources.scratch import temporary_table
+from policymart.sources.scratch import materialize, scratch_scope
 from policymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,6 +60,7 @@ def full_refresh(
     ``on_stored`` is told the name of each table as soon as it is complete.
     """
     run_id = run_id or new_run_id()
+    log.info("Run %s loads %s into %s", run_id, input_dir, output_dir)
     warehouse = Warehouse(spark, output_dir)
     raw = stage_folder(warehouse, input_dir, run_id)
     load_extract(warehouse, raw, run_id, rules=rules, on_stored=on_stored)
@@ -70,7 +70,7 @@ def full_refresh(
 def run_counts(warehouse: Warehouse, run_id: str) -> DataFrame:
     """One row with the numbers of rows in a finished run's snapshot, fact and quarantine."""
     stored = {
-        "raw": storage.read_table(warehouse.spark, warehouse.staging_path("raw_events", run_id)),
+        "raw": warehouse.snapshot(run_id),
         "clean": warehouse.read(FACT),
         "quarantine": warehouse.read(QUARANTINE),
     }
@@ -80,35 +80,37 @@ def run_counts(warehouse: Warehouse, run_id: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def stage_folder(warehouse: Warehouse, input_dir: str, run_id: str) -> DataFrame:
     """Snapshot the folder's records, set its malformed lines aside, and return the snapshot.
 
     Raises FileNotFoundError if no file is selected and ValueError if none holds a record.
     """
     spark = warehouse.spark
-    snapshot_path = warehouse.staging_path("raw_events", run_id)
-    corrupt_path = warehouse.staging_path("corrupt_lines", run_id)
-    missing = [path for path in (snapshot_path, corrupt_path) if not storage.is_complete(spark, path)]
-    if missing:
+    snapshot = warehouse.staging_path("raw_events", run_id)
+    corrupt = warehouse.staging_path("corrupt_lines", run_id)
+    if missing := [path for path in (snapshot, corrupt) if not storage.is_complete(spark, path)]:
         lines = json_lines.classify_lines(json_lines.read_lines(spark, input_dir))
         records = json_lines.records(lines)
         if records.isEmpty():
             raise ValueError(f"None of the files in {input_dir} holds a record")
-        rows = {snapshot_path: _stamped(records), corrupt_path: json_lines.corrupt_lines(lines)}
+        rows = {snapshot: _stamped(records), corrupt: json_lines.corrupt_lines(lines)}
         run_together(spark, {p: partial(storage.write_table, rows[p], p) for p in missing})
-        if skipped := storage.read_table(spark, corrupt_path, rows[corrupt_path].schema).count():
-            log.warning("Skipped %d malformed lines, listed in %s", skipped, corrupt_path)
-    return storage.read_table(spark, snapshot_path)
+        if skipped := storage.read_table(spark, corrupt, rows[corrupt].schema).count():
+            log.warning("Skipped %d malformed lines, listed in %s", skipped, corrupt)
+    return warehouse.snapshot(run_id)
 
 
+@scratch_scope()
 def stage_extract(warehouse: Warehouse, raw: DataFrame, run_id: str) -> DataFrame:
     """Snapshot events that were extracted elsewhere, unless this run already has a snapshot."""
     path = warehouse.staging_path("raw_events", run_id)
     if not storage.is_complete(warehouse.spark, path):
         storage.write_table(_stamped(with_lineage(raw)), path)
-    return storage.read_table(warehouse.spark, path)
+    return warehouse.snapshot(run_id)
 
 
+@scratch_scope()
 def load_extract(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -122,7 +124,7 @@ def load_extract(
     Each step reads what the one before it stored: the fact needs the dimensions among ``tables``,
     and the marts need the fact. Any further table that an earlier load stored is replaced too.
     """
-    run_id = run_id or new_run_id()
+    run_id = storage.path_safe(run_id or new_run_id())
     wanted = {*tables, *filter(warehouse.has, TABLE_SCHEMAS)}
     pending = {name for name in wanted if warehouse.loaded_by(name) != run_id}
 
@@ -132,25 +134,26 @@ def load_extract(
         if on_stored:
             on_stored(name)
 
-    def store_pending(builds: dict[str, Callable[[], DataFrame]]) -> None:
+    def store_pending(builds: Mapping[str, Callable[[], DataFrame]]) -> None:
         writes = {name: partial(store, name, builds[name]) for name in builds if name in pending}
         run_together(warehouse.spark, writes)
 
-    def fact_of(events: DataFrame) -> DataFrame:
+    def fact() -> DataFrame:
         return build_fact(events, {name: warehouse.read(name) for name in DIMENSIONS})
 
     def mart(name: str) -> DataFrame:
         return MARTS[name](warehouse.read(FACT))
 
     checked = check_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
-    # The star schema reads the events several times, so they are parsed once and stored for it.
-    builds_star = pending & {*DIMENSIONS, FACT}
-    with temporary_table(_slim(checked), "events") if builds_star else nullcontext(checked) as rows:
-        clean, rejected = split_checked(rows)
-        events = model_columns(clean)
-        dimensions = {name: partial(spec.build, events) for name, spec in DIMENSIONS.items()}
-        store_pending({**dimensions, CLEAN: lambda: clean, QUARANTINE: lambda: rejected})
-        store_pending({FACT: partial(fact_of, events)})
+    if pending & {*DIMENSIONS, FACT}:
+        # The star schema reads the events several times, so they are parsed once and stored.
+        checked = materialize(_slim(checked), "checked-events")
+    clean, rejected = split_checked(checked)
+    events = model_columns(clean)
+    dimensions = {name: partial(dimension.build, events) for name, dimension in DIMENSIONS.items()}
+
+    store_pending({**dimensions, CLEAN: lambda: clean, QUARANTINE: lambda: rejected})
+    store_pending({FACT: fact})
     store_pending({name: partial(mart, name) for name in MARTS})
     warehouse.publish()
 
@@ -158,8 +161,9 @@ def load_extract(
 def _slim(checked: DataFrame) -> DataFrame:
     """Checked events that keep their bulky original text only where the quarantine needs it."""
     kept = [*model_columns(checked).columns, "is_valid"]
-    evidence = [n for n in TABLE_SCHEMAS[QUARANTINE].names if n in checked.columns and n not in kept]
-    return checked.select(*kept, *(F.when(~F.col("is_valid"), F.col(n)).alias(n) for n in evidence))
+    evidence = sorted(set(TABLE_SCHEMAS[QUARANTINE].names) & set(checked.columns) - set(kept))
+    rejected = ~F.col("is_valid")
+    return checked.select(*kept, *(F.when(rejected, F.col(name)).alias(name) for name in evidence))
 
 
 def _stamped(records: DataFrame) -> DataFrame:

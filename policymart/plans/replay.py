@@ -44,7 +44,9 @@ def replay_quarantine(
     return entry.saved("outcome").drop("quarantined", "event_date")
 
 
-def apply_fixes(quarantine: DataFrame, fixes: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def apply_fixes(
+    quarantine: DataFrame, fixes: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Lay each field's winning fix over its original text, then type and check the row again."""
     fixed = null_safe_join(quarantine, _winning_fixes(fixes), INPUT_ORDER, "left")
     fix = {name: F.col("fixes")[name] for name in EVENT_FIELDS}

@@ -15,8 +15,10 @@ first_seen AS (
 SELECT row_number() OVER (ORDER BY load_no, source_file, source_pos) AS event_sk,
     dense_rank() OVER (ORDER BY policy_load, policy_id) AS policy_sk,
     dense_rank() OVER (ORDER BY customer_load, customer_id) AS customer_sk,
-    dense_rank() OVER (ORDER BY product_load, product_type NULLS LAST, brand NULLS LAST) AS product_sk,
-    if(region IS NULL, NULL, dense_rank() OVER (ORDER BY region IS NULL, region_load, region)) AS region_sk,
+    dense_rank() OVER (ORDER BY product_load, product_type NULLS LAST, brand NULLS LAST)
+        AS product_sk,
+    if(region IS NULL, NULL, dense_rank() OVER (ORDER BY region IS NULL, region_load, region))
+        AS region_sk,
     policy_id, customer_id, event_type, event_timestamp, event_date, product_type, brand, region,
     premium_amount, coverage_amount, age_of_insured, source_file
 FROM first_seen

@@ -6,7 +6,8 @@ winners AS (
     ) = 1
 ),
 fields AS (
-    SELECT source_file, source_pos, field_name, fix_id, if(fix_id IS NULL, written, new_value) AS text
+    SELECT source_file, source_pos, field_name, fix_id,
+        if(fix_id IS NULL, written, new_value) AS text
     FROM rejected
     UNPIVOT INCLUDE NULLS (
         written FOR field_name IN (

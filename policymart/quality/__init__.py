@@ -1 +1 @@
-"""Data quality: what is rejected and why, how the feed is changing, and whether the load is sound."""
+"""Data quality: what is rejected and why, how the feed changes, and whether a load is sound."""

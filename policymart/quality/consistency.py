@@ -1,6 +1,8 @@
-"""Events that are valid on their own but disagree with the rest of their policy's history."""
+"""Events that are valid on their own but disagree with other events."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.model.events import (
@@ -52,7 +54,7 @@ def attribute_conflicts(events: DataFrame) -> DataFrame:
 
 
 def out_of_sequence_events(events: DataFrame) -> DataFrame:
-    """Lifecycle events that make no sense after the one before them, with the kind of ``anomaly``."""
+    """Lifecycle events that make no sense after the one before, with the kind of ``anomaly``."""
     lifecycle = events.where(is_lifecycle())
     paired = policy_timeline(lifecycle).scan(
         lifecycle, previous_type=previous("event_type"), previous_at=previous("event_timestamp")
@@ -73,3 +75,26 @@ def out_of_sequence_events(events: DataFrame) -> DataFrame:
         "previous_type",
         "previous_at",
     ).where(F.isnotnull("anomaly"))
+
+
+def spelling_variants(
+    events: DataFrame, fields: Sequence[str] = ("policy_id", *POLICY_ATTRIBUTES)
+) -> DataFrame:
+    """Values that differ from a commoner one only in case, accents, padding or Unicode form.
+
+    The dimensions keep each such spelling as a member of its own. The list shows stewards which
+    members to have corrected, and to which ``usual_value``.
+    """
+    # After counting, a word has one row for each of its spellings, however many events it is on.
+    word = F.collate(F.trim("field_value"), "UNICODE_CI_AI")
+    commonest_first = Window.partitionBy("field_name", word).orderBy(
+        F.desc("event_count"), "field_value"
+    )
+    return (
+        events.unpivot([], list(fields), "field_name", "field_value")
+        .groupBy("field_name", "field_value")
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("usual_value", F.first("field_value").over(commonest_first))
+        .withColumn("usual_count", F.first("event_count").over(commonest_first))
+        .where(F.col("field_value") != F.col("usual_value"))
+    )

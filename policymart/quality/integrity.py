@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model.events import RENEWAL, has_plausible_age, is_type
+from policymart.model.marts import DAILY_GROUP
 from policymart.model.star import DIMENSIONS
 from policymart.operators.frames import union_all
 from policymart.operators.joins import lookup, null_safe_join
@@ -73,9 +74,8 @@ def _check_status_mart(warehouse: Warehouse) -> DataFrame:
 
 
 def _check_renewals_mart(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    group = ["event_date", "product_type"]
-    counted = fact.where(is_type(RENEWAL)).groupBy(group).count()
-    days = null_safe_join(warehouse.read(RENEWALS_MART), counted, group, "left")
+    counted = fact.where(is_type(RENEWAL)).groupBy(*DAILY_GROUP).count()
+    days = null_safe_join(warehouse.read(RENEWALS_MART), counted, DAILY_GROUP, "left")
     return _tally(days, {"daily_counts_match": ~F.col("renewal_count").eqNullSafe(F.col("count"))})
 
 

@@ -19,7 +19,7 @@ DRIFT_FIELDS = ("event_type", "product_type", "brand", "region")
 
 @dataclass(frozen=True)
 class AlertLimits:
-    """A group raises an alert if it has at least ``min_rows`` and over ``max_rate`` are rejected."""
+    """A group of at least ``min_rows`` raises an alert if over ``max_rate`` are rejected."""
 
     min_rows: int = 20
     max_rate: float = 0.2
@@ -120,7 +120,10 @@ def arrival_delays(events: DataFrame, late_after_days: float = 14) -> DataFrame:
 def distribution_drift(
     base: DataFrame, delivery: DataFrame, fields: Sequence[str] = DRIFT_FIELDS
 ) -> DataFrame:
-    """Each value's share in the history and in a delivery, and each field's total variation distance."""
+    """Each value's share in the history and in a delivery.
+
+    ``field_distance`` is the total variation distance between the field's two distributions.
+    """
     sides = ("base", "next")
     both = union_labelled({"base": base.select(*fields), "next": delivery.select(*fields)}, "side")
     counts = materialize(

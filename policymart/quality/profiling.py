@@ -1,5 +1,6 @@
 """What the raw feed really looks like: its values, its keys and its dominant ids."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from policymart.operators.frames import with_columns_once
 from policymart.schemas import EVENT_FIELDS, NUMERIC_FIELDS
 from policymart.sources import json_lines
 
+# Sketches are merged within this many groups first, so that no task merges those of all others.
+_SKETCH_GROUPS = 1024
+
 
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Per event field: gaps, variety, the most frequent value, and values that typing loses.
@@ -19,6 +23,7 @@ def profile_fields(raw: DataFrame) -> DataFrame:
     Values are counted first, so each distinct text is parsed once.
     """
     value, rows = F.col("value"), F.col("count")
+    lost = (value != "") & _is_unreadable(F.col("field_name"), value)
     commonest = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("minus_rows"), value)))
 
     def rows_where(condition: Column) -> Column:
@@ -41,7 +46,7 @@ def profile_fields(raw: DataFrame) -> DataFrame:
             F.max(F.length(value)).cast("long").alias("max_length"),
             commonest["value"].alias("top_value"),
             F.zeroifnull(-commonest["minus_rows"]).alias("top_count"),
-            rows_where((value != "") & _is_unreadable(F.col("field_name"), value)).alias("lost_count"),
+            rows_where(lost).alias("lost_count"),
         )
     )
 
@@ -52,7 +57,8 @@ def record_layouts(lines: DataFrame) -> DataFrame:
     An event field that a record lacks counts under the kind ``absent``. Lines that differ only in
     their values are counted together first, so that few need to be parsed.
     """
-    skeletons = lines.groupBy("source_file", skeleton(F.col("line_text")).alias("line_text")).count()
+    bare_line = skeleton(F.col("line_text")).alias("line_text")
+    skeletons = lines.groupBy("source_file", bare_line).count()
     records = json_lines.records(json_lines.classify_lines(skeletons))
     present = F.col("present")
     absent = F.transform(
@@ -71,25 +77,24 @@ def record_layouts(lines: DataFrame) -> DataFrame:
 def dominant_values(
     raw: DataFrame, fields: Sequence[str] = ("customer_id", "policy_id"), min_share: float = 0.002
 ) -> DataFrame:
-    """The values that stand on at least ``min_share`` of all rows, with their counts.
+    """Every value that stands on at least ``min_share`` of all rows, with an estimate of its count.
 
-    A frequent-items sketch names a few candidates and never misses a frequent value. A second scan
-    counts just those, so the long tail of ids is never shuffled.
+    One scan feeds frequent-items sketches, so the long tail of ids is never shuffled. Estimates are
+    off by under a quarter of ``min_share``, and no value below half of it is reported.
     """
-    # The sketch keeps at most 2 / min_share values per field, whatever the size of the table.
-    candidates = (
-        raw.freqItems(list(fields), support=min_share / 2)
-        .toDF(*fields)
-        .unpivot([], list(fields), "field_name", "items")
-        .select("field_name", F.explode("items").alias("field_value"))
-    )
+    tracked, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {reported})").alias("top")
     all_rows = raw.agg(F.count("*")).scalar()
     return (
-        raw.unpivot([], list(fields), "field_name", "field_value")
-        .join(F.broadcast(candidates), ["field_name", "field_value"], "semi")
-        .groupBy("field_name", "field_value")
-        .agg(F.count("*").alias("approx_count"))
-        .where(F.col("approx_count") / all_rows >= min_share)
+        raw.unpivot([], list(fields), "field_name", "value")
+        .where(F.isnotnull("value"))
+        .groupBy("field_name", (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
+        .agg(sketch)
+        .groupBy("field_name")
+        .agg(top)
+        .select("field_name", F.inline("top").alias("field_value", "approx_count"))
+        .where(F.col("approx_count") >= all_rows * min_share * 0.75)
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from policymart.model.cleaning import split_events
 from policymart.model.queries import staged_events
 from policymart.plans.queries import loaded_warehouse
-from policymart.quality import consistency, integrity, monitoring, profiling
+from policymart.quality import consistency, integrity, monitoring, profiling, reconciliation
+from policymart.schemas import DIMENSION_TABLES, FACT, QUARANTINE
 from policymart.sources import json_lines, tables
 
 
@@ -30,6 +31,12 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.distribution_drift(staged_events(spark, data_dir), delivery)
 
 
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the next delivery adds to, withdraws from or changes in earlier files."""
+    history, delivery = tables.raw_events(spark, data_dir), tables.next_delivery(spark, data_dir)
+    return reconciliation.redelivered_lines(history, delivery)
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw field's gaps and variety, and how many of its values typing turns into null."""
     return profiling.profile_fields(tables.raw_events(spark, data_dir))
@@ -51,11 +58,26 @@ def policy_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.attribute_conflicts(staged_events(spark, data_dir))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids, products and regions that are only another spelling of a commoner one."""
+    return consistency.spelling_variants(staged_events(spark, data_dir))
+
+
 def lifecycle_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that are valid alone but do not fit their policy's history."""
     return consistency.out_of_sequence_events(staged_events(spark, data_dir))
 
 
-def warehouse_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def warehouse_checks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the warehouse and run every integrity and plausibility check on the stored tables."""
     return integrity.check_warehouse(loaded_warehouse(spark, data_dir, output_dir))
+
+
+def load_reconciliation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the warehouse and show, file by file, that no event was lost, doubled or altered."""
+    warehouse = loaded_warehouse(spark, data_dir, output_dir, [*DIMENSION_TABLES, FACT, QUARANTINE])
+    return reconciliation.reconcile_load(tables.raw_events(spark, data_dir), warehouse)

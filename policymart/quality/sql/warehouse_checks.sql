@@ -10,15 +10,18 @@ outcomes AS (
         ('customer_matches_policy', count(*), count(*) FILTER (customer_id <> first_customer)),
         ('product_known', count(*), count(*) FILTER (product_type IS NULL OR brand IS NULL)),
         ('region_known', count(*), count(*) FILTER (coalesce(region, '') = '')),
-        ('amounts_not_negative', count(*), count(*) FILTER (premium_amount < 0 OR coverage_amount < 0)),
+        ('amounts_not_negative', count(*),
+            count(*) FILTER (premium_amount < 0 OR coverage_amount < 0)),
         ('age_plausible', count(*), count(*) FILTER (age_of_insured < 0 OR age_of_insured >= 120)),
-        ('renewal_priced', count(*), count(*) FILTER (event_type = 'renewal' AND premium_amount IS NULL)),
+        ('renewal_priced', count(*),
+            count(*) FILTER (event_type = 'renewal' AND premium_amount IS NULL)),
         (
             'policy_has_status',
             count(DISTINCT policy_id),
             count(DISTINCT policy_id) - count(DISTINCT policy_id) FILTER (event_type <> 'claim')
         ),
-        ('daily_counts_match', count(DISTINCT (event_date, product_type)) FILTER (event_type = 'renewal'), 0)
+        ('daily_counts_match',
+            count(DISTINCT (event_date, product_type)) FILTER (event_type = 'renewal'), 0)
     ]) AS outcome
     FROM events
 )

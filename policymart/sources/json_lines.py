@@ -1,12 +1,13 @@
 """An input folder of JSON Lines files, read with each line's file name and line number.
 
 The files read are those directly in the folder whose names end in ``.json``. As everywhere in
-Spark, names that start with ``.`` or ``_`` count as hidden and are not read.
+Spark, names that start with ``.`` or ``_`` count as hidden. They are skipped with a warning.
 """
 
-import json
+import logging
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +20,13 @@ from policymart.operators.ordering import number_rows
 from policymart.sources import storage
 from policymart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 INPUT_SUFFIX = ".json"
 
-# Line offsets take one row per split. The alternative to broadcasting them is to shuffle every
-# line, so the limit is generous: it covers several million splits.
-_OFFSETS_BROADCAST_LIMIT = 128 * 1024 * 1024
+# Line counts take one row per split. The alternative to broadcasting them is to shuffle every
+# line, so the limit is generous: it covers a few million splits.
+_SPLITS_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
 def input_files(spark: SparkSession, input_dir: str) -> list[str]:
@@ -48,15 +51,19 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
         F.col("value").alias("line_text"),
     )
     lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
-    offsets = materialize(
+    splits = materialize(
         scan.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_id"))
-        .select(*split, (lines_so_far - F.col("last_id")).alias("offset")),
-        "line-offsets",
+        .withColumn("last_line", lines_so_far),
+        "file-splits",
     )
-    return lookup(scan, offsets, split, broadcast_limit=_OFFSETS_BROADCAST_LIMIT).select(
-        "source_file", (F.col("scan_id") + F.col("offset")).alias("source_pos"), "line_text"
+    from_end = F.col("last_id") - F.col("scan_id")
+    counted = from_end.between(0, F.col("lines") - 1)
+    line_number = F.when(counted, F.col("last_line") - from_end).otherwise(
+        F.raise_error("The input files or their splits changed after their lines were counted")
     )
+    placed = lookup(scan, splits, split, broadcast_limit=_SPLITS_BROADCAST_LIMIT)
+    return placed.select("source_file", line_number.alias("source_pos"), "line_text")
 
 
 def stream_lines(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
@@ -106,9 +113,7 @@ def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per selected file, empty ones too, with its place and a count of each line kind."""
     scan, names = _open(spark, input_dir)
     lines = scan.select(_file_name().alias("source_file"), F.col("value").alias("line_text"))
-    listed = spark.range(1).select(
-        F.explode(F.from_json(F.lit(json.dumps(names)), "array<string>")).alias("source_file")
-    )
+    listed = spark.createDataFrame(pa.table({"source_file": names}))
     kinds = {f"{kind}_count": F.col("line_kind") == kind for kind in ("blank", "corrupt", "record")}
     counts = (
         classify_lines(lines)
@@ -125,6 +130,8 @@ def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _open(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
     """A text scan of the selected files and their names, both from a single listing."""
+    for hidden in storage.names_matching(spark, input_dir, f"[._]*{INPUT_SUFFIX}"):
+        log.warning("Not reading the hidden file %s in %s", hidden, input_dir)
     nothing_to_read = FileNotFoundError(f"No *{INPUT_SUFFIX} files directly in {input_dir}")
     try:
         scan = spark.read.text(_pattern(input_dir), lineSep="\n", recursiveFileLookup=True)

@@ -2,47 +2,48 @@
 
 A written table cuts lineage and survives the loss of any executor. Unlike a checkpoint it can be
 read a column at a time, and Spark knows its true size when it plans a join.
+
+Every folder made here has a new random name, and only such folders are ever removed.
 """
 
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policymart.sources import storage
 
-
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder on shared storage. It is removed when the application ends."""
-    path = storage.child(_shared_folder(spark), f"policymart-{label}-{uuid.uuid4().hex}")
-    file_system, location = storage.hadoop_path(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and return them as read back from a new folder."""
-    return _write_into(new_folder(rows.sparkSession, label), rows)
+    """Compute ``rows`` once and return them as read back from a `new_folder`."""
+    folder = new_folder(rows.sparkSession, label)
+    storage.write_table(rows, folder, mode="append")
+    return storage.read_table(rows.sparkSession, folder, rows.schema)
 
 
-@contextmanager
-def temporary_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the folder is removed as soon as the block ends."""
-    folder = new_folder(rows.sparkSession, label)
-    try:
-        yield _write_into(folder, rows)
-    finally:
-        file_system, location = storage.hadoop_path(rows.sparkSession, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Make an empty folder that lasts until the `scratch_scope` ends, or else the application."""
+    path = storage.child(_shared_folder(spark), f"policymart-{label}-{uuid.uuid4().hex}")
+    file_system, made = storage.hadoop_path(spark, path)
+    file_system.mkdirs(made)
+    if scope := _open_scope.get():
+        scope.callback(file_system.delete, made, True)
+    else:
+        file_system.deleteOnExit(made)
+    return path
 
 
-def _write_into(folder: str, rows: DataFrame) -> DataFrame:
-    storage.write_table(rows, folder, mode="append")
-    return storage.read_table(rows.sparkSession, folder, rows.schema)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders made within the block when it ends. Store any results before then."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

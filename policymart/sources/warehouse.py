@@ -54,7 +54,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    segment_rows: int = 250_000_000
+    first_segment_rows: int = 100_000
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -64,6 +64,10 @@ class Warehouse:
         """Where a run keeps one of its staging tables."""
         return storage.child(self.root, "staging", f"{name}_{storage.path_safe(run_id)}.parquet")
 
+    def snapshot(self, run_id: str) -> DataFrame:
+        """The raw events that a run staged."""
+        return storage.read_table(self.spark, self.staging_path("raw_events", run_id))
+
     def has(self, name: str) -> bool:
         """Whether a table is stored completely."""
         return storage.is_complete(self.spark, self.path(name))
@@ -98,7 +102,7 @@ class Warehouse:
         return self._stored(name).select(*TABLE_SCHEMAS[name].names)
 
     def fact_slice(self, event_type: str, product_type: str, start: date, end: date) -> DataFrame:
-        """The fact rows of one event type and product from ``start`` up to but excluding ``end``."""
+        """The fact rows of one event type and product, from ``start`` until before ``end``."""
         years = F.col("event_year").between(start.year, (end - timedelta(days=1)).year)
         days = (F.col("event_date") >= start) & (F.col("event_date") < end)
         kind = (F.col("event_type") == event_type) & (F.col("product_type") == product_type)
@@ -120,9 +124,13 @@ class Warehouse:
         """The fact with the ``segment`` in which each row is stored."""
         return self._stored(FACT).select(*TABLE_SCHEMAS[FACT].names, "segment")
 
-    def segment_of_event(self) -> Column:
-        """The segment for a new fact row."""
-        return F.expr(f"int((event_sk - 1) div {self.segment_rows})")
+    def segment_of_event(self, after: int = 0) -> Column:
+        """The segment, counted from 0, for fact rows whose ``event_sk`` starts at ``after + 1``.
+
+        Each segment is larger than the one before, so that both their number and their size grow
+        with the square root of the rows. 400 billion rows make 2,000 segments.
+        """
+        return F.sqrt((F.col("event_sk") - after - 1) / self.first_segment_rows).cast("int")
 
     def last_segment(self) -> int:
         """The highest segment that holds rows, 0 for an empty fact."""

@@ -10,7 +10,7 @@ from policymart.operators.joins import lookup
 from policymart.schemas import INSTANT, LONG, TEXT, schema
 from policymart.sources import storage
 from policymart.sources.batch_tables import AppendTable, KeyedTable
-from policymart.sources.scratch import temporary_table
+from policymart.sources.scratch import materialize
 from policymart.streaming.job import StreamJob
 
 _EARLY_CLAIMS = schema(
@@ -21,11 +21,13 @@ _EARLY_CLAIMS = schema(
     claimed_at=INSTANT,
     purchased_at=INSTANT,
 )
-_CLAIM_RUNS = schema(policy_id=TEXT, first_claim_at=INSTANT, last_claim_at=INSTANT, claim_count=LONG)
+_CLAIM_RUNS = schema(
+    policy_id=TEXT, first_claim_at=INSTANT, last_claim_at=INSTANT, claim_count=LONG
+)
 
 
 def flag_early_claims(events: DataFrame, folder: str, within_days: int = 30) -> StreamJob:
-    """Flag claims made at most ``within_days`` after a purchase, whichever of the two arrives first.
+    """Flag claims made at most ``within_days`` after a purchase, whichever arrives first.
 
     A join of two streams would pair every claim of a large policy with each of its purchases.
     Instead both are stored by period, and a batch looks again only at the periods in and next to
@@ -51,8 +53,10 @@ def flag_early_claims(events: DataFrame, folder: str, within_days: int = 30) ->
     return StreamJob(relevant, write_batch, flagged.read, folder)
 
 
-def claim_bursts(events: DataFrame, folder: str, gap_days: int = 7, min_claims: int = 3) -> StreamJob:
-    """Find runs of at least ``min_claims`` claims on a policy, each within ``gap_days`` of the last.
+def claim_bursts(
+    events: DataFrame, folder: str, gap_days: int = 7, min_claims: int = 3
+) -> StreamJob:
+    """Find runs of ``min_claims`` or more claims on a policy that are at most ``gap_days`` apart.
 
     Shorter runs are stored too, since a late claim can extend a run or join two.
     """
@@ -60,9 +64,9 @@ def claim_bursts(events: DataFrame, folder: str, gap_days: int = 7, min_claims:
     runs = KeyedTable(events.sparkSession, path, _CLAIM_RUNS, ("policy_id", "first_claim_at"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with temporary_table(claim_days(batch), "claim-days") as new:
-            known = runs.read(before=batch_id, among=new.select("policy_id"))
-            runs.upsert(join_claim_runs(known.unionByName(new), gap_days), batch_id, remove=known)
+        new = materialize(claim_days(batch), "claim-days")
+        known = runs.read(before=batch_id, among=new.select("policy_id"))
+        runs.upsert(join_claim_runs(known.unionByName(new), gap_days), batch_id, remove=known)
 
     def result() -> DataFrame:
         return runs.read().where(F.col("claim_count") >= min_claims)

@@ -50,8 +50,12 @@ def ingest_files(
         classified = json_lines.classify_lines(lines).persist()
         try:
             split = split_events(json_lines.records(classified), rules)
-            routes = zip((clean, quarantine, corrupt), (*split, json_lines.corrupt_lines(classified)))
-            run_together(spark, {to.path: partial(to.append, rows, batch_id) for to, rows in routes})
+            writes = {
+                "clean": partial(clean.append, split.clean, batch_id),
+                "quarantine": partial(quarantine.append, split.quarantine, batch_id),
+                "corrupt": partial(corrupt.append, json_lines.corrupt_lines(classified), batch_id),
+            }
+            run_together(spark, writes)
         finally:
             classified.unpersist()
 

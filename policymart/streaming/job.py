@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from policymart.sources import storage
+from policymart.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,5 +35,5 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", storage.child(self.folder, "progress"))
-            .foreachBatch(self.write_batch)
+            .foreachBatch(scratch_scope()(self.write_batch))
         )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from policymart.functions.dates import utc_date
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events
 from policymart.model.events import RENEWAL, is_type
-from policymart.model.marts import policy_status
+from policymart.model.marts import DAILY_GROUP, policy_status
 from policymart.operators.frames import on_days_of
 from policymart.operators.quantiles import exact_quantiles
 from policymart.quality.monitoring import STANDARD_LIMITS, AlertLimits, reject_counts
@@ -31,24 +31,24 @@ def current_renewals(events: DataFrame, folder: str) -> StreamJob:
     stores its count per price instead, and the days that it touches are worked out from those.
     """
     spark = events.sparkSession
-    group = ("event_date", "product_type")
     prices = AppendTable(
         spark,
         storage.child(folder, "price_counts"),
         schema(event_date=DATE, product_type=TEXT, premium_amount=DOUBLE, count=LONG),
     )
-    mart = KeyedTable(spark, storage.child(folder, RENEWALS_MART), TABLE_SCHEMAS[RENEWALS_MART], group)
+    mart_path = storage.child(folder, RENEWALS_MART)
+    mart = KeyedTable(spark, mart_path, TABLE_SCHEMAS[RENEWALS_MART], DAILY_GROUP)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy(*batch.columns).count()
         prices.append(counted.sortWithinPartitions("event_date"), batch_id)
         touched = prices.read().where(on_days_of(prices.read([batch_id]), "event_date"))
         revised = exact_quantiles(
-            touched, group, "premium_amount", {"median_premium": 0.5}, weight="count"
+            touched, DAILY_GROUP, "premium_amount", {"median_premium": 0.5}, weight="count"
         )
         mart.upsert(revised.withColumnRenamed("row_count", "renewal_count"), batch_id)
 
-    renewals = events.where(is_type(RENEWAL)).select(*group, "premium_amount")
+    renewals = events.where(is_type(RENEWAL)).select(*DAILY_GROUP, "premium_amount")
     return StreamJob(renewals, write_batch, mart.read, folder)
 
 
@@ -71,5 +71,6 @@ def quarantine_alerts(
 
 def _upserting(aggregate: DataFrame, key: str, folder: str, name: str) -> StreamJob:
     """Store a streaming aggregate by upserting the groups that each batch changes."""
-    table = KeyedTable(aggregate.sparkSession, storage.child(folder, name), aggregate.schema, (key,))
+    path = storage.child(folder, name)
+    table = KeyedTable(aggregate.sparkSession, path, aggregate.schema, (key,))
     return StreamJob(aggregate, table.upsert, table.read, folder)

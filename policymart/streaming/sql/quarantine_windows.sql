@@ -1,6 +1,7 @@
 WITH landed AS (
     SELECT is_valid,
-        cast(make_timestamp(epoch_us(landed_at)) AS DATE) - cast(unnest(range(7)) AS INT) AS window_start
+        cast(make_timestamp(epoch_us(landed_at)) AS DATE) - cast(unnest(range(7)) AS INT)
+            AS window_start
     FROM {{checked_rows}}
 )
 SELECT window_start, count(*) AS raw_count, count(*) FILTER (NOT is_valid) AS quarantine_count,

@@ -36,7 +36,7 @@ def final_plan(frame: DataFrame) -> str:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows. Doubles may differ by the noise of their summation order."""
+    """The same columns, types and rows. Doubles may differ by the noise of summation."""
     actual, expected = _comparable(actual), _comparable(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows
@@ -56,7 +56,8 @@ def _comparable(result: DataFrame | pa.Table) -> pa.Table:
         for f in table.schema
     ]
     exact_columns_first = sorted(fields, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(fields)).sort_by([(f.name, "ascending") for f in exact_columns_first])
+    order = [(field.name, "ascending") for field in exact_columns_first]
+    return table.cast(pa.schema(fields)).sort_by(order)
 
 
 def _same_value(left: object, right: object) -> bool:

@@ -35,7 +35,12 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def event(policy: str | None = "P1", kind: str | None = "purchase", at: str | None = "2024-03-04", **fields) -> dict:
+def event(
+    policy: str | None = "P1",
+    kind: str | None = "purchase",
+    at: str | None = "2024-03-04",
+    **fields,
+) -> dict:
     """A raw event that passes validation unless the arguments say otherwise."""
     return {
         "policy_id": policy,
@@ -63,7 +68,9 @@ def raw_table(events: Iterable[Mapping], source_file: str = "a.json") -> pa.Tabl
     return pa.Table.from_pylist(rows, RAW_COLUMNS)
 
 
-def raw_frame(spark: SparkSession, events: Iterable[Mapping], source_file: str = "a.json") -> DataFrame:
+def raw_frame(
+    spark: SparkSession, events: Iterable[Mapping], source_file: str = "a.json"
+) -> DataFrame:
     """`raw_table` in Spark."""
     return spark.createDataFrame(raw_table(events, source_file), RAW_EVENTS)
 
@@ -87,7 +94,9 @@ def write_lines(folder: Path, files: Mapping[str, Iterable[str | Mapping]]) -> s
 def odd_events(seed: int, count: int, files: list[str], policies: int = 150) -> list[dict]:
     """Raw events on few instants, many of them on a boundary. One policy has a third of them."""
     draw = random.Random(seed)
-    boundaries = ["2023-01-01", "2023-07-01", "2024-01-01", "2024-03-01", "2025-01-01", "2025-07-01"]
+    boundaries = [
+        "2023-01-01", "2023-07-01", "2024-01-01", "2024-03-01", "2025-01-01", "2025-07-01"
+    ]
     steps = [timedelta(days=days) for days in (0, 0, 7, 14, 27, 28, 30, -335, -365)]
     nudges = [timedelta(microseconds=micros) for micros in (0, 0, 0, 1, -1)]
 
@@ -114,8 +123,12 @@ def odd_events(seed: int, count: int, files: list[str], policies: int = 150) ->
             "policy_type": sometimes(
                 product(product_type, sometimes("Larkspur", None, "O'Dell", "Émeraude")), None, "{"
             ),
-            "premium_amount": sometimes(str(draw.randrange(400, 440) / 4), None, "", "0", "-5", "9e4"),
-            "coverage_amount": sometimes(str(draw.choice([5000, 9000])), None, "-1e9", "-3", "lots"),
+            "premium_amount": sometimes(
+                str(draw.randrange(400, 440) / 4), None, "", "0", "-5", "9e4"
+            ),
+            "coverage_amount": sometimes(
+                str(draw.choice([5000, 9000])), None, "-1e9", "-3", "lots"
+            ),
             "age_of_insured": sometimes(str(20 + policy % 60), None, "-1", "120", "0", "59.9"),
             "region": sometimes(["Fenmoor", "Ashby"][policy % 2], None, "", "Ａshby", "🌊", "ashby"),
         }

@@ -24,7 +24,9 @@ def comparisons(request, spark, sample_data, odd_dir) -> Iterator[dict[str, Futu
     """Run the selected jobs side by side. The odd rows take the paths for large, skewed data."""
     is_odd = request.param == "odd"
     data_dir = odd_dir if is_odd else str(sample_data / "sf0.001")
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
 
     def compare(name: str) -> None:
         actual = JOBS[name](spark.newSession(), data_dir)

@@ -4,6 +4,7 @@ import json
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from policymart.functions.json_text import skeleton
 from policymart.quality.profiling import record_layouts
@@ -47,6 +48,19 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     assert found == sorted(expected)
 
 
+def test_lines_are_never_numbered_from_stale_counts(spark, tmp_path):
+    lines = json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": [event()] * 9}))
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        with pytest.raises(SparkRuntimeException, match="splits changed"):
+            lines.collect()
+
+
+def test_a_hidden_file_is_skipped_with_a_warning(spark, tmp_path, caplog):
+    folder = write_lines(tmp_path, dict.fromkeys(["a.json", "_b.json"], [event()]))
+    assert json_lines.input_files(spark, folder) == ["a.json"]
+    assert "_b.json" in caplog.text
+
+
 def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
     plan = final_plan(json_lines.records(classified(spark, tmp_path, [event()])))
     assert "ShuffleQueryStage" not in plan
@@ -56,7 +70,9 @@ def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
 def test_a_record_is_exactly_one_strict_object(spark, tmp_path):
     kinds = {
         "blank": ["", " \t"],
-        "record": ["{}", ' \t{"a": 1}\t ', '{"a": NaN, "b": [-Infinity]}', '{"a": "\'NaN"}', "{}\r"],
+        "record": [
+            "{}", ' \t{"a": 1}\t ', '{"a": NaN, "b": [-Infinity]}', '{"a": "\'NaN"}', "{}\r"
+        ],
         "corrupt": [
             *('{"a": "cut', "{'a': 1}", '{"a": 1,}', "{} junk", "{}{}", "{},{}", "{},", "{}]}"),
             *("[{}]", "[]", "42", '""', '"a"', "null", "NaN", "{NaN: 1}", '{"a": +Infinity}'),
@@ -76,7 +92,8 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path, as_skel
 
     def damaged() -> str:
         at = draw.randrange(len(whole))
-        return whole[:at] + draw.choice([*"{}[]\"',:\\ 0-.eN", ""]) + whole[at + draw.randrange(3) :]
+        inserted = draw.choice([*"{}[]\"',:\\ 0-.eN", ""])
+        return whole[:at] + inserted + whole[at + draw.randrange(3) :]
 
     def is_record(line: str) -> bool:
         try:
@@ -94,8 +111,9 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path, as_skel
 
 def test_fields_come_out_as_text_and_extra_keys_survive(spark, tmp_path):
     line = (
-        r'{"policy_id": 123456789012345678901, "Region": "x", "event_type": "a", "event_type": null,'
-        r' "customer_id": "Cé", "premium_amount": NaN, "policy_type": {"type": "pet"}}'
+        r'{"policy_id": 123456789012345678901, "Region": "x", "event_type": "a",'
+        r' "event_type": null, "customer_id": "C\u00e9", "premium_amount": NaN,'
+        r' "policy_type": {"type": "pet"}}'
     )
     (record,) = json_lines.records(classified(spark, tmp_path, ["", line])).collect()
     assert {name: value for name, value in record.asDict().items() if value is not None} == {
@@ -121,7 +139,9 @@ def test_the_inventory_accounts_for_every_file_and_line(spark, tmp_path):
 def test_layouts_count_present_and_absent_keys_of_archived_files(spark):
     lines = ['{"region": "x", "tag": 1}', '{"region": "y"}', '{"region": null}', "{}", "{oops"]
     archive = [(path, n, text) for path in ("a.json", "old/a.json") for n, text in enumerate(lines)]
-    layouts = record_layouts(json_lines.archived_lines(spark.createDataFrame(archive, LANDING_LINES)))
+    layouts = record_layouts(
+        json_lines.archived_lines(spark.createDataFrame(archive, LANDING_LINES))
+    )
     assert rows(layouts.where("json_key IN ('region', 'tag', 'policy_id')")) == [
         ("a.json", "policy_id", "absent", 4, True),
         ("a.json", "region", "absent", 1, True),

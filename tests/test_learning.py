@@ -39,7 +39,8 @@ def test_predicted_premiums_beat_the_product_median(spark, data_dir):
     predicted = queries.premium_imputation_model(spark, data_dir).drop("premium_amount")
     held_out = predicted.join(terms, ["source_file", "source_pos"]).toPandas()
     medians = held_out.product_type.map(training.groupby("product_type").premium_amount.median())
-    baseline_error = (medians.fillna(training.premium_amount.median()) - held_out.premium_amount).abs()
+    baseline = medians.fillna(training.premium_amount.median())
+    baseline_error = (baseline - held_out.premium_amount).abs()
     error = (held_out.predicted_premium - held_out.premium_amount).abs()
     assert error.median() <= 0.6 * baseline_error.median()
 
@@ -53,11 +54,14 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, data_dir):
 def test_expected_claims_rank_and_add_up(spark, data_dir):
     scored = queries.claim_frequency_model(spark, data_dir).toPandas()
     assert area_under_curve(scored.expected_claims, scored.claim_count > 0) >= 0.62
-    assert 0.5 <= scored.expected_claims.clip(0, 10).sum() / scored.claim_count.clip(0, 10).sum() <= 2
+    totals = scored[["expected_claims", "claim_count"]].clip(upper=10).sum()
+    assert 0.5 <= totals.expected_claims / totals.claim_count <= 2
 
 
 def test_the_forecast_beats_the_yearly_mean(spark, data_dir):
-    renewals = staged_events(spark, data_dir).where("event_type = 'renewal' AND year(event_date) = 2024")
+    renewals = staged_events(spark, data_dir).where(
+        "event_type = 'renewal' AND year(event_date) = 2024"
+    )
     yearly = dict(rows(renewals.groupBy("product_type").count()))
     days = queries.renewal_volume_forecast(spark, data_dir).collect()
     assert len(days) == 90 * len(yearly)
@@ -93,7 +97,9 @@ def test_predictions_use_no_later_event(spark, odd_dir, model, outcome):
 
 def test_predicted_premiums_use_no_later_premium(spark, odd_dir):
     events = staged_events(spark, odd_dir)
-    hidden = events.withColumn("premium_amount", F.when(happened_before(CUTOFF), F.col("premium_amount")))
+    hidden = events.withColumn(
+        "premium_amount", F.when(happened_before(CUTOFF), F.col("premium_amount"))
+    )
     predicted = premiums.impute_premiums(events, CUTOFF).drop("premium_amount")
     assert_same_rows(predicted, premiums.impute_premiums(hidden, CUTOFF).drop("premium_amount"))
     assert all(0 < row.predicted_premium < math.inf for row in predicted.collect())
@@ -103,7 +109,8 @@ def test_predicted_premiums_use_no_later_premium(spark, odd_dir):
 def test_models_cope_with_little_or_nothing_to_learn_from(spark, history):
     made = [event("P1", "renewal", day, premium_amount=p) for day in history for p in ("80", None)]
     events = clean_frame(spark, made)
-    for model in (premiums.impute_premiums, policy_risk.cancellation_risk, policy_risk.expected_claims):
+    models = (premiums.impute_premiums, policy_risk.cancellation_risk, policy_risk.expected_claims)
+    for model in models:
         predictions = [row[-1] for row in model(events, CUTOFF).collect()]
         assert len(predictions) == len(history) and all(0 <= p <= 81 for p in predictions)
     assert rows(segment_customers(events)) == [("C1", 0, 1)] * len(history)

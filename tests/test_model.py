@@ -77,7 +77,9 @@ def test_tables_have_their_declared_columns(model):
 def test_members_are_numbered_in_text_order_with_nulls_last(model):
     assert rows(model["dim_customer"]) == [("C1", 1), ("C10", 2), ("C2", 3)]
     assert rows(model["dim_region"]) == [("", 1), ("Ashby", 2), ("Fenmoor", 3)]
-    assert rows(model["dim_product"]) == [("auto", "Larkspur", 1), ("pet", None, 2), (None, None, 3)]
+    assert rows(model["dim_product"]) == [
+        ("auto", "Larkspur", 1), ("pet", None, 2), (None, None, 3)
+    ]
 
 
 def test_a_policy_takes_each_first_known_value_in_input_order(model):
@@ -99,7 +101,9 @@ def test_the_fact_keeps_every_event_with_its_own_keys(model):
 
 
 def test_the_status_mart_names_the_deciding_customer(model):
-    assert rows(model["mart_policy_status"]) == [(2, "P2", 3, "active", utc("2024-04-01"), "renewal")]
+    assert rows(model["mart_policy_status"]) == [
+        (2, "P2", 3, "active", utc("2024-04-01"), "renewal")
+    ]
 
 
 def test_the_latest_lifecycle_event_decides_the_status(spark):

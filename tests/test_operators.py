@@ -74,10 +74,11 @@ def test_sliced_scans_equal_plain_windows(skewed, as_if_large):
     assert_same_rows(scanned.select(*skewed.columns, *expected), skewed.withColumns(expected))
 
 
-def test_the_default_settings_spread_a_hot_key_over_many_tasks(spark):
-    events = spark.range(600_000).select("id", F.greatest("id", F.lit(300_000)).alias("key"))
+def test_the_default_settings_spread_the_copies_of_one_event_over_many_tasks(spark):
+    key, instant = F.greatest("id", F.lit(300_000)), F.timestamp_micros(F.col("key") + 123)
+    events = spark.range(600_000).withColumn("key", key).withColumn("at", instant)
     with sql_settings(spark, FIXED_PARTITIONS):
-        scanned = Ordering.of(events, ["key"], ["id"]).scan(events, n=ordering.count_before())
+        scanned = Ordering.of(events, ["key"], ["at", "id"]).scan(events, n=ordering.count_before())
         tasks = scanned.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
     assert max(size for _, size, _ in tasks) < 150_000
     assert max(last for _, _, last in tasks) == 300_000
@@ -98,7 +99,9 @@ def test_numbering_has_no_gaps_whatever_the_partitioning(skewed, as_if_large, pa
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.createDataFrame([(None, 1), ("k1", 2), ("k1", 3), ("x", 4)], "key string, n int")
-    assert_same_rows(lookup(skewed, table, ["key"], how), null_safe_join(skewed, table, ["key"], how))
+    assert_same_rows(
+        lookup(skewed, table, ["key"], how), null_safe_join(skewed, table, ["key"], how)
+    )
 
 
 def test_a_large_table_is_not_broadcast_and_hot_keys_are_spread(spark, skewed, as_if_large):
@@ -178,10 +181,14 @@ def test_the_fit_balances_every_marginal_total(spark):
     fitted = balance_marginals(cell_table(spark, cells), ["a", "b"], "weight", "total")
     for factor in ("a", "b"):
         ratio = F.sum(F.col("fitted") * F.col("weight")) / F.sum("total")
-        assert all(r == pytest.approx(1, abs=1e-9) for _, r in rows(fitted.groupBy(factor).agg(ratio)))
+        assert all(
+            r == pytest.approx(1, abs=1e-9) for _, r in rows(fitted.groupBy(factor).agg(ratio))
+        )
 
 
 def test_a_large_cell_table_gets_the_same_fit_from_joins(spark):
     cells = [("x", "u", 10, 50.0), ("x", "v", 11, 90.0), ("y", "u", 10, 20.0), ("y", "v", 10, 70.0)]
     arguments = (cell_table(spark, cells), ["a", "b"], "weight", "total")
-    assert_same_rows(balance_marginals(*arguments, in_memory_limit=0), balance_marginals(*arguments))
+    assert_same_rows(
+        balance_marginals(*arguments, in_memory_limit=0), balance_marginals(*arguments)
+    )

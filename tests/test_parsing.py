@@ -67,8 +67,10 @@ def test_days_are_utc_days_before_and_after_1970(spark):
 
 def test_only_decimal_notation_gives_a_number(spark):
     readable = ["5.", ".5", "007", " +12.25 ", "-3e2", "1E-400", "-2147483649", "0.1", "4.0e+02"]
-    unreadable = [None, "", ".", "-", "e5", "1e", "n/a", "NaN", "inf", "-Infinity", "1e999", "-1e999"]
-    unreadable += ["12d", "12f", "0x1p3", "1,5", "€5", "1_000", "1.2.3", "\t5", "5\n", "٥"]
+    unreadable = [None, "", ".", "-", "e5", "1e", "n/a", "NaN", "inf", "1e999", "-1e999"]
+    unreadable += [
+        "-Infinity", "12d", "12f", "0x1p3", "1,5", "€5", "1_000", "1.2.3", "\t5", "5\n", "٥"
+    ]
     expected = {**{text: float(text) for text in readable}, **dict.fromkeys(unreadable)}
     assert parsed(spark, parse_number, expected) == expected
 
@@ -86,7 +88,7 @@ def test_dictionary_text_gives_product_and_brand(spark):
         "{'type': 12345678901234567890123456789012345678901}": (f"{'1234567890' * 4}1", None),
         "{'x': {'type': 'glass'}, 'Type': 'a', 'brand': 'b', 'brand': 'c'}": (None, "c"),
         "{'type': 'a', 'type': None}": (None, None),
-        r"{'type': 'it\'s', 'brand': 'é\\'}": ("it's", "é\\"),
+        r"{'type': 'it\'s', 'brand': '\u00e9\\'}": ("it's", "é\\"),
         " \t{'brand':'b'}\n": (None, "b"),
         "{}": (None, None),
     }
@@ -117,7 +119,7 @@ def test_any_strings_survive_both_spellings_and_long_notes(spark):
 def test_structured_values_are_taken_as_they_are(spark):
     frame = spark.sql("SELECT struct('None' AS type) AS as_struct, map('brand', 'null') AS as_map")
     split = [split_policy_type(F.col(field.name), field.dataType) for field in frame.schema]
-    assert [tuple(value) for value in frame.select(split).first()] == [("None", None), (None, "null")]
+    assert frame.select(split).first() == (("None", None), (None, "null"))
 
 
 def test_spellings_are_counted_per_product(spark, tmp_path):

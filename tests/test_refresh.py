@@ -10,6 +10,7 @@ from policymart import cli
 from policymart.model import reports
 from policymart.plans.refresh import STANDARD_TABLES, RunSummary, full_refresh
 from policymart.quality.integrity import check_warehouse
+from policymart.quality.reconciliation import reconcile_load
 from policymart.schemas import FACT, MODEL_TABLES, QUARANTINE, TABLE_SCHEMAS
 from policymart.sources import storage
 from policymart.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def test_a_run_counts_what_it_stored(summary):
 
 
 def test_staging_has_one_extraction_time_and_lists_malformed_lines(spark, summary, warehouse):
-    snapshot = storage.read_table(spark, warehouse.staging_path("raw_events", summary.run_id))
+    snapshot = warehouse.snapshot(summary.run_id)
     assert snapshot.select("extracted_at").dropna().distinct().count() == 1
     corrupt = storage.read_table(spark, warehouse.staging_path("corrupt_lines", summary.run_id))
     assert rows(corrupt) == [("a.json", 3, '{"policy_id": "cut')]
@@ -92,7 +93,9 @@ def test_a_slice_skips_other_partitions(spark, warehouse):
     assert rows(wanted, "event_sk") == [(2,)]
 
 
-def test_a_restart_needs_no_input_and_finishes_only_what_is_missing(spark, input_dir, warehouse, tmp_path):
+def test_a_restart_needs_no_input_and_finishes_only_what_is_missing(
+    spark, input_dir, warehouse, tmp_path
+):
     def fail_after_dimensions(table: str) -> None:
         if table == "dim_policy":
             raise ConnectionError("made-up failure")
@@ -157,6 +160,15 @@ def test_the_checks_find_a_damaged_warehouse(spark, warehouse, tmp_path):
     assert cli.main(["check", "--output-dir", damaged.root], spark) == 1
 
 
+def test_reconciliation_finds_an_altered_event_that_leaves_the_totals_right(spark, warehouse):
+    staged = warehouse.snapshot(warehouse.current_run())
+    totals = reconcile_load(staged.replace("P2", "P9"), warehouse)
+    assert rows(totals, "source_file", "staged_rows", "fact_rows", "balanced") == [
+        ("a.json", 3, 2, True),
+        ("b.json", 2, 1, False),
+    ]
+
+
 @pytest.mark.parametrize("command", [["refresh", "--input-dir", "no such folder"], ["reports"]])
 def test_a_command_with_nothing_to_read_fails_and_writes_nothing(spark, tmp_path, command):
     assert cli.main([*command, "--output-dir", str(tmp_path / "output")], spark) == 1
@@ -175,4 +187,5 @@ def test_the_commands_load_report_merge_and_check(spark, input_dir, tmp_path, ca
     delivery = write_lines(tmp_path / "delivery", {"c.json": [event("P3", customer_id="C3")]})
     assert f"{FACT}\t4" in run("merge", "--input-dir", delivery, "--delivery-id", "week-2")
     assert "active_customer_count\n2\n" in run("reports")
+    assert "policies\n3\n" in run("sql", "SELECT count(*) AS policies FROM dim_policy")
     assert "foreign_keys_exist: 0 of 4 rows fail" in run("check")

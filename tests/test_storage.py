@@ -12,7 +12,7 @@ from policymart.sources import scratch, storage
 from policymart.sources.batch_tables import AppendTable, KeyedTable
 from tests.comparing import rows
 
-COLUMNS = schema(key=TEXT, value=LONG)
+COLUMNS = schema(key=TEXT).add("value", LONG, nullable=False)
 
 
 @pytest.fixture
@@ -20,10 +20,12 @@ def frame(spark):
     return lambda *pairs: spark.createDataFrame(list(pairs), COLUMNS).coalesce(1)
 
 
-def test_a_temporary_table_lives_in_the_checkpoint_folder_until_its_block_ends(spark):
-    with scratch.temporary_table(spark.range(3), "test") as table:
-        folder = Path(urlsplit(table.inputFiles()[0]).path).parent
-        assert table.count() == 3
+def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spark):
+    outside = scratch.materialize(spark.range(2), "test")
+    with scratch.scratch_scope():
+        made = run_together(spark, {"inside": lambda: scratch.materialize(outside, "test")})
+        folder = Path(urlsplit(made["inside"].inputFiles()[0]).path).parent
+    assert outside.count() == 2
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.parent == Path(urlsplit(shared).path)
     assert folder.parent.exists() and not folder.exists()
@@ -62,8 +64,8 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, frame):
     table.upsert(frame(("a", 9), ("b", 9), (None, 9)), 0)
     table.upsert(frame(("a", 1)), 1, remove=frame(("a", 9), ("b", 9)))
     table.upsert(frame(("c", 2)), 2)
-    table.upsert(frame((None, None)), 3)
-    assert rows(table.read()) == [("a", 1), ("c", 2), (None, None)]
+    table.upsert(frame((None, 3)), 3)
+    assert rows(table.read()) == [("a", 1), ("c", 2), (None, 3)]
     assert rows(table.read(before=2)) == [("a", 1), (None, 9)]
     assert rows(table.read(among=frame(("c", 0)).select("key"))) == [("c", 2)]
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch-2", "batch-3"}

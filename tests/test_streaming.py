@@ -79,7 +79,9 @@ def test_arriving_events_get_the_stored_keys(spark, streamed, odd_dir):
 
 def test_landing_files_are_routed_exactly_once(spark, tmp_path):
     # The cut-off line is made up for the test.
-    first = {"a 1+%20.json": [event(), event(), "", '{"cut', event(kind="quote")], "b.txt": [event()]}
+    first = {
+        "a 1+%20.json": [event(), event(), "", '{"cut', event(kind="quote")], "b.txt": [event()]
+    }
     input_dir, folder = write_lines(tmp_path / "input", first), tmp_path / "job"
     command = ["ingest", "--once", "--input-dir", input_dir, "--output-dir", str(folder)]
     assert cli.main(command, spark) == 0

@@ -23,7 +23,7 @@ from policymart.sources.warehouse import Warehouse
 from tests.comparing import rows
 from tests.made_up import clean_frame, event, raw_frame, utc
 
-# With two events per segment, each file's clean events fill one segment of the fact.
+# With a first segment of one row, the clean events of c.json lie in the second of three segments.
 HISTORY = [
     event("P1", "purchase", "2023-01-05", source_file="b.json"),
     event("P2", "renewal", "2024-01-05", source_file="b.json"),
@@ -49,12 +49,12 @@ def everything(warehouse: Warehouse) -> dict[str, list]:
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory):
     """Gives a fresh copy of a warehouse that holds the history."""
-    original = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")), segment_rows=2)
+    original = Warehouse(spark, str(tmp_path_factory.mktemp("loaded")), first_segment_rows=1)
     load_extract(original, raw_frame(spark, HISTORY), tables=TABLE_SCHEMAS)
 
     def copy() -> Warehouse:
         folder = shutil.copytree(original.root, tmp_path_factory.mktemp("copy") / "output")
-        return Warehouse(spark, str(folder), segment_rows=2)
+        return Warehouse(spark, str(folder), first_segment_rows=1)
 
     return copy
 
@@ -111,7 +111,9 @@ def test_merging_the_same_rows_again_changes_nothing(spark, merged):
     assert everything(warehouse) == before
 
 
-def test_an_interrupted_merge_blocks_others_until_it_is_finished(spark, loaded, merged, monkeypatch):
+def test_an_interrupted_merge_blocks_others_until_it_is_finished(
+    spark, loaded, merged, monkeypatch
+):
     def fail(*_arguments) -> None:
         raise ConnectionError("made-up failure")
 
