@@ -37,11 +37,16 @@ def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
     for day, count in past.groupBy(day_no).agg(F.sum("count")).collect():
         totals[day] = count
 
-    factors = F.lit(_day_factors(totals)[:days].tolist())
+    capped = np.minimum(totals, _usual_ceiling(totals))
+    factors = F.lit(_day_factors(capped)[:days].tolist())
+    weight = F.lit(1.0)
+    for day in np.flatnonzero(capped < totals) - len(totals):
+        weight = F.when(day_no == int(day), float(capped[day] / totals[day])).otherwise(weight)
+    last_year = F.when(day_no >= -_YEAR, F.col("count") * weight).otherwise(0)
     forecasts = (
         past.where(F.col("event_date") >= F.add_months(F.lit(start), -12))
         .groupBy("product_type")
-        .agg((F.sum(F.when(day_no >= -_YEAR, F.col("count")).otherwise(0)) / _YEAR).alias("mean"))
+        .agg((F.sum(last_year) / _YEAR).alias("mean"))
         .select("*", F.posexplode(factors).alias("no", "factor"))
         .withColumn("event_date", F.date_add(F.lit(start), "no"))
     )
@@ -53,6 +58,12 @@ def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
+def _usual_ceiling(totals: np.ndarray) -> float:
+    """The most that a day counts for. A bulk load or a flood of copies will not come again."""
+    busy = totals[totals > 0]
+    return 3 * np.quantile(busy, 0.98, method="lower") if busy.size else 0
+
+
 def _day_factors(totals: np.ndarray) -> np.ndarray:
     """Each day of the next year relative to the last year's mean, from the past daily totals.
 

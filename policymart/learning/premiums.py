@@ -32,6 +32,8 @@ from policymart.sources.scratch import materialize, scratch_scope
 
 # A renewal that more than doubles or halves a premium is taken for a keying error.
 _LARGEST_PRICE_STEP = math.log(2)
+# Prices closer together than this are for different things, such as the vehicles of a fleet policy.
+_SHORTEST_TERM_DAYS = 28
 
 
 def impute_premiums(events: DataFrame, cutoff: date) -> DataFrame:
@@ -118,6 +120,7 @@ def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> Data
     placed = policy_timeline(lifecycle).scan(
         drop_resent_copies(lifecycle),
         earlier_price=previous(log_price),
+        priced_at=previous(F.when(log_price.isNotNull(), F.col("event_timestamp"))),
         next=following(F.struct("event_type", "event_timestamp")),
     )
     soon = days_between("event_timestamp", "next.event_timestamp") <= horizon_days
@@ -126,6 +129,7 @@ def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> Data
         placed.where(is_type(RENEWAL) & happened_before(until - timedelta(days=horizon_days)))
         .withColumns({"change": log_price - F.col("earlier_price"), "lost": lost})
         .where(F.abs("change") <= _LARGEST_PRICE_STEP)
+        .where(days_between("priced_at", "event_timestamp") >= _SHORTEST_TERM_DAYS)
     )
 
 

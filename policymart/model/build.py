@@ -40,17 +40,12 @@ def build_keys(events: DataFrame, names: Iterable[str] = DIMENSION_TABLES) -> di
     return run_together(events.sparkSession, builds)
 
 
-def build_star(clean: DataFrame) -> dict[str, DataFrame]:
-    """The clean events, the four dimensions and the fact, by table name."""
-    events = materialize(model_columns(clean), "clean-events")
-    dimensions = build_dimensions(events)
-    return {CLEAN: events, **dimensions, FACT: build_fact(events, dimensions)}
-
-
 def build_model(raw: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
     """From raw events to the clean events, the quarantine and the seven model tables, by name."""
     clean, quarantine = split_events(with_lineage(raw), rules)
-    star = build_star(clean)
-    fact = materialize(star[FACT], "fact")
+    events = materialize(model_columns(clean), "clean-events")
+    writes = {n: partial(materialize, table, n) for n, table in build_dimensions(events).items()}
+    dimensions = run_together(raw.sparkSession, writes)
+    fact = materialize(build_fact(events, dimensions), FACT)
     marts = {name: build(fact) for name, build in MARTS.items()}
-    return {**star, FACT: fact, **marts, QUARANTINE: quarantine}
+    return {CLEAN: events, QUARANTINE: quarantine, **dimensions, FACT: fact, **marts}

@@ -64,9 +64,13 @@ def type_events(raw: DataFrame) -> DataFrame:
     """
     absent = {name: F.lit(None).cast("string") for name in EVENT_FIELDS if name not in raw.columns}
     raw = raw.withColumns(absent)
-    original, validated, others = _conversions(*(raw.schema[n].dataType for n in EVENT_FIELDS))
-    typed = with_columns_once(raw.withColumn("original", original), validated).withColumns(others)
-    return typed.drop("product_type", "brand").select("*", "_product.*").drop("_product")
+    validated, converted = _conversions(*(raw.schema[name].dataType for name in EVENT_FIELDS))
+    return (
+        with_columns_once(raw.drop("product_type", "brand"), validated)
+        .withColumns(converted)
+        .select("*", "_product.*")
+        .drop("_product", *validated)
+    )
 
 
 def check_events(raw: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -112,31 +116,32 @@ def drop_resent_copies(events: DataFrame) -> DataFrame:
 
 # Every job starts with these expressions, and building them takes thousands of calls to the JVM.
 @cache
-def _conversions(*field_types: DataType) -> tuple[Column, dict[str, Column], dict[str, Column]]:
-    """The original text, the typed fields that validation tests, and all other typed fields."""
+def _conversions(*field_types: DataType) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The two typed values that validation tests, and then all columns of a typed event."""
     given = {name: (F.col(name), kind) for name, kind in zip(EVENT_FIELDS, field_types)}
     text = {name: _as_text(*given[name]) for name in EVENT_FIELDS}
     validated = {
-        "event_timestamp": _as_instant(*given["event_timestamp"]),
-        "coverage_amount": _as_number(*given["coverage_amount"]),
+        "_instant": _as_instant(*given["event_timestamp"]),
+        "_coverage": _as_number(*given["coverage_amount"]),
     }
-    stay_text = ("policy_id", "customer_id", "event_type", "policy_type", "region")
-    others = {
-        **{name: text[name] for name in stay_text},
+    return validated, {
+        **text,
+        "event_timestamp": F.col("_instant"),
+        "coverage_amount": F.col("_coverage"),
         "premium_amount": _as_number(*given["premium_amount"]),
         "age_of_insured": _as_number(*given["age_of_insured"]),
-        "event_date": utc_date("event_timestamp"),
+        "event_date": utc_date("_instant"),
+        "original": F.struct(*(text[name].alias(name) for name in EVENT_FIELDS)),
         "_product": split_policy_type(*given["policy_type"]),
     }
-    return F.struct(*(text[name].alias(name) for name in EVENT_FIELDS)), validated, others
 
 
 @cache
 def _verdict(rules: Rules) -> dict[str, Column]:
     violations = rules.violations()
-    codes = F.array(*(F.when(broken, code) for code, broken in violations.items()))
+    codes = F.array(*(F.when(broken, code).otherwise("") for code, broken in violations.items()))
     return {
-        "validation_issues": F.array_compact(codes),
+        "validation_issues": F.array_remove(codes, ""),
         "is_valid": ~reduce(operator.or_, violations.values()),
     }
 

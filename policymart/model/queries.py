@@ -279,7 +279,8 @@ def join_region_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_policy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact, with its own key and those of all four dimensions."""
-    return build.build_star(staged_events(spark, data_dir))[FACT]
+    events = materialize(build.model_columns(staged_events(spark, data_dir)), "clean-events")
+    return star.build_fact(events, build.build_keys(events))
 
 
 def sort_events_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from policymart.functions.aggregates import first_known
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
-from policymart.operators.ordering import nulls_last, number_rows
+from policymart.operators.ordering import nulls_last, number_by_position, number_rows
 from policymart.schemas import FACT, TABLE_SCHEMAS
 from policymart.sources.scratch import materialize
 
@@ -48,8 +48,8 @@ class Dimension:
         return self.numbered(self.members(events))
 
     def build_keys(self, events: DataFrame) -> DataFrame:
-        """The dimension without its attributes, which is all that a key lookup needs."""
-        return replace(self, attributes=()).build(events)
+        """The dimension without its attributes, stored so that a lookup knows its size."""
+        return materialize(replace(self, attributes=()).build(events), "member-keys")
 
     def additions(self, events: DataFrame, stored: DataFrame) -> DataFrame:
         """The members that ``stored`` lacks, with keys that continue from its highest."""
@@ -79,24 +79,25 @@ def highest_key(table: DataFrame, key: str) -> int:
 
 def number_events(events: DataFrame, after: int = 0) -> DataFrame:
     """Clean events with their ``event_sk``, starting at ``after + 1``."""
-    return number_rows(events, INPUT_ORDER, "event_sk", after, row_id=INPUT_ORDER)
+    return number_by_position(events, *INPUT_ORDER, "event_sk", after)
 
 
-def attach_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def attach_keys(
+    events: DataFrame, dimensions: Mapping[str, DataFrame], sample_from: DataFrame | None = None
+) -> DataFrame:
     """Add each given dimension's key for the event's own values, null for an unknown member."""
-    keyed = events
+    sampled = events if sample_from is None else sample_from
     for name, table in dimensions.items():
-        dimension = DIMENSIONS[name]
-        keys = table.select(*dimension.natural_key, dimension.surrogate_key)
-        keyed = lookup(keyed, keys, dimension.natural_key, row_id=INPUT_ORDER, sample_from=events)
-    return keyed
+        natural_key = DIMENSIONS[name].natural_key
+        keys = table.select(*natural_key, DIMENSIONS[name].surrogate_key)
+        events = lookup(events, keys, natural_key, row_id=INPUT_ORDER, sample_from=sampled)
+    return events
 
 
-def build_fact(
-    events: DataFrame, dimensions: Mapping[str, DataFrame], after: int = 0
-) -> DataFrame:
+def build_fact(events: DataFrame, dimensions: Mapping[str, DataFrame], after: int = 0) -> DataFrame:
     """One fact row per clean event, with ``event_sk`` starting at ``after + 1``."""
-    return attach_keys(number_events(events, after), dimensions).select(*TABLE_SCHEMAS[FACT].names)
+    keyed = attach_keys(number_events(events, after), dimensions, sample_from=events)
+    return keyed.select(*TABLE_SCHEMAS[FACT].names)
 
 
 def key_listing(dimensions: Mapping[str, DataFrame], key_name: str) -> DataFrame:

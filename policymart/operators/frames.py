@@ -35,15 +35,14 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later filters test.
+    """Add new columns whose expressions are costly and are tested by later filters.
 
     Spark copies an ordinary column's expression into every filter that mentions it, and so would
     parse the same text several times per row. It never copies a generator. Filters on the other
     columns still reach the scan, and so run before the costly work.
     """
     computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    replaced = [rows[name] for name in columns if name in rows.columns]
-    return rows.select("*", F.inline(F.array(computed))).drop(*replaced)
+    return rows.select("*", F.inline(F.array(computed)))
 
 
 def on_days_of(rows: DataFrame, day: str) -> Column:

@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType
 
 from policymart.functions.aggregates import first_known, last_known
 from policymart.operators import skew
-from policymart.operators.joins import null_safe_join
+from policymart.operators.joins import lookup, null_safe_join
+from policymart.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -167,6 +168,29 @@ def number_rows(
     return counted.select(*rows.columns, (F.col("_earlier") + after + 1).alias(name))
 
 
+def number_by_position(
+    rows: DataFrame, group: str, position: str, name: str, after: int = 0
+) -> DataFrame:
+    """Like `number_rows` in order of ``group`` and an integer ``position`` that is unique in it.
+
+    The rows are not sorted. Each block of 64 positions becomes a bit mask of those that occur, and
+    a row's number is the count of all earlier blocks plus that of the lower bits in its own.
+    """
+    block, place_in_block = [group, "_block"], f"int(`{position}` & 63)"
+    placed = rows.withColumn("_block", F.shiftright(position, 6))
+    occurring = F.expr(f"bit_or(shiftleft(1L, {place_in_block}))").alias("_mask")
+    masks = materialize(placed.groupBy(block).agg(occurring, F.count("*").alias("_rows")), "blocks")
+    mask = F.when(F.bit_count("_mask") == F.col("_rows"), F.col("_mask")).otherwise(
+        F.raise_error(f"{group} and {position} do not identify a row")
+    )
+    counted = Ordering.of(masks, (), block).scan(masks, _earlier=sum_before("_rows"))
+    offsets = materialize(counted.select(*block, mask.alias("_mask"), "_earlier"), "block-offsets")
+    up_to_own_bit = F.expr(f"bit_count(shiftleft(_mask, 63 - {place_in_block}))")
+    number = F.col("_earlier") + up_to_own_bit + after
+    numbered = lookup(placed, offsets, block, row_id=[group, position])
+    return numbered.select(*rows.columns, number.alias(name))
+
+
 def nulls_last(*names: str) -> Order:
     """An ascending order by these columns in which null follows every value."""
     return [part for name in names for part in (F.isnull(name), F.col(name))]

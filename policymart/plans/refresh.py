@@ -147,7 +147,7 @@ def load_extract(
     checked = check_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
     if pending & {*DIMENSIONS, FACT}:
         # The star schema reads the events several times, so they are parsed once and stored.
-        checked = materialize(_slim(checked), "checked-events")
+        checked = materialize(_slim(checked, QUARANTINE in pending), "checked-events")
     clean, rejected = split_checked(checked)
     events = model_columns(clean)
     dimensions = {name: partial(dimension.build, events) for name, dimension in DIMENSIONS.items()}
@@ -158,9 +158,11 @@ def load_extract(
     warehouse.publish()
 
 
-def _slim(checked: DataFrame) -> DataFrame:
+def _slim(checked: DataFrame, for_quarantine: bool) -> DataFrame:
     """Checked events that keep their bulky original text only where the quarantine needs it."""
     kept = [*model_columns(checked).columns, "is_valid"]
+    if not for_quarantine:
+        return checked.select(*kept).where("is_valid")
     evidence = sorted(set(TABLE_SCHEMAS[QUARANTINE].names) & set(checked.columns) - set(kept))
     rejected = ~F.col("is_valid")
     return checked.select(*kept, *(F.when(rejected, F.col(name)).alias(name) for name in evidence))

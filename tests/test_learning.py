@@ -124,6 +124,13 @@ def test_a_steady_weekly_pattern_is_forecast_exactly(spark):
     assert [day.forecast_count for day in days] == pytest.approx([day.actual_count for day in days])
 
 
+def test_a_flood_of_copies_is_not_forecast_to_come_again(spark):
+    steady = [CUTOFF - timedelta(days=days) for days in range(1, 500)]
+    made = [event(kind="renewal", at=str(day)) for day in steady + [steady[360]] * 5000]
+    days = forecast_renewals(clean_frame(spark, made), CUTOFF, 14).collect()
+    assert [day.forecast_count for day in days] == pytest.approx([1] * 14, abs=0.2)
+
+
 def test_price_sensitivity_finds_a_planted_effect(spark):
     draw = random.Random(0)
     planted = {"auto": 0.2, "home": 0.0}
@@ -135,6 +142,8 @@ def test_price_sensitivity_finds_a_planted_effect(spark):
         made += [policy("purchase", "2022-01-01", premium_amount="100"), renewal, renewal]
         if draw.random() < 0.1 + planted[product_type] * steps:
             made.append(policy("cancellation", "2023-02-01"))
+    fleet = [(f"2023-01-{day:02}", str(100 + day)) for day in range(1, 29)]
+    made += [event("fleet", "renewal", day, premium_amount=price) for day, price in fleet]
     found = premiums.price_sensitivity(clean_frame(spark, made), CUTOFF).collect()
     assert sum(group.renewal_count for group in found) == 4000
     for group in found:

@@ -9,6 +9,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -96,6 +97,18 @@ def test_numbering_has_no_gaps_whatever_the_partitioning(skewed, as_if_large, pa
     assert [n for _, _, n in rows(numbered, "key", "id", "n")] == list(range(11, ROW_COUNT + 11))
 
 
+def test_numbering_by_position_equals_numbering_by_sorting(skewed, as_if_large):
+    far = F.when(F.col("id") == 0, -(2**63)).when(F.col("id") == 1, 2**63 - 1)
+    placed = skewed.withColumn("place", far.otherwise(F.col("id") - 700))
+    numbered = ordering.number_by_position(placed, "key", "place", "n", after=10)
+    assert_same_rows(numbered, number_rows(placed, ["key", "place"], "n", after=10))
+
+
+def test_numbering_by_position_refuses_a_repeated_position(skewed):
+    with pytest.raises(SparkRuntimeException, match="do not identify a row"):
+        ordering.number_by_position(skewed.union(skewed), "key", "id", "n")
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
     table = spark.createDataFrame([(None, 1), ("k1", 2), ("k1", 3), ("x", 4)], "key string, n int")
