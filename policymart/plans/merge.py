@@ -10,12 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart.model import mart_updates
 from policymart.model.build import model_columns
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
-from policymart.model.events import RENEWAL, is_lifecycle, is_type
-from policymart.model.marts import DAILY_GROUP, renewals_daily, status_mart
+from policymart.model.mart_updates import POLICY_KEYS, FactChange
+from policymart.model.marts import DAILY_GROUP
 from policymart.model.star import DIMENSIONS, build_fact, highest_key
-from policymart.operators.frames import conform, on_days_of, union_all
+from policymart.operators.frames import conform
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.schemas import (
     CLEAN,
@@ -29,47 +30,12 @@ from policymart.schemas import (
 )
 from policymart.session import run_together
 from policymart.sources.journal import JournalEntry
-from policymart.sources.warehouse import Warehouse
-
-_POLICY = ["policy_sk", "policy_id"]
-_STATUS_VALUES = ["status", "customer_sk", "last_event_at", "last_event_type"]
-
-
-def merge_delivery(
-    warehouse: Warehouse,
-    delivery: DataFrame,
-    delivery_id: str | None = None,
-    rules: Rules = STANDARD_RULES,
-) -> "Merge":
-    """Bring the fact, the dimensions and every other table that the warehouse has up to date.
-
-    ``delivery`` holds raw events with file and line. It is known by ``delivery_id``, by default a
-    digest of its rows. Merging it again changes nothing, or finishes a merge that was interrupted.
-    """
-    entry = JournalEntry(warehouse, f"merge-{delivery_id or _digest(delivery)}")
-    merge = Merge(warehouse, entry)
-
-    def replace_files(name: str, rows: DataFrame, files: DataFrame) -> None:
-        stored = warehouse.read(name)
-        entry.save(name, _other_files(stored, files).union(conform(rows, stored.schema)))
-
-    def prepare() -> None:
-        clean, rejected = split_events(delivery, rules)
-        files = entry.save("files", delivery.select("source_file").distinct())
-        steps = {
-            name: partial(replace_files, name, rows, files)
-            for name, rows in {CLEAN: clean, QUARANTINE: rejected}.items()
-            if warehouse.has(name)
-        }
-        run_together(warehouse.spark, {FACT: partial(merge.prepare, clean, files), **steps})
-
-    entry.run(prepare, merge.apply)
-    warehouse.publish()
-    return merge
+from policymart.sources.scratch import materialize
+from policymart.sources.warehouse import SEGMENTED_FACT, Warehouse
 
 
 class Merge:
-    """The steps of one merge, and reports on what it changed.
+    """The steps of one merge into the model tables, and reports on what it changed.
 
     The reports compare the stored marts with the state before this merge, so ask for them before
     the next delivery is merged.
@@ -81,22 +47,15 @@ class Merge:
 
     def prepare(self, clean: DataFrame, files: DataFrame) -> None:
         """Save in the journal what changes when ``clean`` replaces the rows of ``files``."""
-        spark = self._warehouse.spark
-        found = run_together(
-            spark,
-            {
-                "added": partial(self._prepare_added_rows, clean),
-                "withdrawn": partial(self._prepare_withdrawn_rows, files),
-            },
-        )
-        added, withdrawn = found["added"], found["withdrawn"]
-        surviving = _other_files(self._warehouse.segmented_fact(), files)
-        moved = withdrawn.unionByName(added)
-        marts = {
-            STATUS_MART: partial(self._prepare_status, surviving, added, moved),
-            RENEWALS_MART: partial(self._prepare_renewals, surviving.unionByName(added), moved),
+        spark, fact = self._warehouse.spark, self._warehouse.segmented_fact()
+        moves = {
+            "added": partial(self._prepare_added_rows, fact, clean),
+            "withdrawn": partial(self._prepare_withdrawn_rows, fact, files),
         }
-        run_together(spark, {name: marts[name] for name in filter(self._warehouse.has, marts)})
+        change = FactChange(_other_files(fact, files), **run_together(spark, moves))
+        marts = {STATUS_MART: self._prepare_status, RENEWALS_MART: self._prepare_renewals}
+        stored_marts = filter(self._warehouse.has, marts)
+        run_together(spark, {name: partial(marts[name], change) for name in stored_marts})
 
     def apply(self) -> None:
         """Copy the saved changes into the warehouse."""
@@ -105,26 +64,20 @@ class Merge:
         for name in filter(entry.has, (*MART_TABLES, CLEAN, QUARANTINE)):
             rows = entry.saved(name, TABLE_SCHEMAS[name])
             writes[name] = partial(warehouse.write, name, rows, entry.run_id)
-        kept, withdrawn, added = map(entry.saved, ("kept", "withdrawn", "added"))
-        for segment in _segments_of(withdrawn.unionByName(added)):
-            rows = kept.unionByName(added).where(F.col("segment") == segment)
+        fact = {name: entry.saved(name, SEGMENTED_FACT) for name in ("kept", "withdrawn", "added")}
+        for segment in _segments_of(fact["withdrawn"].union(fact["added"])):
+            rows = fact["kept"].union(fact["added"]).where(F.col("segment") == segment)
             writes[f"segment {segment}"] = partial(warehouse.replace_segment, segment, rows)
         run_together(warehouse.spark, writes)
 
     def status_report(self) -> DataFrame:
         """Every policy with a status before or after the merge, and what happened to it."""
-        changes = self._entry.saved("status_changes").select(*_POLICY, "previous_status", "change")
-        policies = self._warehouse.read(STATUS_MART).join(changes, _POLICY, "full")
-        named = lookup(
-            policies,
-            self._warehouse.read("dim_customer"),
-            ["customer_sk"],
-            row_id=["policy_sk"],
-            sample_from=self._warehouse.read(STATUS_MART),
-        )
+        mart, customers = map(self._warehouse.read, (STATUS_MART, "dim_customer"))
+        named = lookup(mart, customers, ["customer_sk"], row_id=["policy_sk"])
+        changes = self._entry.saved("changes").select(*POLICY_KEYS, "previous_status", "change")
         untouched = F.isnull("change")
         previous_status = F.when(untouched, F.col("status")).otherwise(F.col("previous_status"))
-        return named.select(
+        return named.join(changes, POLICY_KEYS, "full").select(
             "policy_id",
             previous_status.alias("previous_status"),
             "status",
@@ -139,13 +92,13 @@ class Merge:
         earlier = self._entry.saved("previous_renewals").withColumnsRenamed(
             {"renewal_count": "previous_count", "median_premium": "previous_median"}
         )
-        mart = self._warehouse.read(RENEWALS_MART)
-        compared = null_safe_join(mart, earlier, DAILY_GROUP, "left")
+        compared = null_safe_join(self._warehouse.read(RENEWALS_MART), earlier, DAILY_GROUP, "left")
         return compared.fillna({"previous_count": 0})
 
-    def _prepare_added_rows(self, clean: DataFrame) -> DataFrame:
+    def _prepare_added_rows(self, fact: DataFrame, clean: DataFrame) -> DataFrame:
+        """Save the new members, and the new fact rows in segments after the last stored one."""
         warehouse = self._warehouse
-        events = self._entry.save("events", model_columns(clean))
+        events = materialize(model_columns(clean), "clean-events")
 
         def extended(name: str) -> DataFrame:
             stored = warehouse.read(name)
@@ -154,52 +107,27 @@ class Merge:
 
         dimensions = run_together(warehouse.spark, {n: partial(extended, n) for n in DIMENSIONS})
         last_segment = warehouse.last_segment()
-        newest = warehouse.segmented_fact().where(F.col("segment") == last_segment)
-        last_key = highest_key(newest, "event_sk")
+        last_key = highest_key(fact.where(F.col("segment") == last_segment), "event_sk")
         segment = last_segment + 1 + warehouse.segment_of_event(after=last_key)
-        fact = build_fact(events, dimensions, after=last_key)
-        return self._entry.save("added", fact.withColumn("segment", segment))
+        added = build_fact(events, dimensions, after=last_key).withColumn("segment", segment)
+        return self._entry.save("added", added)
 
-    def _prepare_withdrawn_rows(self, files: DataFrame) -> DataFrame:
+    def _prepare_withdrawn_rows(self, fact: DataFrame, files: DataFrame) -> DataFrame:
         """Save the rows of ``files``, and apart from them the rest of the segments they lie in."""
-        fact = self._warehouse.segmented_fact()
         withdrawn = lookup(fact, files, ["source_file"], "semi", row_id=["event_sk"])
         # Finding the segments reads a single column. Only those segments are then read in full.
         affected = F.col("segment").isin(_segments_of(withdrawn))
         self._entry.save("kept", _other_files(fact.where(affected), files))
         return self._entry.save("withdrawn", withdrawn.where(affected))
 
-    def _prepare_status(self, surviving: DataFrame, added: DataFrame, moved: DataFrame) -> None:
-        """Decide the touched policies again, from their stored status and their new events.
-
-        A policy's history is consulted only if an event was withdrawn or added at the very instant
-        of its deciding event. In every other case that event still beats all surviving ones.
-        """
+    def _prepare_status(self, change: FactChange) -> None:
         stored = self._warehouse.read(STATUS_MART)
-        instants = moved.where(is_lifecycle()).select(
-            "policy_sk", F.col("event_timestamp").alias("last_event_at")
-        )
-        touched = self._entry.save("touched_policies", instants.select("policy_sk").distinct())
-        before = lookup(stored, touched, ["policy_sk"], "semi")
-        contested = self._entry.save(
-            "contested_policies",
-            before.join(instants.distinct(), instants.columns, "semi").select("policy_sk"),
-        )
-        standing = lookup(before, contested, ["policy_sk"], "anti").withColumnsRenamed(
-            {"last_event_at": "event_timestamp", "last_event_type": "event_type"}
-        )
-        history = lookup(surviving, contested, ["policy_sk"], "semi", row_id=["event_sk"])
-        after = status_mart(union_all([standing, history, added]))
-
-        changes = self._entry.save("status_changes", _status_changes(before, after))
-        current = changes.where(F.isnotnull("status")).select(*stored.columns)
-        self._entry.save(STATUS_MART, lookup(stored, touched, ["policy_sk"], "anti").union(current))
+        changes = self._entry.save("changes", mart_updates.status_changes(stored, change))
+        self._entry.save(STATUS_MART, mart_updates.updated_status_mart(stored, changes))
 
-    def _prepare_renewals(self, merged: DataFrame, moved: DataFrame) -> None:
+    def _prepare_renewals(self, change: FactChange) -> None:
         stored = self._entry.save("previous_renewals", self._warehouse.read(RENEWALS_MART))
-        affected = on_days_of(moved.where(is_type(RENEWAL)), "event_date")
-        restated = renewals_daily(merged.where(affected))
-        self._entry.save(RENEWALS_MART, stored.where(~affected).unionByName(restated))
+        self._entry.save(RENEWALS_MART, mart_updates.restated_renewals_mart(stored, change))
 
     def _add_members(self, name: str) -> None:
         """Append the new members, except any that an interrupted attempt has already stored."""
@@ -211,19 +139,37 @@ class Merge:
             self._warehouse.append(name, additions.join(present, key, "anti"))
 
 
-def _status_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    old, new = F.col("old"), F.col("new")
-    change = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "deleted")
-        .when(old != new, "updated")
-        .otherwise("unchanged")
-    )
-    return (
-        before.select(*_POLICY, F.struct(*_STATUS_VALUES).alias("old"))
-        .join(after.select(*_POLICY, F.struct(*_STATUS_VALUES).alias("new")), _POLICY, "full")
-        .select(*_POLICY, "new.*", old["status"].alias("previous_status"), change.alias("change"))
-    )
+def merge_delivery(
+    warehouse: Warehouse,
+    delivery: DataFrame,
+    delivery_id: str | None = None,
+    rules: Rules = STANDARD_RULES,
+) -> Merge:
+    """Bring the fact, the dimensions and every other table that the warehouse has up to date.
+
+    ``delivery`` holds raw events with file and line. It is known by ``delivery_id``, by default a
+    digest of its rows. Merging it again changes nothing, or finishes a merge that was interrupted.
+    """
+    entry = JournalEntry(warehouse, f"merge-{delivery_id or _digest(delivery)}")
+    merge = Merge(warehouse, entry)
+
+    def replace_files(name: str, rows: DataFrame, files: DataFrame) -> None:
+        stored = warehouse.read(name)
+        entry.save(name, _other_files(stored, files).union(conform(rows, stored.schema)))
+
+    def prepare() -> None:
+        clean, rejected = split_events(delivery, rules)
+        files = materialize(delivery.select("source_file").distinct(), "delivered-files")
+        steps = {
+            name: partial(replace_files, name, rows, files)
+            for name, rows in {CLEAN: clean, QUARANTINE: rejected}.items()
+            if warehouse.has(name)
+        }
+        run_together(warehouse.spark, {FACT: partial(merge.prepare, clean, files), **steps})
+
+    entry.run(prepare, merge.apply)
+    warehouse.publish()
+    return merge
 
 
 def _other_files(rows: DataFrame, files: DataFrame) -> DataFrame:

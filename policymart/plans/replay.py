@@ -22,6 +22,8 @@ def replay_quarantine(
     one row for each row that was in the quarantine, with its values and issues after fixing.
     """
     entry = JournalEntry(warehouse, f"replay-{replay_id}")
+    if not (warehouse.has(FACT) or warehouse.has(CLEAN)):
+        raise FileNotFoundError(f"{warehouse.root} has no table to release rows into")
     merge = Merge(warehouse, entry)
 
     def prepare() -> None:

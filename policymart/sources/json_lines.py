@@ -43,18 +43,17 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     # Both passes must divide the files alike, even if executors come or go in between.
     if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
         spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
-    split = ["source_file", "split_start"]
+    split = ["file_name", "file_block_start"]
     scan = _open(spark, input_dir)[0].select(
-        _file_name().alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split_start"),
+        *(f"_metadata.{name}" for name in split),
         F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("line_text"),
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
     splits = materialize(
         scan.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_id"))
-        .withColumn("last_line", lines_so_far),
+        .withColumns({"last_line": lines_so_far, "source_file": _decoded("file_name")}),
         "file-splits",
     )
     from_end = F.col("last_id") - F.col("scan_id")
@@ -68,12 +67,8 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
     """The lines of files as they land, as a stream of ``source_file`` and ``line_text``."""
-    return (
-        storage.file_stream(spark, files_per_batch)
-        .text(_pattern(input_dir), lineSep="\n")
-        .where(_has_depth(_file_depth(spark, input_dir)))
-        .select(_file_name().alias("source_file"), F.col("value").alias("line_text"))
-    )
+    scan = storage.file_stream(spark, files_per_batch).text(_pattern(input_dir), lineSep="\n")
+    return _unnumbered(scan.where(_has_depth(_file_depth(spark, input_dir))))
 
 
 def archived_lines(landing_lines: DataFrame) -> DataFrame:
@@ -112,11 +107,10 @@ def corrupt_lines(classified: DataFrame) -> DataFrame:
 def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per selected file, empty ones too, with its place and a count of each line kind."""
     scan, names = _open(spark, input_dir)
-    lines = scan.select(_file_name().alias("source_file"), F.col("value").alias("line_text"))
     listed = spark.createDataFrame(pa.table({"source_file": names}))
     kinds = {f"{kind}_count": F.col("line_kind") == kind for kind in ("blank", "corrupt", "record")}
     counts = (
-        classify_lines(lines)
+        classify_lines(_unnumbered(scan))
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
@@ -140,11 +134,11 @@ def _open(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
             raise nothing_to_read from None
         raise
     depth = _file_depth(spark, input_dir)
-    paths = (urlsplit(uri).path.split("/") for uri in scan.inputFiles())
+    paths = [urlsplit(uri).path.split("/") for uri in scan.inputFiles()]
     names = sorted(unquote(parts[-1]) for parts in paths if len(parts) - 1 == depth)
     if not names:
         raise nothing_to_read
-    return scan.where(_has_depth(depth)), names
+    return (scan if len(names) == len(paths) else scan.where(_has_depth(depth))), names
 
 
 def _pattern(input_dir: str) -> str:
@@ -157,10 +151,15 @@ def _file_depth(spark: SparkSession, input_dir: str) -> int:
 
 def _has_depth(depth: int) -> Column:
     """Leaves out the contents of subfolders whose own names end in the suffix."""
-    path = F.regexp_replace("_metadata.file_path", r"\A[^:/]++:(?://[^/]*+)?", "")
-    return F.regexp_count(path, F.lit("/")) == depth
+    uri = F.col("_metadata.file_path")
+    path = F.regexp_replace(uri, r"\A[^:/]++:(?://[^/]*+)?", "")
+    return ~uri.contains(f"{INPUT_SUFFIX}/") | (F.regexp_count(path, F.lit("/")) == depth)
+
+
+def _unnumbered(scan: DataFrame) -> DataFrame:
+    return scan.select(_decoded("_metadata.file_name"), "value").toDF("source_file", "line_text")
 
 
-def _file_name() -> Column:
+def _decoded(file_name: str) -> Column:
     """Spark percent-encodes file names but leaves ``+``, which decoding would make a space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))

@@ -35,6 +35,8 @@ from policymart.schemas import (
 )
 from policymart.sources import storage
 
+SEGMENTED_FACT = StructType([*TABLE_SCHEMAS[FACT], *schema(segment=IntegerType())])
+
 _FOLDERS = {QUARANTINE: "quarantine", CLEAN: "clean"}
 _PARTITION_COLUMNS = {
     FACT: ("segment", "event_type", "event_year"),
@@ -122,7 +124,7 @@ class Warehouse:
 
     def segmented_fact(self) -> DataFrame:
         """The fact with the ``segment`` in which each row is stored."""
-        return self._stored(FACT).select(*TABLE_SCHEMAS[FACT].names, "segment")
+        return self._stored(FACT).select(*SEGMENTED_FACT.names)
 
     def segment_of_event(self, after: int = 0) -> Column:
         """The segment, counted from 0, for fact rows whose ``event_sk`` starts at ``after + 1``.
@@ -150,8 +152,11 @@ class Warehouse:
 
     def publish(self) -> None:
         """Make the stored model tables queryable by name in this session's SQL."""
-        for name in filter(self.has, MODEL_TABLES):
-            self.read(name).createOrReplaceTempView(name)
+        for name in MODEL_TABLES:
+            if self.has(name):
+                self.read(name).createOrReplaceTempView(name)
+            else:
+                self.spark.catalog.dropTempView(name)
 
     def row_counts(self, names: Iterable[str] = MODEL_TABLES) -> DataFrame:
         """One row per named table with the number of rows stored in it."""
