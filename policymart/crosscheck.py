@@ -15,13 +15,10 @@ def statement_names(package: str) -> list[str]:
     return sorted(path.stem for path in _PACKAGE.glob(f"{package}/sql/*.sql"))
 
 
-def statement(name: str, *more_roots: Path) -> str:
-    """The complete SQL of a statement. ``more_roots`` are searched like this package."""
-    found = [path for root in (_PACKAGE, *more_roots) for path in root.glob(f"*/sql/{name}.sql")]
+def statement(name: str) -> str:
+    """The complete SQL of a statement."""
+    found = list(_PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(found) != 1:
         raise LookupError(f"Expected one statement named {name}, found {len(found)}")
-    return re.sub(
-        r"\{\{(\w+)\}\}",
-        lambda other: f"(\n{statement(other[1], *more_roots)})",
-        found[0].read_text(encoding="utf-8"),
-    )
+    text = found[0].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)

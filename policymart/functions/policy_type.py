@@ -1,7 +1,7 @@
 """Splitting ``policy_type`` into a product type and a brand.
 
 Senders write it as the text of a dictionary, such as ``{'type': 'auto', 'brand': None}``, or hand
-it over already structured. Every function here gives a struct of ``product_type`` and ``brand``.
+it over already structured. Either way the result is a struct of ``product_type`` and ``brand``.
 """
 
 from pyspark.sql import Column
@@ -39,7 +39,7 @@ def parse_policy_type(text: Column) -> Column:
 
     Single quotes, ``None``, ``True``, ``False`` and a comma before the final brace are accepted.
     A boolean or a whole string ``None`` or ``null`` counts as no value. Text that is not exactly
-    one dictionary gives two nulls.
+    one dictionary gives neither a product type nor a brand.
     """
     plain = F.when(text.rlike(_PLAIN_DICTIONARY), _cut_plain(text))
     return plain.when(text.rlike(_IN_BRACES), _parse_any(text))

@@ -20,7 +20,8 @@ from policymart.model.events import (
     is_type,
 )
 from policymart.operators.joins import lookup
-from policymart.operators.ordering import number_rows, previous, sum_before
+from policymart.operators.numbering import number_rows
+from policymart.operators.ordering import previous, sum_before
 from policymart.sources.scratch import materialize
 
 # A wait that never began counts as this many days.

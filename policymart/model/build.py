@@ -7,9 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
-from policymart.model.marts import MARTS
-from policymart.model.star import DIMENSIONS, build_fact
-from policymart.schemas import CLEAN, CLEAN_EVENTS, DIMENSION_TABLES, FACT, QUARANTINE
+from policymart.model.events import INPUT_ORDER
+from policymart.model.marts import renewals_daily, status_mart
+from policymart.model.star import DIMENSIONS, build_fact, key_crosswalk, number_events
+from policymart.operators.frames import union_all
+from policymart.operators.joins import lookup
+from policymart.schemas import (
+    CLEAN,
+    CLEAN_EVENTS,
+    DIMENSION_TABLES,
+    FACT,
+    QUARANTINE,
+    RENEWALS_MART,
+    STATUS_MART,
+)
 from policymart.session import run_together
 from policymart.sources.scratch import materialize
 
@@ -40,12 +51,30 @@ def build_keys(events: DataFrame, names: Iterable[str] = DIMENSION_TABLES) -> di
     return run_together(events.sparkSession, builds)
 
 
+def rebuild_crosswalk(
+    history: DataFrame, delivery: DataFrame, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Each member's key in a build from ``history``, and in a rebuild that takes in ``delivery``.
+
+    A file that is delivered again replaces the earlier one, so members can also disappear.
+    """
+    files = materialize(delivery.groupBy("source_file").count(), "delivered-files")
+    earlier = lookup(history, files, ["source_file"], row_id=INPUT_ORDER)
+    builds = {"old": F.lit(True), "new": F.isnull("count")}
+    tagged = union_all([earlier.withColumns(builds), delivery.withColumn("new", F.lit(True))])
+    natural_keys = [name for dimension in DIMENSIONS.values() for name in dimension.natural_key]
+    clean = split_events(tagged, rules).clean
+    members = materialize(clean.select(*builds, *natural_keys), "natural-keys")
+    keys = {name: partial(build_keys, members.where(name)) for name in builds}
+    return key_crosswalk(**run_together(history.sparkSession, keys))
+
+
 def build_model(raw: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
     """From raw events to the clean events, the quarantine and the seven model tables, by name."""
     clean, quarantine = split_events(with_lineage(raw), rules)
     events = materialize(model_columns(clean), "clean-events")
     writes = {n: partial(materialize, table, n) for n, table in build_dimensions(events).items()}
     dimensions = run_together(raw.sparkSession, writes)
-    fact = materialize(build_fact(events, dimensions), FACT)
-    marts = {name: build(fact) for name, build in MARTS.items()}
+    fact = materialize(build_fact(number_events(events), dimensions), FACT)
+    marts = {STATUS_MART: status_mart(fact), RENEWALS_MART: renewals_daily(events)}
     return {CLEAN: events, QUARANTINE: quarantine, **dimensions, FACT: fact, **marts}

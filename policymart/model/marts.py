@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from policymart.model.events import EVENT_ORDER, RENEWAL, deciding_events, is_type, status_after
 from policymart.operators.quantiles import exact_quantiles
-from policymart.schemas import RENEWALS_MART, STATUS_MART, TABLE_SCHEMAS
+from policymart.schemas import STATUS_MART, TABLE_SCHEMAS
 
 DAILY_GROUP = ("event_date", "product_type")
 
@@ -39,6 +39,3 @@ def status_mart(fact: DataFrame) -> DataFrame:
     """The status mart of a fact table."""
     status = policy_status(fact, ["policy_sk", "customer_sk"], _FACT_EVENT_ORDER)
     return status.select(*TABLE_SCHEMAS[STATUS_MART].names)
-
-
-MARTS = {STATUS_MART: status_mart, RENEWALS_MART: renewals_daily}

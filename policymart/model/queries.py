@@ -18,8 +18,7 @@ from policymart.model.events import (
 )
 from policymart.model.history import policy_versions
 from policymart.operators.frames import count_rows, union_labelled
-from policymart.operators.joins import lookup
-from policymart.operators.ordering import nulls_last, number_rows
+from policymart.operators.numbering import nulls_last, number_rows
 from policymart.schemas import (
     CLEAN_EVENTS,
     FACT,
@@ -239,14 +238,7 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a full rebuild that takes in the next delivery would renumber every dimension."""
     history, delivery = tables.raw_events(spark, data_dir), tables.next_delivery(spark, data_dir)
-    files = materialize(delivery.select("source_file").distinct(), "delivered-files")
-    surviving = lookup(history, files, ["source_file"], "anti", row_id=INPUT_ORDER)
-    inputs = {"old": history, "new": surviving.unionByName(delivery)}
-    builds = {
-        name: partial(build.build_keys, cleaning.split_events(raw).clean)
-        for name, raw in inputs.items()
-    }
-    return star.key_crosswalk(**run_together(spark, builds))
+    return build.rebuild_crosswalk(history, delivery)
 
 
 # The fact
@@ -280,7 +272,11 @@ def join_region_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_policy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact, with its own key and those of all four dimensions."""
     events = materialize(build.model_columns(staged_events(spark, data_dir)), "clean-events")
-    return star.build_fact(events, build.build_keys(events))
+    parts = {
+        "numbered": partial(star.number_events, events),
+        "dimensions": partial(build.build_keys, events),
+    }
+    return star.build_fact(**run_together(spark, parts))
 
 
 def sort_events_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from policymart.functions.aggregates import first_known
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
-from policymart.operators.ordering import nulls_last, number_by_position, number_rows
+from policymart.operators.numbering import nulls_last, number_by_position, number_rows
 from policymart.schemas import FACT, TABLE_SCHEMAS
 from policymart.sources.scratch import materialize
 
@@ -82,22 +82,19 @@ def number_events(events: DataFrame, after: int = 0) -> DataFrame:
     return number_by_position(events, *INPUT_ORDER, "event_sk", after)
 
 
-def attach_keys(
-    events: DataFrame, dimensions: Mapping[str, DataFrame], sample_from: DataFrame | None = None
-) -> DataFrame:
+def attach_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Add each given dimension's key for the event's own values, null for an unknown member."""
-    sampled = events if sample_from is None else sample_from
+    keyed = events
     for name, table in dimensions.items():
         natural_key = DIMENSIONS[name].natural_key
         keys = table.select(*natural_key, DIMENSIONS[name].surrogate_key)
-        events = lookup(events, keys, natural_key, row_id=INPUT_ORDER, sample_from=sampled)
-    return events
+        keyed = lookup(keyed, keys, natural_key, row_id=INPUT_ORDER, sample_from=events)
+    return keyed
 
 
-def build_fact(events: DataFrame, dimensions: Mapping[str, DataFrame], after: int = 0) -> DataFrame:
-    """One fact row per clean event, with ``event_sk`` starting at ``after + 1``."""
-    keyed = attach_keys(number_events(events, after), dimensions, sample_from=events)
-    return keyed.select(*TABLE_SCHEMAS[FACT].names)
+def build_fact(numbered: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """One fact row for each of the events that `number_events` has numbered."""
+    return attach_keys(numbered, dimensions).select(*TABLE_SCHEMAS[FACT].names)
 
 
 def key_listing(dimensions: Mapping[str, DataFrame], key_name: str) -> DataFrame:

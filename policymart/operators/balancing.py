@@ -11,11 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.operators.frames import estimated_bytes
-from policymart.operators.joins import lookup
+from policymart.operators.joins import fits_in, lookup
 from policymart.sources.scratch import materialize
 
-IN_MEMORY_LIMIT_BYTES = 4 * 1024 * 1024
+IN_MEMORY_LIMIT_BYTES = 16 * 1024 * 1024
 _MAX_SWEEPS = 100_000
 
 
@@ -33,7 +32,7 @@ def balance_marginals(
     A fit takes dozens of sweeps, so a cell table within ``in_memory_limit`` bytes is swept in
     memory. A larger one is swept with one Spark join per factor.
     """
-    fit = _fit_in_memory if estimated_bytes(cells) <= in_memory_limit else _fit_with_joins
+    fit = _fit_in_memory if fits_in(cells, in_memory_limit) else _fit_with_joins
     return fit(cells, factors, weight, total, tolerance)
 
 

@@ -1,4 +1,4 @@
-"""Small reshaping helpers."""
+"""Small helpers for combining, shaping and sizing DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Spark cuts files into splits of at least 4 MB, but far less compressed text keeps a core busy.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_WORTH_A_TASK_BYTES = 256 * 1024
+# By default Spark's splits are at least 4 MB, but 1 MB of compressed text keeps a core busy.
+_WORTH_A_TASK_BYTES = 1024 * 1024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -56,11 +55,12 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
 
 
 def spread_if_small(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give every core a share of an input that is too small for Spark to split among them all."""
+    """Put idle cores to work on an input that is too small for Spark to split among them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
-    parts = min(cores, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(parts, *by) if parts > size // _SMALLEST_SPLIT_BYTES + 1 else rows
+    tasks = estimated_bytes(rows) // _WORTH_A_TASK_BYTES
+    if 1 < tasks <= cores and 2 * rows.rdd.getNumPartitions() <= tasks:
+        return rows.repartition(tasks, *by)
+    return rows
 
 
 def estimated_bytes(rows: DataFrame) -> int:

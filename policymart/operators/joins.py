@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from policymart.operators import skew
 from policymart.operators.frames import estimated_bytes
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# The most that a broadcast table may hold once it is unpacked.
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+
+# Parquet packs a table of mostly distinct keys by a factor between these two.
+_LEAST_PACKING = 4
+_MOST_PACKING = 128
 
 
 def null_safe_join(
@@ -23,6 +28,20 @@ def null_safe_join(
     return joined.drop(*twins.values())
 
 
+def fits_in(table: DataFrame, limit: int) -> bool:
+    """Whether the unpacked rows take at most ``limit`` bytes.
+
+    The size on storage settles the clear cases. In between, the rows are measured.
+    """
+    packed = estimated_bytes(table)
+    if packed * _LEAST_PACKING > limit:
+        return False
+    if packed * _MOST_PACKING <= limit:
+        return True
+    (unpacked,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (unpacked or 0) <= limit
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,14 +53,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which any key may be hot, to a ``table`` with few rows per key.
 
-    Null matches null, and ``how`` is left, inner, semi or anti. The table is broadcast if it is
-    within ``broadcast_limit`` bytes, so pass a stored one, whose size is known. Beyond the limit
-    both sides are shuffled, and each hot key is salted over as many tasks as its rows would fill.
+    Null matches null, and ``how`` is left, inner, semi or anti. The table is broadcast if it fits
+    ``broadcast_limit`` bytes; that is easiest to tell for a stored one. Beyond the limit both sides
+    are shuffled, and each hot key is salted over as many tasks as its rows would fill.
 
     ``row_id`` names columns that identify a row. ``sample_from`` is a frame with the same keys as
     ``rows`` that is cheaper to scan for the hot ones.
     """
-    if estimated_bytes(table) <= (broadcast_limit or BROADCAST_LIMIT_BYTES):
+    if fits_in(table, broadcast_limit or BROADCAST_LIMIT_BYTES):
         return null_safe_join(rows, F.broadcast(table), on, how)
 
     sampled = rows if sample_from is None else sample_from

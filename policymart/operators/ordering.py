@@ -18,18 +18,18 @@ from pyspark.sql.types import ArrayType
 
 from policymart.functions.aggregates import first_known, last_known
 from policymart.operators import skew
-from policymart.operators.joins import lookup, null_safe_join
-from policymart.sources.scratch import materialize
+from policymart.operators.joins import null_safe_join
 
 Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
 class Running:
-    """A window calculation that can be done in slices.
+    """A window calculation on ``value`` that can be done in slices.
 
-    ``summarise`` reduces a slice to one value. ``over`` is applied both to the rows of a slice and
-    to the summaries of a key, and ``combine`` merges those two results, in that order.
+    ``over(value, window)`` is the calculation itself, and ``summarise(value, order)`` reduces a
+    slice to one value. ``over`` runs both within each slice and across a key's summaries, and
+    ``combine(within, across)`` gives the result. ``across`` is null for a key that was not cut.
     """
 
     value: Column | str
@@ -40,20 +40,30 @@ class Running:
 
 def previous(value: Column | str) -> Running:
     """The last non-null ``value`` among the key's earlier rows."""
-    return Running(value, lambda v, w: F.last(v, True).over(_earlier(w)), last_known, F.coalesce)
+    return Running(
+        value,
+        over=lambda column, window: F.last(column, ignorenulls=True).over(_earlier(window)),
+        summarise=last_known,
+        combine=F.coalesce,
+    )
 
 
 def following(value: Column | str) -> Running:
     """The ``value`` of the key's next row. It must not be null on any row."""
-    return Running(value, lambda v, w: F.lead(v).over(w), first_known, F.coalesce)
+    return Running(
+        value,
+        over=lambda column, window: F.lead(column).over(window),
+        summarise=first_known,
+        combine=F.coalesce,
+    )
 
 
 def max_before(value: Column | str) -> Running:
     """The greatest ``value`` among the key's earlier rows."""
     return Running(
         value,
-        over=lambda v, w: F.max(v).over(_earlier(w)),
-        summarise=lambda v, _: F.max(v),
+        over=lambda column, window: F.max(column).over(_earlier(window)),
+        summarise=lambda column, _order: F.max(column),
         combine=F.greatest,
     )
 
@@ -62,9 +72,9 @@ def sum_before(value: Column | str) -> Running:
     """The sum of ``value`` over the key's earlier rows, 0 if there are none."""
     return Running(
         value,
-        over=lambda v, w: F.coalesce(F.sum(v).over(_earlier(w)), F.lit(0)),
-        summarise=lambda v, _: F.sum(v),
-        combine=lambda within, across: within + F.coalesce(across, F.lit(0)),
+        over=lambda column, window: F.zeroifnull(F.sum(column).over(_earlier(window))),
+        summarise=lambda column, _order: F.sum(column),
+        combine=lambda within, across: within + F.zeroifnull(across),
     )
 
 
@@ -78,8 +88,8 @@ def total(value: Column | str) -> Running:
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Running(
         value,
-        over=lambda v, w: F.sum(v).over(w.rowsBetween(*whole)),
-        summarise=lambda v, _: F.sum(v),
+        over=lambda column, window: F.sum(column).over(window.rowsBetween(*whole)),
+        summarise=lambda column, _order: F.sum(column),
         combine=lambda within, across: F.coalesce(across, within),
     )
 
@@ -126,8 +136,10 @@ class Ordering:
         That is at most twice ``skew.MAX_SLICES`` rows, whatever the size of the data.
         """
         slices_of_key = Window.partitionBy(*self._keys).orderBy(self._slice)
-        summaries = (c.summarise(c.value, self._order).alias(n) for n, c in calculations.items())
-        contributions = (c.over(n, slices_of_key).alias(n) for n, c in calculations.items())
+        summaries, contributions = [], []
+        for name, calculation in calculations.items():
+            summaries.append(calculation.summarise(calculation.value, self._order).alias(name))
+            contributions.append(calculation.over(name, slices_of_key).alias(name))
         return (
             sliced.where(skew.has_hash_in(self._keys, self._spread.hot_slices))
             .groupBy(*self._keys, self._slice)
@@ -139,10 +151,18 @@ class Ordering:
         self, rows: DataFrame, partition: Sequence[str], calculations: dict[str, Running]
     ) -> DataFrame:
         window = Window.partitionBy(*partition).orderBy(*self._order)
-        return rows.withColumns({name: c.over(c.value, window) for name, c in calculations.items()})
+        results = {
+            name: calculation.over(calculation.value, window)
+            for name, calculation in calculations.items()
+        }
+        return rows.withColumns(results)
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts at or below each row, by a binary search with one projection per step."""
+        """Count the cuts at or below each row, by a binary search with one projection per step.
+
+        Each step adds one bit to the count. The slice depends on nothing but the row, so a task
+        that is run again after losing its executor assigns the same slices.
+        """
         cuts = self._spread.cuts
         point = skew.sort_point(self._keys, self._order)
         rows = rows.withColumns({"_point": point, self._slice: F.lit(0)})
@@ -156,45 +176,5 @@ class Ordering:
         return rows.drop("_point")
 
 
-def number_rows(
-    rows: DataFrame, order: Order, name: str, after: int = 0, row_id: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows in ``order`` without gaps, starting at ``after + 1``.
-
-    ``rows`` is read three times, twice only for its ``order`` columns. Store it first if it is the
-    result of a shuffle.
-    """
-    counted = Ordering.of(rows, (), order, row_id).scan(rows, _earlier=count_before())
-    return counted.select(*rows.columns, (F.col("_earlier") + after + 1).alias(name))
-
-
-def number_by_position(
-    rows: DataFrame, group: str, position: str, name: str, after: int = 0
-) -> DataFrame:
-    """Like `number_rows` in order of ``group`` and an integer ``position`` that is unique in it.
-
-    The rows are not sorted. Each block of 64 positions becomes a bit mask of those that occur, and
-    a row's number is the count of all earlier blocks plus that of the lower bits in its own.
-    """
-    block, place_in_block = [group, "_block"], f"int(`{position}` & 63)"
-    placed = rows.withColumn("_block", F.shiftright(position, 6))
-    occurring = F.expr(f"bit_or(shiftleft(1L, {place_in_block}))").alias("_mask")
-    masks = materialize(placed.groupBy(block).agg(occurring, F.count("*").alias("_rows")), "blocks")
-    mask = F.when(F.bit_count("_mask") == F.col("_rows"), F.col("_mask")).otherwise(
-        F.raise_error(f"{group} and {position} do not identify a row")
-    )
-    counted = Ordering.of(masks, (), block).scan(masks, _earlier=sum_before("_rows"))
-    offsets = materialize(counted.select(*block, mask.alias("_mask"), "_earlier"), "block-offsets")
-    up_to_own_bit = F.expr(f"bit_count(shiftleft(_mask, 63 - {place_in_block}))")
-    number = F.col("_earlier") + up_to_own_bit + after
-    numbered = lookup(placed, offsets, block, row_id=[group, position])
-    return numbered.select(*rows.columns, number.alias(name))
-
-
-def nulls_last(*names: str) -> Order:
-    """An ascending order by these columns in which null follows every value."""
-    return [part for name in names for part in (F.isnull(name), F.col(name))]
-
-
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -70,9 +70,8 @@ def trailing_median(
         .groupBy(*keys, F.date_add(day, "_lag").alias("_last_day"), "_band")
         .agg(F.sum("_rows").alias("_rows"), F.min("_lag").alias("_lag"))
     )
-    middle_bands = materialize(_middle_bands(period_bands, period), "middle-bands")
-
-    wanted = middle_bands.select("*", lags).withColumn(day, F.date_sub("_last_day", "_lag"))
+    middle_bands = _middle_bands(period_bands, period).select("*", lags)
+    wanted = materialize(middle_bands.withColumn(day, F.date_sub("_last_day", "_lag")), "bands")
     candidates = materialize(
         lookup(histogram, wanted, [*keys, day, "_band"], "inner")
         .groupBy(*period, "row_count", "_size", "_skipped", value)

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def _hmac_sha256(spark: SparkSession, secret: str) -> Callable[[str], Column]:
     def padded(pad: int) -> Column:
         # As a literal the key would be printed in query plans, and so end up in Spark's logs.
         block = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
-        return spark.createDataFrame([(block,)], "block binary").scalar()
+        return spark.createDataFrame(pa.table({"block": [block]})).scalar()
 
     inner, outer = padded(_INNER_PAD), padded(_OUTER_PAD)
 

@@ -15,7 +15,7 @@ from policymart.model.build import model_columns
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.mart_updates import POLICY_KEYS, FactChange
 from policymart.model.marts import DAILY_GROUP
-from policymart.model.star import DIMENSIONS, build_fact, highest_key
+from policymart.model.star import DIMENSIONS, build_fact, highest_key, number_events
 from policymart.operators.frames import conform
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.schemas import (
@@ -105,12 +105,14 @@ class Merge:
             additions = self._entry.save(name, DIMENSIONS[name].additions(events, stored))
             return stored.unionByName(additions)
 
-        dimensions = run_together(warehouse.spark, {n: partial(extended, n) for n in DIMENSIONS})
         last_segment = warehouse.last_segment()
         last_key = highest_key(fact.where(F.col("segment") == last_segment), "event_sk")
+        steps = {name: partial(extended, name) for name in DIMENSIONS}
+        steps["numbered"] = partial(number_events, events, after=last_key)
+        built = run_together(warehouse.spark, steps)
+        added = build_fact(built["numbered"], {name: built[name] for name in DIMENSIONS})
         segment = last_segment + 1 + warehouse.segment_of_event(after=last_key)
-        added = build_fact(events, dimensions, after=last_key).withColumn("segment", segment)
-        return self._entry.save("added", added)
+        return self._entry.save("added", added.withColumn("segment", segment))
 
     def _prepare_withdrawn_rows(self, fact: DataFrame, files: DataFrame) -> DataFrame:
         """Save the rows of ``files``, and apart from them the rest of the segments they lie in."""

@@ -6,7 +6,7 @@ snapshot and writes only the tables that it had not finished. A new id replaces
 
 import logging
 import secrets
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 from policymart.model.build import model_columns, with_lineage
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events, split_checked
 from policymart.model.events import INPUT_ORDER
-from policymart.model.marts import MARTS
-from policymart.model.star import DIMENSIONS, build_fact
+from policymart.model.marts import renewals_daily, status_mart
+from policymart.model.star import DIMENSIONS, build_fact, number_events
 from policymart.operators.frames import spread_if_small, union_labelled
-from policymart.schemas import CLEAN, FACT, MODEL_TABLES, QUARANTINE, TABLE_SCHEMAS
+from policymart.schemas import (
+    CLEAN,
+    FACT,
+    MODEL_TABLES,
+    QUARANTINE,
+    RENEWALS_MART,
+    STATUS_MART,
+    TABLE_SCHEMAS,
+)
 from policymart.session import run_together
 from policymart.sources import json_lines, storage
 from policymart.sources.scratch import materialize, scratch_scope
@@ -121,28 +129,19 @@ def load_extract(
 ) -> None:
     """Validate raw events, store the named tables and publish them for SQL.
 
-    Each step reads what the one before it stored: the fact needs the dimensions among ``tables``,
-    and the marts need the fact. Any further table that an earlier load stored is replaced too.
+    The fact needs the dimensions among ``tables``, and the status mart needs the fact. Any further
+    table that an earlier load stored is replaced too.
     """
     run_id = storage.path_safe(run_id or new_run_id())
     wanted = {*tables, *filter(warehouse.has, TABLE_SCHEMAS)}
     pending = {name for name in wanted if warehouse.loaded_by(name) != run_id}
 
     def store(name: str, build: Callable[[], DataFrame]) -> None:
-        warehouse.write(name, build(), run_id)
-        log.info("Run %s stored %s", run_id, name)
-        if on_stored:
-            on_stored(name)
-
-    def store_pending(builds: Mapping[str, Callable[[], DataFrame]]) -> None:
-        writes = {name: partial(store, name, builds[name]) for name in builds if name in pending}
-        run_together(warehouse.spark, writes)
-
-    def fact() -> DataFrame:
-        return build_fact(events, {name: warehouse.read(name) for name in DIMENSIONS})
-
-    def mart(name: str) -> DataFrame:
-        return MARTS[name](warehouse.read(FACT))
+        if name in pending:
+            warehouse.write(name, build(), run_id)
+            log.info("Run %s stored %s", run_id, name)
+            if on_stored:
+                on_stored(name)
 
     checked = check_events(spread_if_small(with_lineage(raw), INPUT_ORDER), rules)
     if pending & {*DIMENSIONS, FACT}:
@@ -150,11 +149,19 @@ def load_extract(
         checked = materialize(_slim(checked, QUARANTINE in pending), "checked-events")
     clean, rejected = split_checked(checked)
     events = model_columns(clean)
-    dimensions = {name: partial(dimension.build, events) for name, dimension in DIMENSIONS.items()}
 
-    store_pending({**dimensions, CLEAN: lambda: clean, QUARANTINE: lambda: rejected})
-    store_pending({FACT: fact})
-    store_pending({name: partial(mart, name) for name in MARTS})
+    independent = {
+        **{name: partial(dimension.build, events) for name, dimension in DIMENSIONS.items()},
+        RENEWALS_MART: lambda: renewals_daily(events),
+        CLEAN: lambda: clean,
+        QUARANTINE: lambda: rejected,
+    }
+    first_steps = {name: partial(store, name, build) for name, build in independent.items()}
+    if FACT in pending:
+        first_steps["numbered"] = partial(number_events, events)
+    results = run_together(warehouse.spark, first_steps)
+    store(FACT, lambda: build_fact(results["numbered"], warehouse.dimensions()))
+    store(STATUS_MART, lambda: status_mart(warehouse.read(FACT)))
     warehouse.publish()
 
 

@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 _STARTUP_SETTINGS = {
+    # A load is dozens of short queries. These three cut the fixed cost of planning each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

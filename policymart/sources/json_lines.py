@@ -16,7 +16,7 @@ from policymart import schemas
 from policymart.functions.json_text import parse_record
 from policymart.operators.frames import with_columns_once
 from policymart.operators.joins import lookup
-from policymart.operators.ordering import number_rows
+from policymart.operators.numbering import number_rows
 from policymart.sources import storage
 from policymart.sources.scratch import materialize
 
@@ -26,7 +26,7 @@ INPUT_SUFFIX = ".json"
 
 # Line counts take one row per split. The alternative to broadcasting them is to shuffle every
 # line, so the limit is generous: it covers a few million splits.
-_SPLITS_BROADCAST_LIMIT = 64 * 1024 * 1024
+_SPLITS_BROADCAST_LIMIT = 512 * 1024 * 1024
 
 
 def input_files(spark: SparkSession, input_dir: str) -> list[str]:

@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, StructType
 from policymart.operators.frames import conform, count_rows
 from policymart.schemas import (
     CLEAN,
+    DIMENSION_TABLES,
     FACT,
     MODEL_TABLES,
     QUARANTINE,
@@ -103,6 +104,10 @@ class Warehouse:
         """A stored table with its declared columns, even if it is empty."""
         return self._stored(name).select(*TABLE_SCHEMAS[name].names)
 
+    def dimensions(self) -> dict[str, DataFrame]:
+        """The four stored dimensions, by name."""
+        return {name: self.read(name) for name in DIMENSION_TABLES}
+
     def fact_slice(self, event_type: str, product_type: str, start: date, end: date) -> DataFrame:
         """The fact rows of one event type and product, from ``start`` until before ``end``."""
         years = F.col("event_year").between(start.year, (end - timedelta(days=1)).year)

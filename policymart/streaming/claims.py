@@ -45,9 +45,10 @@ def flag_early_claims(events: DataFrame, folder: str, within_days: int = 30) ->
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         history.append(batch.sortWithinPartitions("period"), batch_id)
         neighbours = F.array(*(F.date_add("period", step * period_days) for step in (-1, 0, 1)))
-        scope = history.read([batch_id]).select("policy_id", F.explode(neighbours).alias("period"))
+        around = history.read([batch_id]).select("policy_id", F.explode(neighbours).alias("period"))
+        scope = materialize(around.distinct(), "touched-periods")
         periods = history.read().where(on_days_of(scope, "period"))
-        nearby = lookup(periods, scope.distinct(), scope.columns, "semi", row_id=INPUT_ORDER)
+        nearby = lookup(periods, scope, scope.columns, "semi", row_id=INPUT_ORDER)
         flagged.upsert(early_claims(nearby, within_days), batch_id)
 
     return StreamJob(relevant, write_batch, flagged.read, folder)

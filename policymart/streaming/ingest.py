@@ -102,7 +102,7 @@ def keyed_events(events: DataFrame, folder: str, warehouse: Warehouse) -> Stream
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = attach_keys(batch, {name: warehouse.read(name) for name in DIMENSIONS})
+        keyed = attach_keys(batch, warehouse.dimensions())
         table.append(keyed.withColumn("has_new_member", has_new_member), batch_id)
 
     return StreamJob(events.select(*CLEAN_EVENTS.names), write_batch, table.read, folder)

@@ -9,15 +9,16 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from policymart.operators import ordering, skew
 from policymart.operators.balancing import balance_marginals
+from policymart.operators.frames import estimated_bytes
 from policymart.operators.graph import connected_components, find_roots
-from policymart.operators.joins import lookup, null_safe_join
-from policymart.operators.ordering import Ordering, nulls_last, number_rows
+from policymart.operators.joins import fits_in, lookup, null_safe_join
+from policymart.operators.numbering import nulls_last, number_by_position, number_rows
+from policymart.operators.ordering import Ordering
 from policymart.operators.quantiles import exact_quantiles, trailing_median
 from policymart.operators.sampling import smallest_lots
 from policymart.sources.scratch import materialize
@@ -100,13 +101,14 @@ def test_numbering_has_no_gaps_whatever_the_partitioning(skewed, as_if_large, pa
 def test_numbering_by_position_equals_numbering_by_sorting(skewed, as_if_large):
     far = F.when(F.col("id") == 0, -(2**63)).when(F.col("id") == 1, 2**63 - 1)
     placed = skewed.withColumn("place", far.otherwise(F.col("id") - 700))
-    numbered = ordering.number_by_position(placed, "key", "place", "n", after=10)
+    numbered = number_by_position(placed, "key", "place", "n", after=10)
     assert_same_rows(numbered, number_rows(placed, ["key", "place"], "n", after=10))
 
 
-def test_numbering_by_position_refuses_a_repeated_position(skewed):
-    with pytest.raises(SparkRuntimeException, match="do not identify a row"):
-        ordering.number_by_position(skewed.union(skewed), "key", "id", "n")
+def test_rows_at_the_same_position_still_get_numbers_of_their_own(skewed, as_if_large):
+    numbered = number_by_position(skewed.union(skewed), "key", "id", "n")
+    in_order = numbered.orderBy("key", "id", "n").collect()
+    assert [row.n for row in in_order] == list(range(1, 2 * ROW_COUNT + 1))
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
@@ -130,6 +132,12 @@ def test_a_small_table_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_table_that_packs_well_is_judged_by_its_unpacked_size(spark):
+    table = materialize(spark.range(20_000).withColumn("note", F.lit("x" * 200)), "packed")
+    assert estimated_bytes(table) < 250_000
+    assert not fits_in(table, 3_000_000) and fits_in(table, 6_000_000)
+
+
 def test_quantiles_are_exact(skewed, as_if_large):
     groups = defaultdict(list)
     for key, value in rows(skewed, "key", "value"):

@@ -45,8 +45,12 @@ def test_chained_scans_share_one_shuffle(plan_of):
     assert plan_of(model.dim_policy_history).count("Exchange ") == 1
 
 
+def test_the_fact_gets_its_keys_without_a_window_or_a_shuffle(plan_of):
+    assert not re.search("Window|ShuffleQueryStage", plan_of(model.fact_policy_events))
+
+
 @pytest.mark.parametrize(
-    "job", [model.fact_policy_events, model.sort_events_by_time, analytics.policy_active_spells]
+    "job", [model.dim_policy, model.sort_events_by_time, analytics.policy_active_spells]
 )
 def test_every_window_over_events_is_sliced(plan_of, as_if_large, job):
     plan = plan_of(job)

@@ -110,7 +110,7 @@ def test_a_restart_needs_no_input_and_finishes_only_what_is_missing(
 
     written = []
     full_refresh(spark, "no longer there", str(tmp_path), "nightly", on_stored=written.append)
-    assert sorted(written) == [FACT, "mart_policy_status", "mart_renewals_daily"]
+    assert written == [FACT, "mart_policy_status"]
     assert stored_rows(restarted) == stored_rows(warehouse)
 
     finished = file_times(tmp_path)
