@@ -4,11 +4,11 @@
 accept a text only if the whole of it is one object.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -26,13 +26,14 @@ def replace_unquoted(text: Column, token: str, replacement: str) -> Column:
     return F.regexp_replace(text, rf"\G({up_to_token})({token})", f"$1{replacement}")
 
 
-def parse_object(text: Column, fields: StructType, single_quotes: bool = False) -> Column:
-    """The ``fields`` of a text that is exactly one JSON object, and otherwise null.
+def parse_object(text: Column, keys: Sequence[str] = (), single_quotes: bool = False) -> Column:
+    """A struct with the values of ``keys`` as text, or null unless the text is exactly one object.
 
     The text is parsed as the first item of a list that ends in a marker. The marker comes out as
     the second of two items only if the parser consumed the whole text as a single value.
     """
-    item = StructType(list(fields)).add("_end_of_text", BooleanType())
+    fields = [StructField(key, StringType()) for key in keys]
+    item = StructType([*fields, StructField("_end_of_text", BooleanType())])
     envelope = StructType().add("items", ArrayType(item)).add("error", StringType())
     options = {
         "allowSingleQuotes": str(single_quotes).lower(),
@@ -43,15 +44,15 @@ def parse_object(text: Column, fields: StructType, single_quotes: bool = False)
     def only_item(parsed: Column) -> Column:
         items = parsed["items"]
         whole = (F.size(items) == 2) & F.get(items, 1)["_end_of_text"] & parsed["error"].isNull()
-        return F.when(whole, F.get(items, 0).dropFields("_end_of_text"))
+        return F.when(whole, F.get(items, 0))
 
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
     return bind(F.from_json(wrapped, envelope, options), only_item)
 
 
-def parse_record(line: Column, fields: StructType) -> Column:
-    """Read one JSON Lines record. Bare ``NaN`` and ``Infinity`` are allowed and kept as text."""
-    return parse_object(_quote_non_finite(line), fields)
+def parse_record(line: Column, keys: Sequence[str] = ()) -> Column:
+    """Like `parse_object`, but bare ``NaN`` and ``Infinity`` are allowed and kept as text."""
+    return parse_object(_quote_non_finite(line), keys)
 
 
 def skeleton(line: Column) -> Column:

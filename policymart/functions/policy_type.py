@@ -6,12 +6,11 @@ it over already structured. Either way the result is a struct of ``product_type`
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import DataType, MapType, StructType
 
 from policymart.functions.json_text import bind, parse_object, replace_unquoted
 
 _KEYS = ("type", "brand")
-_FIELDS = StructType().add("type", StringType()).add("brand", StringType())
 
 # Python's literals with their JSON spellings, and the strings that senders use for "no value".
 _PYTHON_LITERALS = {"None": "null", "True": "true", "False": "false"}
@@ -47,7 +46,7 @@ def parse_policy_type(text: Column) -> Column:
 
 def is_strict_json(text: Column) -> Column:
     """Whether the text would be readable without any of the Python spellings."""
-    return parse_object(text, _FIELDS).isNotNull()
+    return parse_object(text).isNotNull()
 
 
 def _cut_plain(text: Column) -> Column:
@@ -77,7 +76,7 @@ def _parse_json(body: Column) -> Column:
     # The parser gives "true" for both the boolean and the string; blanking the booleans and
     # parsing again tells which of the two it was.
     blanked = replace_unquoted(body, "true|false", "null")
-    without_booleans = parse_object(blanked, _FIELDS, single_quotes=True)
+    without_booleans = parse_object(blanked, _KEYS, single_quotes=True)
 
     def value(parsed: Column, key: str) -> Column:
         return F.when(parsed[key].isin("true", "false"), without_booleans[key]).when(
@@ -85,7 +84,7 @@ def _parse_json(body: Column) -> Column:
         )
 
     return bind(
-        parse_object(body, _FIELDS, single_quotes=True),
+        parse_object(body, _KEYS, single_quotes=True),
         lambda parsed: _product(*(value(parsed, key) for key in _KEYS)),
     )
 

@@ -1,7 +1,7 @@
 """Fitting one multiplicative factor per level so that all marginal totals balance.
 
 The method is iterative proportional fitting: scale the cells to match the totals of one
-classification, then those of the next, and repeat until nothing moves.
+classification, then those of the next, and repeat such sweeps until nothing moves.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,7 +15,11 @@ from policymart.operators.joins import fits_in, lookup
 from policymart.sources.scratch import materialize
 
 IN_MEMORY_LIMIT_BYTES = 16 * 1024 * 1024
-_MAX_SWEEPS = 100_000
+_MAX_SWEEPS = 10_000
+# Sweeps crawl where only a few small cells link two groups of levels. A Newton step now and then
+# gets across, as long as the levels are few enough for a dense solve.
+_SWEEPS_PER_NEWTON_STEP = 20
+_MAX_NEWTON_LEVELS = 2_000
 
 
 def balance_marginals(
@@ -29,62 +33,80 @@ def balance_marginals(
     """Add ``fitted``, so that ``fitted * weight`` sums to ``total`` over the cells of every level.
 
     ``cells`` is a stored aggregate, with non-null ``factors`` and positive weights and totals.
-    A fit takes dozens of sweeps, so a cell table within ``in_memory_limit`` bytes is swept in
-    memory. A larger one is swept with one Spark join per factor.
+    A fit takes dozens of sweeps, so the factors of a cell table within ``in_memory_limit`` bytes
+    are found in memory. A larger one is swept with one Spark join per factor.
     """
     fit = _fit_in_memory if fits_in(cells, in_memory_limit) else _fit_with_joins
-    return fit(cells, factors, weight, total, tolerance)
+    return fit(cells.withColumn("fitted", F.lit(1.0)), factors, weight, total, tolerance)
 
 
-def _fit_in_memory(
+def _fit_with_joins(
     cells: DataFrame, factors: Sequence[str], weight: str, total: str, tolerance: float
 ) -> DataFrame:
-    table = cells.select(*factors, weight, total).toArrow()
-    levels = {name: table[name].combine_chunks().dictionary_encode() for name in factors}
-    codes = {name: level.indices.to_numpy() for name, level in levels.items()}
-    targets = {name: np.bincount(codes[name], table[total].to_numpy()) for name in factors}
-    values = {name: np.ones(len(targets[name])) for name in factors}
-    expected = table[weight].to_numpy().astype(float)
-
+    ratio = (F.sum(total) / F.sum(F.col("fitted") * F.col(weight))).alias("_ratio")
     for _ in _sweeps():
         largest_move = 0.0
         for name in factors:
-            ratio = targets[name] / np.bincount(codes[name], expected)
-            values[name] *= ratio
-            expected *= ratio[codes[name]]
-            largest_move = max(largest_move, np.abs(ratio - 1).max(initial=0))
+            ratios = materialize(cells.groupBy(name).agg(ratio), "ratios")
+            cells = materialize(_scaled(cells, ratios, name), "cells")
+            (move,) = ratios.agg(F.max(F.abs(F.col("_ratio") - 1))).first()
+            largest_move = max(largest_move, move or 0.0)
         if largest_move <= tolerance:
             break
-
-    fitted = cells.withColumn("fitted", F.lit(1.0))
-    for name in factors:
-        ratios = pa.table({name: levels[name].dictionary, "_ratio": values[name]})
-        fitted = _scaled(fitted, cells.sparkSession.createDataFrame(ratios), name)
-    return fitted
+    return cells
 
 
-def _fit_with_joins(
+def _fit_in_memory(
     cells: DataFrame, factors: Sequence[str], weight: str, total: str, tolerance: float
 ) -> DataFrame:
-    fitted = cells.withColumn("fitted", F.lit(1.0))
-    ratio = (F.sum(total) / F.sum(F.col("fitted") * F.col(weight))).alias("_ratio")
-    for _ in _sweeps():
-        largest_move = 0.0
-        for name in factors:
-            ratios = materialize(fitted.groupBy(name).agg(ratio), "ratios")
-            fitted = materialize(_scaled(fitted, ratios, name), "cells")
-            (move,) = ratios.agg(F.max(F.abs(F.col("_ratio") - 1))).first()
-            largest_move = max(largest_move, move or 0.0)
-        if largest_move <= tolerance:
+    table = cells.select(*factors, weight, total).toArrow()
+    encoded = [table[name].combine_chunks().dictionary_encode() for name in factors]
+    bounds = np.cumsum([0, *(len(column.dictionary) for column in encoded)])
+    levels = np.array([column.indices.to_numpy() for column in encoded]) + bounds[:-1, None]
+    solved = _solve(levels, table[weight].to_numpy(), table[total].to_numpy(), tolerance)
+    for name, column, ratios in zip(factors, encoded, np.split(solved, bounds[1:-1])):
+        by_level = pa.table({name: column.dictionary, "_ratio": ratios})
+        cells = _scaled(cells, cells.sparkSession.createDataFrame(by_level), name)
+    return cells
+
+
+def _solve(
+    levels: np.ndarray, weights: np.ndarray, totals: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """The factor of every level. ``levels[i, j]`` numbers cell j's level in classification i."""
+
+    def per_level(values: np.ndarray) -> np.ndarray:
+        return np.bincount(levels.ravel(), np.tile(values, len(levels)))
+
+    def expected() -> np.ndarray:
+        return weights * np.exp(log_factors[levels].sum(axis=0))
+
+    targets = per_level(totals)
+    log_factors = np.zeros(len(targets))
+    for sweep in _sweeps():
+        before = log_factors.copy()
+        for own in levels:
+            log_factors[own] += np.log(targets / per_level(expected()))[own]
+        if np.abs(log_factors - before).max(initial=0) <= tolerance:
             break
-    return fitted
+        if sweep % _SWEEPS_PER_NEWTON_STEP == 0 and len(targets) <= _MAX_NEWTON_LEVELS:
+            log_factors += _newton_step(levels, expected(), targets)
+    return np.exp(log_factors)
+
+
+def _newton_step(levels: np.ndarray, expected: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """A step in the log factors towards the targets, shortened if it would overshoot."""
+    slopes = np.zeros((len(targets), len(targets)))
+    np.add.at(slopes, (levels[:, None], levels[None, :]), expected)
+    step = np.linalg.lstsq(slopes / targets[:, None], 1 - slopes.diagonal() / targets, 1e-12)[0]
+    return step / max(np.abs(step[levels].sum(axis=0)).max(), 1)
 
 
-def _scaled(fitted: DataFrame, ratios: DataFrame, factor: str) -> DataFrame:
-    joined = lookup(fitted, ratios, [factor])
+def _scaled(cells: DataFrame, ratios: DataFrame, factor: str) -> DataFrame:
+    joined = lookup(cells, ratios, [factor])
     return joined.withColumn("fitted", F.col("fitted") * F.col("_ratio")).drop("_ratio")
 
 
 def _sweeps() -> Iterator[int]:
-    yield from range(_MAX_SWEEPS)
+    yield from range(1, _MAX_SWEEPS + 1)
     raise ArithmeticError(f"The marginal totals did not balance within {_MAX_SWEEPS} sweeps")

@@ -98,7 +98,7 @@ def stage_folder(warehouse: Warehouse, input_dir: str, run_id: str) -> DataFrame
     snapshot = warehouse.staging_path("raw_events", run_id)
     corrupt = warehouse.staging_path("corrupt_lines", run_id)
     if missing := [path for path in (snapshot, corrupt) if not storage.is_complete(spark, path)]:
-        lines = json_lines.classify_lines(json_lines.read_lines(spark, input_dir))
+        lines = json_lines.read_lines(spark, input_dir)
         records = json_lines.records(lines)
         if records.isEmpty():
             raise ValueError(f"None of the files in {input_dir} holds a record")

@@ -59,7 +59,7 @@ def record_layouts(lines: DataFrame) -> DataFrame:
     """
     bare_line = skeleton(F.col("line_text")).alias("line_text")
     skeletons = lines.groupBy("source_file", bare_line).count()
-    records = json_lines.records(json_lines.classify_lines(skeletons))
+    records = json_lines.records(skeletons)
     present = F.col("present")
     absent = F.transform(
         F.array_except(F.lit(list(EVENT_FIELDS)), present["key"]),

@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from policymart import schemas
 from policymart.functions.json_text import parse_record
 from policymart.operators.frames import with_columns_once
 from policymart.operators.joins import lookup
 from policymart.operators.numbering import number_rows
+from policymart.schemas import EVENT_FIELDS
 from policymart.sources import storage
 from policymart.sources.scratch import materialize
 
@@ -78,30 +78,29 @@ def archived_lines(landing_lines: DataFrame) -> DataFrame:
     return selected.select(path.alias("source_file"), "line_text")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed ``record`` and a ``line_kind`` of record, blank or corrupt."""
-    text = F.col("line_text")
-    parsed = with_columns_once(lines, {"record": parse_record(text, schemas.EVENT_RECORD)})
-    kind = (
-        F.when(F.isnotnull("record"), "record")
-        .when(text.rlike(r"\A[ \t]*+\z"), "blank")
-        .otherwise("corrupt")
+def records(lines: DataFrame) -> DataFrame:
+    """One row per record: its lineage, the event fields as text and the untouched ``raw_line``."""
+    parsed = with_columns_once(lines, {"record": parse_record(F.col("line_text"), EVENT_FIELDS)})
+    return parsed.where(F.isnotnull("record")).select(
+        *lines.drop("line_text").columns,
+        *(f"record.{name}" for name in EVENT_FIELDS),
+        F.col("line_text").alias("raw_line"),
     )
-    return parsed.withColumn("line_kind", kind)
 
 
-def records(classified: DataFrame) -> DataFrame:
-    """One row per record: its lineage, the event fields as text and the untouched ``raw_line``."""
-    return (
-        classified.where(F.isnotnull("record"))
-        .select("*", "record.*", F.col("line_text").alias("raw_line"))
-        .drop("record", "line_kind", "line_text")
-    )
+def corrupt_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither blank nor a record."""
+    return lines.where(line_kind() == "corrupt")
 
 
-def corrupt_lines(classified: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor a record, with their lineage."""
-    return classified.where(F.col("line_kind") == "corrupt").drop("record", "line_kind")
+def line_kind() -> Column:
+    """Whether a line is ``blank``, a ``record`` or ``corrupt``. This decodes none of its values."""
+    text = F.col("line_text")
+    return (
+        F.when(text.rlike(r"\A[ \t]*+\z"), "blank")
+        .when(parse_record(text).isNotNull(), "record")
+        .otherwise("corrupt")
+    )
 
 
 def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -110,7 +109,8 @@ def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"source_file": names}))
     kinds = {f"{kind}_count": F.col("line_kind") == kind for kind in ("blank", "corrupt", "record")}
     counts = (
-        classify_lines(_unnumbered(scan))
+        _unnumbered(scan)
+        .withColumn("line_kind", line_kind())
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(

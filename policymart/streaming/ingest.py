@@ -47,17 +47,17 @@ def ingest_files(
     corrupt = table("corrupt_lines", schema(source_file=TEXT, line_text=TEXT))
 
     def write_batch(lines: DataFrame, batch_id: int) -> None:
-        classified = json_lines.classify_lines(lines).persist()
+        records = json_lines.records(lines).persist()
         try:
-            split = split_events(json_lines.records(classified), rules)
+            split = split_events(records, rules)
             writes = {
                 "clean": partial(clean.append, split.clean, batch_id),
                 "quarantine": partial(quarantine.append, split.quarantine, batch_id),
-                "corrupt": partial(corrupt.append, json_lines.corrupt_lines(classified), batch_id),
+                "corrupt": partial(corrupt.append, json_lines.corrupt_lines(lines), batch_id),
             }
             run_together(spark, writes)
         finally:
-            classified.unpersist()
+            records.unpersist()
 
     def result() -> DataFrame:
         passed = clean.read().withColumn("validation_issues", F.array().cast("array<string>"))

@@ -15,9 +15,8 @@ from tests.made_up import event, write_lines
 from tests.settings import sql_settings
 
 
-def classified(spark, tmp_path, lines):
-    folder = write_lines(tmp_path, {"a.json": lines})
-    return json_lines.classify_lines(json_lines.read_lines(spark, folder))
+def read_back(spark, tmp_path, lines):
+    return json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines}))
 
 
 def test_only_top_level_json_files_are_read(spark, tmp_path):
@@ -49,7 +48,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
 
 
 def test_lines_are_never_numbered_from_stale_counts(spark, tmp_path):
-    lines = json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": [event()] * 9}))
+    lines = read_back(spark, tmp_path, [event()] * 9)
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
         with pytest.raises(SparkRuntimeException, match="splits changed"):
             lines.collect()
@@ -61,8 +60,9 @@ def test_a_hidden_file_is_skipped_with_a_warning(spark, tmp_path, caplog):
     assert "_b.json" in caplog.text
 
 
-def test_lines_are_numbered_without_a_shuffle(spark, tmp_path):
-    plan = final_plan(json_lines.records(classified(spark, tmp_path, [event()])))
+@pytest.mark.parametrize("select", [json_lines.records, json_lines.corrupt_lines])
+def test_lines_are_parsed_once_and_numbered_without_a_shuffle(spark, tmp_path, select):
+    plan = final_plan(select(read_back(spark, tmp_path, [event()])))
     assert "ShuffleQueryStage" not in plan
     assert plan.count("from_json") == 1
 
@@ -80,8 +80,8 @@ def test_a_record_is_exactly_one_strict_object(spark, tmp_path):
         ],
     }
     expected = sorted((line, kind) for kind, lines in kinds.items() for line in lines)
-    found = classified(spark, tmp_path, [line for line, _ in expected])
-    assert rows(found, "line_text", "line_kind") == expected
+    found = read_back(spark, tmp_path, [line for line, _ in expected])
+    assert rows(found.select("line_text", json_lines.line_kind().alias("kind"))) == expected
 
 
 @pytest.mark.parametrize("as_skeleton", [False, True])
@@ -102,10 +102,10 @@ def test_damaged_lines_are_judged_as_python_judges_them(spark, tmp_path, as_skel
             return False
 
     lines = [damaged() for _ in range(3000)]
-    read = json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines}))
+    read = read_back(spark, tmp_path, lines)
     if as_skeleton:
         read = read.withColumn("line_text", skeleton(read.line_text))
-    found = rows(json_lines.corrupt_lines(json_lines.classify_lines(read)), "source_pos")
+    found = rows(json_lines.corrupt_lines(read), "source_pos")
     assert found == [(n,) for n, line in enumerate(lines, start=1) if not is_record(line)]
 
 
@@ -115,7 +115,7 @@ def test_fields_come_out_as_text_and_extra_keys_survive(spark, tmp_path):
         r' "event_type": null, "customer_id": "C\u00e9", "premium_amount": NaN,'
         r' "policy_type": {"type": "pet"}}'
     )
-    (record,) = json_lines.records(classified(spark, tmp_path, ["", line])).collect()
+    (record,) = json_lines.records(read_back(spark, tmp_path, ["", line])).collect()
     assert {name: value for name, value in record.asDict().items() if value is not None} == {
         "source_file": "a.json",
         "source_pos": 2,

@@ -207,6 +207,14 @@ def test_the_fit_balances_every_marginal_total(spark):
         )
 
 
+def test_an_exact_tariff_is_found_although_its_levels_barely_overlap(spark):
+    rates = {("x", "u"): 2, ("x", "v"): 10, ("y", "u"): 6, ("y", "v"): 30}
+    weights = [1_000_000, 1, 1, 1_000_000]
+    cells = [(*cell, n, float(n * rate)) for (cell, rate), n in zip(rates.items(), weights)]
+    fitted = balance_marginals(cell_table(spark, cells), ["a", "b"], "weight", "total")
+    assert {(cell.a, cell.b): cell.fitted for cell in fitted.collect()} == pytest.approx(rates)
+
+
 def test_a_large_cell_table_gets_the_same_fit_from_joins(spark):
     cells = [("x", "u", 10, 50.0), ("x", "v", 11, 90.0), ("y", "u", 10, 20.0), ("y", "v", 10, 70.0)]
     arguments = (cell_table(spark, cells), ["a", "b"], "weight", "total")
