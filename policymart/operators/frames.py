@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 # By default Spark's splits are at least 4 MB, but 1 MB of compressed text keeps a core busy.
 _WORTH_A_TASK_BYTES = 1024 * 1024
+# 5 to 14 October 1582. Spark moves these dates when it pushes them into a scan, and misses rows.
+_CALENDAR_REFORM_DAYS = range(-141_437, -141_427)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,9 +51,12 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
 
     The calendar bounds their number. Unlike a semi join, the filter lets a scan skip data.
     """
-    found = rows.select(F.unix_date(day)).dropna().distinct().collect()
-    listed = ", ".join(f"date_from_unix_date({number})" for (number,) in sorted(found))
-    return F.expr(f"`{day}` IN ({listed})") if found else F.lit(False)
+    found = {number for (number,) in rows.select(F.unix_date(day)).dropna().distinct().collect()}
+    listed = ", ".join(f"date_from_unix_date({number})" for number in sorted(found))
+    wanted = F.expr(f"`{day}` IN ({listed})") if found else F.lit(False)
+    if skipped := found.intersection(_CALENDAR_REFORM_DAYS):
+        wanted |= F.unix_date(day).isin(skipped)
+    return wanted
 
 
 def spread_if_small(rows: DataFrame, by: Sequence[str]) -> DataFrame:

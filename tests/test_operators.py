@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from policymart.operators import ordering, skew
 from policymart.operators.balancing import balance_marginals
-from policymart.operators.frames import estimated_bytes
+from policymart.operators.frames import estimated_bytes, on_days_of
 from policymart.operators.graph import connected_components, find_roots
 from policymart.operators.joins import fits_in, lookup, null_safe_join
 from policymart.operators.numbering import nulls_last, number_by_position, number_rows
@@ -138,6 +138,13 @@ def test_a_table_that_packs_well_is_judged_by_its_unpacked_size(spark):
     assert not fits_in(table, 3_000_000) and fits_in(table, 6_000_000)
 
 
+@pytest.mark.parametrize("day", [date(2024, 2, 29), date(1582, 10, 5), date(1582, 10, 14)])
+def test_a_filter_on_days_finds_their_stored_rows(spark, day):
+    days = spark.range(-1, 2).select(F.expr(f"date_add(DATE '{day}', int(id))").alias("day"))
+    stored = materialize(days, "days")
+    assert rows(stored.where(on_days_of(days.where(f"day = '{day}'"), "day"))) == [(day,)]
+
+
 def test_quantiles_are_exact(skewed, as_if_large):
     groups = defaultdict(list)
     for key, value in rows(skewed, "key", "value"):
