@@ -27,7 +27,7 @@ from policymart.model.events import (
     status_after,
 )
 from policymart.operators.ordering import Ordering, following, previous
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 
 def claims_timeline(events: DataFrame) -> Ordering:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.model.events import INPUT_ORDER, RENEWAL, is_type
 from policymart.operators.sampling import smallest_lots
-from policymart.sources import storage
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 # 2**14 registers take at most about 8 kB per sketch and give a standard error of 0.8%.
 _SKETCH_BITS = 14

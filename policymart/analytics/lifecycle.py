@@ -24,7 +24,7 @@ from policymart.operators.frames import union_all
 from policymart.operators.graph import find_roots
 from policymart.operators.joins import lookup
 from policymart.operators.ordering import Ordering, previous, sum_before
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 
 def status_as_of(events: DataFrame, as_of: date) -> DataFrame:

@@ -24,7 +24,7 @@ from policymart.model.events import (
 )
 from policymart.operators.joins import null_safe_join
 from policymart.operators.ordering import previous
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 
 def active_policies_daily(events: DataFrame, year: int) -> DataFrame:

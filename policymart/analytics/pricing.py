@@ -18,7 +18,7 @@ from policymart.operators.balancing import balance_marginals
 from policymart.operators.joins import lookup
 from policymart.operators.ordering import following, previous
 from policymart.operators.quantiles import exact_quantiles, trailing_median
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 RATING_FACTORS = ("product_type", "brand", "region")
 

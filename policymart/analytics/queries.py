@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.analytics import claims, customers, estimates, lifecycle, portfolio, pricing
 from policymart.model.events import INPUT_ORDER
 from policymart.model.queries import staged_events
 from policymart.model.reports import REPORT_YEAR
-from policymart.sources import storage
-from policymart.sources.scratch import new_folder
+from policymart.scratch import new_folder
 
 # The day after the reported year, and the day up to which the staged extract is complete.
 YEAR_END = date(REPORT_YEAR + 1, 1, 1)

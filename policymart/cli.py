@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policymart import storage
+from policymart.jobs import named_jobs
 from policymart.model import reports
 from policymart.plans import refresh
 from policymart.plans.merge import merge_delivery
@@ -13,7 +15,6 @@ from policymart.plans.replay import replay_quarantine
 from policymart.quality.integrity import STRUCTURAL_CHECKS, check_warehouse
 from policymart.schemas import EVENT_FIXES
 from policymart.session import build_session
-from policymart.sources import storage
 from policymart.sources.warehouse import Warehouse
 from policymart.streaming.ingest import ingest_files
 
@@ -91,7 +92,16 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.once:
         job.catch_up()
     else:
-        job.start().awaitTermination()
+        job.start(options.every).awaitTermination()
+    return 0
+
+
+def _job(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a named job on a folder of staged tables and store its result as <job>.parquet."""
+    result = named_jobs()[options.job](spark, options.data_dir)
+    path = storage.child(options.output_dir, f"{options.job}.parquet")
+    storage.write_table(result, path, mode="errorifexists")
+    print(path)
     return 0
 
 
@@ -141,5 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     add("sql", _sql).add_argument("query")
     add("check", _check)
     ingest = add("ingest", _ingest, reads_folder=True)
+    ingest.add_argument("--every", default="5 minutes", help="how often to look for new files")
     ingest.add_argument("--once", action="store_true", help="stop when caught up")
+
+    job, jobs = add("job", _job), named_jobs()
+    job.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
+    job.add_argument("--data-dir", required=True, help="folder with raw_events.parquet")
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in jobs.items())
     return parser

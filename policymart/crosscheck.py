@@ -10,9 +10,9 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def statement_names(package: str) -> list[str]:
-    """The names of the statements that one subpackage holds."""
-    return sorted(path.stem for path in _PACKAGE.glob(f"{package}/sql/*.sql"))
+def statement_names() -> list[str]:
+    """The names of all statements."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/sql/*.sql"))
 
 
 def statement(name: str) -> str:

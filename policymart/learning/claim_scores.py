@@ -22,7 +22,7 @@ from policymart.model.events import (
 from policymart.operators.joins import lookup
 from policymart.operators.numbering import number_rows
 from policymart.operators.ordering import previous, sum_before
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 # A wait that never began counts as this many days.
 _NEVER_DAYS = 100_000

@@ -3,12 +3,12 @@
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.model.events import RENEWAL, is_type
 from policymart.operators.joins import null_safe_join
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 # Whole weeks, so that every comparison is between the same weekdays.
 _YEAR = 52 * 7
@@ -35,16 +35,15 @@ def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
     past = daily.where(day_no < 0)
     totals = np.zeros(_YEAR + _QUARTER)
     for day, count in past.groupBy(day_no).agg(F.sum("count")).collect():
-        totals[day] = count
+        totals[len(totals) + day] = count
 
-    capped = np.minimum(totals, _usual_ceiling(totals))
-    factors = F.lit(_day_factors(capped)[:days].tolist())
-    weight = F.lit(1.0)
-    for day in np.flatnonzero(capped < totals) - len(totals):
-        weight = F.when(day_no == int(day), float(capped[day] / totals[day])).otherwise(weight)
-    last_year = F.when(day_no >= -_YEAR, F.col("count") * weight).otherwise(0)
+    ceiling = _usual_ceiling(totals)
+    factors = F.lit(_day_factors(np.minimum(totals, ceiling))[:days].tolist())
+    day_total = F.sum("count").over(Window.partitionBy("event_date"))
+    capped = past.withColumn("count", F.col("count") * F.least(ceiling / day_total, F.lit(1)))
+    last_year = F.when(day_no >= -_YEAR, F.col("count")).otherwise(0)
     forecasts = (
-        past.where(F.col("event_date") >= F.add_months(F.lit(start), -12))
+        capped.where(F.col("event_date") >= F.add_months(F.lit(start), -12))
         .groupBy("product_type")
         .agg((F.sum(last_year) / _YEAR).alias("mean"))
         .select("*", F.posexplode(factors).alias("no", "factor"))
@@ -61,7 +60,7 @@ def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
 def _usual_ceiling(totals: np.ndarray) -> float:
     """The most that a day counts for. A bulk load or a flood of copies will not come again."""
     busy = totals[totals > 0]
-    return 3 * np.quantile(busy, 0.98, method="lower") if busy.size else 0
+    return 3 * float(np.quantile(busy, 0.98, method="lower")) if busy.size else 0.0
 
 
 def _day_factors(totals: np.ndarray) -> np.ndarray:

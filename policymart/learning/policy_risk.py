@@ -29,7 +29,7 @@ from policymart.model.events import (
     is_lifecycle,
     is_type,
 )
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 _YEAR_DAYS = 365
 # Days without a lifecycle event after which a quarterly, half-yearly or yearly renewal is overdue.

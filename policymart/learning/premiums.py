@@ -28,7 +28,7 @@ from policymart.model.events import (
     policy_timeline,
 )
 from policymart.operators.ordering import following, previous
-from policymart.sources.scratch import materialize, scratch_scope
+from policymart.scratch import materialize, scratch_scope
 
 # A renewal that more than doubles or halves a premium is taken for a keying error.
 _LARGEST_PRICE_STEP = math.log(2)
@@ -114,7 +114,7 @@ def _price_features(levels: dict[str, list[str]]) -> Column:
 
 
 def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> DataFrame:
-    """Each distinct renewal with its log price ``change`` and whether it was then ``lost``."""
+    """Each comparable renewal with its log price ``change`` and whether it was then ``lost``."""
     lifecycle = events.where(is_lifecycle() & happened_before(until))
     log_price = F.when(is_activating(), F.log("premium_amount"))
     placed = policy_timeline(lifecycle).scan(

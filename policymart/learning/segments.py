@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from policymart.analytics.customers import customer_activity
 from policymart.learning.features import feature_vector
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 SEGMENT_FEATURES = ("policy_count", "claim_count", "cancellation_count", "premium_total")
 

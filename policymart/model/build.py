@@ -21,8 +21,8 @@ from policymart.schemas import (
     RENEWALS_MART,
     STATUS_MART,
 )
+from policymart.scratch import materialize
 from policymart.session import run_together
-from policymart.sources.scratch import materialize
 
 
 def with_lineage(raw: DataFrame) -> DataFrame:

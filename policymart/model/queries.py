@@ -27,9 +27,9 @@ from policymart.schemas import (
     TABLE_SCHEMAS,
     TYPED_FIELDS,
 )
+from policymart.scratch import materialize
 from policymart.session import run_together
 from policymart.sources import tables
-from policymart.sources.scratch import materialize
 
 
 def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.operators.numbering import nulls_last, number_by_position, number_rows
 from policymart.schemas import FACT, TABLE_SCHEMAS
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 _MEMBER = ("dimension", "natural_key", "brand")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.operators.joins import fits_in, lookup
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 IN_MEMORY_LIMIT_BYTES = 16 * 1024 * 1024
 _MAX_SWEEPS = 10_000

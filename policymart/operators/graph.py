@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.operators.joins import lookup
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

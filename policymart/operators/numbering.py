@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from policymart.operators.joins import lookup
 from policymart.operators.ordering import Order, Ordering, count_before, sum_before
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 
 def number_rows(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from policymart.operators.joins import lookup
 from policymart.operators.ordering import Ordering, sum_before, total
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 # Trailing medians are first located among bands of values that are about 6% wide. At this
 # resolution all finite doubles fall into fewer than 23,000 bands.

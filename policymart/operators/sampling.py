@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from policymart.operators.frames import with_columns_once
 from policymart.operators.joins import lookup
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 # Grouping lots by their leading hexadecimal digits cuts each stratum into 4,096 even parts.
 _RANGE_DIGITS = 3

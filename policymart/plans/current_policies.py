@@ -11,8 +11,8 @@ from policymart.functions.aggregates import last_known
 from policymart.model.events import EVENT_ORDER, POLICY_ATTRIBUTES
 from policymart.model.star import DIMENSIONS, highest_key
 from policymart.schemas import INSTANT, LONG, TEXT, schema
+from policymart.scratch import materialize, scratch_scope
 from policymart.sources.batch_tables import KeyedTable
-from policymart.sources.scratch import materialize, scratch_scope
 
 _SCHEMA = schema(
     policy_id=TEXT,

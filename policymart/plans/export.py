@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.model.events import has_plausible_age
 from policymart.model.star import number_events
-from policymart.sources import storage
 
 # The block size of SHA-256 and the two padding bytes of HMAC (RFC 2104).
 _BLOCK_BYTES = 64

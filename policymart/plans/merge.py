@@ -28,9 +28,9 @@ from policymart.schemas import (
     STATUS_MART,
     TABLE_SCHEMAS,
 )
+from policymart.scratch import materialize
 from policymart.session import run_together
 from policymart.sources.journal import JournalEntry
-from policymart.sources.scratch import materialize
 from policymart.sources.warehouse import SEGMENTED_FACT, Warehouse
 
 

@@ -9,6 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from policymart import storage
 from policymart.model import reports
 from policymart.model.cleaning import issue_text, split_events
 from policymart.model.events import RENEWAL
@@ -27,8 +28,8 @@ from policymart.schemas import (
     RENEWALS_MART,
     STATUS_MART,
 )
-from policymart.sources import storage, tables
-from policymart.sources.scratch import new_folder
+from policymart.scratch import new_folder
+from policymart.sources import tables
 from policymart.sources.warehouse import Warehouse
 
 _STAR_TABLES = (*DIMENSION_TABLES, FACT)

@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.model.build import model_columns, with_lineage
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events, split_checked
 from policymart.model.events import INPUT_ORDER
@@ -29,9 +30,9 @@ from policymart.schemas import (
     STATUS_MART,
     TABLE_SCHEMAS,
 )
+from policymart.scratch import materialize, scratch_scope
 from policymart.session import run_together
-from policymart.sources import json_lines, storage
-from policymart.sources.scratch import materialize, scratch_scope
+from policymart.sources import json_lines
 from policymart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -11,7 +11,7 @@ from policymart.model.star import DIMENSIONS
 from policymart.operators.frames import union_all
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.schemas import FACT, RENEWALS_MART, STATUS_MART
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 from policymart.sources.warehouse import Warehouse
 
 # If one of these fails, the load is broken. The other checks measure what the senders delivered.

@@ -12,7 +12,7 @@ from policymart.model.events import EVENT_ORDER, policy_timeline
 from policymart.operators.frames import union_labelled
 from policymart.operators.ordering import max_before
 from policymart.operators.quantiles import exact_quantiles
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 DRIFT_FIELDS = ("event_type", "product_type", "brand", "region")
 

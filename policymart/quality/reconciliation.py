@@ -8,7 +8,7 @@ from policymart.model.events import INPUT_ORDER
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup
 from policymart.schemas import EVENT_FIELDS, FACT, QUARANTINE, TYPED_FIELDS
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 from policymart.sources.warehouse import Warehouse
 
 

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policymart.sources import storage
+from policymart import storage
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 

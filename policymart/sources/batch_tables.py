@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from policymart import storage
 from policymart.operators.frames import conform
 from policymart.operators.joins import lookup
 from policymart.schemas import LONG, schema
-from policymart.sources import storage
 
 _BATCH_PREFIX = "batch-"
 

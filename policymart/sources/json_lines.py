@@ -12,13 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.functions.json_text import parse_record
 from policymart.operators.frames import with_columns_once
 from policymart.operators.joins import lookup
 from policymart.operators.numbering import number_rows
 from policymart.schemas import EVENT_FIELDS
-from policymart.sources import storage
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,9 @@ def input_files(spark: SparkSession, input_dir: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every line as ``source_file``, ``source_pos`` (from 1) and ``line_text``.
+    """Every line as ``source_file``, ``source_pos`` (from 1), ``landed_at`` and ``line_text``.
+
+    A file counts as landed when it was last modified.
 
     Large files are read by many tasks, none of which knows its first line's number. A first pass
     therefore counts the lines of every split. The lines themselves need no sorting.
@@ -46,6 +48,7 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     split = ["file_name", "file_block_start"]
     scan = _open(spark, input_dir)[0].select(
         *(f"_metadata.{name}" for name in split),
+        "_metadata.file_modification_time",
         F.monotonically_increasing_id().alias("scan_id"),
         F.col("value").alias("line_text"),
     )
@@ -62,7 +65,12 @@ def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
         F.raise_error("The input files or their splits changed after their lines were counted")
     )
     placed = lookup(scan, splits, split, broadcast_limit=_SPLITS_BROADCAST_LIMIT)
-    return placed.select("source_file", line_number.alias("source_pos"), "line_text")
+    return placed.select(
+        "source_file",
+        line_number.alias("source_pos"),
+        F.col("file_modification_time").alias("landed_at"),
+        "line_text",
+    )
 
 
 def stream_lines(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policymart import schemas
-from policymart.sources import storage
+from policymart import schemas, storage
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

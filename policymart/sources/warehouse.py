@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from policymart import storage
 from policymart.operators.frames import conform, count_rows
 from policymart.schemas import (
     CLEAN,
@@ -34,7 +35,6 @@ from policymart.schemas import (
     TEXT,
     schema,
 )
-from policymart.sources import storage
 
 SEGMENTED_FACT = StructType([*TABLE_SCHEMAS[FACT], *schema(segment=IntegerType())])
 

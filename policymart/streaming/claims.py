@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.analytics.claims import claim_days, early_claims, join_claim_runs
 from policymart.model.events import CLAIM, EVENT_ORDER, INPUT_ORDER, PURCHASE, is_type
 from policymart.operators.frames import on_days_of
 from policymart.operators.joins import lookup
 from policymart.schemas import INSTANT, LONG, TEXT, schema
-from policymart.sources import storage
+from policymart.scratch import materialize
 from policymart.sources.batch_tables import AppendTable, KeyedTable
-from policymart.sources.scratch import materialize
 from policymart.streaming.job import StreamJob
 
 _EARLY_CLAIMS = schema(

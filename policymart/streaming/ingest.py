@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from policymart import storage
 from policymart.model.cleaning import (
     EVENT_DETAILS,
     EVENT_IDENTITY,
@@ -19,7 +20,7 @@ from policymart.model.star import DIMENSIONS, attach_keys
 from policymart.operators.frames import union_all
 from policymart.schemas import CLEAN, CLEAN_EVENTS, LONG, QUARANTINE, TABLE_SCHEMAS, TEXT, schema
 from policymart.session import run_together
-from policymart.sources import json_lines, storage
+from policymart.sources import json_lines
 from policymart.sources.batch_tables import AppendTable
 from policymart.sources.warehouse import Warehouse
 from policymart.streaming.job import StreamJob

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from policymart.sources import storage
-from policymart.sources.scratch import scratch_scope
+from policymart import storage
+from policymart.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class StreamJob:
     result: Callable[[], DataFrame]
     folder: str
 
-    def start(self, every: str = "1 minute") -> StreamingQuery:
+    def start(self, every: str = "1 hour") -> StreamingQuery:
         """Run in the background until stopped, looking for new input at this interval."""
         return self._writer().trigger(processingTime=every).start()
 

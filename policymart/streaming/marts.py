@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policymart import storage
 from policymart.functions.dates import utc_date
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events
 from policymart.model.events import RENEWAL, is_type
@@ -11,7 +12,6 @@ from policymart.operators.frames import on_days_of
 from policymart.operators.quantiles import exact_quantiles
 from policymart.quality.monitoring import STANDARD_LIMITS, AlertLimits, reject_counts
 from policymart.schemas import DATE, DOUBLE, LONG, RENEWALS_MART, TABLE_SCHEMAS, TEXT, schema
-from policymart.sources import storage
 from policymart.sources.batch_tables import AppendTable, KeyedTable
 from policymart.streaming.job import StreamJob
 

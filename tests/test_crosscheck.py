@@ -3,20 +3,15 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
-from importlib import import_module
 
 import pytest
 
-from policymart import crosscheck
+from policymart import cli, crosscheck
+from policymart.jobs import named_jobs
 from tests.comparing import assert_same_rows, run_sql
 from tests.settings import splitting_everything
 
-JOBS = {
-    name: job
-    for package in ("model", "plans", "quality", "analytics")
-    for name, job in vars(import_module(f"policymart.{package}.queries")).items()
-    if name in crosscheck.statement_names(package)
-}
+JOBS = {name: job for name, job in named_jobs().items() if name in crosscheck.statement_names()}
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -25,7 +20,7 @@ def comparisons(request, spark, sample_data, odd_dir) -> Iterator[dict[str, Futu
     is_odd = request.param == "odd"
     data_dir = odd_dir if is_odd else str(sample_data / "sf0.001")
     cases = [
-        item.callspec.params for item in request.session.items if item.module is request.module
+        item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames
     ]
 
     def compare(name: str) -> None:
@@ -41,3 +36,10 @@ def comparisons(request, spark, sample_data, odd_dir) -> Iterator[dict[str, Futu
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_statement(comparisons, name):
     comparisons[name].result()
+
+
+def test_the_command_line_runs_a_job_by_name(spark, odd_dir, tmp_path):
+    command = ["job", "renewals_due", "--data-dir", odd_dir, "--output-dir", str(tmp_path)]
+    assert cli.main(command, spark) == 0
+    stored = spark.read.parquet(str(tmp_path / "renewals_due.parquet"))
+    assert_same_rows(stored, run_sql(odd_dir, crosscheck.statement("renewals_due")))

@@ -16,7 +16,7 @@ from tests.settings import sql_settings
 
 
 def read_back(spark, tmp_path, lines):
-    return json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines}))
+    return json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines})).drop("landed_at")
 
 
 def test_only_top_level_json_files_are_read(spark, tmp_path):
@@ -42,7 +42,7 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     }
     sizes = {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0}
     with sql_settings(spark, sizes):
-        found = rows(json_lines.read_lines(spark, write_lines(tmp_path, files)))
+        found = rows(json_lines.read_lines(spark, write_lines(tmp_path, files)).drop("landed_at"))
     expected = [(name, n, text) for name in files for n, text in enumerate(files[name], start=1)]
     assert found == sorted(expected)
 

@@ -21,7 +21,7 @@ from policymart.operators.numbering import nulls_last, number_by_position, numbe
 from policymart.operators.ordering import Ordering
 from policymart.operators.quantiles import exact_quantiles, trailing_median
 from policymart.operators.sampling import smallest_lots
-from policymart.sources.scratch import materialize
+from policymart.scratch import materialize
 from tests.comparing import assert_same_rows, final_plan, rows
 from tests.settings import sql_settings
 

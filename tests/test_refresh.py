@@ -6,13 +6,12 @@ from pathlib import Path
 
 import pytest
 
-from policymart import cli
+from policymart import cli, storage
 from policymart.model import reports
 from policymart.plans.refresh import STANDARD_TABLES, RunSummary, full_refresh
 from policymart.quality.integrity import check_warehouse
 from policymart.quality.reconciliation import reconcile_load
-from policymart.schemas import FACT, MODEL_TABLES, QUARANTINE, TABLE_SCHEMAS
-from policymart.sources import storage
+from policymart.schemas import FACT, MODEL_TABLES, QUARANTINE, RAW_EVENTS, TABLE_SCHEMAS
 from policymart.sources.warehouse import Warehouse
 from tests.comparing import final_plan, rows
 from tests.made_up import event, write_lines
@@ -62,7 +61,11 @@ def test_staging_has_one_extraction_time_and_lists_malformed_lines(spark, summar
     snapshot = warehouse.snapshot(summary.run_id)
     assert snapshot.select("extracted_at").dropna().distinct().count() == 1
     corrupt = storage.read_table(spark, warehouse.staging_path("corrupt_lines", summary.run_id))
-    assert rows(corrupt) == [("a.json", 3, '{"policy_id": "cut')]
+    assert rows(corrupt.drop("landed_at")) == [("a.json", 3, '{"policy_id": "cut')]
+
+
+def test_a_snapshot_has_the_columns_that_the_other_jobs_read(summary, warehouse):
+    assert warehouse.snapshot(summary.run_id).drop("raw_line", "extracted_at").schema == RAW_EVENTS
 
 
 def test_the_quarantine_keeps_reasons_and_original_text(warehouse):

@@ -6,9 +6,9 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from policymart import scratch, storage
 from policymart.schemas import LONG, TEXT, schema
 from policymart.session import run_together
-from policymart.sources import scratch, storage
 from policymart.sources.batch_tables import AppendTable, KeyedTable
 from tests.comparing import rows
 
