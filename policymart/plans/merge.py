@@ -5,9 +5,10 @@ new members and events continue from the highest key in use. Only the fact segme
 days that the delivery touches are worked out again.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model import mart_updates
@@ -31,11 +32,11 @@ from policymart.schemas import (
 from policymart.scratch import materialize
 from policymart.session import run_together
 from policymart.sources.journal import JournalEntry
-from policymart.sources.warehouse import SEGMENTED_FACT, Warehouse
+from policymart.sources.warehouse import SEGMENTED_SCHEMAS, Warehouse
 
 
 class Merge:
-    """The steps of one merge into the model tables, and reports on what it changed.
+    """The steps of one merge, and reports on what it changed.
 
     The reports compare the stored marts with the state before this merge, so ask for them before
     the next delivery is merged.
@@ -45,29 +46,32 @@ class Merge:
         self._warehouse = warehouse
         self._entry = entry
 
-    def prepare(self, clean: DataFrame, files: DataFrame) -> None:
-        """Save in the journal what changes when ``clean`` replaces the rows of ``files``."""
-        spark, fact = self._warehouse.spark, self._warehouse.segmented_fact()
-        moves = {
-            "added": partial(self._prepare_added_rows, fact, clean),
-            "withdrawn": partial(self._prepare_withdrawn_rows, fact, files),
-        }
-        change = FactChange(_other_files(fact, files), **run_together(spark, moves))
-        marts = {STATUS_MART: self._prepare_status, RENEWALS_MART: self._prepare_renewals}
-        stored_marts = filter(self._warehouse.has, marts)
-        run_together(spark, {name: partial(marts[name], change) for name in stored_marts})
+    def prepare(self, new_rows: Mapping[str, DataFrame], files: DataFrame) -> None:
+        """Save in the journal what changes when new rows replace those of ``files``.
+
+        ``new_rows`` holds the events for each table of events. Tables that are not stored are
+        passed over. The events for the fact also update the dimensions and the stored marts.
+        """
+
+        def prepare_table(name: str) -> None:
+            if name == FACT:
+                self._prepare_model(new_rows[name], files)
+            else:
+                self._save_added(name, new_rows[name], segment=F.lit(0))
+                self._save_withdrawn(name, files)
+
+        stored = filter(self._warehouse.has, new_rows)
+        run_together(self._warehouse.spark, {name: partial(prepare_table, name) for name in stored})
 
     def apply(self) -> None:
         """Copy the saved changes into the warehouse."""
         warehouse, entry = self._warehouse, self._entry
-        writes = {name: partial(self._add_members, name) for name in DIMENSIONS}
-        for name in filter(entry.has, (*MART_TABLES, CLEAN, QUARANTINE)):
+        writes = {name: partial(self._add_members, name) for name in filter(entry.has, DIMENSIONS)}
+        for name in filter(entry.has, SEGMENTED_SCHEMAS):
+            writes[name] = partial(self._replace_segments, name)
+        for name in filter(entry.has, MART_TABLES):
             rows = entry.saved(name, TABLE_SCHEMAS[name])
             writes[name] = partial(warehouse.write, name, rows, entry.run_id)
-        fact = {name: entry.saved(name, SEGMENTED_FACT) for name in ("kept", "withdrawn", "added")}
-        for segment in _segments_of(fact["withdrawn"].union(fact["added"])):
-            rows = fact["kept"].union(fact["added"]).where(F.col("segment") == segment)
-            writes[f"segment {segment}"] = partial(warehouse.replace_segment, segment, rows)
         run_together(warehouse.spark, writes)
 
     def status_report(self) -> DataFrame:
@@ -95,8 +99,20 @@ class Merge:
         compared = null_safe_join(self._warehouse.read(RENEWALS_MART), earlier, DAILY_GROUP, "left")
         return compared.fillna({"previous_count": 0})
 
-    def _prepare_added_rows(self, fact: DataFrame, clean: DataFrame) -> DataFrame:
-        """Save the new members, and the new fact rows in segments after the last stored one."""
+    def _prepare_model(self, clean: DataFrame, files: DataFrame) -> None:
+        warehouse = self._warehouse
+        moves = {
+            "added": partial(self._prepare_fact_rows, clean),
+            "withdrawn": partial(self._save_withdrawn, FACT, files),
+        }
+        surviving = _other_files(warehouse.segmented(FACT), files)
+        change = FactChange(surviving, **run_together(warehouse.spark, moves))
+        marts = {STATUS_MART: self._prepare_status, RENEWALS_MART: self._prepare_renewals}
+        updates = {name: partial(marts[name], change) for name in filter(warehouse.has, marts)}
+        run_together(warehouse.spark, updates)
+
+    def _prepare_fact_rows(self, clean: DataFrame) -> DataFrame:
+        """Save the new members of each dimension, and then the new fact rows."""
         warehouse = self._warehouse
         events = materialize(model_columns(clean), "clean-events")
 
@@ -105,22 +121,27 @@ class Merge:
             additions = self._entry.save(name, DIMENSIONS[name].additions(events, stored))
             return stored.unionByName(additions)
 
-        last_segment = warehouse.last_segment()
-        last_key = highest_key(fact.where(F.col("segment") == last_segment), "event_sk")
+        newest = warehouse.segmented(FACT).where(F.col("segment") == warehouse.last_segment(FACT))
+        last_key = highest_key(newest, "event_sk")
         steps = {name: partial(extended, name) for name in DIMENSIONS}
         steps["numbered"] = partial(number_events, events, after=last_key)
         built = run_together(warehouse.spark, steps)
-        added = build_fact(built["numbered"], {name: built[name] for name in DIMENSIONS})
-        segment = last_segment + 1 + warehouse.segment_of_event(after=last_key)
-        return self._entry.save("added", added.withColumn("segment", segment))
+        rows = build_fact(built["numbered"], {name: built[name] for name in DIMENSIONS})
+        return self._save_added(FACT, rows, warehouse.segment_of_event(after=last_key))
+
+    def _save_added(self, name: str, rows: DataFrame, segment: Column) -> DataFrame:
+        """Save new rows. For them, ``segment`` 0 is the one after the last stored."""
+        placed = rows.withColumn("segment", self._warehouse.last_segment(name) + 1 + segment)
+        return self._entry.save(name, conform(placed, SEGMENTED_SCHEMAS[name]))
 
-    def _prepare_withdrawn_rows(self, fact: DataFrame, files: DataFrame) -> DataFrame:
+    def _save_withdrawn(self, name: str, files: DataFrame) -> DataFrame:
         """Save the rows of ``files``, and apart from them the rest of the segments they lie in."""
-        withdrawn = lookup(fact, files, ["source_file"], "semi", row_id=["event_sk"])
+        stored = self._warehouse.segmented(name)
+        withdrawn = lookup(stored, files, ["source_file"], "semi")
         # Finding the segments reads a single column. Only those segments are then read in full.
         affected = F.col("segment").isin(_segments_of(withdrawn))
-        self._entry.save("kept", _other_files(fact.where(affected), files))
-        return self._entry.save("withdrawn", withdrawn.where(affected))
+        self._entry.save(f"{name}-kept", _other_files(stored.where(affected), files))
+        return self._entry.save(f"{name}-withdrawn", withdrawn.where(affected))
 
     def _prepare_status(self, change: FactChange) -> None:
         stored = self._warehouse.read(STATUS_MART)
@@ -131,6 +152,19 @@ class Merge:
         stored = self._entry.save("previous_renewals", self._warehouse.read(RENEWALS_MART))
         self._entry.save(RENEWALS_MART, mart_updates.restated_renewals_mart(stored, change))
 
+    def _replace_segments(self, name: str) -> None:
+        added, kept, withdrawn = (
+            self._entry.saved(name + part, SEGMENTED_SCHEMAS[name])
+            for part in ("", "-kept", "-withdrawn")
+        )
+
+        def replace(segment: int) -> None:
+            rows = kept.union(added).where(F.col("segment") == segment)
+            self._warehouse.replace_segment(name, segment, rows)
+
+        segments = _segments_of(withdrawn.union(added))
+        run_together(self._warehouse.spark, {str(n): partial(replace, n) for n in segments})
+
     def _add_members(self, name: str) -> None:
         """Append the new members, except any that an interrupted attempt has already stored."""
         key = DIMENSIONS[name].surrogate_key
@@ -155,19 +189,12 @@ def merge_delivery(
     entry = JournalEntry(warehouse, f"merge-{delivery_id or _digest(delivery)}")
     merge = Merge(warehouse, entry)
 
-    def replace_files(name: str, rows: DataFrame, files: DataFrame) -> None:
-        stored = warehouse.read(name)
-        entry.save(name, _other_files(stored, files).union(conform(rows, stored.schema)))
-
     def prepare() -> None:
+        if not warehouse.has(FACT):
+            raise FileNotFoundError(f"{warehouse.root} has no complete fact to merge into")
         clean, rejected = split_events(delivery, rules)
         files = materialize(delivery.select("source_file").distinct(), "delivered-files")
-        steps = {
-            name: partial(replace_files, name, rows, files)
-            for name, rows in {CLEAN: clean, QUARANTINE: rejected}.items()
-            if warehouse.has(name)
-        }
-        run_together(warehouse.spark, {FACT: partial(merge.prepare, clean, files), **steps})
+        merge.prepare({FACT: clean, CLEAN: clean, QUARANTINE: rejected}, files)
 
     entry.run(prepare, merge.apply)
     warehouse.publish()

@@ -22,23 +22,18 @@ def replay_quarantine(
     one row for each row that was in the quarantine, with its values and issues after fixing.
     """
     entry = JournalEntry(warehouse, f"replay-{replay_id}")
-    if not (warehouse.has(FACT) or warehouse.has(CLEAN)):
-        raise FileNotFoundError(f"{warehouse.root} has no table to release rows into")
     merge = Merge(warehouse, entry)
 
     def prepare() -> None:
+        if not (warehouse.has(FACT) or warehouse.has(CLEAN)):
+            raise FileNotFoundError(f"{warehouse.root} has no table to release rows into")
         outcome = entry.save("outcome", apply_fixes(warehouse.read(QUARANTINE), fixes, rules))
-        if warehouse.has(FACT):
-            no_files = outcome.select("source_file").limit(0)
-            merge.prepare(outcome.where("recovered"), no_files)
+        released, no_files = outcome.where("recovered"), outcome.select("source_file").limit(0)
+        merge.prepare({FACT: released, CLEAN: released}, no_files)
 
     def apply() -> None:
-        outcome = entry.saved("outcome")
-        if warehouse.has(FACT):
-            merge.apply()
-        if warehouse.has(CLEAN):
-            warehouse.release_clean_events(replay_id, outcome.where("recovered"))
-        remaining = outcome.where(~F.col("recovered")).select("quarantined.*")
+        merge.apply()
+        remaining = entry.saved("outcome").where(~F.col("recovered")).select("quarantined.*")
         warehouse.write(QUARANTINE, remaining, entry.run_id)
 
     entry.run(prepare, apply)

@@ -7,10 +7,12 @@
     clean/clean_events.parquet                clean events, if the load is asked to keep them
     journal/                                  prepared merges and replays
 
-The fact is partitioned three ways. ``event_type`` and ``event_year`` serve queries, and within
-them rows are sorted by product type and time. ``segment`` serves merges: it is a range of
-``event_sk``, so the rows of one input file lie together and can be replaced without rewriting the
-rest. Readers see none of the added columns.
+The tables with one row per event are stored in *segments*. Every merge adds its own, so a
+redelivered file is replaced by rewriting only the segments that hold it. The fact is cut further
+into ranges of ``event_sk``, which keep each file's rows together.
+
+For queries, the fact is also partitioned by event type and year, and within those sorted by product
+type and time. The declared columns of a table never include the added ones.
 """
 
 from collections.abc import Iterable
@@ -32,22 +34,27 @@ from policymart.schemas import (
     RENEWALS_MART,
     STATUS_MART,
     TABLE_SCHEMAS,
-    TEXT,
     schema,
 )
 
-SEGMENTED_FACT = StructType([*TABLE_SCHEMAS[FACT], *schema(segment=IntegerType())])
+SEGMENTED_SCHEMAS = {
+    name: StructType([*TABLE_SCHEMAS[name], *schema(segment=IntegerType())])
+    for name in (FACT, CLEAN, QUARANTINE)
+}
 
-_FOLDERS = {QUARANTINE: "quarantine", CLEAN: "clean"}
+_STORED_SCHEMAS = {
+    **TABLE_SCHEMAS,
+    **SEGMENTED_SCHEMAS,
+    FACT: StructType([*SEGMENTED_SCHEMAS[FACT], *schema(event_year=IntegerType())]),
+}
 _PARTITION_COLUMNS = {
     FACT: ("segment", "event_type", "event_year"),
+    CLEAN: ("segment",),
+    QUARANTINE: ("segment",),
     STATUS_MART: ("status",),
-    CLEAN: ("origin",),
-}
-_ADDED_COLUMNS = {
-    FACT: schema(segment=IntegerType(), event_year=IntegerType()),
-    CLEAN: schema(origin=TEXT),
 }
+_FOLDERS = {QUARANTINE: "quarantine", CLEAN: "clean"}
+_ANY_DATA = "[^._]*"
 _RUN_MARKER = "_RUN_"
 
 
@@ -91,10 +98,12 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame, run_id: str) -> None:
         """Replace a table as a whole, and then record which run it belongs to."""
-        arranged = self._arranged(name, conform(rows, TABLE_SCHEMAS[name]))
-        storage.write_table(arranged, self.path(name), _PARTITION_COLUMNS.get(name, ()))
-        marker = f"{_RUN_MARKER}{storage.path_safe(run_id)}"
-        storage.touch(self.spark, storage.child(self.path(name), marker))
+        path, rows = self.path(name), conform(rows, TABLE_SCHEMAS[name])
+        storage.write_table(self._arranged(name, rows), path, _PARTITION_COLUMNS.get(name, ()))
+        if name in _PARTITION_COLUMNS and not storage.names_matching(self.spark, path, _ANY_DATA):
+            # Without rows there are no partitions, and so no file that tells others the schema.
+            storage.write_table(rows.limit(0), path, mode="append")
+        storage.touch(self.spark, storage.child(path, _RUN_MARKER + storage.path_safe(run_id)))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table."""
@@ -127,9 +136,9 @@ class Warehouse:
             )
         )
 
-    def segmented_fact(self) -> DataFrame:
-        """The fact with the ``segment`` in which each row is stored."""
-        return self._stored(FACT).select(*SEGMENTED_FACT.names)
+    def segmented(self, name: str) -> DataFrame:
+        """A table of events with the ``segment`` in which each row is stored."""
+        return self._stored(name).select(*SEGMENTED_SCHEMAS[name].names)
 
     def segment_of_event(self, after: int = 0) -> Column:
         """The segment, counted from 0, for fact rows whose ``event_sk`` starts at ``after + 1``.
@@ -139,21 +148,17 @@ class Warehouse:
         """
         return F.sqrt((F.col("event_sk") - after - 1) / self.first_segment_rows).cast("int")
 
-    def last_segment(self) -> int:
-        """The highest segment that holds rows, 0 for an empty fact."""
-        folders = storage.subfolders_with(self.spark, self.path(FACT), "event_type=*")
-        return max((int(name.removeprefix("segment=")) for name in folders), default=0)
-
-    def replace_segment(self, segment: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of one segment of the fact."""
-        arranged = self._arranged(FACT, conform(rows, TABLE_SCHEMAS[FACT])).drop("segment")
-        folder = storage.child(self.path(FACT), f"segment={segment}")
-        storage.write_table(arranged, folder, _PARTITION_COLUMNS[FACT][1:])
+    def last_segment(self, name: str) -> int:
+        """The highest segment that holds rows, 0 for an empty table."""
+        folders = storage.subfolders_with(self.spark, self.path(name), _ANY_DATA)
+        numbers = (int(f.removeprefix("segment=")) for f in folders if f.startswith("segment="))
+        return max(numbers, default=0)
 
-    def release_clean_events(self, replay_id: str, rows: DataFrame) -> None:
-        """Add the rows that one replay recovered. Doing so again replaces them."""
-        folder = storage.child(self.path(CLEAN), f"origin=replay-{storage.path_safe(replay_id)}")
-        storage.write_table(conform(rows, TABLE_SCHEMAS[CLEAN]), folder)
+    def replace_segment(self, name: str, segment: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of one segment."""
+        arranged = self._arranged(name, conform(rows, TABLE_SCHEMAS[name])).drop("segment")
+        folder = storage.child(self.path(name), f"segment={segment}")
+        storage.write_table(arranged, folder, _PARTITION_COLUMNS[name][1:])
 
     def publish(self) -> None:
         """Make the stored model tables queryable by name in this session's SQL."""
@@ -168,8 +173,7 @@ class Warehouse:
         return count_rows({name: self.read(name) for name in names})
 
     def _stored(self, name: str) -> DataFrame:
-        columns = StructType([*TABLE_SCHEMAS[name], *_ADDED_COLUMNS.get(name, ())])
-        return storage.read_table(self.spark, self.path(name), columns)
+        return storage.read_table(self.spark, self.path(name), _STORED_SCHEMAS[name])
 
     def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
         """Add partition columns and cluster the rows. Rebalancing splits oversized clusters."""
@@ -183,6 +187,6 @@ class Warehouse:
         if name == RENEWALS_MART:
             by_year = rows.withColumn("year", F.year("event_date")).hint("rebalance", "year")
             return by_year.drop("year").sortWithinPartitions("event_date", "product_type")
-        if name == CLEAN:
-            return rows.withColumn("origin", F.lit("load"))
+        if name in SEGMENTED_SCHEMAS:
+            return rows.withColumn("segment", F.lit(0))
         return rows

@@ -134,6 +134,8 @@ def test_a_new_run_leaves_nothing_of_the_last(spark, tmp_path):
     assert load("first", event(kind="renewal")) == all_clean
     assert load("second", event(policy="")) == {**dict.fromkeys(MODEL_TABLES, 0), QUARANTINE: 1}
     assert all(spark.table(name).schema == TABLE_SCHEMAS[name] for name in MODEL_TABLES)
+    for name in MODEL_TABLES:
+        assert spark.read.parquet(warehouse.path(name)).schema == TABLE_SCHEMAS[name]
     answers = reports.stack_answers(reports.answer_from_tables(spark))
     assert rows(answers) == [("active_customers", 1, None, None, 0, None)]
     assert load("third", event(kind="renewal", at="2020-01-01")) == all_clean

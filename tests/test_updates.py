@@ -127,6 +127,18 @@ def test_an_interrupted_merge_blocks_others_until_it_is_finished(
     assert everything(warehouse) == everything(merged[0])
 
 
+def test_deliveries_into_an_empty_warehouse_replace_only_each_other(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_extract(warehouse, raw_frame(spark, [event(None)], "first.json"))
+    first_rejects = set(Path(warehouse.path(QUARANTINE)).rglob("part-*"))
+    for policy in ("P1", "P2"):
+        merge_delivery(warehouse, raw_frame(spark, [event(policy), event(policy, "quote")]))
+    assert rows(warehouse.read(FACT), "event_sk", "policy_sk", "policy_id") == [(2, 2, "P2")]
+    assert rows(warehouse.read(STATUS_MART), "policy_id") == [("P2",)]
+    assert rows(warehouse.read(QUARANTINE), "policy_id") == [("P2",), (None,)]
+    assert first_rejects and all(path.exists() for path in first_rejects)
+
+
 def test_a_half_replaced_warehouse_takes_no_merge(spark, loaded):
     warehouse = loaded()
     warehouse.write("dim_region", loaded().read("dim_region"), "another-run")
