@@ -1,7 +1,7 @@
 """How the book of policies grows and shrinks over time.
 
 Policies are never expanded to one row per period. Their changes are counted per period, and a
-running sum over those counts gives the stock. Each window here spans one row per calendar period.
+running sum over those counts gives the stock, so plain windows see one row per period.
 """
 
 from datetime import date, timedelta
@@ -62,6 +62,7 @@ def active_customers_monthly(events: DataFrame, year: int) -> DataFrame:
         .groupBy("bits")
         .count()
     )
+    # A pattern that nobody has gives every month its row, even without any customers.
     nobody = events.sparkSession.range(1).select(F.lit(0).alias("bits"), F.lit(0).alias("count"))
     active, was_active = F.getbit("bits", "month_no"), F.getbit("bits", F.col("month_no") - 1)
 
