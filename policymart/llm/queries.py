@@ -2,13 +2,26 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart import storage
-from policymart.llm import boilerplate, pseudonyms, sharding, tables
+from policymart.llm import (
+    boilerplate,
+    chunked_encoding,
+    decontamination,
+    language_id,
+    language_model,
+    pseudonyms,
+    sharding,
+    simhash,
+    tables,
+    unigrams,
+)
 from policymart.llm.columns import or_empty
-from policymart.scratch import new_folder
+from policymart.llm.phrase_index import PhraseIndex
+from policymart.operators.joins import null_safe_join
+from policymart.scratch import materialize, new_folder
 
 SECRET_SETTING = "spark.policymart.pseudonym.secret"
 
@@ -58,3 +71,80 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words lie in 13-word windows of which benchmark items."""
+    index = PhraseIndex.build(tables.documents(spark, data_dir))
+    findings = decontamination.find_contamination(index, tables.benchmark(spark, data_dir))
+    listed = F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")
+    return findings.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under an attention model and under a unigram baseline.
+
+    Both learn from all documents but a held-out seventh.
+    """
+    key = ["doc_id", "text_hash"]
+    docs = tables.documents(spark, data_dir).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), _held_out(2, of=7), "text"
+    )
+    counts = unigrams.count_words(docs.where("NOT held_out"))
+    encoded = materialize(language_model.add_subwords(docs).drop("text"), "subwords")
+    model = language_model.train(encoded.where("NOT held_out"))
+    scores = language_model.add_scores(encoded, model).groupBy(key).agg(F.max("score").alias("score"))
+    return null_safe_join(unigrams.score_words(docs, counts), scores, key).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(counts.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language, learned from all labels but a held-out third."""
+    docs = tables.documents(spark, data_dir).select("doc_id", _held_out(1, of=3), "text", "lang")
+    model = language_id.fit_classifier(docs.where("NOT held_out"))
+    identified = language_id.identify_language(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of BPE tokens, with digests of its ids and of their decoded text."""
+    encoded = chunked_encoding.encode(tables.documents(spark, data_dir), with_decoded=True)
+    return encoded.select("doc_id", *encoding_digests())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id among its near duplicates."""
+    return simhash.group_near_duplicates(tables.documents(spark, data_dir)).select(
+        F.col("id").alias("doc_id"),
+        F.format_string("%016x", "fingerprint").alias("fingerprint"),
+        F.col("leader.id").alias("component_id"),
+    )
+
+
+def encoding_digests() -> list[Column]:
+    """Columns by which two runs of `chunked_encoding.encode` can be compared."""
+    return [
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    ]
+
+
+def _held_out(fold: int, of: int) -> Column:
+    """Whether a document's id falls into this fold. One without an id is never held out."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return (checksum % of).eqNullSafe(fold).alias("held_out")
