@@ -1,112 +1,125 @@
 """Fitting one multiplicative factor per level so that all marginal totals balance.
 
-The method is iterative proportional fitting: scale the cells to match the totals of one
-classification, then those of the next, and repeat such sweeps until nothing moves.
+This is a Poisson regression on the levels, solved by Newton's method with conjugate gradients. It
+never forms a matrix: each pass sends one number per level out to the cells, and Spark sums one per
+level back. The method is the same for any number of cells and levels.
 """
 
-from collections.abc import Iterator, Sequence
+import json
+import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymart.operators.joins import fits_in, lookup
+from policymart.operators.joins import lookup
+from policymart.operators.numbering import number_rows
 from policymart.scratch import materialize
 
-IN_MEMORY_LIMIT_BYTES = 16 * 1024 * 1024
-_MAX_SWEEPS = 10_000
-# Sweeps crawl where only a few small cells link two groups of levels. A Newton step now and then
-# gets across, as long as the levels are few enough for a dense solve.
-_SWEEPS_PER_NEWTON_STEP = 20
-_MAX_NEWTON_LEVELS = 2_000
+# Imbalances are logarithms of ratios. Above the first, scaling one classification gets further than
+# a Newton step. Below the second, rounding may stall the fit, and below the third it is done.
+_FAR_OFF = 0.5
+_NEAR_ROUNDING = 1e-10
+_BALANCED = 1e-13
+_STEP_ACCURACY = 1e-3
+# The factors are only fixed up to a scale per classification. This keeps steps from drifting in it.
+_RIDGE = 1e-13
 
 
 def balance_marginals(
-    cells: DataFrame,
-    factors: Sequence[str],
-    weight: str,
-    total: str,
-    tolerance: float = 1e-11,
-    in_memory_limit: int = IN_MEMORY_LIMIT_BYTES,
+    cells: DataFrame, factors: Sequence[str], weight: str, total: str
 ) -> DataFrame:
     """Add ``fitted``, so that ``fitted * weight`` sums to ``total`` over the cells of every level.
 
-    ``cells`` is a stored aggregate, with non-null ``factors`` and positive weights and totals.
-    A fit takes dozens of sweeps, so the factors of a cell table within ``in_memory_limit`` bytes
-    are found in memory. A larger one is swept with one Spark join per factor.
+    ``cells`` is a stored aggregate, with non-null text ``factors`` and positive weights and totals.
     """
-    fit = _fit_in_memory if fits_in(cells, in_memory_limit) else _fit_with_joins
-    return fit(cells.withColumn("fitted", F.lit(1.0)), factors, weight, total, tolerance)
-
-
-def _fit_with_joins(
-    cells: DataFrame, factors: Sequence[str], weight: str, total: str, tolerance: float
-) -> DataFrame:
-    ratio = (F.sum(total) / F.sum(F.col("fitted") * F.col(weight))).alias("_ratio")
-    for _ in _sweeps():
-        largest_move = 0.0
-        for name in factors:
-            ratios = materialize(cells.groupBy(name).agg(ratio), "ratios")
-            cells = materialize(_scaled(cells, ratios, name), "cells")
-            (move,) = ratios.agg(F.max(F.abs(F.col("_ratio") - 1))).first()
-            largest_move = max(largest_move, move or 0.0)
-        if largest_move <= tolerance:
-            break
-    return cells
-
-
-def _fit_in_memory(
-    cells: DataFrame, factors: Sequence[str], weight: str, total: str, tolerance: float
-) -> DataFrame:
-    table = cells.select(*factors, weight, total).toArrow()
-    encoded = [table[name].combine_chunks().dictionary_encode() for name in factors]
-    bounds = np.cumsum([0, *(len(column.dictionary) for column in encoded)])
-    levels = np.array([column.indices.to_numpy() for column in encoded]) + bounds[:-1, None]
-    solved = _solve(levels, table[weight].to_numpy(), table[total].to_numpy(), tolerance)
-    for name, column, ratios in zip(factors, encoded, np.split(solved, bounds[1:-1])):
-        by_level = pa.table({name: column.dictionary, "_ratio": ratios})
-        cells = _scaled(cells, cells.sparkSession.createDataFrame(by_level), name)
-    return cells
-
-
-def _solve(
-    levels: np.ndarray, weights: np.ndarray, totals: np.ndarray, tolerance: float
+    design = _Design(cells, factors)
+    fitted = design.product(_solve(design, F.col(weight), F.col(total)))
+    return design.cells.select(*cells.columns, fitted.alias("fitted"))
+
+
+class _Design:
+    """The cells with the numbers of their levels, which count on through the classifications."""
+
+    def __init__(self, cells: DataFrame, factors: Sequence[str]) -> None:
+        named = cells.select(F.posexplode(F.array(*factors)).alias("factor", "level"))
+        distinct = materialize(named.distinct(), "levels")
+        levels = materialize(number_rows(distinct, distinct.columns, "number", after=-1), "levels")
+        numbered, self._numbers = cells, [f"_number_{name}" for name in factors]
+        for place, (name, number) in enumerate(zip(factors, self._numbers)):
+            own = levels.where(F.col("factor") == place).drop("factor").toDF(name, number)
+            numbered = lookup(numbered, own, [name], row_id=factors, sample_from=cells)
+        self.cells = materialize(numbered, "numbered-cells")
+        sizes = [size for _, size in sorted(distinct.groupBy("factor").count().collect())]
+        self.classification = np.repeat(np.arange(len(sizes)), sizes)
+
+    def at_levels(self, vector: np.ndarray) -> list[Column]:
+        """The entries of ``vector`` for each of a cell's levels."""
+        entries = F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+        return [entries[F.col(number).cast("int")] for number in self._numbers]
+
+    def product(self, vector: np.ndarray) -> Column:
+        """The product of a cell's entries."""
+        return math.prod(self.at_levels(vector))
+
+    def per_level(self, *values: Column) -> list[np.ndarray]:
+        """For each of ``values``, its sum over the cells of every level."""
+        named = {f"sum{place}": value for place, value in enumerate(values)}
+        sums = (
+            self.cells.withColumns(named)
+            .select(F.explode(F.array(*self._numbers)).alias("number"), *named)
+            .groupBy("number")
+            .sum(*named)
+        )
+        return [column.to_numpy() for column in sums.toArrow().sort_by("number").columns[1:]]
+
+
+def _solve(design: _Design, weight: Column, total: Column) -> np.ndarray:
+    """The factor of every level."""
+    factors, imbalance = np.ones(len(design.classification)), math.inf
+    while True:
+        expected = weight * design.product(factors)
+        targets, reached, missing = design.per_level(total, expected, total - expected)
+        off = np.abs(np.log(targets / reached))
+        before, imbalance = imbalance, off.max(initial=0)
+        if not math.isfinite(imbalance):
+            raise ArithmeticError("The totals are beyond the range of floating-point numbers")
+        if imbalance <= _BALANCED or before / 2 < imbalance <= _NEAR_ROUNDING:
+            return factors
+        if imbalance > _FAR_OFF:
+            worst = design.classification == design.classification[off.argmax()]
+            factors = np.where(worst, factors * (targets / reached), factors)
+        else:
+            factors = factors * np.exp(_newton_step(design, expected, reached, missing))
+
+
+def _newton_step(
+    design: _Design, expected: Column, reached: np.ndarray, missing: np.ndarray
 ) -> np.ndarray:
-    """The factor of every level. ``levels[i, j]`` numbers cell j's level in classification i."""
-
-    def per_level(values: np.ndarray) -> np.ndarray:
-        return np.bincount(levels.ravel(), np.tile(values, len(levels)))
+    """The change in the log factors that supplies what is ``missing``, shortened if it is large."""
 
-    def expected() -> np.ndarray:
-        return weights * np.exp(log_factors[levels].sum(axis=0))
+    def response(change: np.ndarray) -> np.ndarray:
+        (sums,) = design.per_level(expected * sum(design.at_levels(change)))
+        return sums + _RIDGE * reached * change
 
-    targets = per_level(totals)
-    log_factors = np.zeros(len(targets))
-    for sweep in _sweeps():
-        before = log_factors.copy()
-        for own in levels:
-            log_factors[own] += np.log(targets / per_level(expected()))[own]
-        if np.abs(log_factors - before).max(initial=0) <= tolerance:
-            break
-        if sweep % _SWEEPS_PER_NEWTON_STEP == 0 and len(targets) <= _MAX_NEWTON_LEVELS:
-            log_factors += _newton_step(levels, expected(), targets)
-    return np.exp(log_factors)
+    step = _conjugate_gradients(response, missing, diagonal=reached)
+    longest = np.zeros(design.classification[-1] + 1)
+    np.maximum.at(longest, design.classification, np.abs(step))
+    return step * math.log1p(longest.sum()) / (longest.sum() or 1)
 
 
-def _newton_step(levels: np.ndarray, expected: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """A step in the log factors towards the targets, shortened if it would overshoot."""
-    slopes = np.zeros((len(targets), len(targets)))
-    np.add.at(slopes, (levels[:, None], levels[None, :]), expected)
-    step = np.linalg.lstsq(slopes / targets[:, None], 1 - slopes.diagonal() / targets, 1e-12)[0]
-    return step / max(np.abs(step[levels].sum(axis=0)).max(), 1)
-
-
-def _scaled(cells: DataFrame, ratios: DataFrame, factor: str) -> DataFrame:
-    joined = lookup(cells, ratios, [factor])
-    return joined.withColumn("fitted", F.col("fitted") * F.col("_ratio")).drop("_ratio")
-
-
-def _sweeps() -> Iterator[int]:
-    yield from range(1, _MAX_SWEEPS + 1)
-    raise ArithmeticError(f"The marginal totals did not balance within {_MAX_SWEEPS} sweeps")
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve ``times(x) = residual`` for a positive definite map with this ``diagonal``."""
+    solution, direction = np.zeros(len(residual)), residual / diagonal
+    size = residual @ direction
+    enough = max(_STEP_ACCURACY * np.abs(direction).max(), _BALANCED / 10)
+    while np.abs(residual / diagonal).max() > enough:
+        image = times(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        before, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / before * direction
+    return solution
