@@ -1,46 +1,34 @@
-"""Turning attributes into model features of bounded width."""
+"""Turning attributes into model features."""
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model.events import has_plausible_age
+from policymart.operators.joins import lookup
+from policymart.scratch import materialize
 
-# Attributes are free text. Only this many of the most frequent values of each get a feature.
-MAX_LEVELS = 40
-MIN_LEVEL_ROWS = 20
+# A level's own experience counts as much as the book's once this many outcomes are expected of it.
+_CREDIBLE_OUTCOMES = 10
 
 
-def common_levels(rows: DataFrame, attributes: Sequence[str]) -> dict[str, list[str]]:
-    """The values of each attribute that are frequent enough to learn something about."""
-    by_frequency = Window.partitionBy("attribute").orderBy(F.desc("count"), "value")
-    found = (
-        rows.unpivot([], list(attributes), "attribute", "value")
-        .groupBy("attribute", "value")
-        .count()
-        .where(F.isnotnull("value") & (F.col("count") >= MIN_LEVEL_ROWS))
-        .withColumn("place", F.row_number().over(by_frequency))
-        .where(F.col("place") <= MAX_LEVELS)
-        .collect()
-    )
-    return {name: sorted(r.value for r in found if r.attribute == name) for name in attributes}
+def with_level_effects(
+    rows: DataFrame, training: DataFrame, attributes: Sequence[str], outcome: Column
+) -> DataFrame:
+    """Add ``<attribute>_effect``: the log of how much likelier ``outcome`` is at the row's level.
 
-
-def per_level(attribute: str, levels: Sequence[str], *values: Column) -> Column:
-    """An array with one block per level: ``values`` in the row's own block and zeros elsewhere.
-
-    Null, rare and unseen values share a first block. Without ``values`` this is a one-hot code.
+    Attributes are free text, so there can be any number of levels. Each one in ``training``, null
+    included, gets its own effect, pulled towards 0 the fewer rows it has. An unseen level gets 0.
     """
-    block = _doubles(values or [F.lit(1)])
-    place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(attribute))
-    before = F.zeroifnull(place).cast("int")
-
-    def zeros(blocks: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), blocks * max(len(values), 1))
-
-    return F.concat(zeros(before), block, zeros(len(levels) - before))
+    (usual,) = training.agg(F.avg(outcome.cast("double"))).first()
+    ratio = (F.count_if(outcome) + _CREDIBLE_OUTCOMES) / (F.count("*") * usual + _CREDIBLE_OUTCOMES)
+    described = rows
+    for name in attributes:
+        effects = training.groupBy(name).agg(F.log(ratio).alias(f"{name}_effect"))
+        described = lookup(described, materialize(effects, "effects"), [name], sample_from=rows)
+    return described.fillna({f"{name}_effect": 0.0 for name in attributes})
 
 
 def age_in_decades() -> Column:
@@ -53,10 +41,6 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def feature_vector(numbers: Iterable[Column], blocks: Iterable[Column] = ()) -> Column:
-    """An ML vector of single ``numbers``, with 0 for null, followed by `per_level` arrays."""
-    return array_to_vector(F.concat(_doubles(numbers), *blocks))
-
-
-def _doubles(numbers: Iterable[Column]) -> Column:
-    return F.array(*(F.coalesce(number.cast("double"), F.lit(0.0)) for number in numbers))
+def feature_vector(numbers: Iterable[Column]) -> Column:
+    """An ML vector of ``numbers``, with 0 for null."""
+    return array_to_vector(F.array(*(F.zeroifnull(number.cast("double")) for number in numbers)))

@@ -1,82 +1,134 @@
-"""Forecasting daily renewal counts."""
+"""Forecasting daily renewal counts.
+
+The daily totals of all products, over all history, are split into peak days and ordinary ones.
+Ordinary days are fitted as a local trend times a yearly season times a weekday's weight. A peak is
+expected again if it has fallen on the same date in each of at least the last two years. So a yearly
+bulk renewal is forecast, and a flood of copies is not.
+"""
 
 from datetime import date, timedelta
+from itertools import count, takewhile
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model.events import RENEWAL, is_type
 from policymart.operators.joins import null_safe_join
 from policymart.scratch import materialize
 
-# Whole weeks, so that every comparison is between the same weekdays.
-_YEAR = 52 * 7
-_QUARTER = 13 * 7
-_SMOOTHING = 3 * 7
+_LONGEST_FORECAST_DAYS = 364
+# In the trend and in a product's share, a day's weight falls by a factor of e over this distance.
+_MEMORY_DAYS = 180
+_SEASON_SMOOTHING_DAYS = 21
+_FITTING_PASSES = 4
 
 
 def forecast_renewals(events: DataFrame, start: date, days: int) -> DataFrame:
     """Forecast and actual renewals on ``days`` days from ``start``, per recently renewed product.
 
-    The forecast is the product's mean over the past year times a factor for the day, which is
-    learned from all products together. It uses nothing dated from ``start`` on.
+    A product gets its share of the ordinary days, and its own part of the recurring peaks. Nothing
+    dated from ``start`` on is used. Only the daily totals, which the calendar bounds, leave Spark.
     """
-    if not 0 < days <= _YEAR:
-        raise ValueError(f"The forecast must cover 1 to {_YEAR} days")
-    span = (start - timedelta(days=_YEAR + _QUARTER), start + timedelta(days=days - 1))
+    if not 0 < days <= _LONGEST_FORECAST_DAYS:
+        raise ValueError(f"The forecast must cover 1 to {_LONGEST_FORECAST_DAYS} days")
+    day_no = F.datediff("event_date", F.lit(start)).alias("day_no")
     daily = materialize(
-        events.where(is_type(RENEWAL) & F.col("event_date").between(*span))
-        .groupBy("event_date", "product_type")
+        events.where(is_type(RENEWAL) & (F.col("event_date") < start + timedelta(days=days)))
+        .groupBy(day_no, "product_type")
         .count(),
         "daily-renewals",
     )
-    day_no = F.datediff("event_date", F.lit(start))
-    past = daily.where(day_no < 0)
-    totals = np.zeros(_YEAR + _QUARTER)
-    for day, count in past.groupBy(day_no).agg(F.sum("count")).collect():
-        totals[len(totals) + day] = count
-
-    ceiling = _usual_ceiling(totals)
-    factors = F.lit(_day_factors(np.minimum(totals, ceiling))[:days].tolist())
-    day_total = F.sum("count").over(Window.partitionBy("event_date"))
-    capped = past.withColumn("count", F.col("count") * F.least(ceiling / day_total, F.lit(1)))
-    last_year = F.when(day_no >= -_YEAR, F.col("count")).otherwise(0)
+    past = daily.where(F.col("day_no") < 0)
+    by_day = dict(past.groupBy("day_no").sum("count").collect())
+    totals = np.zeros(-min(by_day, default=-1))
+    totals[list(by_day)] = list(by_day.values())
+
+    is_peak = _peaks(totals)
+    fitted = _fit_ordinary_days(totals, ~is_peak, days)
+    weights = _day_weights(totals, is_peak, fitted[: len(totals)], start, days)
+    weighted = past.join(F.broadcast(events.sparkSession.createDataFrame(weights)), "day_no")
+    peaks = weighted.groupBy("product_type", F.col("recurs_on").alias("day_no")).agg(
+        F.sum(F.col("count") * F.col("in_peak")).alias("peak")
+    )
     forecasts = (
-        capped.where(F.col("event_date") >= F.add_months(F.lit(start), -12))
-        .groupBy("product_type")
-        .agg((F.sum(last_year) / _YEAR).alias("mean"))
-        .select("*", F.posexplode(factors).alias("no", "factor"))
-        .withColumn("event_date", F.date_add(F.lit(start), "no"))
+        weighted.groupBy("product_type")
+        .agg(F.expr("sum(count * in_share)").alias("share"), F.max("day_no").alias("last"))
+        .where(F.date_add(F.lit(start), "last") >= F.add_months(F.lit(start), -12))
+        .select("*", F.posexplode(F.lit(fitted[-days:].tolist())).alias("day_no", "ordinary"))
     )
-    return null_safe_join(forecasts, daily, ["event_date", "product_type"], "left").select(
-        "event_date",
+    for table in (peaks, daily):
+        forecasts = null_safe_join(forecasts, table, ["day_no", "product_type"], "left")
+    return forecasts.select(
+        F.date_add(F.lit(start), "day_no").alias("event_date"),
         "product_type",
         F.zeroifnull("count").alias("actual_count"),
-        (F.col("mean") * F.col("factor")).alias("forecast_count"),
+        (F.col("share") * F.col("ordinary") + F.zeroifnull("peak")).alias("forecast_count"),
     )
 
 
-def _usual_ceiling(totals: np.ndarray) -> float:
-    """The most that a day counts for. A bulk load or a flood of copies will not come again."""
-    busy = totals[totals > 0]
-    return 3 * float(np.quantile(busy, 0.98, method="lower")) if busy.size else 0.0
+def _peaks(totals: np.ndarray) -> np.ndarray:
+    """The days far above the median of the same weekday in the four weeks on either side."""
+    padded = np.pad(totals, 28, constant_values=np.nan)
+    usual = np.nanmedian(sliding_window_view(padded, 57)[:, ::7], axis=1)
+    return totals > 2 * usual + 6 * np.sqrt(usual + 1)
 
 
-def _day_factors(totals: np.ndarray) -> np.ndarray:
-    """Each day of the next year relative to the last year's mean, from the past daily totals.
+def _fit_ordinary_days(totals: np.ndarray, is_ordinary: np.ndarray, days: int) -> np.ndarray:
+    """The expected total of every past day and of ``days`` more, by fitting each part in turn."""
+    seen, counts = np.pad(is_ordinary * 1.0, (0, days)), np.pad(totals * is_ordinary, (0, days))
+    weekday = np.arange(len(seen)) % 7
+    day_of_year = (np.arange(len(seen)) % 365.25).astype(int) % 365
+    trend = season = np.ones(len(seen))
 
-    A day gets the smoothed level of the same day a year earlier, plus the growth between the last
-    quarter and the same quarter a year before, times its weekday's weight.
-    """
-    last_year, quarter_before = totals[-_YEAR:], totals[:_QUARTER]
-    if not last_year.any():
-        return np.zeros(_YEAR)
-    continued = np.concatenate([totals, totals[-_SMOOTHING:]])
-    level = np.convolve(continued, np.full(_SMOOTHING, 1 / _SMOOTHING), "same")[_QUARTER:][:_YEAR]
-    if quarter_before.any():
-        level = np.maximum(level + totals[-_QUARTER:].mean() - quarter_before.mean(), 0)
-    else:
-        level = np.full(_YEAR, totals[-_QUARTER:].mean())
-    weekdays = last_year.reshape(-1, 7).mean(axis=0) / last_year.mean()
-    return level / last_year.mean() * np.tile(weekdays, _YEAR // 7)
+    def around_day_of_year(values: np.ndarray) -> np.ndarray:
+        wrapped = np.pad(np.bincount(day_of_year, values, 365), _SEASON_SMOOTHING_DAYS // 2, "wrap")
+        # One imaginary renewal a day keeps a thin season from following chance.
+        return np.convolve(wrapped + 1, np.ones(_SEASON_SMOOTHING_DAYS), "valid")[day_of_year]
+
+    for _ in range(_FITTING_PASSES):
+        week = _ratio(np.bincount(weekday, counts), np.bincount(weekday, seen * trend * season))
+        trend = _local_line(counts, seen * season * week[weekday])
+        season = around_day_of_year(counts) / around_day_of_year(seen * trend * week[weekday])
+    return trend * season * week[weekday]
+
+
+def _local_line(counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """At every day, a straight line fitted to the nearby counts per unit of exposure."""
+    distance = np.arange(-8 * _MEMORY_DAYS, 8 * _MEMORY_DAYS + 1) / _MEMORY_DAYS
+
+    def moment(values: np.ndarray, power: int) -> np.ndarray:
+        kernel = np.exp(-np.abs(distance)) * distance**power
+        return np.correlate(np.pad(values, len(distance) // 2), kernel)
+
+    mass, level = moment(exposure, 0), moment(counts, 0)
+    centre = _ratio(moment(exposure, 1), mass)
+    # The small addition flattens a line that rests on only a few days.
+    spread = moment(exposure, 2) - mass * centre**2 + 0.01 * mass
+    slope = _ratio(moment(counts, 1) - level * centre, spread)
+    return np.maximum(_ratio(level, mass) - slope * centre, 0)
+
+
+def _day_weights(
+    totals: np.ndarray, is_peak: np.ndarray, fitted: np.ndarray, start: date, days: int
+) -> pa.Table:
+    """What one renewal of each past day adds to its product's share and to a coming peak."""
+    day_no = np.arange(-len(totals), 0, dtype=np.int32)
+    recency = np.exp(day_no / _MEMORY_DAYS) * ~is_peak
+    recurs_on, in_peak = np.full(len(totals), -1, np.int32), np.zeros(len(totals))
+    peak_days = {(start + timedelta(days=int(no))).timetuple()[:3]: no for no in day_no[is_peak]}
+    for ahead in range(days):
+        year, *rest = (start + timedelta(days=ahead)).timetuple()[:3]
+        earlier = list(takewhile(bool, (peak_days.get((year - back, *rest)) for back in count(1))))
+        if len(earlier) > 1:
+            recurs_on[earlier] = ahead
+            in_peak[earlier] = np.maximum(1 - fitted[earlier] / totals[earlier], 0) / len(earlier)
+    in_share = _ratio(recency, recency @ totals)
+    columns = {"day_no": day_no, "in_share": in_share, "recurs_on": recurs_on, "in_peak": in_peak}
+    return pa.table(columns).filter(totals > 0)
+
+
+def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
+    return np.divide(numerator, denominator, out=np.zeros(len(numerator)), where=denominator > 0)

@@ -4,6 +4,7 @@ Both models learn from the book as it stood a year before the cut-off and from w
 that year. They then score the book as it stands at the cut-off, so nothing dated later leaks in.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.ml import Estimator
@@ -14,13 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.analytics.pricing import RATING_FACTORS
-from policymart.learning.features import (
-    age_in_decades,
-    clamp,
-    common_levels,
-    feature_vector,
-    per_level,
-)
+from policymart.learning.features import age_in_decades, clamp, feature_vector, with_level_effects
 from policymart.model.events import (
     CANCELLATION,
     CLAIM,
@@ -34,9 +29,10 @@ from policymart.scratch import materialize
 _YEAR_DAYS = 365
 # Days without a lifecycle event after which a quarterly, half-yearly or yearly renewal is overdue.
 _IDLE_STEPS = (100, 190, 375)
-# The claims model explains up to this many claims a year. Beyond it a policy is a fleet, and its
-# own last year is the better guide.
-_ORDINARY_CLAIMS = 10
+# With this many claims in a year, a policy's own frequency says as much as its attributes do.
+_CREDIBLE_CLAIMS = 5
+# A year with this many times the claims of the year before starts to lose weight in the fit.
+_SURPRISING_RISE = 20
 
 
 def cancellation_risk(events: DataFrame, cutoff: date) -> DataFrame:
@@ -46,39 +42,62 @@ def cancellation_risk(events: DataFrame, cutoff: date) -> DataFrame:
         cutoff,
         LogisticRegression(family="binomial", regParam=0.01, tol=1e-4),
         label=F.col("cancelled"),
+        inputs={"features": feature_vector(_features())},
         output=F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1)),
     )
     return scored.select("policy_id", "cancelled", F.col("score").alias("risk"))
 
 
 def expected_claims(events: DataFrame, cutoff: date) -> DataFrame:
-    """Each policy active at ``cutoff`` with its ``expected_claims`` and the real number."""
+    """Each policy active at ``cutoff`` with its ``expected_claims`` and the real number.
+
+    This is a Poisson regression on the real counts. A policy may cover one car or a whole fleet,
+    and only its claims of the last year show which, so they are its exposure. The more there are,
+    the more that offset decides and the less the attributes do.
+    """
+    recent = F.col("recent_claims")
+    credibility = recent**2 / (recent**2 + _CREDIBLE_CLAIMS**2)
+    shrunk = ((1 - credibility) * feature.cast("double") for feature in [F.lit(1), *_features()])
+    regression = GeneralizedLinearRegression(
+        family="poisson",
+        fitIntercept=False,
+        offsetCol="exposure",
+        weightCol="weight",
+        regParam=0.002,
+        tol=1e-3,
+    )
+    inputs = {
+        "features": feature_vector(shrunk),
+        "exposure": credibility * F.zeroifnull(F.log(recent)),
+        "weight": 1 / F.hypot(F.col("claim_count") / (recent + 1) / _SURPRISING_RISE, 1),
+    }
     scored = _learn_and_score(
-        events,
-        cutoff,
-        GeneralizedLinearRegression(family="poisson", regParam=0.02, tol=1e-3),
-        label=F.least("claim_count", F.lit(_ORDINARY_CLAIMS)),
-        output=F.least("prediction", F.lit(_ORDINARY_CLAIMS)),
+        events, cutoff, regression, F.col("claim_count"), inputs, output=F.col("prediction")
     )
-    expected = F.col("score") + F.greatest(F.col("recent_claims") - _ORDINARY_CLAIMS, F.lit(0))
-    return scored.select("policy_id", "claim_count", expected.alias("expected_claims"))
+    return scored.select("policy_id", "claim_count", F.col("score").alias("expected_claims"))
 
 
 def _learn_and_score(
-    events: DataFrame, cutoff: date, estimator: Estimator, label: Column, output: Column
+    events: DataFrame,
+    cutoff: date,
+    estimator: Estimator,
+    label: Column,
+    inputs: Mapping[str, Column],
+    output: Column,
 ) -> DataFrame:
     """The book at ``cutoff`` with a ``score``: 0 if there is no earlier book to learn from."""
-    books = materialize(_books(events, cutoff), "policy-books")
-    training, current = books.where(F.col("as_of") < cutoff), books.where(F.col("as_of") == cutoff)
-    if training.isEmpty():
-        return current.withColumn("score", F.lit(0.0))
-    features = _features(common_levels(training, RATING_FACTORS))
-    examples = training.select(features.alias("features"), label.cast("double").alias("label"))
+    books, is_earlier = materialize(_books(events, cutoff), "policy-books"), F.col("as_of") < cutoff
+    if books.where(is_earlier).isEmpty():
+        return books.withColumn("score", F.lit(0.0))
+    label = label.cast("double")
+    rated = with_level_effects(books, books.where(is_earlier), RATING_FACTORS, outcome=label > 0)
+    described = rated.withColumns(inputs)
+    examples = described.where(is_earlier).select(*inputs, label.alias("label"))
     try:
         model = estimator.fit(examples.persist())
     finally:
         examples.unpersist()
-    return model.transform(current.withColumn("features", features)).withColumn("score", output)
+    return model.transform(described.where(~is_earlier)).withColumn("score", output)
 
 
 def _books(events: DataFrame, cutoff: date) -> DataFrame:
@@ -113,16 +132,14 @@ def _books(events: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _features(levels: dict[str, list[str]]) -> Column:
+def _features() -> list[Column]:
     known_years = clamp(F.col("known_days") / _YEAR_DAYS, 0, 5)
-    return feature_vector(
-        [
-            *(F.col("idle_days") > step for step in _IDLE_STEPS),
-            F.col("age"),
-            clamp(F.col("price_rise"), -0.3, 0.3),
-            F.least(known_years, F.lit(1)),
-            F.log1p(F.least(F.col("past_claims") / (known_years + 1), F.lit(_ORDINARY_CLAIMS))),
-            F.col("cancelled_before"),
-        ],
-        [per_level(name, levels[name]) for name in RATING_FACTORS],
-    )
+    return [
+        *(F.col("idle_days") > step for step in _IDLE_STEPS),
+        F.col("age"),
+        clamp(F.col("price_rise"), -0.3, 0.3),
+        F.least(known_years, F.lit(1)),
+        F.log1p(F.col("past_claims") / (known_years + 1)),
+        F.col("cancelled_before"),
+        *(F.col(f"{name}_effect") for name in RATING_FACTORS),
+    ]

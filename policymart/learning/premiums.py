@@ -3,19 +3,14 @@
 import math
 from datetime import date, timedelta
 
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.analytics.pricing import RATING_FACTORS
-from policymart.functions.dates import days_between
-from policymart.learning.features import (
-    age_in_decades,
-    clamp,
-    common_levels,
-    feature_vector,
-    per_level,
-)
+from policymart.functions.dates import days_between, utc_date
+from policymart.learning.features import age_in_decades, clamp
 from policymart.model.cleaning import drop_resent_copies
 from policymart.model.events import (
     CANCELLATION,
@@ -30,18 +25,18 @@ from policymart.model.events import (
 from policymart.operators.ordering import following, previous
 from policymart.scratch import materialize, scratch_scope
 
-# A renewal that more than doubles or halves a premium is taken for a keying error.
-_LARGEST_PRICE_STEP = math.log(2)
-# Prices closer together than this are for different things, such as the vehicles of a fleet policy.
-_SHORTEST_TERM_DAYS = 28
+# A renewal that doubles or halves its premium has half the weight, so that keying errors, which
+# are off by far more, cannot tilt a slope.
+_HALF_WEIGHT_STEP = math.log(2)
+_HASHED_FEATURES = 2**16
 
 
 def impute_premiums(events: DataFrame, cutoff: date) -> DataFrame:
     """Predict the premium of purchases and renewals that lack one or are dated from ``cutoff`` on.
 
     The model is a regression of the log premium on product, brand, region, coverage, a trend and
-    an age curve per product. It sees no premium dated from ``cutoff`` on, and without any earlier
-    one it predicts 1.
+    an age curve per product. Levels are hashed, so each has its own effect however many there are.
+    It sees no premium dated from ``cutoff`` on, and without any earlier one it predicts 1.
     """
     years_from_cutoff = clamp(F.year("event_date") - cutoff.year, -5, 1)
     terms = events.where(is_activating()).withColumn("trend", years_from_cutoff)
@@ -57,10 +52,11 @@ def impute_premiums(events: DataFrame, cutoff: date) -> DataFrame:
         if training.isEmpty():
             scored = wanted.withColumn("prediction", F.lit(0.0))
         else:
-            features = _price_features(common_levels(training, RATING_FACTORS))
-            regression = LinearRegression(solver="normal", regParam=1e-4)
-            model = regression.fit(training.withColumn("features", features))
-            scored = model.transform(wanted.withColumn("features", features))
+            # The penalty equals one more term at every level, so it holds back only the rare ones.
+            regression = LinearRegression(
+                solver="l-bfgs", regParam=1 / training.count(), standardization=False, tol=1e-5
+            )
+            scored = regression.fit(_with_features(training)).transform(_with_features(wanted))
     predicted = F.exp(clamp(F.col("prediction"), -700, 700)).alias("predicted_premium")
     return scored.select(*INPUT_ORDER, "premium_amount", predicted)
 
@@ -76,41 +72,58 @@ def price_sensitivity(
     increase. ``credible_effect`` pulls it towards the effect over all products, the further the
     larger its ``standard_error``, and is the figure to use for small groups. Prices are not set at
     random, so this measures association, not cause.
+
+    Every renewal with a price and an earlier one takes part. Those of one policy and year share one
+    unit of weight, so that a fleet does not speak for everyone, and a large change weighs less.
     """
-    step = math.log1p(increase)
-    lost, change = F.col("lost"), F.col("change")
-    spread = F.when(F.stddev_pop(change) > 1e-9, F.regr_sxx(lost, change) / step**2)
-    groups = materialize(
+    change, lost = F.col("change"), F.col("lost")
+    weight = 1 / (1 + (change / _HALF_WEIGHT_STEP) ** 2)
+    terms = {"w": 1, "x": change, "xx": change**2, "y": lost, "xy": change * lost}
+    policy_years = (
         _renewal_outcomes(events, until, horizon_days)
-        .groupBy("product_type", "brand")
-        .agg(
-            F.count("*").alias("renewal_count"),
-            F.avg(lost).alias("cancellation_rate"),
-            F.expm1(F.avg(change)).alias("mean_price_change"),
-            (F.regr_sxy(lost, change) / step / spread).alias("effect"),
-            spread.alias("spread"),
+        .groupBy("product_type", "brand", "policy_id", F.year(utc_date("event_timestamp")))
+        .agg(F.count("*").alias("n"), *(F.avg(weight * v).alias(name) for name, v in terms.items()))
+    )
+    w, x = F.col("w"), F.col("x")
+    mean = {name: F.sum(name) / F.sum(w) for name in terms}
+    spread = mean["xx"] - mean["x"] ** 2
+    scale = math.log1p(increase) / F.when(spread > 1e-12, spread)
+    leverage = F.sum(x * x) - 2 * mean["x"] * F.sum(x * w) + mean["x"] ** 2 * F.sum(w * w)
+    groups = materialize(
+        policy_years.groupBy("product_type", "brand").agg(
+            F.sum("n").alias("renewal_count"),
+            mean["y"].alias("cancellation_rate"),
+            F.expm1(mean["x"]).alias("mean_price_change"),
+            ((mean["xy"] - mean["x"] * mean["y"]) * scale).alias("effect"),
+            # The slope's variance per unit of the outcome's. A policy's year is one observation.
+            (F.greatest(leverage / F.sum(w) ** 2, spread / F.sum("n")) * scale**2).alias("noise"),
         ),
         "price-response",
     )
     # One imaginary loss and one imaginary stay keep a tiny group from claiming certainty.
     rate = (F.col("cancellation_rate") * F.col("renewal_count") + 1) / (F.col("renewal_count") + 2)
-    variance = rate * (1 - rate) / F.col("spread")
+    variance = rate * (1 - rate) * F.col("noise")
     overall, between_groups = _pool(groups.where(F.isnotnull("effect")), F.col("effect"), variance)
     own_part = between_groups / (between_groups + variance) * (F.col("effect") - overall)
     return groups.withColumns(
         {"standard_error": F.sqrt(variance), "credible_effect": overall + F.zeroifnull(own_part)}
-    ).drop("spread")
+    ).drop("noise")
 
 
-def _price_features(levels: dict[str, list[str]]) -> Column:
-    age = age_in_decades()
+def _with_features(terms: DataFrame) -> DataFrame:
     log_coverage = clamp(F.log("coverage_amount"), 0, 25)
-    no_coverage = log_coverage.isNull()
-    per_product = per_level("product_type", levels["product_type"], age, age * age, no_coverage)
-    return feature_vector(
-        [log_coverage, no_coverage, F.col("trend")],
-        [*(per_level(name, levels[name]) for name in RATING_FACTORS), per_product],
+    derived = {
+        "log_coverage": log_coverage,
+        "no_coverage": log_coverage.isNull(),
+        "product_no_coverage": F.to_json(F.struct("product_type", log_coverage.isNull())),
+        "product_age_band": F.to_json(F.struct("product_type", F.floor(2 * age_in_decades()))),
+    }
+    hasher = FeatureHasher(
+        inputCols=[*RATING_FACTORS, "trend", *derived],
+        outputCol="features",
+        numFeatures=_HASHED_FEATURES,
     )
+    return hasher.transform(terms.withColumns(derived))
 
 
 def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> DataFrame:
@@ -120,7 +133,6 @@ def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> Data
     placed = policy_timeline(lifecycle).scan(
         drop_resent_copies(lifecycle),
         earlier_price=previous(log_price),
-        priced_at=previous(F.when(log_price.isNotNull(), F.col("event_timestamp"))),
         next=following(F.struct("event_type", "event_timestamp")),
     )
     soon = days_between("event_timestamp", "next.event_timestamp") <= horizon_days
@@ -128,8 +140,7 @@ def _renewal_outcomes(events: DataFrame, until: date, horizon_days: int) -> Data
     return (
         placed.where(is_type(RENEWAL) & happened_before(until - timedelta(days=horizon_days)))
         .withColumns({"change": log_price - F.col("earlier_price"), "lost": lost})
-        .where(F.abs("change") <= _LARGEST_PRICE_STEP)
-        .where(days_between("priced_at", "event_timestamp") >= _SHORTEST_TERM_DAYS)
+        .where(F.isnotnull("change"))
     )
 
 

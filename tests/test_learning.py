@@ -131,6 +131,55 @@ def test_a_flood_of_copies_is_not_forecast_to_come_again(spark):
     assert [day.forecast_count for day in days] == pytest.approx([1] * 14, abs=0.2)
 
 
+def test_a_yearly_peak_day_is_forecast_for_its_own_product(spark):
+    made = [event(kind="renewal", at=str(CUTOFF - timedelta(days=days))) for days in range(1, 1100)]
+    bulk = partial(event, kind="renewal", policy_type=product("fleet"))
+    made += [bulk(at=f"{year}-07-03") for year in (2021, 2022, 2023)] * 200
+    days = rows(forecast_renewals(clean_frame(spark, made), CUTOFF, 4))
+    assert [day[-1] for day in days] == pytest.approx([1, 0, 1, 0, 1, 200, 1, 0], abs=1)
+
+
+def test_each_of_a_hundred_frequent_regions_has_its_own_price_and_risk(spark):
+    made = []
+    for number in range(3000):
+        region = number % 100
+        policy = partial(event, f"P{number}", region=f"R{region}", premium_amount=str(100 + region))
+        made.append(policy("purchase", "2023-01-01"))
+        if region % 2 and number < 2000:
+            made += [policy(kind, "2024-01-01") for kind in ("claim", "cancellation", "renewal")]
+        if number < 100:
+            made.append(policy("renewal", "2024-08-01"))
+    events = clean_frame(spark, made)
+    prices = rows(premiums.impute_premiums(events, CUTOFF), "premium_amount", "predicted_premium")
+    assert [predicted for _, predicted in prices] == pytest.approx(range(100, 200), rel=0.03)
+    for model in (policy_risk.cancellation_risk, policy_risk.expected_claims):
+        scores = {policy: score for policy, _, score in model(events, CUTOFF).collect()}
+        calm, risky = ([scores[f"P{n}"] for n in range(first, 3000, 2)] for first in (2900, 2901))
+        assert min(risky) > 3 * max(calm)
+
+
+def test_a_policy_with_fifty_claims_a_year_is_expected_to_go_on(spark):
+    made = [event(f"P{number}", "purchase", "2022-01-01") for number in range(200)]
+    made += [event(f"P{number}", "claim", "2024-01-01") for number in range(1, 21)]
+    for year in (2023, 2024):
+        made += [event("P0", "claim", f"{year}-03-01T00:{minute:02}") for minute in range(50)]
+    expected = policy_risk.expected_claims(clean_frame(spark, made), CUTOFF)
+    found = dict(rows(expected, "policy_id", "expected_claims"))
+    assert found["P0"] == pytest.approx(50, rel=0.1) and found["P99"] == pytest.approx(0.1, rel=0.2)
+
+
+def test_a_tripled_premium_and_a_short_term_count_but_a_keying_error_tilts_nothing(spark):
+    renewals = [(100, False)] * 40 + [(300, True)] * 40 + [(10_000, False)]
+    made = []
+    for number, (price, lost) in enumerate(renewals):
+        made.append(event(f"P{number}", "purchase", "2022-12-30", premium_amount="100"))
+        made.append(event(f"P{number}", "renewal", "2023-01-01", premium_amount=str(price)))
+        made += [event(f"P{number}", "cancellation", "2023-02-01")] * lost
+    (group,) = premiums.price_sensitivity(clean_frame(spark, made), CUTOFF).collect()
+    assert group.renewal_count == 81
+    assert group.effect == pytest.approx(math.log(1.1) / math.log(3), rel=0.06)
+
+
 def test_price_sensitivity_finds_a_planted_effect(spark):
     draw = random.Random(0)
     planted = {"auto": 0.2, "home": 0.0}
@@ -145,7 +194,7 @@ def test_price_sensitivity_finds_a_planted_effect(spark):
     fleet = [(f"2023-01-{day:02}", str(100 + day)) for day in range(1, 29)]
     made += [event("fleet", "renewal", day, premium_amount=price) for day, price in fleet]
     found = premiums.price_sensitivity(clean_frame(spark, made), CUTOFF).collect()
-    assert sum(group.renewal_count for group in found) == 4000
+    assert sum(group.renewal_count for group in found) == 4000 + 27
     for group in found:
         assert group.standard_error < 0.02
         assert group.credible_effect == pytest.approx(planted[group.product_type], abs=0.04)
