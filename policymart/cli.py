@@ -3,14 +3,16 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policymart import storage
 from policymart.jobs import named_jobs
 from policymart.model import reports
-from policymart.plans import refresh
+from policymart.plans import audit, refresh
 from policymart.plans.merge import merge_delivery
+from policymart.plans.purge import purge_cancelled
 from policymart.plans.replay import replay_quarantine
 from policymart.quality.integrity import STRUCTURAL_CHECKS, check_warehouse
 from policymart.schemas import EVENT_FIXES
@@ -41,6 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild the warehouse from a folder of JSON Lines files."""
     summary = refresh.full_refresh(spark, options.input_dir, options.output_dir, options.run_id)
+    warehouse = Warehouse(spark, options.output_dir)
+    audit.log_run(warehouse, summary.run_id, warehouse.snapshot(summary.run_id))
     for name, value in vars(summary).items():
         print(f"{name}: {value}")
     return _reports(spark, options) if options.reports else 0
@@ -64,8 +68,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge a folder of new or redelivered files into the warehouse."""
     warehouse = _open_warehouse(spark, options)
-    delivery = refresh.stage_folder(warehouse, options.input_dir, f"delivery-{options.delivery_id}")
-    merge_delivery(warehouse, delivery, options.delivery_id)
+    run_id = f"delivery-{options.delivery_id}"
+    delivery = refresh.stage_folder(warehouse, options.input_dir, run_id)
+    merge = merge_delivery(warehouse, delivery, options.delivery_id)
+    audit.log_run(warehouse, run_id, delivery, merge.removed_count())
     _print_table("stored rows", warehouse.row_counts())
     return 0
 
@@ -78,6 +84,21 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _purge(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Erase long-cancelled policies, and customers left without any, from all stored tables."""
+    warehouse = _open_warehouse(spark, options)
+    purge_cancelled(warehouse, options.before, options.purge_id)
+    _print_table("stored rows", warehouse.row_counts())
+    return 0
+
+
+def _log(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show what the last refresh and each merge since then read, removed and left stored."""
+    runs = audit.read_log(_open_warehouse(spark, options))
+    _print_table("runs", runs.orderBy("last_event_sk", "run_id"))
+    return 0
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Check the stored warehouse. The status is 1 if its keys or counts are broken."""
     outcomes = check_warehouse(_open_warehouse(spark, options)).collect()
@@ -148,6 +169,11 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--fixes", required=True, help="Parquet table of corrections")
     replay.add_argument("--replay-id", required=True, help="give the same id to resume")
 
+    purge = add("purge", _purge)
+    purge.add_argument("--before", type=date.fromisoformat, required=True, help="a UTC day")
+    purge.add_argument("--purge-id", required=True, help="give the same id to resume")
+
+    add("log", _log)
     add("sql", _sql).add_argument("query")
     add("check", _check)
     ingest = add("ingest", _ingest, reads_folder=True)

@@ -4,6 +4,7 @@
 accept a text only if the whole of it is one object.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -13,6 +14,15 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 _DOUBLE_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 _SINGLE_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _NON_FINITE_VALUE = r"(?:NaN|-?Infinity)(?!\s*+:)"
+# The parser refuses a number of over 1,000 characters, which has a run of at least 300 digits.
+_LONG_DIGITS = 300
+_LONG_NUMBER = (
+    rf"(?<![\w.+-])(?=[\d.eE+-]{{{_LONG_DIGITS}}})"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*+:)"
+)
+
+# Names for the envelope in `parse_object`. They are random so that no text can supply them.
+_ITEMS, _END, _ERROR = (f"{role}_{secrets.token_hex(8)}" for role in ("items", "end", "error"))
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,20 +43,21 @@ def parse_object(text: Column, keys: Sequence[str] = (), single_quotes: bool = F
     the second of two items only if the parser consumed the whole text as a single value.
     """
     fields = [StructField(key, StringType()) for key in keys]
-    item = StructType([*fields, StructField("_end_of_text", BooleanType())])
-    envelope = StructType().add("items", ArrayType(item)).add("error", StringType())
+    item = StructType([*fields, StructField(_END, BooleanType())])
+    envelope = StructType().add(_ITEMS, ArrayType(item)).add(_ERROR, StringType())
     options = {
         "allowSingleQuotes": str(single_quotes).lower(),
         "allowNonNumericNumbers": "false",
-        "columnNameOfCorruptRecord": "error",
+        "columnNameOfCorruptRecord": _ERROR,
     }
 
     def only_item(parsed: Column) -> Column:
-        items = parsed["items"]
-        whole = (F.size(items) == 2) & F.get(items, 1)["_end_of_text"] & parsed["error"].isNull()
+        items = parsed[_ITEMS]
+        whole = (F.size(items) == 2) & F.get(items, 1)[_END] & parsed[_ERROR].isNull()
         return F.when(whole, F.get(items, 0))
 
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"_end_of_text":true}]}'))
+    opening, closing = F.lit(f'{{"{_ITEMS}":['), F.lit(f',{{"{_END}":true}}]}}')
+    wrapped = F.concat(opening, bind(text, _quote_long_numbers), closing)
     return bind(F.from_json(wrapped, envelope, options), only_item)
 
 
@@ -73,7 +84,8 @@ def value_kinds(record: Column) -> Column:
     """
     # Every value comes out of the parser as text, so strings get a prefix that tells them apart.
     marked = F.regexp_replace(record, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')
-    entries = F.map_entries(F.from_json(_quote_non_finite(marked), "map<string,string>"))
+    quoted = bind(_quote_non_finite(marked), _quote_long_numbers)
+    entries = F.map_entries(F.from_json(quoted, "map<string,string>"))
 
     def last_of_each_key(latest_first: Column) -> Column:
         keys = latest_first["key"]
@@ -97,3 +109,8 @@ def value_kinds(record: Column) -> Column:
 def _quote_non_finite(text: Column) -> Column:
     suspect = text.contains("NaN") | text.contains("Infinity")
     return F.when(suspect, replace_unquoted(text, _NON_FINITE_VALUE, '"$2"')).otherwise(text)
+
+
+def _quote_long_numbers(text: Column) -> Column:
+    suspect = (F.octet_length(text) > 1000) & text.rlike(rf"(?<!\d)\d{{{_LONG_DIGITS}}}")
+    return F.when(suspect, replace_unquoted(text, _LONG_NUMBER, '"$2"')).otherwise(text)

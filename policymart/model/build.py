@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.events import INPUT_ORDER
 from policymart.model.marts import renewals_daily, status_mart
-from policymart.model.star import DIMENSIONS, build_fact, key_crosswalk, number_events
+from policymart.model.star import DIMENSIONS, build_fact, event_numbering, key_crosswalk
 from policymart.operators.frames import union_all
 from policymart.operators.joins import lookup
 from policymart.schemas import (
@@ -75,6 +75,7 @@ def build_model(raw: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, Data
     events = materialize(model_columns(clean), "clean-events")
     writes = {n: partial(materialize, table, n) for n, table in build_dimensions(events).items()}
     dimensions = run_together(raw.sparkSession, writes)
-    fact = materialize(build_fact(number_events(events), dimensions), FACT)
+    fact = materialize(build_fact(events, event_numbering(events), dimensions), FACT)
     marts = {STATUS_MART: status_mart(fact), RENEWALS_MART: renewals_daily(events)}
-    return {CLEAN: events, QUARANTINE: quarantine, **dimensions, FACT: fact, **marts}
+    star = {**dimensions, FACT: fact.drop("source_pos")}
+    return {CLEAN: events, QUARANTINE: quarantine, **star, **marts}

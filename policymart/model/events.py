@@ -63,14 +63,12 @@ def status_after(event_type: str) -> Column:
     )
 
 
-def deciding_events(
-    events: DataFrame, keep: Sequence[str] = (), order: Sequence[str] = EVENT_ORDER
-) -> DataFrame:
-    """Each policy's last lifecycle event: its ``order`` columns, its type and those in ``keep``."""
+def deciding_events(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each policy's last lifecycle event: its `EVENT_ORDER`, its type and its ``keep`` columns."""
     return (
         events.where(is_lifecycle())
         .groupBy("policy_id")
-        .agg(F.max(F.struct(*order, "event_type", *keep)).alias("last"))
+        .agg(F.max(F.struct(*EVENT_ORDER, "event_type", *keep)).alias("last"))
         .select("policy_id", "last.*")
     )
 

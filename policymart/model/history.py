@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.model.events import POLICY_ATTRIBUTES, policy_timeline
+from policymart.model.events import EVENT_ORDER, POLICY_ATTRIBUTES, policy_timeline
 from policymart.operators.ordering import count_before, following, previous
 
 
@@ -15,7 +15,7 @@ def policy_versions(events: DataFrame) -> DataFrame:
     """
     timeline = policy_timeline(events)
     carried = timeline.scan(
-        events,
+        timeline.stored(events.select("policy_id", *EVENT_ORDER, *POLICY_ATTRIBUTES)),
         next_at=following("event_timestamp"),
         **{f"earlier_{name}": previous(name) for name in POLICY_ATTRIBUTES},
     )

@@ -4,25 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from policymart.model.events import EVENT_ORDER, RENEWAL, deciding_events, is_type, status_after
+from policymart.model.events import RENEWAL, deciding_events, is_type, status_after
 from policymart.operators.quantiles import exact_quantiles
 from policymart.schemas import STATUS_MART, TABLE_SCHEMAS
 
 DAILY_GROUP = ("event_date", "product_type")
 
-# The fact has no line numbers, but event_sk follows them within each file, even after a merge.
-_FACT_EVENT_ORDER = ("event_timestamp", "source_file", "event_sk")
 
-
-def policy_status(
-    events: DataFrame, keep: Sequence[str] = ("customer_id",), order: Sequence[str] = EVENT_ORDER
-) -> DataFrame:
+def policy_status(events: DataFrame, keep: Sequence[str] = ("customer_id",)) -> DataFrame:
     """The status of every policy with a lifecycle event, and the deciding event's ``keep`` columns.
 
     This is a plain aggregate, so it also runs on a stream.
     """
     return (
-        deciding_events(events, keep, order)
+        deciding_events(events, keep)
         .withColumn("status", status_after("event_type"))
         .withColumnsRenamed({"event_timestamp": "last_event_at", "event_type": "last_event_type"})
     )
@@ -36,6 +31,6 @@ def renewals_daily(events: DataFrame, by: Sequence[str] = DAILY_GROUP) -> DataFr
 
 
 def status_mart(fact: DataFrame) -> DataFrame:
-    """The status mart of a fact table."""
-    status = policy_status(fact, ["policy_sk", "customer_sk"], _FACT_EVENT_ORDER)
+    """The status mart of fact rows that have their ``source_pos``."""
+    status = policy_status(fact, ["policy_sk", "customer_sk"])
     return status.select(*TABLE_SCHEMAS[STATUS_MART].names)

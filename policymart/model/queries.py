@@ -9,7 +9,9 @@ from policymart.functions.dates import in_year
 from policymart.functions.policy_type import is_strict_json
 from policymart.model import build, cleaning, marts, reports, star
 from policymart.model.events import (
+    EVENT_ORDER,
     INPUT_ORDER,
+    POLICY_ATTRIBUTES,
     RENEWAL,
     deciding_events,
     is_lifecycle,
@@ -227,12 +229,12 @@ def dim_policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions in one table, each with its own dimension's columns."""
-    return union_labelled(build.build_dimensions(staged_events(spark, data_dir)), "dimension")
+    return union_labelled(build.build_dimensions(_member_values(spark, data_dir)), "dimension")
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The natural and the surrogate key of every member of every dimension."""
-    return star.key_listing(build.build_keys(staged_events(spark, data_dir)), "surrogate_key")
+    return star.key_listing(build.build_keys(_member_values(spark, data_dir)), "surrogate_key")
 
 
 def surrogate_key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,10 +275,10 @@ def fact_policy_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event fact, with its own key and those of all four dimensions."""
     events = materialize(build.model_columns(staged_events(spark, data_dir)), "clean-events")
     parts = {
-        "numbered": partial(star.number_events, events),
+        "numbering": partial(star.event_numbering, events),
         "dimensions": partial(build.build_keys, events),
     }
-    return star.build_fact(**run_together(spark, parts))
+    return star.build_fact(events, **run_together(spark, parts)).drop("source_pos")
 
 
 def sort_events_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,8 +295,10 @@ def sort_events_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_policy_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each policy's current status, from its latest purchase, renewal or cancellation."""
-    used = staged_events(spark, data_dir).select(*INPUT_ORDER, *cleaning.EVENT_IDENTITY)
-    events = materialize(used, "clean-events")
+    # One row per policy and customer holds all that the status and both dimensions' keys need.
+    last = F.max(F.when(is_lifecycle(), F.struct(*EVENT_ORDER, "event_type"))).alias("last")
+    holdings = staged_events(spark, data_dir).groupBy("policy_id", "customer_id").agg(last)
+    events = materialize(holdings.select("policy_id", "customer_id", "last.*"), "holdings")
     keys = build.build_keys(events, ["dim_policy", "dim_customer"])
     status = star.attach_keys(marts.policy_status(events), keys)
     return status.select(*TABLE_SCHEMAS[STATUS_MART].names)
@@ -350,6 +354,12 @@ def _with_issue(spark: SparkSession, data_dir: str, *codes: str) -> DataFrame:
     return _checked(spark, data_dir).select(*INPUT_ORDER, issue).where(F.col("issue").isin(*codes))
 
 
+def _member_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the dimensions are built from, parsed once for all four."""
+    values = staged_events(spark, data_dir).select(*INPUT_ORDER, "policy_id", *POLICY_ATTRIBUTES)
+    return materialize(values, "member-values")
+
+
 def _with_key(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     events = staged_events(spark, data_dir).select(*INPUT_ORDER, *star.DIMENSIONS[name].natural_key)
     return star.attach_keys(events, build.build_keys(events, [name]))

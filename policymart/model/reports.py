@@ -16,6 +16,8 @@ from policymart.functions.dates import in_year
 from policymart.model.events import RENEWAL, is_type
 from policymart.model.marts import policy_status, renewals_daily
 from policymart.operators.frames import union_labelled
+from policymart.operators.numbering import number_rows
+from policymart.scratch import materialize
 
 REPORT_YEAR = 2024
 REPORT_PRODUCT_TYPE = "auto"
@@ -98,14 +100,13 @@ def stack_answers(answers: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _largest_first(report: DataFrame) -> DataFrame:
-    return _numbered(report, F.desc("renewal_count"), F.asc("policy_type"))
+    """Product types are free text, so they are numbered in slices like any unbounded table."""
+    order = [-F.col("renewal_count"), "policy_type"]
+    numbered = number_rows(materialize(report, "renewals-by-type"), order, "row_no")
+    return numbered.select("row_no", *report.columns).orderBy("row_no")
 
 
 def _by_date(report: DataFrame) -> DataFrame:
-    return _numbered(report, F.asc("event_date"))
-
-
-def _numbered(report: DataFrame, *order: Column) -> DataFrame:
-    """Sort and number a finished report, which has one row per product type or per day."""
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
+    """The calendar bounds a report of one row per day, so one task can number it."""
+    row_no = F.row_number().over(Window.orderBy("event_date")).cast("long")
     return report.select(row_no.alias("row_no"), "*").orderBy("row_no")

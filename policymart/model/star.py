@@ -14,7 +14,7 @@ from policymart.functions.aggregates import first_known
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
-from policymart.operators.numbering import nulls_last, number_by_position, number_rows
+from policymart.operators.numbering import Numbering, nulls_last, number_rows, numbering_by_position
 from policymart.schemas import FACT, TABLE_SCHEMAS
 from policymart.scratch import materialize
 
@@ -51,12 +51,12 @@ class Dimension:
         """The dimension without its attributes, stored so that a lookup knows its size."""
         return materialize(replace(self, attributes=()).build(events), "member-keys")
 
-    def additions(self, events: DataFrame, stored: DataFrame) -> DataFrame:
-        """The members that ``stored`` lacks, with keys that continue from its highest."""
+    def additions(self, events: DataFrame, stored: DataFrame, after: int) -> DataFrame:
+        """The members that ``stored`` lacks, with keys that start at ``after + 1``."""
         unseen = null_safe_join(
             self.members(events), stored.select(*self.natural_key), self.natural_key, "anti"
         )
-        return self.numbered(unseen, after=highest_key(stored, self.surrogate_key))
+        return self.numbered(unseen, after)
 
     def numbered(self, members: DataFrame, after: int = 0) -> DataFrame:
         """Give ``members`` their surrogate keys, starting at ``after + 1``."""
@@ -77,9 +77,14 @@ def highest_key(table: DataFrame, key: str) -> int:
     return table.agg(F.max(key)).first()[0] or 0
 
 
-def number_events(events: DataFrame, after: int = 0) -> DataFrame:
-    """Clean events with their ``event_sk``, starting at ``after + 1``."""
-    return number_by_position(events, *INPUT_ORDER, "event_sk", after)
+def event_numbering(events: DataFrame, after: int = 0) -> Numbering:
+    """The ``event_sk`` of clean events, starting at ``after + 1``."""
+    return numbering_by_position(events, *INPUT_ORDER, "event_sk", after)
+
+
+def number_events(events: DataFrame) -> DataFrame:
+    """Clean events with their ``event_sk``."""
+    return event_numbering(events).add(events)
 
 
 def attach_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,9 +97,15 @@ def attach_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
     return keyed
 
 
-def build_fact(numbered: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact row for each of the events that `number_events` has numbered."""
-    return attach_keys(numbered, dimensions).select(*TABLE_SCHEMAS[FACT].names)
+def build_fact(
+    events: DataFrame, numbering: Numbering, dimensions: Mapping[str, DataFrame]
+) -> DataFrame:
+    """One fact row for each event, followed by its ``source_pos``.
+
+    The events are numbered last, so that a shuffle for that also clusters them for storage.
+    """
+    numbered = numbering.add(attach_keys(events, dimensions))
+    return numbered.select(*TABLE_SCHEMAS[FACT].names, "source_pos")
 
 
 def key_listing(dimensions: Mapping[str, DataFrame], key_name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.operators.joins import lookup
-from policymart.scratch import materialize
+from policymart.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "links",
     )
     while True:
-        links = materialize(_large_star(links), "links")
-        links = materialize(_small_star(links), "links")
+        links = supersede(links, _large_star(links), "links")
+        links = supersede(links, _small_star(links), "links")
         if links.where("moved").isEmpty():
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
@@ -41,7 +41,8 @@ def find_roots(parents: DataFrame) -> DataFrame:
     )
     while True:
         further = reach.select("node", "root", "depth").toDF("root", "beyond", "steps")
-        reach = materialize(
+        reach = supersede(
+            reach,
             lookup(reach, further, ["root"], row_id=["node"]).select(
                 "node",
                 F.coalesce("beyond", "root").alias("root"),

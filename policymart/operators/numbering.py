@@ -1,15 +1,26 @@
 """Numbering all rows of a table without gaps, and without sorting them in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.operators.joins import lookup
+from policymart.operators import joins
 from policymart.operators.ordering import Order, Ordering, count_before, sum_before
 from policymart.scratch import materialize
 
 
+class Numbering(NamedTuple):
+    """Numbers that were worked out for some rows, and ``add`` to those rows with any more columns.
+
+    If it ``clusters``, adding them shuffles the rows into runs of consecutive numbers.
+    """
+
+    add: Callable[[DataFrame], DataFrame]
+    clusters: bool
+
+
 def number_rows(
     rows: DataFrame, order: Order, name: str, after: int = 0, row_id: Sequence[str] = ()
 ) -> DataFrame:
@@ -18,34 +29,52 @@ def number_rows(
     ``rows`` is read three times, twice only for its ``order`` columns. Store it first if it is the
     result of a shuffle.
     """
-    counted = Ordering.of(rows, (), order, row_id).scan(rows, _earlier=count_before())
-    return counted.select(*rows.columns, (F.col("_earlier") + after + 1).alias(name))
+    return _by_sorting(rows, order, name, after, row_id).add(rows)
 
 
-def number_by_position(
+def numbering_by_position(
     rows: DataFrame, group: str, position: str, name: str, after: int = 0
-) -> DataFrame:
-    """Like `number_rows` in order of ``group`` and an integer ``position``, such as file and line.
+) -> Numbering:
+    """The numbers in order of ``group`` and an integer ``position``, such as file and line.
 
     If no position is taken twice, the rows need no sorting. Each block of 64 positions becomes a
     bit mask of those that occur. A row's number is then the count of all earlier blocks plus that
-    of the bits up to its own, and only the far fewer blocks are put in order.
+    of the bits up to its own. If the blocks are too many to broadcast, the rows are sorted instead.
     """
     block, place_in_block = [group, "_block"], f"int(`{position}` & 63)"
-    placed = rows.withColumn("_block", F.shiftright(position, 6))
+    in_block = {"_block": F.shiftright(position, 6)}
     mask = F.expr(f"bit_or(shiftleft(1L, {place_in_block}))").alias("_mask")
-    blocks = materialize(placed.groupBy(block).agg(mask, F.count("*").alias("_rows")), "blocks")
-    if not blocks.where(F.bit_count("_mask") < F.col("_rows")).isEmpty():
-        return number_rows(rows, [group, position], name, after)
+    blocks = materialize(
+        rows.withColumns(in_block).groupBy(block).agg(mask, F.count("*").alias("_rows")), "blocks"
+    )
+    crowded = blocks.where(F.bit_count("_mask") < F.col("_rows"))
+    if not (joins.fits_in(blocks, joins.BROADCAST_LIMIT_BYTES) and crowded.isEmpty()):
+        return _by_sorting(rows, [group, position], name, after, row_id=[group, position])
 
     counted = Ordering.of(blocks, (), block).scan(blocks, _earlier=sum_before("_rows"))
     offsets = materialize(counted.select(*block, "_mask", "_earlier"), "block-offsets")
-    up_to_own_bit = F.expr(f"bit_count(shiftleft(_mask, 63 - {place_in_block}))")
-    return lookup(placed, offsets, block, row_id=[group, position]).select(
-        *rows.columns, (F.col("_earlier") + up_to_own_bit + after).alias(name)
-    )
+    number = F.expr(f"_earlier + bit_count(shiftleft(_mask, 63 - {place_in_block}))") + after
+
+    def add(wide: DataFrame) -> DataFrame:
+        placed = wide.withColumns(in_block)
+        joined = joins.null_safe_join(placed, F.broadcast(offsets), block, "left")
+        return joined.select(*wide.columns, number.alias(name))
+
+    return Numbering(add, clusters=False)
 
 
 def nulls_last(*names: str) -> Order:
     """An ascending order by these columns in which null follows every value."""
     return [part for name in names for part in (F.isnull(name), F.col(name))]
+
+
+def _by_sorting(
+    rows: DataFrame, order: Order, name: str, after: int, row_id: Sequence[str]
+) -> Numbering:
+    ordering = Ordering.of(rows, (), order, row_id)
+
+    def add(wide: DataFrame) -> DataFrame:
+        counted = ordering.scan(wide, None if wide is rows else rows, _earlier=count_before())
+        return counted.select(*wide.columns, (F.col("_earlier") + after + 1).alias(name))
+
+    return Numbering(add, clusters=True)

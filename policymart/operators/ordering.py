@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from policymart.functions.aggregates import first_known, last_known
 from policymart.operators import skew
 from policymart.operators.joins import null_safe_join
+from policymart.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -110,19 +111,30 @@ class Ordering:
         """Sample ``rows`` to place the cuts. They also serve any subset or aggregate of it."""
         return cls(keys, order, skew.measure_spread(rows, keys, order, row_id))
 
-    def scan(self, rows: DataFrame, **calculations: Running) -> DataFrame:
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` if scans would compute them repeatedly, which they do for a hot key.
+
+        Select the columns that are needed first.
+        """
+        return materialize(self._with_slice(rows), "sliced") if self._spread.cuts else rows
+
+    def scan(
+        self, rows: DataFrame, summarise_from: DataFrame | None = None, **calculations: Running
+    ) -> DataFrame:
         """Add one column for each calculation.
 
         The result may carry a helper column. Passing it on to the next scan of the same ordering
-        saves that scan its shuffle.
+        saves that scan its shuffle. ``summarise_from`` is a frame of the same rows that is cheaper
+        to read, and has the columns that the order and the calculations use.
         """
         if not self._spread.cuts:
             return self._within(rows, self._keys, calculations)
 
-        sliced = rows if self._slice in rows.columns else self._with_slice(rows)
+        sliced = self._with_slice(rows)
         slice_key = [*self._keys, self._slice]
         within = self._within(sliced, slice_key, calculations)
-        across = F.broadcast(self._across(sliced, calculations))
+        summarised = sliced if summarise_from is None else self._with_slice(summarise_from)
+        across = F.broadcast(self._across(summarised, calculations))
         combined = {
             name: calculation.combine(F.col(name), F.col("_across")[name])
             for name, calculation in calculations.items()
@@ -163,6 +175,8 @@ class Ordering:
         Each step adds one bit to the count. The slice depends on nothing but the row, so a task
         that is run again after losing its executor assigns the same slices.
         """
+        if self._slice in rows.columns:
+            return rows
         cuts = self._spread.cuts
         point = skew.sort_point(self._keys, self._order)
         rows = rows.withColumns({"_point": point, self._slice: F.lit(0)})

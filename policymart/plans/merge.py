@@ -1,7 +1,7 @@
 """Merging a new delivery into a stored warehouse without rebuilding it.
 
 A file name that occurs in the delivery replaces that file whole. Existing keys never change:
-new members and events continue from the highest key in use. Only the fact segments, policies and
+new members and events continue from the highest key ever issued. Only the segments, policies and
 days that the delivery touches are worked out again.
 """
 
@@ -16,13 +16,12 @@ from policymart.model.build import model_columns
 from policymart.model.cleaning import STANDARD_RULES, Rules, split_events
 from policymart.model.mart_updates import POLICY_KEYS, FactChange
 from policymart.model.marts import DAILY_GROUP
-from policymart.model.star import DIMENSIONS, build_fact, highest_key, number_events
+from policymart.model.star import DIMENSIONS, build_fact, event_numbering
 from policymart.operators.frames import conform
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.schemas import (
     CLEAN,
     FACT,
-    MART_TABLES,
     QUARANTINE,
     RAW_EVENTS,
     RENEWALS_MART,
@@ -42,8 +41,8 @@ class Merge:
     the next delivery is merged.
     """
 
-    def __init__(self, warehouse: Warehouse, entry: JournalEntry) -> None:
-        self._warehouse = warehouse
+    def __init__(self, entry: JournalEntry) -> None:
+        self._warehouse = entry.warehouse
         self._entry = entry
 
     def prepare(self, new_rows: Mapping[str, DataFrame], files: DataFrame) -> None:
@@ -67,13 +66,16 @@ class Merge:
         """Copy the saved changes into the warehouse."""
         warehouse, entry = self._warehouse, self._entry
         writes = {name: partial(self._add_members, name) for name in filter(entry.has, DIMENSIONS)}
-        for name in filter(entry.has, SEGMENTED_SCHEMAS):
-            writes[name] = partial(self._replace_segments, name)
-        for name in filter(entry.has, MART_TABLES):
-            rows = entry.saved(name, TABLE_SCHEMAS[name])
-            writes[name] = partial(warehouse.write, name, rows, entry.run_id)
+        writes["segments"] = entry.replace_segments
+        if entry.has(RENEWALS_MART):
+            rows = entry.saved(RENEWALS_MART, TABLE_SCHEMAS[RENEWALS_MART])
+            writes[RENEWALS_MART] = partial(warehouse.write, RENEWALS_MART, rows, entry.load_id)
         run_together(warehouse.spark, writes)
 
+    def removed_count(self) -> int:
+        """How many fact rows of redelivered files the merge removed."""
+        return self._entry.saved(f"{FACT}-withdrawn").count()
+
     def status_report(self) -> DataFrame:
         """Every policy with a status before or after the merge, and what happened to it."""
         mart, customers = map(self._warehouse.read, (STATUS_MART, "dim_customer"))
@@ -118,16 +120,15 @@ class Merge:
 
         def extended(name: str) -> DataFrame:
             stored = warehouse.read(name)
-            additions = self._entry.save(name, DIMENSIONS[name].additions(events, stored))
-            return stored.unionByName(additions)
+            additions = DIMENSIONS[name].additions(events, stored, warehouse.last_key(name))
+            return stored.unionByName(self._entry.save(name, additions))
 
-        newest = warehouse.segmented(FACT).where(F.col("segment") == warehouse.last_segment(FACT))
-        last_key = highest_key(newest, "event_sk")
+        last_key = warehouse.reserve_keys(FACT)
         steps = {name: partial(extended, name) for name in DIMENSIONS}
-        steps["numbered"] = partial(number_events, events, after=last_key)
+        steps["numbering"] = partial(event_numbering, events, after=last_key)
         built = run_together(warehouse.spark, steps)
-        rows = build_fact(built["numbered"], {name: built[name] for name in DIMENSIONS})
-        return self._save_added(FACT, rows, warehouse.segment_of_event(after=last_key))
+        rows = build_fact(events, built["numbering"], {name: built[name] for name in DIMENSIONS})
+        return self._save_added(FACT, rows, warehouse.segment_of("event_sk", after=last_key))
 
     def _save_added(self, name: str, rows: DataFrame, segment: Column) -> DataFrame:
         """Save new rows. For them, ``segment`` 0 is the one after the last stored."""
@@ -136,35 +137,28 @@ class Merge:
 
     def _save_withdrawn(self, name: str, files: DataFrame) -> DataFrame:
         """Save the rows of ``files``, and apart from them the rest of the segments they lie in."""
-        stored = self._warehouse.segmented(name)
-        withdrawn = lookup(stored, files, ["source_file"], "semi")
-        # Finding the segments reads a single column. Only those segments are then read in full.
-        affected = F.col("segment").isin(_segments_of(withdrawn))
-        self._entry.save(f"{name}-kept", _other_files(stored.where(affected), files))
-        return self._entry.save(f"{name}-withdrawn", withdrawn.where(affected))
+        withdrawn = _of_files(self._warehouse.segmented(name), files)
+        affected = self._entry.save_segments(name, withdrawn, partial(_other_files, files=files))
+        return self._entry.save(f"{name}-withdrawn", _of_files(affected, files))
 
     def _prepare_status(self, change: FactChange) -> None:
-        stored = self._warehouse.read(STATUS_MART)
-        changes = self._entry.save("changes", mart_updates.status_changes(stored, change))
-        self._entry.save(STATUS_MART, mart_updates.updated_status_mart(stored, changes))
+        """Save the rows that change, and the rest of the key ranges that they lie in."""
+        warehouse, entry = self._warehouse, self._entry
+        changes = mart_updates.status_changes(warehouse.read(STATUS_MART), change)
+        changed = (
+            entry.save("changes", changes)
+            .where(F.col("change") != "unchanged")
+            .withColumn("segment", warehouse.segment_of("policy_sk"))
+        )
+        current = changed.where(F.isnotnull("status"))
+        entry.save(STATUS_MART, conform(current, SEGMENTED_SCHEMAS[STATUS_MART]))
+        others = partial(lookup, table=changed.select("policy_sk"), on=["policy_sk"], how="anti")
+        entry.save_segments(STATUS_MART, changed, keep=others)
 
     def _prepare_renewals(self, change: FactChange) -> None:
         stored = self._entry.save("previous_renewals", self._warehouse.read(RENEWALS_MART))
         self._entry.save(RENEWALS_MART, mart_updates.restated_renewals_mart(stored, change))
 
-    def _replace_segments(self, name: str) -> None:
-        added, kept, withdrawn = (
-            self._entry.saved(name + part, SEGMENTED_SCHEMAS[name])
-            for part in ("", "-kept", "-withdrawn")
-        )
-
-        def replace(segment: int) -> None:
-            rows = kept.union(added).where(F.col("segment") == segment)
-            self._warehouse.replace_segment(name, segment, rows)
-
-        segments = _segments_of(withdrawn.union(added))
-        run_together(self._warehouse.spark, {str(n): partial(replace, n) for n in segments})
-
     def _add_members(self, name: str) -> None:
         """Append the new members, except any that an interrupted attempt has already stored."""
         key = DIMENSIONS[name].surrogate_key
@@ -187,7 +181,7 @@ def merge_delivery(
     digest of its rows. Merging it again changes nothing, or finishes a merge that was interrupted.
     """
     entry = JournalEntry(warehouse, f"merge-{delivery_id or _digest(delivery)}")
-    merge = Merge(warehouse, entry)
+    merge = Merge(entry)
 
     def prepare() -> None:
         if not warehouse.has(FACT):
@@ -205,8 +199,8 @@ def _other_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(rows, files, ["source_file"], "anti")
 
 
-def _segments_of(fact_rows: DataFrame) -> list[int]:
-    return sorted(row.segment for row in fact_rows.select("segment").distinct().collect())
+def _of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup(rows, files, ["source_file"], "semi")
 
 
 def _digest(delivery: DataFrame) -> str:

@@ -8,15 +8,20 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policymart import storage
+from policymart.functions.dates import midnight
 from policymart.model import reports
 from policymart.model.cleaning import issue_text, split_events
-from policymart.model.events import RENEWAL
+from policymart.model.events import INPUT_ORDER, RENEWAL
 from policymart.operators.frames import count_rows
+from policymart.operators.joins import lookup
+from policymart.plans import audit
 from policymart.plans.current_policies import CurrentPolicies
 from policymart.plans.merge import merge_delivery
-from policymart.plans.refresh import load_extract, new_run_id, stage_extract
+from policymart.plans.purge import purge_cancelled
+from policymart.plans.refresh import STANDARD_TABLES, load_extract, new_run_id, stage_extract
 from policymart.plans.replay import replay_quarantine
 from policymart.schemas import (
     CLEAN,
@@ -28,7 +33,7 @@ from policymart.schemas import (
     RENEWALS_MART,
     STATUS_MART,
 )
-from policymart.scratch import new_folder
+from policymart.scratch import materialize, new_folder
 from policymart.sources import tables
 from policymart.sources.warehouse import Warehouse
 
@@ -169,5 +174,47 @@ def quarantine_replay(
     return outcome.withColumn("validation_issues", issue_text())
 
 
+def run_audit_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    third_run_from: date = date(2025, 8, 15),
+) -> DataFrame:
+    """Load the extract, merge the next delivery in two runs by arrival, and show the runs' log."""
+    warehouse, history = _warehouse(spark, output_dir), tables.raw_events(spark, data_dir)
+    load_extract(warehouse, history, "first")
+    audit.log_run(warehouse, "first", history)
+    delivery = tables.next_delivery(spark, data_dir)
+    run_of_file = F.when(F.min("landed_at") < midnight(third_run_from), "second").otherwise("third")
+    files = materialize(delivery.groupBy("source_file").agg(run_of_file.alias("run")), "runs")
+    for run_id in ("second", "third"):
+        own_files = files.where(F.col("run") == run_id)
+        raw = lookup(delivery, own_files, ["source_file"], "semi", row_id=INPUT_ORDER)
+        merge = merge_delivery(warehouse, raw, run_id)
+        audit.log_run(warehouse, run_id, raw, merge.removed_count())
+    return audit.read_log(warehouse)
+
+
+def retention_purge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = date(2023, 7, 1),
+) -> DataFrame:
+    """Load the extract, erase what was cancelled for good by ``cutoff``, and count what is left."""
+    warehouse, run_id = _warehouse(spark, output_dir), new_run_id()
+    raw = stage_extract(warehouse, tables.raw_events(spark, data_dir), run_id)
+    load_extract(warehouse, raw, run_id)
+
+    def counted(name: str) -> DataFrame:
+        stored = {table: warehouse.read(table) for table in STANDARD_TABLES}
+        stored["staging"] = warehouse.snapshot(run_id)
+        return count_rows(stored).toDF("table_name", name)
+
+    before = materialize(counted("rows_before"), "row-counts")
+    purge_cancelled(warehouse, cutoff, purge_id=str(cutoff))
+    return before.join(counted("rows_after"), "table_name")
+
+
 def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, output_dir or new_folder(spark, "warehouse"))

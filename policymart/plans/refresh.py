@@ -1,13 +1,15 @@
 """The full refresh: from a folder of JSON Lines files to a published warehouse.
 
-A run is identified by its id. Starting it again under the same id carries on from its staging
-snapshot and writes only the tables that it had not finished. A new id replaces every table.
+A run is identified by its id. Starting an unfinished run again carries on from its staging snapshot
+and writes only the tables that it had not finished. Starting a finished one again replaces its
+snapshot and every table if the input files have changed, and otherwise does nothing.
 """
 
+import hashlib
 import logging
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 
@@ -19,7 +21,7 @@ from policymart.model.build import model_columns, with_lineage
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events, split_checked
 from policymart.model.events import INPUT_ORDER
 from policymart.model.marts import renewals_daily, status_mart
-from policymart.model.star import DIMENSIONS, build_fact, number_events
+from policymart.model.star import DIMENSIONS, build_fact, event_numbering
 from policymart.operators.frames import spread_if_small, union_labelled
 from policymart.schemas import (
     CLEAN,
@@ -51,6 +53,15 @@ class RunSummary:
     output_dir: str
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """Which files a run's snapshot holds, the load made from it, and whether that is complete."""
+
+    input_digest: str | None = None
+    load_id: str | None = None
+    finished: bool = False
+
+
 def new_run_id() -> str:
     """Twelve random hexadecimal digits."""
     return secrets.token_hex(6)
@@ -71,8 +82,12 @@ def full_refresh(
     run_id = run_id or new_run_id()
     log.info("Run %s loads %s into %s", run_id, input_dir, output_dir)
     warehouse = Warehouse(spark, output_dir)
-    raw = stage_folder(warehouse, input_dir, run_id)
-    load_extract(warehouse, raw, run_id, rules=rules, on_stored=on_stored)
+    progress = _progress(warehouse, run_id)
+    if progress.finished or not progress.load_id:
+        stage_folder(warehouse, input_dir, run_id)
+    load_extract(warehouse, warehouse.snapshot(run_id), run_id, rules=rules, on_stored=on_stored)
+    if not (progress := _progress(warehouse, run_id)).finished:
+        _record(warehouse, run_id, replace(progress, finished=True))
     return RunSummary(**run_counts(warehouse, run_id).first().asDict(), output_dir=output_dir)
 
 
@@ -93,18 +108,25 @@ def run_counts(warehouse: Warehouse, run_id: str) -> DataFrame:
 def stage_folder(warehouse: Warehouse, input_dir: str, run_id: str) -> DataFrame:
     """Snapshot the folder's records, set its malformed lines aside, and return the snapshot.
 
+    An existing snapshot is kept as long as the files' names, sizes and times are what they were.
     Raises FileNotFoundError if no file is selected and ValueError if none holds a record.
     """
     spark = warehouse.spark
     snapshot = warehouse.staging_path("raw_events", run_id)
     corrupt = warehouse.staging_path("corrupt_lines", run_id)
-    if missing := [path for path in (snapshot, corrupt) if not storage.is_complete(spark, path)]:
-        lines = json_lines.read_lines(spark, input_dir)
+    listing = json_lines.input_listing(spark, input_dir)
+    location = storage.hadoop_path(spark, input_dir)[1].toString()
+    digest = hashlib.sha256(repr([location, *map(tuple, listing)]).encode()).hexdigest()
+    is_current = _progress(warehouse, run_id).input_digest == digest
+    if not (is_current and storage.is_complete(spark, snapshot)):
+        lines = json_lines.read_lines(spark, input_dir, [file.name for file in listing], parse=True)
         records = json_lines.records(lines)
         if records.isEmpty():
             raise ValueError(f"None of the files in {input_dir} holds a record")
+        _record(warehouse, run_id, _Progress())
         rows = {snapshot: _stamped(records), corrupt: json_lines.corrupt_lines(lines)}
-        run_together(spark, {p: partial(storage.write_table, rows[p], p) for p in missing})
+        run_together(spark, {path: partial(storage.write_table, rows[path], path) for path in rows})
+        _record(warehouse, run_id, _Progress(digest, load_id=f"{run_id}@{new_run_id()}"))
         if skipped := storage.read_table(spark, corrupt, rows[corrupt].schema).count():
             log.warning("Skipped %d malformed lines, listed in %s", skipped, corrupt)
     return warehouse.snapshot(run_id)
@@ -134,12 +156,13 @@ def load_extract(
     table that an earlier load stored is replaced too.
     """
     run_id = storage.path_safe(run_id or new_run_id())
+    load_id = _progress(warehouse, run_id).load_id or run_id
     wanted = {*tables, *filter(warehouse.has, TABLE_SCHEMAS)}
-    pending = {name for name in wanted if warehouse.loaded_by(name) != run_id}
+    pending = {name for name in wanted if warehouse.loaded_by(name) != load_id}
 
-    def store(name: str, build: Callable[[], DataFrame]) -> None:
+    def store(name: str, build: Callable[[], DataFrame], clustered: bool = False) -> None:
         if name in pending:
-            warehouse.write(name, build(), run_id)
+            warehouse.write(name, build(), load_id, clustered)
             log.info("Run %s stored %s", run_id, name)
             if on_stored:
                 on_stored(name)
@@ -159,10 +182,11 @@ def load_extract(
     }
     first_steps = {name: partial(store, name, build) for name, build in independent.items()}
     if FACT in pending:
-        first_steps["numbered"] = partial(number_events, events)
-    results = run_together(warehouse.spark, first_steps)
-    store(FACT, lambda: build_fact(results["numbered"], warehouse.dimensions()))
-    store(STATUS_MART, lambda: status_mart(warehouse.read(FACT)))
+        first_steps["numbering"] = partial(event_numbering, events)
+    if numbering := run_together(warehouse.spark, first_steps).get("numbering"):
+        fact = partial(build_fact, events, numbering, warehouse.dimensions())
+        store(FACT, fact, clustered=numbering.clusters)
+    store(STATUS_MART, lambda: status_mart(warehouse.segmented(FACT)))
     warehouse.publish()
 
 
@@ -176,5 +200,17 @@ def _slim(checked: DataFrame, for_quarantine: bool) -> DataFrame:
     return checked.select(*kept, *(F.when(rejected, F.col(name)).alias(name) for name in evidence))
 
 
+def _progress(warehouse: Warehouse, run_id: str) -> _Progress:
+    return _Progress(**storage.read_json(warehouse.spark, _progress_path(warehouse, run_id)) or {})
+
+
+def _record(warehouse: Warehouse, run_id: str, progress: _Progress) -> None:
+    storage.write_json(warehouse.spark, _progress_path(warehouse, run_id), asdict(progress))
+
+
+def _progress_path(warehouse: Warehouse, run_id: str) -> str:
+    return storage.child(warehouse.root, "staging", f"run_{storage.path_safe(run_id)}.json")
+
+
 def _stamped(records: DataFrame) -> DataFrame:
     return records.withColumn("extracted_at", F.lit(datetime.now(timezone.utc)))

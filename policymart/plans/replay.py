@@ -1,11 +1,13 @@
 """Replaying the quarantine with the corrections that data stewards have filed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events
 from policymart.model.events import INPUT_ORDER
-from policymart.operators.joins import null_safe_join
+from policymart.operators.joins import lookup, null_safe_join
 from policymart.plans.merge import Merge
 from policymart.schemas import CLEAN, EVENT_FIELDS, FACT, QUARANTINE, TYPED_FIELDS
 from policymart.sources.journal import JournalEntry
@@ -22,7 +24,7 @@ def replay_quarantine(
     one row for each row that was in the quarantine, with its values and issues after fixing.
     """
     entry = JournalEntry(warehouse, f"replay-{replay_id}")
-    merge = Merge(warehouse, entry)
+    merge = Merge(entry)
 
     def prepare() -> None:
         if not (warehouse.has(FACT) or warehouse.has(CLEAN)):
@@ -30,15 +32,13 @@ def replay_quarantine(
         outcome = entry.save("outcome", apply_fixes(warehouse.read(QUARANTINE), fixes, rules))
         released, no_files = outcome.where("recovered"), outcome.select("source_file").limit(0)
         merge.prepare({FACT: released, CLEAN: released}, no_files)
+        among_released = partial(lookup, table=released.select(*INPUT_ORDER), on=INPUT_ORDER)
+        touched = among_released(warehouse.segmented(QUARANTINE), how="semi")
+        entry.save_segments(QUARANTINE, touched, keep=partial(among_released, how="anti"))
 
-    def apply() -> None:
-        merge.apply()
-        remaining = entry.saved("outcome").where(~F.col("recovered")).select("quarantined.*")
-        warehouse.write(QUARANTINE, remaining, entry.run_id)
-
-    entry.run(prepare, apply)
+    entry.run(prepare, merge.apply)
     warehouse.publish()
-    return entry.saved("outcome").drop("quarantined", "event_date")
+    return entry.saved("outcome").drop("event_date")
 
 
 def apply_fixes(
@@ -56,7 +56,6 @@ def apply_fixes(
             for name in EVENT_FIELDS
         ),
         sum(winner.isNotNull().cast("long") for winner in fix.values()).alias("fields_fixed"),
-        F.struct(*quarantine.columns).alias("quarantined"),
     )
     return check_events(mended, rules).select(
         *INPUT_ORDER,
@@ -65,7 +64,6 @@ def apply_fixes(
         "validation_issues",
         *TYPED_FIELDS,
         "event_date",
-        "quarantined",
     )
 
 

@@ -11,19 +11,31 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from policymart import storage
 
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as read back from a `new_folder`."""
     folder = new_folder(rows.sparkSession, label)
     storage.write_table(rows, folder, mode="append")
-    return storage.read_table(rows.sparkSession, folder, rows.schema)
+    stored = storage.read_table(rows.sparkSession, folder, rows.schema)
+    _folders[stored] = folder
+    return stored
+
+
+def supersede(stored: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` the next pass of a loop, and then remove ``stored``, the pass before it."""
+    successor = materialize(rows, label)
+    file_system, folder = storage.hadoop_path(stored.sparkSession, _folders.pop(stored))
+    file_system.delete(folder, True)
+    return successor
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

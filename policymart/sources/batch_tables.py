@@ -4,10 +4,10 @@ Writing a batch again replaces it, so a job that repeats a batch after a failure
 doubles a row. Readers see only batches that were written to the end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -39,15 +39,72 @@ class AppendTable:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
         chosen = self.batch_ids() if batch_ids is None else batch_ids
-        if not chosen:
-            return conform(self.spark.range(0).drop("id"), self.schema)
-        folders = (storage.escape_glob(self._folder(batch_id)) for batch_id in chosen)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return _read_folders(self.spark, list(map(self._folder, chosen)), self.schema)
 
     def _folder(self, batch_id: int) -> str:
         return storage.child(self.path, f"{_BATCH_PREFIX}{batch_id}")
 
 
+@dataclass(frozen=True)
+class PeriodTable:
+    """A growing history that is read a few periods at a time, by the date in its ``day`` column.
+
+    Each batch adds a piece to every period that it has rows for, and then a catalogue of all
+    current pieces. A period that already has ``max_pieces`` is written whole instead. So a read
+    opens few folders, and none of another period, however many batches there have been. Replaced
+    pieces stay on storage for a retention policy to remove.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    day: str
+    period_days: int
+    max_pieces: int = 8
+
+    @property
+    def period(self) -> Column:
+        """The number of a row's period."""
+        return F.floor(F.unix_date(self.day) / self.period_days)
+
+    def append(self, rows: DataFrame, batch_id: int) -> list[int]:
+        """Store the stored ``rows`` as this batch and return their periods. Ids count from 0."""
+        pieces = self._catalogue(batch_id - 1)
+        periods = [period for (period,) in rows.select(self.period).distinct().collect()]
+        crowded = [period for period in periods if len(pieces.get(period, ())) >= self.max_pieces]
+        written = conform(rows, self.schema).union(self.read(crowded, batch_id - 1))
+        gathered = written.withColumn("period", self.period).hint("rebalance", "period")
+        folder = storage.child(self.path, f"{_BATCH_PREFIX}{batch_id}")
+        storage.write_table(gathered.sortWithinPartitions("period", self.day), folder, ["period"])
+        for period in periods:
+            earlier = [] if period in crowded else pieces.get(period, [])
+            pieces[period] = [*earlier, batch_id]
+        storage.write_json(self.spark, self._catalogue_path(batch_id), sorted(pieces.items()))
+        return periods
+
+    def read(self, periods: Iterable[int], batch_id: int) -> DataFrame:
+        """The rows of these periods as they stood after a batch."""
+        pieces = self._catalogue(batch_id)
+        folders = [
+            storage.child(self.path, f"{_BATCH_PREFIX}{piece}", f"period={period}")
+            for period in set(periods)
+            for piece in pieces.get(period, ())
+        ]
+        return _read_folders(self.spark, folders, self.schema)
+
+    def _catalogue(self, batch_id: int) -> dict[int, list[int]]:
+        """For each period, the batches that hold its pieces. The calendar bounds its size."""
+        if batch_id < 0:
+            return {}
+        listed = storage.read_json(self.spark, self._catalogue_path(batch_id))
+        if listed is None:
+            raise FileNotFoundError(f"{self.path} has no complete batch {batch_id}")
+        return dict(listed)
+
+    def _catalogue_path(self, batch_id: int) -> str:
+        return storage.child(self.path, f"{_BATCH_PREFIX}{batch_id}", "_catalogue.json")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept up to date by upserts.
@@ -115,3 +172,9 @@ class KeyedTable:
             .select(*self.key, "_latest.*")
             .select(*self.schema.names)
         )
+
+
+def _read_folders(spark: SparkSession, folders: Sequence[str], columns: StructType) -> DataFrame:
+    if not folders:
+        return conform(spark.range(0).drop("id"), columns)
+    return spark.read.schema(columns).parquet(*map(storage.escape_glob, folders))

@@ -1,14 +1,11 @@
 """An input folder of JSON Lines files, read with each line's file name and line number.
 
-The files read are those directly in the folder whose names end in ``.json``. As everywhere in
-Spark, names that start with ``.`` or ``_`` count as hidden. They are skipped with a warning.
+The files read are all those directly in the folder whose names end in ``.json``.
 """
 
-import logging
-from urllib.parse import unquote, urlsplit
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,66 +16,58 @@ from policymart.operators.joins import lookup
 from policymart.operators.numbering import number_rows
 from policymart.schemas import EVENT_FIELDS
 from policymart.scratch import materialize
-
-log = logging.getLogger(__name__)
+from policymart.sources.text_files import real_name, scan_files
 
 INPUT_SUFFIX = ".json"
 
-# Line counts take one row per split. The alternative to broadcasting them is to shuffle every
-# line, so the limit is generous: it covers a few million splits.
-_SPLITS_BROADCAST_LIMIT = 512 * 1024 * 1024
+_PARSED_COLUMNS = ("record", "line_kind")
+
+
+def input_listing(spark: SparkSession, input_dir: str) -> list[storage.ListedFile]:
+    """The files that a load reads, in reading order. There must be at least one."""
+    if listing := storage.list_files(spark, input_dir, INPUT_SUFFIX):
+        return listing
+    raise FileNotFoundError(f"No *{INPUT_SUFFIX} files directly in {input_dir}")
 
 
 def input_files(spark: SparkSession, input_dir: str) -> list[str]:
-    """The names of the files that a load reads, in reading order."""
-    return _open(spark, input_dir)[1]
+    """The names in the `input_listing`."""
+    return [file.name for file in input_listing(spark, input_dir)]
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, input_dir: str, names: Sequence[str] | None = None, parse: bool = False
+) -> DataFrame:
     """Every line as ``source_file``, ``source_pos`` (from 1), ``landed_at`` and ``line_text``.
 
-    A file counts as landed when it was last modified.
+    ``names`` narrows the files read. A file counts as landed when it was last modified. ``parse``
+    adds each line's ``record`` and ``line_kind``, for `records` and `corrupt_lines` to share.
 
-    Large files are read by many tasks, none of which knows its first line's number. A first pass
-    therefore counts the lines of every split. The lines themselves need no sorting.
+    Large files are read by many tasks, none of which knows its first line's number. The files are
+    therefore read once into a scratch table, whose splits are then counted. Nothing is sorted.
     """
-    # Both passes must divide the files alike, even if executors come or go in between.
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    scan = scan_files(spark, input_dir, input_files(spark, input_dir) if names is None else names)
+    if parse:
+        scan = _parsed(scan).withColumn("line_kind", line_kind(F.col("record")))
+    lines = materialize(scan, "lines")
     split = ["file_name", "file_block_start"]
-    scan = _open(spark, input_dir)[0].select(
-        *(f"_metadata.{name}" for name in split),
-        "_metadata.file_modification_time",
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line_text"),
-    )
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shift = (lines_so_far - F.col("last_id")).alias("shift")
     splits = materialize(
-        scan.groupBy(split)
+        lines.groupBy(split)
         .agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_id"))
-        .withColumns({"last_line": lines_so_far, "source_file": _decoded("file_name")}),
+        .select(*split, real_name().alias("source_file"), shift),
         "file-splits",
     )
-    from_end = F.col("last_id") - F.col("scan_id")
-    counted = from_end.between(0, F.col("lines") - 1)
-    line_number = F.when(counted, F.col("last_line") - from_end).otherwise(
-        F.raise_error("The input files or their splits changed after their lines were counted")
-    )
-    placed = lookup(scan, splits, split, broadcast_limit=_SPLITS_BROADCAST_LIMIT)
-    return placed.select(
+    return lookup(lines, splits, split, row_id=["scan_id"]).select(
         "source_file",
-        line_number.alias("source_pos"),
+        (F.col("scan_id") + F.col("shift")).alias("source_pos"),
         F.col("file_modification_time").alias("landed_at"),
         "line_text",
+        *(_PARSED_COLUMNS if parse else ()),
     )
 
 
-def stream_lines(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
-    """The lines of files as they land, as a stream of ``source_file`` and ``line_text``."""
-    scan = storage.file_stream(spark, files_per_batch).text(_pattern(input_dir), lineSep="\n")
-    return _unnumbered(scan.where(_has_depth(_file_depth(spark, input_dir))))
-
-
 def archived_lines(landing_lines: DataFrame) -> DataFrame:
     """The lines that a load would read from a folder that was archived as a table."""
     path = F.col("file_path")
@@ -88,37 +77,45 @@ def archived_lines(landing_lines: DataFrame) -> DataFrame:
 
 def records(lines: DataFrame) -> DataFrame:
     """One row per record: its lineage, the event fields as text and the untouched ``raw_line``."""
-    parsed = with_columns_once(lines, {"record": parse_record(F.col("line_text"), EVENT_FIELDS)})
-    return parsed.where(F.isnotnull("record")).select(
-        *lines.drop("line_text").columns,
-        *(f"record.{name}" for name in EVENT_FIELDS),
-        F.col("line_text").alias("raw_line"),
+    return (
+        _parsed(lines)
+        .where(F.isnotnull("record"))
+        .select(
+            *lines.drop("line_text", *_PARSED_COLUMNS).columns,
+            *(f"record.{name}" for name in EVENT_FIELDS),
+            F.col("line_text").alias("raw_line"),
+        )
     )
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor a record."""
-    return lines.where(line_kind() == "corrupt")
+    if "line_kind" not in lines.columns:
+        lines = with_columns_once(lines, {"line_kind": line_kind()})
+    return lines.where(F.col("line_kind") == "corrupt").drop(*_PARSED_COLUMNS)
 
 
-def line_kind() -> Column:
-    """Whether a line is ``blank``, a ``record`` or ``corrupt``. This decodes none of its values."""
+def line_kind(record: Column | None = None) -> Column:
+    """Whether a line is ``blank``, a ``record`` or ``corrupt``.
+
+    Unless its parsed ``record`` is given, the line is parsed without decoding any value.
+    """
     text = F.col("line_text")
     return (
         F.when(text.rlike(r"\A[ \t]*+\z"), "blank")
-        .when(parse_record(text).isNotNull(), "record")
+        .when(F.isnotnull(parse_record(text) if record is None else record), "record")
         .otherwise("corrupt")
     )
 
 
 def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per selected file, empty ones too, with its place and a count of each line kind."""
-    scan, names = _open(spark, input_dir)
+    names = input_files(spark, input_dir)
     listed = spark.createDataFrame(pa.table({"source_file": names}))
     kinds = {f"{kind}_count": F.col("line_kind") == kind for kind in ("blank", "corrupt", "record")}
     counts = (
-        _unnumbered(scan)
-        .withColumn("line_kind", line_kind())
+        scan_files(spark, input_dir, names)
+        .select(real_name().alias("source_file"), line_kind().alias("line_kind"))
         .unionByName(listed, allowMissingColumns=True)
         .groupBy("source_file")
         .agg(
@@ -130,44 +127,7 @@ def file_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
     return numbered.select("source_file", "file_no", "line_count", *kinds)
 
 
-def _open(spark: SparkSession, input_dir: str) -> tuple[DataFrame, list[str]]:
-    """A text scan of the selected files and their names, both from a single listing."""
-    for hidden in storage.names_matching(spark, input_dir, f"[._]*{INPUT_SUFFIX}"):
-        log.warning("Not reading the hidden file %s in %s", hidden, input_dir)
-    nothing_to_read = FileNotFoundError(f"No *{INPUT_SUFFIX} files directly in {input_dir}")
-    try:
-        scan = spark.read.text(_pattern(input_dir), lineSep="\n", recursiveFileLookup=True)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise nothing_to_read from None
-        raise
-    depth = _file_depth(spark, input_dir)
-    paths = [urlsplit(uri).path.split("/") for uri in scan.inputFiles()]
-    names = sorted(unquote(parts[-1]) for parts in paths if len(parts) - 1 == depth)
-    if not names:
-        raise nothing_to_read
-    return (scan if len(names) == len(paths) else scan.where(_has_depth(depth))), names
-
-
-def _pattern(input_dir: str) -> str:
-    return storage.child(storage.escape_glob(input_dir), f"*{INPUT_SUFFIX}")
-
-
-def _file_depth(spark: SparkSession, input_dir: str) -> int:
-    return storage.hadoop_path(spark, input_dir)[1].depth() + 1
-
-
-def _has_depth(depth: int) -> Column:
-    """Leaves out the contents of subfolders whose own names end in the suffix."""
-    uri = F.col("_metadata.file_path")
-    path = F.regexp_replace(uri, r"\A[^:/]++:(?://[^/]*+)?", "")
-    return ~uri.contains(f"{INPUT_SUFFIX}/") | (F.regexp_count(path, F.lit("/")) == depth)
-
-
-def _unnumbered(scan: DataFrame) -> DataFrame:
-    return scan.select(_decoded("_metadata.file_name"), "value").toDF("source_file", "line_text")
-
-
-def _decoded(file_name: str) -> Column:
-    """Spark percent-encodes file names but leaves ``+``, which decoding would make a space."""
-    return F.url_decode(F.replace(F.col(file_name), F.lit("+"), F.lit("%2B")))
+def _parsed(lines: DataFrame) -> DataFrame:
+    if "record" in lines.columns:
+        return lines
+    return with_columns_once(lines, {"record": parse_record(F.col("line_text"), EVENT_FIELDS)})

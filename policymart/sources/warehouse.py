@@ -2,19 +2,25 @@
 
     staging/raw_events_<run id>.parquet       the records of one run, as they were read
     staging/corrupt_lines_<run id>.parquet    the lines of that run that are not JSON objects
+    staging/run_<run id>.json                 which files that run read, and whether it finished
     warehouse/<table>.parquet                 dimensions, fact and marts
     quarantine/quarantined_events.parquet     rejected events, their reasons and original text
     clean/clean_events.parquet                clean events, if the load is asked to keep them
-    journal/                                  prepared merges and replays
+    journal/<load id>/                        prepared updates, and keys that are spent
+    audit/<load id>/                          the log of loads and merges
 
-The tables with one row per event are stored in *segments*. Every merge adds its own, so a
-redelivered file is replaced by rewriting only the segments that hold it. The fact is cut further
-into ranges of ``event_sk``, which keep each file's rows together.
+A *load id* is the id of the run that loaded the tables. If the run read a folder, an ``@`` and a
+token follow, which tell apart the loads of a run id that is used again.
+
+The large tables that updates change are stored in *segments*, and an update rewrites only those it
+touches. A segment of the fact is a range of ``event_sk``, one of the other event tables a range of
+files, and one of the status mart a range of ``policy_sk``. Merged events get new segments.
 
 For queries, the fact is also partitioned by event type and year, and within those sorted by product
 type and time. The declared columns of a table never include the added ones.
 """
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -25,10 +31,13 @@ from pyspark.sql.types import IntegerType, StructType
 
 from policymart import storage
 from policymart.operators.frames import conform, count_rows
+from policymart.operators.joins import lookup
+from policymart.operators.ordering import Ordering, sum_before
 from policymart.schemas import (
     CLEAN,
     DIMENSION_TABLES,
     FACT,
+    LONG,
     MODEL_TABLES,
     QUARANTINE,
     RENEWALS_MART,
@@ -36,10 +45,17 @@ from policymart.schemas import (
     TABLE_SCHEMAS,
     schema,
 )
+from policymart.scratch import materialize, scratch_scope
+
+# The markers of a journal entry.
+PREPARED = "_PREPARED"
+APPLIED = "_APPLIED"
 
+# The fact keeps line numbers because they break ties, and after a replay event_sk no longer does.
+_ROW_SCHEMAS = {**TABLE_SCHEMAS, FACT: StructType([*TABLE_SCHEMAS[FACT], *schema(source_pos=LONG)])}
 SEGMENTED_SCHEMAS = {
-    name: StructType([*TABLE_SCHEMAS[name], *schema(segment=IntegerType())])
-    for name in (FACT, CLEAN, QUARANTINE)
+    name: StructType([*_ROW_SCHEMAS[name], *schema(segment=IntegerType())])
+    for name in (FACT, CLEAN, QUARANTINE, STATUS_MART)
 }
 
 _STORED_SCHEMAS = {
@@ -51,7 +67,7 @@ _PARTITION_COLUMNS = {
     FACT: ("segment", "event_type", "event_year"),
     CLEAN: ("segment",),
     QUARANTINE: ("segment",),
-    STATUS_MART: ("status",),
+    STATUS_MART: ("segment", "status"),
 }
 _FOLDERS = {QUARANTINE: "quarantine", CLEAN: "clean"}
 _ANY_DATA = "[^._]*"
@@ -60,11 +76,15 @@ _RUN_MARKER = "_RUN_"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The stored tables below ``root``. Opening one reads nothing."""
+    """The stored tables below ``root``. Opening one reads nothing.
+
+    No table can be read while an update other than ``own_update`` is only partly applied.
+    """
 
     spark: SparkSession
     root: str
     first_segment_rows: int = 100_000
+    own_update: str | None = None
 
     def path(self, name: str) -> str:
         """Where a table is stored."""
@@ -74,6 +94,16 @@ class Warehouse:
         """Where a run keeps one of its staging tables."""
         return storage.child(self.root, "staging", f"{name}_{storage.path_safe(run_id)}.parquet")
 
+    def journal_path(self, *load_id: str) -> str:
+        """Where the updates of a load, or of all loads, are prepared."""
+        return storage.child(self.root, "journal", *load_id)
+
+    def staged_runs(self) -> list[str]:
+        """The ids of the runs that have a snapshot."""
+        staging = storage.child(self.root, "staging")
+        tables = storage.subfolders_with(self.spark, staging, storage.SUCCESS_MARKER)
+        return [found[1] for name in tables if (found := re.match(r"raw_events_(.*)\.", name))]
+
     def snapshot(self, run_id: str) -> DataFrame:
         """The raw events that a run staged."""
         return storage.read_table(self.spark, self.staging_path("raw_events", run_id))
@@ -83,27 +113,71 @@ class Warehouse:
         return storage.is_complete(self.spark, self.path(name))
 
     def loaded_by(self, name: str) -> str | None:
-        """The id of the run that loaded a table, or None if no run finished it."""
+        """The id of the load that wrote a table, or None if no load finished it."""
         markers = storage.names_matching(self.spark, self.path(name), f"{_RUN_MARKER}*")
         return markers[0].removeprefix(_RUN_MARKER) if markers and self.has(name) else None
 
-    def current_run(self) -> str:
-        """The id of the run that loaded all stored tables. A mix of runs is refused."""
-        runs = {self.loaded_by(name) for name in TABLE_SCHEMAS} - {None}
-        if not runs:
+    def current_load(self) -> str:
+        """The id of the load that wrote all stored tables. A mix of loads is refused."""
+        loads = {self.loaded_by(name) for name in TABLE_SCHEMAS} - {None}
+        if not loads:
             raise FileNotFoundError(f"No loaded warehouse in {self.root}")
-        if len(runs) > 1:
-            raise RuntimeError(f"A load stopped halfway: {self.root} mixes the runs {sorted(runs)}")
-        return runs.pop()
-
-    def write(self, name: str, rows: DataFrame, run_id: str) -> None:
-        """Replace a table as a whole, and then record which run it belongs to."""
-        path, rows = self.path(name), conform(rows, TABLE_SCHEMAS[name])
-        storage.write_table(self._arranged(name, rows), path, _PARTITION_COLUMNS.get(name, ()))
+        if len(loads) > 1:
+            raise RuntimeError(f"A load stopped halfway: {self.root} mixes {sorted(loads)}")
+        return loads.pop()
+
+    def current_run(self) -> str:
+        """The id of the run that made the `current_load`."""
+        return self.current_load().partition("@")[0]
+
+    def require_settled(self) -> None:
+        """Refuse a warehouse in which an update has been prepared but not applied to its end."""
+        if not storage.exists(self.spark, self.journal_path()):
+            return
+        prepared, applied = (
+            storage.folders_holding(self.spark, self.journal_path(), f"*/*/{marker}")
+            for marker in (PREPARED, APPLIED)
+        )
+        for entry in set(prepared).difference(applied):
+            *_, load_id, update = entry.split("/")
+            # Once another load has begun to replace the tables, the update no longer matters.
+            loads = {self.loaded_by(name) for name in TABLE_SCHEMAS} - {None}
+            if update != self.own_update and loads == {load_id}:
+                raise RuntimeError(f"Run {update} again first: it stopped halfway")
+
+    def last_key(self, name: str) -> int:
+        """The highest surrogate key ever issued for the fact or a dimension, 0 if there is none."""
+        if name == FACT:
+            rows = self.segmented(FACT).where(F.col("segment") == self.last_segment(FACT))
+        else:
+            rows = self.read(name)
+        key = next(column for column in rows.columns if column.endswith("_sk"))
+        journal = self.journal_path(self.loaded_by(name))
+        markers = storage.names_matching(self.spark, journal, f"_SPENT_{name}_*")
+        spent = (int(marker.rpartition("_")[2]) for marker in markers)
+        return max([rows.agg(F.max(key)).first()[0] or 0, *spent])
+
+    def reserve_keys(self, name: str) -> int:
+        """Record and return a table's `last_key`, so that it outlasts the removal of its row."""
+        last = self.last_key(name)
+        journal = self.journal_path(self.loaded_by(name))
+        storage.touch(self.spark, storage.child(journal, f"_SPENT_{name}_{last}"))
+        return last
+
+    @scratch_scope()
+    def write(self, name: str, rows: DataFrame, load_id: str, clustered: bool = False) -> None:
+        """Replace a table as a whole, and then record which load it belongs to.
+
+        Fact rows that are already ``clustered`` in runs of ``event_sk`` are not shuffled again.
+        """
+        path, marker = self.path(name), "@".join(map(storage.path_safe, load_id.split("@")))
+        segmented = self._with_segment(name, conform(rows, _ROW_SCHEMAS[name]))
+        arranged = self._arranged(name, segmented, clustered)
+        storage.write_table(arranged, path, _PARTITION_COLUMNS.get(name, ()))
         if name in _PARTITION_COLUMNS and not storage.names_matching(self.spark, path, _ANY_DATA):
             # Without rows there are no partitions, and so no file that tells others the schema.
-            storage.write_table(rows.limit(0), path, mode="append")
-        storage.touch(self.spark, storage.child(path, _RUN_MARKER + storage.path_safe(run_id)))
+            storage.write_table(conform(rows, TABLE_SCHEMAS[name]).limit(0), path, mode="append")
+        storage.touch(self.spark, storage.child(path, _RUN_MARKER + marker))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an unpartitioned table."""
@@ -137,16 +211,16 @@ class Warehouse:
         )
 
     def segmented(self, name: str) -> DataFrame:
-        """A table of events with the ``segment`` in which each row is stored."""
+        """A segmented table with the ``segment`` in which each row is stored."""
         return self._stored(name).select(*SEGMENTED_SCHEMAS[name].names)
 
-    def segment_of_event(self, after: int = 0) -> Column:
-        """The segment, counted from 0, for fact rows whose ``event_sk`` starts at ``after + 1``.
+    def segment_of(self, number: str, after: int = 0) -> Column:
+        """The segment, counted from 0, for rows whose ``number`` starts at ``after + 1``.
 
         Each segment is larger than the one before, so that both their number and their size grow
         with the square root of the rows. 400 billion rows make 2,000 segments.
         """
-        return F.sqrt((F.col("event_sk") - after - 1) / self.first_segment_rows).cast("int")
+        return F.sqrt((F.col(number) - after - 1) / self.first_segment_rows).cast("int")
 
     def last_segment(self, name: str) -> int:
         """The highest segment that holds rows, 0 for an empty table."""
@@ -156,7 +230,7 @@ class Warehouse:
 
     def replace_segment(self, name: str, segment: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one segment."""
-        arranged = self._arranged(name, conform(rows, TABLE_SCHEMAS[name])).drop("segment")
+        arranged = self._arranged(name, conform(rows, SEGMENTED_SCHEMAS[name])).drop("segment")
         folder = storage.child(self.path(name), f"segment={segment}")
         storage.write_table(arranged, folder, _PARTITION_COLUMNS[name][1:])
 
@@ -173,20 +247,30 @@ class Warehouse:
         return count_rows({name: self.read(name) for name in names})
 
     def _stored(self, name: str) -> DataFrame:
+        self.require_settled()
         return storage.read_table(self.spark, self.path(name), _STORED_SCHEMAS[name])
 
-    def _arranged(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add partition columns and cluster the rows. Rebalancing splits oversized clusters."""
+    def _with_segment(self, name: str, rows: DataFrame) -> DataFrame:
+        if name in (FACT, STATUS_MART):
+            return rows.withColumn("segment", self.segment_of(rows.columns[0]))
+        if name not in SEGMENTED_SCHEMAS:
+            return rows
+        sizes = materialize(rows.groupBy("source_file").count(), "file-sizes")
+        placed = Ordering.of(sizes, (), ["source_file"]).scan(sizes, earlier=sum_before("count"))
+        ranges = placed.select("source_file", self.segment_of("earlier", after=-1).alias("segment"))
+        row_id = ["source_file", "source_pos"]
+        return lookup(rows, materialize(ranges, "file-ranges"), ["source_file"], row_id=row_id)
+
+    def _arranged(self, name: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Cluster and sort the rows for their partitions. Rebalancing splits oversized clusters."""
+        partition = _PARTITION_COLUMNS.get(name, ())
         if name == FACT:
-            partition = _PARTITION_COLUMNS[FACT]
-            added = {"segment": self.segment_of_event(), "event_year": F.year("event_date")}
-            clustered = rows.withColumns(added).hint("rebalance", *partition)
-            return clustered.sortWithinPartitions(*partition, "product_type", "event_timestamp")
+            dated = rows.withColumn("event_year", F.year("event_date"))
+            gathered = dated if clustered else dated.hint("rebalance", *partition)
+            return gathered.sortWithinPartitions(*partition, "product_type", "event_timestamp")
         if name == STATUS_MART:
-            return rows.sortWithinPartitions("status", "policy_sk")
+            return rows.hint("rebalance", *partition).sortWithinPartitions(*partition, "policy_sk")
         if name == RENEWALS_MART:
             by_year = rows.withColumn("year", F.year("event_date")).hint("rebalance", "year")
             return by_year.drop("year").sortWithinPartitions("event_date", "product_type")
-        if name in SEGMENTED_SCHEMAS:
-            return rows.withColumn("segment", F.lit(0))
         return rows

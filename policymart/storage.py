@@ -1,7 +1,9 @@
 """Folders and Parquet tables addressed by Hadoop path, so that HDFS and object stores work too."""
 
+import json
 import re
 from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,14 @@ from pyspark.sql.types import StructType
 SUCCESS_MARKER = "_SUCCESS"
 
 
+class ListedFile(NamedTuple):
+    """A file's name, its size in bytes, and the millisecond at which it was last modified."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def child(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``."""
     return "/".join([folder.rstrip("/"), *names])
@@ -53,6 +63,47 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Store a small value in a file of its own."""
+    write_bytes(spark, path, json.dumps(value).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` the whole of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value that `write_json` stored, or None if it never ran to its end."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
+
+
+def list_files(spark: SparkSession, folder: str, suffix: str) -> list[ListedFile]:
+    """The files directly in ``folder`` whose names end in ``suffix``, by name. None is hidden."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.isDirectory(location) else []
+    named = ((entry.getPath().getName(), entry) for entry in entries)
+    return sorted(
+        ListedFile(name, entry.getLen(), entry.getModificationTime())
+        for name, entry in named
+        if name.endswith(suffix) and entry.isFile()
+    )
+
+
 def names_matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The names directly in ``folder`` that match ``glob``."""
     return sorted(path.getName() for path in _matches(spark, folder, glob))
@@ -63,6 +114,11 @@ def subfolders_with(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return sorted({path.getParent().getName() for path in _matches(spark, folder, f"*/{glob}")})
 
 
+def folders_holding(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The paths of the folders that directly hold what matches ``glob`` below ``folder``."""
+    return sorted({path.getParent().toString() for path in _matches(spark, folder, glob)})
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the last write of the table at ``path`` ran to its end."""
     return exists(spark, child(path, SUCCESS_MARKER))

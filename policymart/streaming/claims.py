@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from policymart import storage
 from policymart.analytics.claims import claim_days, early_claims, join_claim_runs
+from policymart.functions.dates import utc_date
 from policymart.model.events import CLAIM, EVENT_ORDER, INPUT_ORDER, PURCHASE, is_type
-from policymart.operators.frames import on_days_of
 from policymart.operators.joins import lookup
-from policymart.schemas import INSTANT, LONG, TEXT, schema
+from policymart.schemas import DATE, INSTANT, LONG, TEXT, schema
 from policymart.scratch import materialize
-from policymart.sources.batch_tables import AppendTable, KeyedTable
+from policymart.sources.batch_tables import KeyedTable, PeriodTable
 from policymart.streaming.job import StreamJob
 
 _EARLY_CLAIMS = schema(
@@ -34,21 +35,16 @@ def flag_early_claims(events: DataFrame, folder: str, within_days: int = 30) ->
     which its policies have new events.
     """
     spark = events.sparkSession
-    period_days = within_days + 1
-    period = F.date_sub("event_date", F.pmod(F.unix_date("event_date"), F.lit(period_days)))
     relevant = events.where(is_type(PURCHASE, CLAIM)).select(
-        "policy_id", "customer_id", "event_type", *EVENT_ORDER, period.alias("period")
+        "policy_id", "customer_id", "event_type", *EVENT_ORDER, "event_date"
     )
-    history = AppendTable(spark, storage.child(folder, "purchases_and_claims"), relevant.schema)
+    path = storage.child(folder, "purchases_and_claims")
+    history = PeriodTable(spark, path, relevant.schema, "event_date", period_days=within_days + 1)
     flagged = KeyedTable(spark, storage.child(folder, "early_claims"), _EARLY_CLAIMS, INPUT_ORDER)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        history.append(batch.sortWithinPartitions("period"), batch_id)
-        neighbours = F.array(*(F.date_add("period", step * period_days) for step in (-1, 0, 1)))
-        around = history.read([batch_id]).select("policy_id", F.explode(neighbours).alias("period"))
-        scope = materialize(around.distinct(), "touched-periods")
-        periods = history.read().where(on_days_of(scope, "period"))
-        nearby = lookup(periods, scope, scope.columns, "semi", row_id=INPUT_ORDER)
+        new = materialize(batch, "purchases-and-claims")
+        nearby = _add_and_recall(history, new, batch_id).unionByName(new)
         flagged.upsert(early_claims(nearby, within_days), batch_id)
 
     return StreamJob(relevant, write_batch, flagged.read, folder)
@@ -59,18 +55,41 @@ def claim_bursts(
 ) -> StreamJob:
     """Find runs of ``min_claims`` or more claims on a policy that are at most ``gap_days`` apart.
 
-    Shorter runs are stored too, since a late claim can extend a run or join two.
+    A late claim can extend a burst, join two, or make one of a shorter run. Such a run spans less
+    than a period of the stored history, so a batch reads only the periods in and next to which it
+    has claims, and the bursts of its own policies. It writes only the bursts that change.
     """
-    path = storage.child(folder, "claim_runs")
-    runs = KeyedTable(events.sparkSession, path, _CLAIM_RUNS, ("policy_id", "first_claim_at"))
+    spark, key = events.sparkSession, ("policy_id", "first_claim_at")
+    history = PeriodTable(
+        spark,
+        storage.child(folder, "claim_days"),
+        StructType([*_CLAIM_RUNS, *schema(day=DATE)]),
+        "day",
+        period_days=max((min_claims - 1) * gap_days + 1, 28),
+    )
+    bursts = KeyedTable(spark, storage.child(folder, "claim_bursts"), _CLAIM_RUNS, key)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(claim_days(batch), "claim-days")
-        known = runs.read(before=batch_id, among=new.select("policy_id"))
-        runs.upsert(join_claim_runs(known.unionByName(new), gap_days), batch_id, remove=known)
-
-    def result() -> DataFrame:
-        return runs.read().where(F.col("claim_count") >= min_claims)
+        new = materialize(claim_days(batch).withColumn("day", utc_date("first_claim_at")), "days")
+        known = materialize(bursts.read(before=batch_id, among=new.select("policy_id")), "bursts")
+        spans = known.select(*key, "last_claim_at").toDF("of_policy", "since", "until")
+        is_counted = (F.col("policy_id") == F.col("of_policy")) & F.expr(
+            "first_claim_at BETWEEN since AND until"
+        )
+        loose = _add_and_recall(history, new, batch_id).join(spans, is_counted, "anti")
+        runs = join_claim_runs(known.unionByName(loose.unionByName(new).drop("day")), gap_days)
+        current = materialize(runs.where(F.col("claim_count") >= min_claims), "bursts")
+        bursts.upsert(current.subtract(known), batch_id, remove=known.subtract(current))
 
     claims = events.where(is_type(CLAIM)).select("policy_id", "event_type", "event_timestamp")
-    return StreamJob(claims, write_batch, result, folder)
+    return StreamJob(claims, write_batch, bursts.read, folder)
+
+
+def _add_and_recall(history: PeriodTable, new: DataFrame, batch_id: int) -> DataFrame:
+    """Store a batch's rows, and return their policies' earlier rows in and around their periods."""
+    steps = [-1, 0, 1]
+    periods = [period + step for period in history.append(new, batch_id) for step in steps]
+    neighbours = F.explode(F.array(*(history.period + step for step in steps))).alias("period")
+    scope = materialize(new.select("policy_id", neighbours).distinct(), "touched-periods")
+    earlier = history.read(periods, batch_id - 1).withColumn("period", history.period)
+    return lookup(earlier, scope, scope.columns, "semi").drop("period")

@@ -17,12 +17,15 @@ from policymart.model.cleaning import (
 )
 from policymart.model.events import INPUT_ORDER
 from policymart.model.star import DIMENSIONS, attach_keys
+from policymart.operators import joins
 from policymart.operators.frames import union_all
 from policymart.schemas import CLEAN, CLEAN_EVENTS, LONG, QUARANTINE, TABLE_SCHEMAS, TEXT, schema
+from policymart.scratch import materialize
 from policymart.session import run_together
 from policymart.sources import json_lines
 from policymart.sources.batch_tables import AppendTable
 from policymart.sources.warehouse import Warehouse
+from policymart.streaming.arrivals import Arrivals
 from policymart.streaming.job import StreamJob
 
 
@@ -35,38 +38,35 @@ def ingest_files(
 ) -> StreamJob:
     """Route each record of arriving JSON Lines files to the clean or the quarantine table.
 
-    Malformed lines go to ``corrupt_lines``. A stream gives no line numbers, so rows carry only
-    their file's name. The result is the clean and quarantine tables together.
+    Malformed lines go to ``corrupt_lines``. A file is read once, under the first content that its
+    name is seen with. The result is the clean and quarantine tables together.
     """
 
     def table(name: str, columns: StructType) -> AppendTable:
-        kept = StructType([field for field in columns if field.name != "source_pos"])
-        return AppendTable(spark, storage.child(folder, name), kept)
+        return AppendTable(spark, storage.child(folder, name), columns)
 
     clean = table(CLEAN, TABLE_SCHEMAS[CLEAN])
     quarantine = table(QUARANTINE, TABLE_SCHEMAS[QUARANTINE])
-    corrupt = table("corrupt_lines", schema(source_file=TEXT, line_text=TEXT))
-
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        records = json_lines.records(lines).persist()
-        try:
-            split = split_events(records, rules)
-            writes = {
-                "clean": partial(clean.append, split.clean, batch_id),
-                "quarantine": partial(quarantine.append, split.quarantine, batch_id),
-                "corrupt": partial(corrupt.append, json_lines.corrupt_lines(lines), batch_id),
-            }
-            run_together(spark, writes)
-        finally:
-            records.unpersist()
+    corrupt = table("corrupt_lines", schema(source_file=TEXT, source_pos=LONG, line_text=TEXT))
+
+    def write_batch(notices: DataFrame, batch_id: int) -> None:
+        names = [name for (name,) in notices.collect()]
+        lines = json_lines.read_lines(spark, input_dir, names, parse=True)
+        split = split_events(json_lines.records(lines), rules)
+        writes = {
+            "clean": partial(clean.append, split.clean, batch_id),
+            "quarantine": partial(quarantine.append, split.quarantine, batch_id),
+            "corrupt": partial(corrupt.append, json_lines.corrupt_lines(lines), batch_id),
+        }
+        run_together(spark, writes)
 
     def result() -> DataFrame:
         passed = clean.read().withColumn("validation_issues", F.array().cast("array<string>"))
         both = union_all([passed, quarantine.read().select(*passed.columns)])
         return both.withColumn("is_valid", F.size("validation_issues") == 0)
 
-    lines = json_lines.stream_lines(spark, input_dir, files_per_batch)
-    return StreamJob(lines, write_batch, result, folder)
+    arrivals = Arrivals(spark, input_dir, storage.child(folder, "arrivals"), files_per_batch)
+    return StreamJob(arrivals.stream(), write_batch, result, folder, poll=arrivals.announce)
 
 
 def first_copies(events: DataFrame, folder: str, keep: Sequence[str] = EVENT_DETAILS) -> StreamJob:
@@ -103,7 +103,19 @@ def keyed_events(events: DataFrame, folder: str, warehouse: Warehouse) -> Stream
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = attach_keys(batch, warehouse.dimensions())
+        batch = materialize(batch, "batch")
+        members = {name: _members_in(batch, name, warehouse.read(name)) for name in DIMENSIONS}
+        keyed = attach_keys(batch, members)
         table.append(keyed.withColumn("has_new_member", has_new_member), batch_id)
 
     return StreamJob(events.select(*CLEAN_EVENTS.names), write_batch, table.read, folder)
+
+
+def _members_in(batch: DataFrame, name: str, dimension: DataFrame) -> DataFrame:
+    """Narrow a dimension that is too large to broadcast to a batch's members, without a shuffle."""
+    if joins.fits_in(dimension, joins.BROADCAST_LIMIT_BYTES):
+        return dimension
+    key = DIMENSIONS[name].natural_key
+    wanted = materialize(batch.select(*key).distinct(), "batch-members")
+    keys = dimension.select(*key, DIMENSIONS[name].surrogate_key)
+    return materialize(joins.lookup(keys, wanted, key, "semi", sample_from=wanted), "batch-keys")

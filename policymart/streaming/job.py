@@ -1,7 +1,10 @@
 """What all streaming jobs share."""
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,28 +12,50 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from policymart import storage
 from policymart.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and how to read the stored ``result``.
 
     Tables and progress both live in ``folder``. A job that is set up again on the same folder
-    resumes where the last one stopped.
+    resumes where the last one stopped. ``poll`` looks for input that Spark would not find itself.
     """
 
     stream: DataFrame
     write_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
     folder: str
+    poll: Callable[[], None] | None = None
 
     def start(self, every: str = "1 hour") -> StreamingQuery:
         """Run in the background until stopped, looking for new input at this interval."""
-        return self._writer().trigger(processingTime=every).start()
+        if self.poll:
+            self.poll()
+        query = self._writer().trigger(processingTime=every).start()
+        if self.poll:
+            trigger = self.stream.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger
+            seconds = max(trigger.ProcessingTime(every).intervalMs() / 1000, 1)
+            Thread(target=self._keep_polling, args=(query, seconds), daemon=True).start()
+        return query
 
     def catch_up(self) -> None:
         """Process everything that has arrived so far, batch by batch, and then stop."""
+        if self.poll:
+            self.poll()
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
+    def _keep_polling(self, query: StreamingQuery, seconds: float) -> None:
+        """Poll twice per interval, so that a batch finds input that is at most half of one old."""
+        time.sleep(seconds / 2)
+        while query.isActive:
+            try:
+                self.poll()
+            except Exception:
+                log.exception("Could not look for new input; trying again in %g s", seconds / 2)
+            time.sleep(seconds / 2)
+
     def _writer(self) -> DataStreamWriter:
         return (
             self.stream.writeStream.outputMode("update")

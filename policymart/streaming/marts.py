@@ -12,7 +12,8 @@ from policymart.operators.frames import on_days_of
 from policymart.operators.quantiles import exact_quantiles
 from policymart.quality.monitoring import STANDARD_LIMITS, AlertLimits, reject_counts
 from policymart.schemas import DATE, DOUBLE, LONG, RENEWALS_MART, TABLE_SCHEMAS, TEXT, schema
-from policymart.sources.batch_tables import AppendTable, KeyedTable
+from policymart.scratch import materialize
+from policymart.sources.batch_tables import KeyedTable, PeriodTable
 from policymart.streaming.job import StreamJob
 
 
@@ -31,18 +32,20 @@ def current_renewals(events: DataFrame, folder: str) -> StreamJob:
     stores its count per price instead, and the days that it touches are worked out from those.
     """
     spark = events.sparkSession
-    prices = AppendTable(
+    prices = PeriodTable(
         spark,
         storage.child(folder, "price_counts"),
         schema(event_date=DATE, product_type=TEXT, premium_amount=DOUBLE, count=LONG),
+        day="event_date",
+        period_days=28,
     )
     mart_path = storage.child(folder, RENEWALS_MART)
     mart = KeyedTable(spark, mart_path, TABLE_SCHEMAS[RENEWALS_MART], DAILY_GROUP)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*batch.columns).count()
-        prices.append(counted.sortWithinPartitions("event_date"), batch_id)
-        touched = prices.read().where(on_days_of(prices.read([batch_id]), "event_date"))
+        counted = materialize(batch.groupBy(*batch.columns).count(), "price-counts")
+        periods = prices.append(counted, batch_id)
+        touched = prices.read(periods, batch_id).where(on_days_of(counted, "event_date"))
         revised = exact_quantiles(
             touched, DAILY_GROUP, "premium_amount", {"median_premium": 0.5}, weight="count"
         )

@@ -4,7 +4,6 @@ import json
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from policymart.functions.json_text import skeleton
 from policymart.quality.profiling import record_layouts
@@ -14,6 +13,8 @@ from tests.comparing import final_plan, rows
 from tests.made_up import event, write_lines
 from tests.settings import sql_settings
 
+LONG_NUMBER = "7" * 1100
+
 
 def read_back(spark, tmp_path, lines):
     return json_lines.read_lines(spark, write_lines(tmp_path, {"a.json": lines})).drop("landed_at")
@@ -47,17 +48,33 @@ def test_line_numbers_do_not_depend_on_splits(spark, tmp_path, split_bytes):
     assert found == sorted(expected)
 
 
-def test_lines_are_never_numbered_from_stale_counts(spark, tmp_path):
+def test_line_numbers_outlast_a_change_of_splits_and_no_setting_is_touched(spark, tmp_path):
+    settings = spark.conf.getAll
     lines = read_back(spark, tmp_path, [event()] * 9)
+    assert spark.conf.getAll == settings
     with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
-        with pytest.raises(SparkRuntimeException, match="splits changed"):
-            lines.collect()
+        assert rows(lines, "source_pos") == [(number,) for number in range(1, 10)]
+
+
+@pytest.mark.parametrize("more", [[], ["a.json", *(f"_{number}.json" for number in range(40))]])
+def test_files_are_read_whatever_their_names(spark, tmp_path, more):
+    awkward = ["_b.json", ".c.json", ".json", "ev_2024-01-01T10:00.json", "_é %41+*.json"]
+    names = sorted(awkward + more)
+    folder = write_lines(tmp_path / "a [b]", {name: [name, "x" * 900, name] for name in names})
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 500 if not more else 10**8}):
+        lines = json_lines.read_lines(spark, folder)
+    found = rows(lines.drop("landed_at").where("source_pos != 2"))
+    assert found == [(name, number, name) for name in names for number in (1, 3)]
+    inventory = rows(json_lines.file_inventory(spark, folder), "source_file", "line_count")
+    assert inventory == [(name, 3) for name in names]
 
 
-def test_a_hidden_file_is_skipped_with_a_warning(spark, tmp_path, caplog):
-    folder = write_lines(tmp_path, dict.fromkeys(["a.json", "_b.json"], [event()]))
-    assert json_lines.input_files(spark, folder) == ["a.json"]
-    assert "_b.json" in caplog.text
+def test_lines_that_were_read_with_their_records_are_not_parsed_again(spark, tmp_path):
+    folder = write_lines(tmp_path, {"a.json": [event(), "{", "", "{}"]})
+    lines = json_lines.read_lines(spark, folder, parse=True)
+    for select, numbers in ((json_lines.records, [(1,), (4,)]), (json_lines.corrupt_lines, [(2,)])):
+        assert rows(select(lines), "source_pos") == numbers
+        assert "from_json" not in final_plan(select(lines))
 
 
 @pytest.mark.parametrize("select", [json_lines.records, json_lines.corrupt_lines])
@@ -71,12 +88,17 @@ def test_a_record_is_exactly_one_strict_object(spark, tmp_path):
     kinds = {
         "blank": ["", " \t"],
         "record": [
-            "{}", ' \t{"a": 1}\t ', '{"a": NaN, "b": [-Infinity]}', '{"a": "\'NaN"}', "{}\r"
+            "{}", ' \t{"a": 1}\t ', '{"a": NaN, "b": [-Infinity]}', '{"a": "\'NaN"}', "{}\r",
+            '{"policy_id":"A","_end_of_text":"x","items":1,"error":"e"}',
+            f'{{"a": {LONG_NUMBER}, "b": [-0.{LONG_NUMBER}e5], "c": "{LONG_NUMBER}"}}',
         ],
         "corrupt": [
             *('{"a": "cut', "{'a': 1}", '{"a": 1,}', "{} junk", "{}{}", "{},{}", "{},", "{}]}"),
             *("[{}]", "[]", "42", '""', '"a"', "null", "NaN", "{NaN: 1}", '{"a": +Infinity}'),
             *('{"a": -NaN}', '{"a": 01}', '{"a": "\t"}', r'{"region": "\q"}', '{"a": 1} // note'),
+            '{"policy_id":"A"}],"items":[{"policy_id":"B"}',
+            '{"policy_id":"A"},{"_end_of_text":true}]} junk',
+            *(f'{{"a": 0{LONG_NUMBER}}}', f'{{"a": {LONG_NUMBER}.}}', f"{{{LONG_NUMBER}: 1}}"),
         ],
     }
     expected = sorted((line, kind) for kind, lines in kinds.items() for line in lines)

@@ -12,12 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from policymart.operators import ordering, skew
+from policymart.operators import joins, ordering, skew
 from policymart.operators.balancing import balance_marginals
 from policymart.operators.frames import estimated_bytes, on_days_of
 from policymart.operators.graph import connected_components, find_roots
 from policymart.operators.joins import fits_in, lookup, null_safe_join
-from policymart.operators.numbering import nulls_last, number_by_position, number_rows
+from policymart.operators.numbering import nulls_last, number_rows, numbering_by_position
 from policymart.operators.ordering import Ordering
 from policymart.operators.quantiles import exact_quantiles, trailing_median
 from policymart.operators.sampling import smallest_lots
@@ -98,15 +98,20 @@ def test_numbering_has_no_gaps_whatever_the_partitioning(skewed, as_if_large, pa
     assert [n for _, _, n in rows(numbered, "key", "id", "n")] == list(range(11, ROW_COUNT + 11))
 
 
-def test_numbering_by_position_equals_numbering_by_sorting(skewed, as_if_large):
+@pytest.mark.parametrize("limit", [-1, 2**27])
+def test_numbering_by_position_equals_numbering_by_sorting(skewed, as_if_large, limit, monkeypatch):
     far = F.when(F.col("id") == 0, -(2**63)).when(F.col("id") == 1, 2**63 - 1)
     placed = skewed.withColumn("place", far.otherwise(F.col("id") - 700))
-    numbered = number_by_position(placed, "key", "place", "n", after=10)
-    assert_same_rows(numbered, number_rows(placed, ["key", "place"], "n", after=10))
+    with monkeypatch.context() as patch:
+        patch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
+        numbering = numbering_by_position(placed.select("key", "place"), "key", "place", "n", 10)
+    assert numbering.clusters == (limit < 0)
+    assert_same_rows(numbering.add(placed), number_rows(placed, ["key", "place"], "n", after=10))
 
 
-def test_rows_at_the_same_position_still_get_numbers_of_their_own(skewed, as_if_large):
-    numbered = number_by_position(skewed.union(skewed), "key", "id", "n")
+def test_rows_at_the_same_position_still_get_numbers_of_their_own(skewed):
+    doubled = materialize(skewed.union(skewed), "doubled")
+    numbered = numbering_by_position(doubled, "key", "id", "n").add(doubled)
     in_order = numbered.orderBy("key", "id", "n").collect()
     assert [row.n for row in in_order] == list(range(1, 2 * ROW_COUNT + 1))
 
@@ -214,17 +219,18 @@ def test_the_fit_balances_every_marginal_total(spark):
         )
 
 
-def test_an_exact_tariff_is_found_although_its_levels_barely_overlap(spark):
+@pytest.mark.parametrize("levels", [4, 5000])
+def test_an_exact_tariff_is_found_although_its_levels_barely_overlap(spark, levels):
     rates = {("x", "u"): 2, ("x", "v"): 10, ("y", "u"): 6, ("y", "v"): 30}
-    weights = [1_000_000, 1, 1, 1_000_000]
+    rates |= {("xy"[n % 2], f"rare{n}"): 1 + n % 97 for n in range(levels - 4)}
+    weights = [1_000_000, 1, 1, 1_000_000, *(1 + n % 5 for n in range(levels - 4))]
     cells = [(*cell, n, float(n * rate)) for (cell, rate), n in zip(rates.items(), weights)]
     fitted = balance_marginals(cell_table(spark, cells), ["a", "b"], "weight", "total")
     assert {(cell.a, cell.b): cell.fitted for cell in fitted.collect()} == pytest.approx(rates)
 
 
-def test_a_large_cell_table_gets_the_same_fit_from_joins(spark):
-    cells = [("x", "u", 10, 50.0), ("x", "v", 11, 90.0), ("y", "u", 10, 20.0), ("y", "v", 10, 70.0)]
-    arguments = (cell_table(spark, cells), ["a", "b"], "weight", "total")
-    assert_same_rows(
-        balance_marginals(*arguments, in_memory_limit=0), balance_marginals(*arguments)
-    )
+def test_equal_weights_give_the_product_of_the_margins(spark, as_if_large):
+    cells = [("x", "u", 1, 50.0), ("x", "v", 1, 90.0), ("y", "u", 1, 20.0), ("y", "v", 1, 40.0)]
+    fitted = balance_marginals(cell_table(spark, cells), ["a", "b"], "weight", "total")
+    assert [cell[-1] for cell in rows(fitted)] == pytest.approx([49, 91, 21, 39], rel=1e-9)
+    assert balance_marginals(cell_table(spark, []), ["a", "b"], "weight", "total").isEmpty()

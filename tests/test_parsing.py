@@ -139,3 +139,13 @@ def test_value_kinds_tell_strings_from_what_they_spell(spark):
         *[("", "null"), ("a", "string"), ("b", "object"), ("d", "array"), ("e", "string")],
         *[("f", "boolean"), ("g", "number"), ("h", "string"), ("i", "number"), ("j", "string")],
     ]
+
+
+def test_dictionary_text_cannot_pose_as_the_envelope_that_it_is_parsed_in(spark):
+    texts = {
+        """{'type': 'a'}],"items":[{'type': 'b'}""": None,
+        """{'type': 'a'},{"_end_of_text":true}]} {}""": None,
+        """{'type': 'a', '_end_of_text': 'x'}""": "a",
+        f"{{'type': 'a', 'serial': {'7' * 1100}}}": "a",
+    }
+    assert parsed(spark, lambda text: parse_policy_type(text)["product_type"], texts) == texts

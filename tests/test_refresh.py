@@ -8,13 +8,14 @@ import pytest
 
 from policymart import cli, storage
 from policymart.model import reports
+from policymart.plans.merge import merge_delivery
 from policymart.plans.refresh import STANDARD_TABLES, RunSummary, full_refresh
 from policymart.quality.integrity import check_warehouse
 from policymart.quality.reconciliation import reconcile_load
 from policymart.schemas import FACT, MODEL_TABLES, QUARANTINE, RAW_EVENTS, TABLE_SCHEMAS
 from policymart.sources.warehouse import Warehouse
 from tests.comparing import final_plan, rows
-from tests.made_up import event, write_lines
+from tests.made_up import event, raw_frame, write_lines
 from tests.settings import sql_settings
 
 FILES = {
@@ -121,6 +122,17 @@ def test_a_restart_needs_no_input_and_finishes_only_what_is_missing(
     assert file_times(tmp_path) == finished
 
 
+def test_a_finished_run_is_loaded_again_if_its_files_have_changed(spark, tmp_path):
+    folder, warehouse = tmp_path / "input", Warehouse(spark, str(tmp_path / "output"))
+    delivery = raw_frame(spark, [event("P9")], "z.json")
+    for files, count in (({"a.json": [event()]}, 1), ({"_b.json": [event("P2"), event(None)]}, 3)):
+        run = full_refresh(spark, write_lines(folder, files), warehouse.root, "nightly")
+        assert run.raw_row_count == count and warehouse.staged_runs() == ["nightly"]
+        merge_delivery(warehouse, delivery, "week-1")
+    assert rows(warehouse.read(FACT), "event_sk", "policy_id") == [(1, "P2"), (2, "P1"), (3, "P9")]
+    assert rows(warehouse.read(QUARANTINE), "source_file", "source_pos") == [("_b.json", 2)]
+
+
 def test_a_new_run_leaves_nothing_of_the_last(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "output"))
 
@@ -194,3 +206,5 @@ def test_the_commands_load_report_merge_and_check(spark, input_dir, tmp_path, ca
     assert "active_customer_count\n2\n" in run("reports")
     assert "policies\n3\n" in run("sql", "SELECT count(*) AS policies FROM dim_policy")
     assert "foreign_keys_exist: 0 of 4 rows fail" in run("check")
+    assert "nightly\t2\t3\t2\t0\t3\t2\t2\t1\t1\t3\ndelivery-week-2\t1\t1\t0\t0\t4\t" in run("log")
+    assert f"{FACT}\t3" in run("purge", "--before", "2025-01-01", "--purge-id", "first")

@@ -1,5 +1,6 @@
 """Scratch tables, batch tables and the checks around them."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,9 +8,9 @@ from urllib.parse import urlsplit
 import pytest
 
 from policymart import scratch, storage
-from policymart.schemas import LONG, TEXT, schema
+from policymart.schemas import DATE, LONG, TEXT, schema
 from policymart.session import run_together
-from policymart.sources.batch_tables import AppendTable, KeyedTable
+from policymart.sources.batch_tables import AppendTable, KeyedTable, PeriodTable
 from tests.comparing import rows
 
 COLUMNS = schema(key=TEXT).add("value", LONG, nullable=False)
@@ -31,6 +32,13 @@ def test_scratch_tables_live_in_the_checkpoint_folder_until_their_scope_ends(spa
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_the_pass_of_a_loop_is_removed_once_the_next_is_stored(spark):
+    first = scratch.materialize(spark.range(3), "test")
+    folder = Path(urlsplit(first.inputFiles()[0]).path).parent
+    assert scratch.supersede(first, first.where("id > 0"), "test").count() == 2
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -70,3 +78,15 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, frame):
     assert rows(table.read(among=frame(("c", 0)).select("key"))) == [("c", 2)]
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch-2", "batch-3"}
     assert table.next_batch_id() == 4
+
+
+def test_a_period_is_read_from_few_pieces_however_many_batches_added_to_it(spark, tmp_path):
+    table = PeriodTable(spark, str(tmp_path), schema(day=DATE, n=LONG), "day", 10, max_pieces=3)
+    for batch_id in [0, 1, 2, 3, 3, 4, 5, 6, 7]:
+        days = [date(1970, 1, 1), date(1969, 12, 31)][: 1 if batch_id else 2]
+        batch = spark.createDataFrame([(day, batch_id) for day in days], table.schema)
+        table.append(batch.coalesce(1), batch_id)
+    assert rows(table.read([0], 7), "n") == [(n,) for n in range(8)]
+    assert rows(table.read([-1, 0, 5], 1), "n") == [(0,), (0,), (1,)]
+    pieces = {Path(name).parts[-3] for name in table.read([0], 7).inputFiles()}
+    assert pieces == {"batch-6", "batch-7"}

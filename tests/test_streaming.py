@@ -1,6 +1,7 @@
 """Each streaming job ends with the batch result, although events arrive in random order."""
 
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,12 +10,15 @@ import pytest
 from policymart import cli, crosscheck
 from policymart.model.cleaning import EVENT_IDENTITY, split_events
 from policymart.model.queries import dedupe_events, staged_events
+from policymart.operators import joins
 from policymart.plans.queries import loaded_warehouse
 from policymart.schemas import DIMENSION_TABLES
 from policymart.sources import tables
+from policymart.sources.batch_tables import AppendTable
 from policymart.streaming import claims, ingest, marts
-from tests.comparing import assert_same_rows, rows, run_sql
-from tests.made_up import event, write_lines
+from tests.comparing import assert_same_rows, final_plan, rows, run_sql
+from tests.made_up import clean_frame, event, write_lines
+from tests.settings import sql_settings
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -59,6 +63,33 @@ def test_the_stored_table_equals_the_batch_result(streamed, odd_dir, make_job, s
     assert_same_rows(streamed(make_job), expected)
 
 
+@pytest.mark.parametrize(
+    ("make_job", "result_rows"),
+    [(marts.current_renewals, 4), (claims.flag_early_claims, 10), (claims.claim_bursts, 1)],
+)
+def test_a_batch_opens_no_period_that_it_leaves_untouched(spark, tmp_path, make_job, result_rows):
+    for batch_id, year in enumerate([2020, 2021, 2022, 2023, 2020]):
+        kinds = ("purchase", "renewal", "claim", "claim")
+        batch = clean_frame(spark, [event("P1", kind, f"{year}-05-05") for kind in kinds])
+        job = make_job(batch, str(tmp_path))
+        job.write_batch(job.stream, batch_id)
+        # Made-up damage: a later batch would fail if it opened this history.
+        for path in tmp_path.glob("*/batch-[1-3]/period=*/part-*"):
+            path.write_bytes(b"damaged")
+    assert job.result().count() == result_rows
+
+
+def test_a_dimension_too_large_to_broadcast_is_not_shuffled(spark, odd_dir, tmp_path, monkeypatch):
+    warehouse, plans = loaded_warehouse(spark, odd_dir, names=DIMENSION_TABLES), []
+    monkeypatch.setattr(joins, "fits_in", lambda table, _limit: table.count() < 3)
+    monkeypatch.setattr(AppendTable, "append", lambda _table, keyed, _id: plans.append(keyed))
+    job = ingest.keyed_events(clean_frame(spark, [event(), event("new")]), str(tmp_path), warehouse)
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job.write_batch(job.stream, 0)
+        assert "ShuffleQueryStage" not in final_plan(plans[0])
+    assert rows(plans[0], "policy_id", "has_new_member") == [("P1", False), ("new", True)]
+
+
 def test_every_week_of_arrivals_has_its_reject_rate(streamed, odd_dir):
     expected = run_sql(odd_dir, crosscheck.statement("quarantine_windows"))
     assert_same_rows(streamed(marts.quarantine_alerts, clean=False), expected)
@@ -87,17 +118,24 @@ def test_landing_files_are_routed_exactly_once(spark, tmp_path):
     assert cli.main(command, spark) == 0
     forget_last_commit(folder)
 
-    write_lines(Path(input_dir), {"old.json": [event("P2")], "sub.json/c.json": [event("P3")]})
+    later = {"old.json": [event("P2")], "sub.json/c.json": [event("P3")], "_b.json": [event("P4")]}
+    write_lines(Path(input_dir), later)
     os.utime(Path(input_dir, "old.json"), (1e9, 1e9))
     job = ingest.ingest_files(spark, input_dir, str(folder))
     query = job.start(every="1 second")
     query.processAllAvailable()
+    write_lines(Path(input_dir), {".c:1.json": [event("P5")]})
+    deadline = time.monotonic() + 60
+    while job.result().count() < 6 and time.monotonic() < deadline:
+        query.processAllAvailable()
     query.stop()
 
     assert rows(job.result(), "source_file", "policy_id", "is_valid", "validation_issues") == [
+        (".c:1.json", "P5", True, []),
+        ("_b.json", "P4", True, []),
         ("a 1+%20.json", "P1", False, ["invalid_event_type"]),
         ("a 1+%20.json", "P1", True, []),
         ("a 1+%20.json", "P1", True, []),
         ("old.json", "P2", True, []),
     ]
-    assert rows(spark.read.parquet(f"{folder}/corrupt_lines/*")) == [("a 1+%20.json", '{"cut')]
+    assert rows(spark.read.parquet(f"{folder}/corrupt_lines/*")) == [("a 1+%20.json", 4, '{"cut')]

@@ -1,14 +1,18 @@
 """Merging deliveries, replaying the quarantine and upserting current attributes."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from policymart import cli
 from policymart.model.build import build_model
 from policymart.plans.current_policies import CurrentPolicies
 from policymart.plans.merge import merge_delivery
-from policymart.plans.refresh import load_extract
+from policymart.plans.purge import purge_cancelled
+from policymart.plans.refresh import load_extract, stage_extract
 from policymart.plans.replay import replay_quarantine
 from policymart.schemas import (
     CLEAN,
@@ -95,13 +99,36 @@ def test_the_status_report_says_what_happened(merged):
     ]
 
 
+def untouched_segments(before: Warehouse, after: Warehouse, name: str) -> set[str]:
+    def data_files(table: Path) -> set[Path]:
+        return {path.relative_to(table) for path in table.rglob("part-*")}
+
+    kept = data_files(Path(before.path(name))) & data_files(Path(after.path(name)))
+    return {path.parts[0] for path in kept}
+
+
 def test_untouched_segments_are_not_rewritten(loaded, merged):
-    def data_files(warehouse: Warehouse) -> set[Path]:
-        fact = Path(warehouse.path(FACT))
-        return {path.relative_to(fact) for path in fact.rglob("part-*")}
+    assert untouched_segments(loaded(), merged[0], FACT) == {"segment=0", "segment=2"}
+    assert untouched_segments(loaded(), merged[0], CLEAN) == {"segment=0", "segment=2"}
+    assert untouched_segments(loaded(), merged[0], QUARANTINE) == {"segment=1"}
 
-    kept = data_files(loaded()) & data_files(merged[0])
-    assert {path.parts[0] for path in kept} == {"segment=0", "segment=2"}
+
+def test_only_the_key_ranges_of_changed_statuses_are_rewritten(spark, loaded):
+    warehouse = loaded()
+    delivery = [event("P3", "cancellation", "2024-06-01"), event("P1", "renewal", "2020-01-01")]
+    merge_delivery(warehouse, raw_frame(spark, delivery, "e.json"))
+    assert untouched_segments(loaded(), warehouse, STATUS_MART) == {"segment=0", "segment=2"}
+    assert rows(warehouse.read(STATUS_MART).where("status = 'inactive'"), "policy_id") == [
+        ("P1",),
+        ("P3",),
+    ]
+
+
+def test_the_key_of_a_withdrawn_event_is_never_issued_again(spark, loaded):
+    warehouse = loaded()
+    merge_delivery(warehouse, raw_frame(spark, [event(None)], "d.json"))
+    merge_delivery(warehouse, raw_frame(spark, [event("P9")], "e.json"))
+    assert rows(warehouse.read(FACT), "event_sk", "policy_id")[-2:] == [(4, "P3"), (7, "P9")]
 
 
 def test_merging_the_same_rows_again_changes_nothing(spark, merged):
@@ -123,6 +150,10 @@ def test_an_interrupted_merge_blocks_others_until_it_is_finished(
         merge_delivery(warehouse, raw_frame(spark, DELIVERY), "week-1")
     with pytest.raises(RuntimeError, match="week-1"):
         merge_delivery(warehouse, raw_frame(spark, [event()]), "week-2")
+    with pytest.raises(RuntimeError, match="week-1"):
+        warehouse.read(FACT)
+    with pytest.raises(RuntimeError, match="week-1"):
+        cli.main(["reports", "--output-dir", warehouse.root], spark)
     merge_delivery(warehouse, raw_frame(spark, DELIVERY), "week-1")
     assert everything(warehouse) == everything(merged[0])
 
@@ -170,6 +201,46 @@ def test_a_replay_releases_each_mended_row_once(spark, loaded):
     assert everything(warehouse) == released
 
 
+def test_a_released_event_keeps_its_place_among_those_of_its_instant(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    load_extract(warehouse, raw_frame(spark, [event(kind="purchas"), event(kind="cancellation")]))
+    fix = (1, "a.json", 1, "event_type", "purchase", utc("2025-01-01"))
+    replay_quarantine(warehouse, spark.createDataFrame([fix], EVENT_FIXES), "first")
+    assert rows(warehouse.read(FACT).where("event_type = 'purchase'"), "event_sk") == [(2,)]
+    assert rows(warehouse.read(STATUS_MART), "status") == [("inactive",)]
+
+
+def test_a_purge_leaves_no_copy_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+    def fail(*_arguments) -> None:
+        raise ConnectionError("made-up failure")
+
+    history = [
+        event("kept", "cancellation", "2023-07-01T00:00:00Z"),
+        event("old-1", "cancellation", "2023-06-30T23:59:59.999999Z"),
+        event("claimed", "cancellation", "2022-01-01"),
+        event("claimed", "claim", "2023-08-01"),
+        event("old-1", "quote"),
+        event(None, customer_id="old-customer"),
+        event(None, customer_id=None),
+    ]
+    gone = {"at": "2022-05-01", "customer_id": "old-customer"}
+    delivery = [event("old-2", "renewal", **gone), event("old-2", "cancellation", **gone)]
+    warehouse = Warehouse(spark, str(tmp_path), first_segment_rows=1)
+    load_extract(warehouse, stage_extract(warehouse, raw_frame(spark, history), "first"), "first")
+    merge_delivery(warehouse, raw_frame(spark, delivery, "b.json"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "replace_segment", fail)
+        purge_cancelled(warehouse, date(2023, 7, 1), "first")
+    purge_cancelled(warehouse, date(2023, 7, 1), "first")
+
+    for path in tmp_path.rglob("part-*"):
+        assert "old-" not in str(pq.ParquetFile(path).read().to_pylist())
+    assert rows(warehouse.snapshot("first"), "source_pos") == [(1,), (3,), (4,), (7,)]
+    assert rows(warehouse.read("dim_customer")) == [("C1", 1)]
+    assert warehouse.read(RENEWALS_MART).isEmpty()
+    assert [warehouse.last_key(name) for name in (FACT, "dim_policy", "dim_customer")] == [6, 4, 2]
+
+
 def test_a_late_event_never_overwrites_a_newer_attribute(spark, tmp_path):
     dimension = CurrentPolicies(spark, str(tmp_path))
     dimension.upsert(clean_frame(spark, [event("P2"), event("P3", region=None), event("P4")]))
