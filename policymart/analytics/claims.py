@@ -17,6 +17,7 @@ from policymart.functions.dates import (
 from policymart.model.cleaning import EVENT_IDENTITY
 from policymart.model.events import (
     CLAIM,
+    EVENT_ORDER,
     INPUT_ORDER,
     PURCHASE,
     happened_before,
@@ -119,15 +120,16 @@ def claim_frequency_by_segment(events: DataFrame, year: int) -> DataFrame:
     covered = micros_between(
         F.greatest("event_timestamp", midnight(start)), F.least("next_at", midnight(end))
     )
+    segment, timeline = ["product_type", "region"], policy_timeline(events)
+    used = events.select("policy_id", "event_type", *EVENT_ORDER, "event_date", *segment)
+    events = timeline.stored(used)
     lifecycle = events.where(is_lifecycle() & happened_before(end))
     exposure = (
-        policy_timeline(lifecycle)
-        .scan(lifecycle, next_at=following("event_timestamp"))
+        timeline.scan(lifecycle, next_at=following("event_timestamp"))
         .where(is_activating() & (covered > 0))
         .groupBy("policy_id")
         .agg((F.sum(covered) / ((end - start).days * MICROS_PER_DAY)).alias("years"))
     )
-    segment = ["product_type", "region"]
     policies = events.groupBy("policy_id").agg(
         *(first_known(name, INPUT_ORDER).alias(name) for name in segment),
         F.count_if(is_type(CLAIM) & in_year("event_date", year)).alias("claims"),
@@ -145,12 +147,13 @@ def claim_frequency_by_segment(events: DataFrame, year: int) -> DataFrame:
     )
 
 
-def unreported_claims(events: DataFrame, as_of: date, months: int = 36) -> DataFrame:
-    """How many claims of each of the last ``months`` whole months before ``as_of`` are yet to land.
+def unreported_claims(events: DataFrame, as_of: date) -> DataFrame:
+    """How many claims of each whole month before ``as_of`` are yet to land.
 
     This is the chain-ladder method on distinct claims. Older months show by what factor a month's
     count grows with each further month of deliveries, and a younger month is projected by the
-    factors that it still has ahead of it.
+    factors that it still has ahead of it. Months before the first delivery are projected too, but
+    they were not watched from their start, so their growth cannot give a factor.
     """
     end = as_of.replace(day=1)
     claim_month = F.trunc(utc_date("event_timestamp"), "month")
@@ -162,7 +165,7 @@ def unreported_claims(events: DataFrame, as_of: date, months: int = 36) -> DataF
         .groupBy(claim_month.alias("claim_month"), lag.alias("lag"))
         .count()
         .withColumn("age", months_apart("claim_month", F.lit(end)) - 1)
-        .where(F.col("age").between(0, months - 1)),
+        .where(F.col("age") >= 0),
         "claim-triangle",
     )
 
@@ -171,8 +174,9 @@ def unreported_claims(events: DataFrame, as_of: date, months: int = 36) -> DataF
 
     # The factor of step n leads from a month's count at age n to its count at age n + 1.
     step = F.col("step")
+    age_of_feed = triangle.agg(F.max(F.col("age") - F.col("lag"))).scalar()
     remaining_growth = (
-        triangle.where(F.col("age") > 0)
+        triangle.where((F.col("age") > 0) & (F.col("age") <= age_of_feed))
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
         .groupBy("step")
         .agg((landed_by(step + 1) / landed_by(step)).alias("factor"))

@@ -54,12 +54,12 @@ def active_spells(events: DataFrame) -> DataFrame:
 
     A purchase or renewal opens a spell unless one is open, and only a cancellation closes it.
     """
-    lifecycle = events.where(is_lifecycle())
+    lifecycle = events.where(is_lifecycle()).select("policy_id", "event_type", *EVENT_ORDER)
     timeline = policy_timeline(lifecycle)
     was_active = F.col("was_active").eqNullSafe(True)
     opens = (is_activating() & ~was_active).cast("long")
     within_spells = (
-        timeline.scan(lifecycle, was_active=previous(is_activating()))
+        timeline.scan(timeline.stored(lifecycle), was_active=previous(is_activating()))
         .where(is_activating() | was_active)
         .withColumn("opens", opens)
     )

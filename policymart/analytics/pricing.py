@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from policymart.functions.dates import each_month
 from policymart.model.events import (
+    EVENT_ORDER,
     INPUT_ORDER,
     RENEWAL,
     is_activating,
@@ -61,13 +62,14 @@ def premium_cube(events: DataFrame) -> DataFrame:
 
 
 def price_changes(events: DataFrame) -> DataFrame:
-    """Every renewal with ``previous_at``, ``previous_premium`` and ``price_ratio`` added.
+    """Every renewal's premium with its ``previous_at``, ``previous_premium`` and ``price_ratio``.
 
     The previous price is the policy's last known one from a strictly earlier instant, so a resent
     copy is never compared with itself.
     """
-    terms = events.where(is_activating())
-    timeline = policy_timeline(terms)
+    shown = ["policy_id", *EVENT_ORDER, "premium_amount"]
+    timeline = policy_timeline(events.where(is_activating()))
+    terms = timeline.stored(events.where(is_activating()).select(*shown, "event_type"))
     price = F.struct(F.col("event_timestamp").alias("at"), F.col("premium_amount").alias("amount"))
     paired = timeline.scan(terms, last=previous(F.when(F.isnotnull("premium_amount"), price)))
     # A row that follows a price at its own instant inherits what that instant's first row saw.
@@ -77,7 +79,7 @@ def price_changes(events: DataFrame) -> DataFrame:
         timeline.scan(paired, inherited=previous(from_earlier_instant))
         .where(is_type(RENEWAL))
         .select(
-            *events.columns,
+            *shown,
             earlier["at"].alias("previous_at"),
             earlier["amount"].alias("previous_premium"),
             F.when(earlier["amount"] > 0, F.col("premium_amount") / earlier["amount"]).alias(

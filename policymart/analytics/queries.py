@@ -83,7 +83,7 @@ def claim_frequency_by_segment(
 def unreported_claims(
     spark: SparkSession, data_dir: str, as_of: date = VALUATION_DATE
 ) -> DataFrame:
-    """The claims of each recent month that have probably happened but not yet been delivered."""
+    """The claims of each month that have probably happened but not yet been delivered."""
     return claims.unreported_claims(staged_events(spark, data_dir), as_of)
 
 

@@ -5,12 +5,15 @@ WITH claims AS (
         datediff('month', claim_month, DATE '2025-06-01') AS age
     FROM {{valid_rows}}
     WHERE event_type = 'claim' AND landed_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
-        AND event_date >= DATE '2022-07-01' AND event_date < DATE '2025-07-01'
+        AND event_date < DATE '2025-07-01'
     GROUP BY policy_id, customer_id, event_timestamp
 ),
 factors AS (
     SELECT step, count(*) FILTER (lag <= step) / nullif(count(*) FILTER (lag < step), 0) AS factor
-    FROM (SELECT lag, unnest(range(1, age + 1)) AS step FROM claims)
+    FROM (
+        SELECT lag, unnest(range(1, age + 1)) AS step FROM claims
+        WHERE age <= (SELECT max(age - lag) FROM claims)
+    )
     GROUP BY step
 ),
 months AS (SELECT claim_month, age, count(*) AS reported_claims FROM claims GROUP BY ALL)

@@ -94,7 +94,8 @@ def arrival_delays(events: DataFrame, late_after_days: float = 14) -> DataFrame:
     An event is out of order if a strictly later event of its policy landed strictly earlier.
     """
     delay = days_between("event_timestamp", "landed_at").alias("delay")
-    landed = events.select("policy_id", "landed_at", *EVENT_ORDER, _landing_month(), delay)
+    times = materialize(events.select("policy_id", "landed_at", *EVENT_ORDER), "arrival-times")
+    landed = times.select("*", _landing_month(), delay)
     # Rows that landed together are in event order, so none of them can look like an overtaker.
     as_landed = policy_timeline(landed, ["landed_at", *EVENT_ORDER])
     counts = (

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from policymart import storage
 from policymart.analytics import queries as analytics
 from policymart.model import queries as model
+from policymart.plans import queries as plans
+from policymart.quality import queries as quality
+from policymart.schemas import FACT
 from tests.comparing import final_plan
 from tests.settings import sql_settings
 
@@ -16,6 +20,19 @@ def plan_of(spark, odd_dir):
         yield lambda job: final_plan(job(spark, odd_dir))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written during the test, by its path."""
+    found, write_table = {}, storage.write_table
+
+    def recording(rows, path, *arguments, **options):
+        found[path] = rows._jdf.queryExecution().executedPlan().toString()
+        write_table(rows, path, *arguments, **options)
+
+    monkeypatch.setattr(storage, "write_table", recording)
+    return found
+
+
 def test_cleaning_neither_shuffles_nor_calls_python(plan_of):
     plan = plan_of(model.clean_events)
     assert "Exchange" not in plan and "Python" not in plan
@@ -57,3 +74,29 @@ def test_every_window_over_events_is_sliced(plan_of, as_if_large, job):
     windows = re.findall(r"Window \[.*", plan)
     assert windows and all("_slice_" in window for window in windows)
     assert not re.search("CartesianProduct|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        model.build_dimensions,
+        model.surrogate_keys,
+        model.mart_policy_status,
+        model.dim_policy_history,
+        analytics.policy_active_spells,
+        analytics.renewal_price_change,
+        analytics.claim_frequency_by_segment,
+        quality.late_arrival_profile,
+    ],
+)
+def test_even_with_a_hot_key_the_extract_is_parsed_once(plan_of, written_plans, as_if_large, job):
+    every_plan = plan_of(job) + "".join(written_plans.values())
+    assert every_plan.count("/raw_events.parquet") == 1
+
+
+def test_a_large_fact_is_numbered_and_laid_out_in_one_shuffle(plan_of, written_plans, as_if_large):
+    plan_of(plans.fact_partitions)
+    (plan,) = (plan for path, plan in written_plans.items() if path.endswith(f"{FACT}.parquet"))
+    assert "REBALANCE" not in plan and "_block" not in plan
+    # One of the two carries only a row count per slice.
+    assert plan.count("Exchange hashpartitioning(_slice_") == 2
