@@ -20,8 +20,8 @@ from policymart.llm import (
 )
 from policymart.llm.columns import or_empty
 from policymart.llm.phrase_index import PhraseIndex
-from policymart.operators.joins import null_safe_join
-from policymart.scratch import materialize, new_folder
+from policymart.llm.words import store_features
+from policymart.scratch import new_folder
 
 SECRET_SETTING = "spark.policymart.pseudonym.secret"
 
@@ -93,15 +93,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both learn from all documents but a held-out seventh.
     """
-    key = ["doc_id", "text_hash"]
-    docs = tables.documents(spark, data_dir).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), _held_out(2, of=7), "text"
-    )
+    docs = tables.documents(spark, data_dir).select("doc_id", _held_out(2, of=7), "text")
     counts = unigrams.count_words(docs.where("NOT held_out"))
-    encoded = materialize(language_model.add_subwords(docs).drop("text"), "subwords")
-    model = language_model.train(encoded.where("NOT held_out"))
-    scores = language_model.add_scores(encoded, model).groupBy(key).agg(F.max("score").alias("score"))
-    return null_safe_join(unigrams.score_words(docs, counts), scores, key).select(
+    features = [language_model.subword_ids(spark), unigrams.common_word_lookup(counts)]
+    described = store_features(docs, *features)
+    model = language_model.train(described.where("NOT held_out"))
+    return unigrams.add_baseline(language_model.add_scores(described, model), counts).select(
         "doc_id",
         "held_out",
         "n_tokens",

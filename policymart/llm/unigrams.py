@@ -8,12 +8,12 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.llm import ragged, tasks
 from policymart.llm.columns import pack, unpack, utf8
-from policymart.llm.words import BETWEEN_SPACES
+from policymart.llm.words import BETWEEN_SPACES, ROW_NUMBER, WordFeature, Words
 from policymart.operators.joins import lookup
 from policymart.scratch import materialize
 
@@ -35,6 +35,11 @@ class WordCounts:
     texts: int
     common_from: int
 
+    @property
+    def is_common(self) -> Column:
+        """Whether a row of the table is among the at most `COMMON_WORDS` that are broadcast."""
+        return (F.col("count") >= self.common_from) & (F.length("word") <= _COMMON_WORD_BYTES)
+
 
 def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
     """Count the words (`BETWEEN_SPACES`) of every row, and one end for each. Null is empty."""
@@ -71,39 +76,30 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
     )
 
 
-def score_words(docs: DataFrame, counts: WordCounts, text: str = "text") -> DataFrame:
-    """Every row without its text, and with ``n_tokens``, ``n_known`` and ``base_score``.
+def common_word_lookup(counts: WordCounts) -> WordFeature:
+    """The feature that `add_baseline` needs: sums over a text's common words, and its rare ones."""
+    table = counts.table.where(counts.is_common).toArrow().combine_chunks()
+    common = counts.table.sparkSession.sparkContext.broadcast(table)
+    schema = "struct<words:long,common:long,log_counts:double,rare:array<binary>>"
+    return WordFeature("word_lookup", schema, lambda words: _look_up(words, common.value))
+
 
-    The tokens are the text's words and its end; null is empty. A token is known if it was counted.
-    The score sums ``log10((count + 1) / (tokens + distinct + 1))``, so it is 0 if nothing was
-    counted. The three columns replace any of their names, and repeated rows stay.
+def add_baseline(described: DataFrame, counts: WordCounts) -> DataFrame:
+    """Add ``n_tokens``, ``n_known`` and ``base_score`` to rows stored with `common_word_lookup`.
 
-    Common words are looked up in the task, so only the rare ones are shuffled.
+    The tokens are the text's words and its end. A token is known if it was counted. The score sums
+    ``log10((count + 1) / (tokens + distinct + 1))``, so it is 0 if nothing was counted. The three
+    columns replace any of their names. Only the rare words are shuffled.
     """
-    is_common = (F.col("count") >= counts.common_from) & (F.length("word") <= _COMMON_WORD_BYTES)
-    common = docs.sparkSession.sparkContext.broadcast(
-        counts.table.where(is_common).toArrow().combine_chunks()
-    )
-    looked_up = tasks.map_blocks(
-        docs,
-        utf8(text),
-        lambda texts: _look_up(texts, common.value),
-        "words long, common long, log_counts double, rare array<binary>",
-    )
-    # The placeholder keeps the struct from being empty, and the write fixes the row numbers.
-    others = F.col("row").withField("n_tokens", F.lit(0)).dropFields(f"`{text}`").alias("row")
-    rows = materialize(
-        pack(docs, found=looked_up).select(
-            others, F.monotonically_increasing_id().alias("number"), "found.*"
-        ),
-        "common-words",
-    )
-    rare_words = rows.select("number", F.explode("rare").alias("word"))
+    rare_words = described.select(ROW_NUMBER, F.explode("word_lookup.rare").alias("word"))
+    rare_counts = counts.table.where(~counts.is_common)
     rare = (
-        lookup(rare_words, counts.table.where(~is_common), ["word"], "inner", broadcast_limit=-1)
-        .groupBy("number")
+        lookup(rare_words, rare_counts, ["word"], "inner", rare_words.columns, broadcast_limit=-1)
+        .groupBy(F.col(ROW_NUMBER).alias("number"))
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
+    sums = {name: F.col("word_lookup")[name] for name in ("words", "common", "log_counts")}
+    rows = pack(described, number=F.col(ROW_NUMBER), **sums)
     n_tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare") + log10(counts.texts + 1)
     return unpack(
@@ -114,10 +110,11 @@ def score_words(docs: DataFrame, counts: WordCounts, text: str = "text") -> Data
     )
 
 
-def _look_up(texts: pa.Array, common: pa.Table) -> pa.Array:
-    words = BETWEEN_SPACES.split(texts)
-    places = pc.index_in(words.vocabulary, common["word"].combine_chunks().cast(pa.binary()))
-    counts = common["count"].take(places).fill_null(0).to_numpy()
+def _look_up(words: Words, common: pa.Table) -> pa.Array:
+    # The block has the fewer words, so it is the side to build a hash table of.
+    places = pc.index_in(common["word"].cast(pa.binary()), words.vocabulary)
+    counts = np.zeros(len(words.vocabulary), np.int64)
+    counts[places.drop_null().to_numpy()] = common["count"].filter(places.is_valid()).to_numpy()
     rare = np.flatnonzero((counts == 0)[words.ids])
     rare_offsets = np.searchsorted(rare, words.offsets)
     return ragged.to_struct(

@@ -1,14 +1,19 @@
 """Splitting texts into words, by one rule for Spark columns and for blocks inside tasks."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policymart.llm import ragged
-from policymart.llm.columns import or_empty
+from policymart.llm import ragged, tasks
+from policymart.llm.columns import or_empty, pack, unpack, utf8
+from policymart.operators.frames import with_columns_once
+from policymart.scratch import materialize
+
+ROW_NUMBER = "row_number"
 
 _UPPER_CASE = bytes(range(ord("A"), ord("Z") + 1))
 _TO_LOWER_CASE = bytes(range(256)).lower()
@@ -55,3 +60,33 @@ class WordRule:
 
 BETWEEN_SPACES = WordRule(b"\t\n\v\f\r ")
 ALPHANUMERIC = WordRule(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+
+
+@dataclass(frozen=True)
+class WordFeature:
+    """A column ``name`` of type ``returns`` that ``kernel`` makes from the words of a block."""
+
+    name: str
+    returns: str
+    kernel: Callable[[Words], pa.Array]
+
+
+def store_features(docs: DataFrame, *features: WordFeature, text: str = "text") -> DataFrame:
+    """Split each text once (`BETWEEN_SPACES`), and store its row with ``features`` in its place.
+
+    A null text has no words. Every row also gets a `ROW_NUMBER` of its own, even if it is repeated.
+    The new columns replace any of their names.
+    """
+
+    def describe(texts: pa.Array) -> pa.Array:
+        words = BETWEEN_SPACES.split(texts)
+        return ragged.to_struct(**{feature.name: feature.kernel(words) for feature in features})
+
+    schema = ", ".join(f"{feature.name} {feature.returns}" for feature in features)
+    found = tasks.map_blocks(docs, utf8(F.col("row")[text]), describe, schema)
+    described = unpack(
+        with_columns_once(pack(docs), {"found": found}),
+        **{feature.name: F.col("found")[feature.name] for feature in features},
+    )
+    numbered = described.drop(text).withColumn(ROW_NUMBER, F.monotonically_increasing_id())
+    return materialize(numbered, "word-features")

@@ -10,7 +10,7 @@ import pytest
 
 from policymart.llm import byte_bpe, language_model, queries, ragged, tables, unigrams
 from policymart.llm.attention import Network, Shape, Windows, cells_of
-from policymart.scratch import materialize
+from policymart.llm.words import store_features
 from tests.comparing import rows
 from tests.llm import made_up
 
@@ -28,6 +28,11 @@ def baseline(text, counts):
     return len(found), sum(count > 0 for count in found), pytest.approx(score)
 
 
+def described(docs, counts):
+    features = [language_model.subword_ids(docs.sparkSession), unigrams.common_word_lookup(counts)]
+    return store_features(docs, *features)
+
+
 def test_the_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     weights = draw.normal(0, 0.4, Network.untrained(SMALL, 7, seed=0).weights.shape)
@@ -69,7 +74,7 @@ def test_the_model_prefers_held_out_text_to_the_same_words_shuffled(spark):
     texts = [sentences(seed) for seed in range(301)]
     texts.append(random.Random(0).sample(texts[-1], 1000))
     docs = made_up.documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
-    encoded = materialize(language_model.add_subwords(docs), "subwords")
+    encoded = store_features(docs, language_model.subword_ids(spark))
     model = language_model.train(encoded.where("doc_id < 300"))
     scores = dict(rows(language_model.add_scores(encoded, model), "doc_id", "score"))
     ideal, without_context = 1000 * math.log10(1 / 2), 1000 * math.log10(1 / 10)
@@ -84,15 +89,16 @@ def test_odd_rows_get_exact_baselines_and_whole_scores(spark, monkeypatch, as_if
     docs = made_up.with_clashes(plain.withColumn("copy", plain.text))
     training = docs.where("doc_id IN (1, 4, 5, 9)")
     counts = Counter(token for (text,) in rows(training, "text") for token in tokens_of(text))
-    scored = unigrams.score_words(docs, unigrams.count_words(training))
+    counted = unigrams.count_words(training)
+    encoded = described(docs, counted)
+    scored = unigrams.add_baseline(encoded, counted)
     expected = [(text, *baseline(text, counts)) for (text,) in rows(docs, "text")]
     assert rows(scored, "copy", "n_tokens", "n_known", "base_score") == expected
     made_up.assert_clashes_kept(scored)
 
-    encoded = language_model.add_subwords(docs)
     scored = language_model.add_scores(encoded, language_model.train(encoded))
     bpe, scores = byte_bpe.load(byte_bpe.read_definition()), {}
-    for text, subwords, score in rows(scored, "text", "subwords", "score"):
+    for text, subwords, score in rows(scored, "copy", "subwords", "score"):
         spaced = b"".join(b" " + word for word in tokens_of(text)[:-1]).decode()
         assert bpe.decode(np.frombuffer(subwords, bpe.id_type)) == spaced
         assert -math.inf < score < 0 and score == pytest.approx(scores.setdefault(spaced, score), 1e-4)
@@ -102,10 +108,12 @@ def test_odd_rows_get_exact_baselines_and_whole_scores(spark, monkeypatch, as_if
 def test_models_of_nothing_still_give_scores(spark):
     nothing, one = made_up.documents(spark, []), made_up.documents(spark, [(1, "a b")])
     counts = unigrams.count_words(nothing)
-    assert rows(unigrams.score_words(one, counts), "n_tokens", "n_known", "base_score") == [(3, 0, 0)]
-    model = language_model.train(language_model.add_subwords(nothing))
-    assert -math.inf < language_model.add_scores(language_model.add_subwords(one), model).first().score < 0
-    assert language_model.add_scores(language_model.add_subwords(nothing), model).isEmpty()
+    nothing, one = described(nothing, counts), described(one, counts)
+    baselines = unigrams.add_baseline(one, counts)
+    assert rows(baselines, "n_tokens", "n_known", "base_score") == [(3, 0, 0)]
+    model = language_model.train(nothing)
+    assert -math.inf < language_model.add_scores(one, model).first().score < 0
+    assert language_model.add_scores(nothing, model).isEmpty()
 
 
 def test_the_job_learns_from_all_but_the_held_out_documents(spark, sample_data):
