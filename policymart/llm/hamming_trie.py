@@ -3,7 +3,7 @@
 A trie node is a prefix. The join walks down pairs of nodes together, adds up the bits in which
 they differ, and drops a pair as soon as that exceeds the budget. Spark walks the top of the trie
 as a table of node pairs. A pair whose two subtrees are small is handed to a task, which walks on
-to the leaves. A crowded prefix is thus split further, and no task holds more than two leaves' worth.
+to the leaves. A crowded prefix is thus split further, and no subtree outgrows `SUBTREE_SIZE`.
 """
 
 from collections.abc import Iterator
@@ -34,7 +34,7 @@ def link_near_values(values: DataFrame, max_distance: int) -> DataFrame:
     so a dense cluster does not come out as all its pairs.
     """
     values = values.toDF("value")
-    pairs = values.sparkSession.sql("SELECT 0L AS left, 0L AS right, 0 AS errors")
+    pairs = values.sparkSession.range(1).selectExpr("id AS left", "id AS right", "0 AS errors")
     subtree_pairs = []
     for depth in range(_BITS_PER_PASS, _BITS + 1, _BITS_PER_PASS):
         placed = values.select("value", F.shiftrightunsigned("value", _BITS - depth).alias("node"))
@@ -49,8 +49,8 @@ def link_near_values(values: DataFrame, max_distance: int) -> DataFrame:
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for left, right, depth, errors in zip(*batch.columns):
-                subtrees = (np.sort(side.values.to_numpy().view(np.uint64)) for side in (left, right))
+            for *sides, depth, errors in zip(*batch.columns):
+                subtrees = (np.sort(side.values.to_numpy().view(np.uint64)) for side in sides)
                 yield _forest(*subtrees, _BITS - depth.as_py(), max_distance - errors.as_py())
 
     tasks.ship_package(values.sparkSession)

@@ -26,7 +26,7 @@ def group_near_duplicates(
     text: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
-    """One row per row of ``docs``: ``id``, ``text_hash``, ``fingerprint`` and its group's ``leader``.
+    """For every row, its ``id``, ``text_hash`` and ``fingerprint``, and its group's ``leader``.
 
     Words lie between ASCII white space and have A to Z in lower case. A fingerprint bit is set if
     it is set in the XXH64 of over half of the text's shingles, repeats included, so a tie gives 0.
@@ -48,7 +48,7 @@ def group_near_duplicates(
         pack(docs, **text_key(id_column, text), fingerprint=signing).drop("row"), "fingerprints"
     )
     rank = F.struct(F.isnull("id").alias("unnamed"), *TEXT_KEY)
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(rank).alias("first")), "firsts")
     links = link_near_values(distinct.select("fingerprint"), max_distance)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     grouped = materialize(
@@ -57,9 +57,10 @@ def group_near_duplicates(
         ),
         "groups",
     )
-    leaders = materialize(grouped.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    members = lookup(signed, grouped.drop("first"), ["fingerprint"], row_id=TEXT_KEY)
-    return lookup(members, leaders, ["component"], row_id=TEXT_KEY).select(
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+    # Both tables have a row for nearly every document, so they are salted and never broadcast.
+    led = lookup(grouped, leaders, ["component"], row_id=["fingerprint"], broadcast_limit=-1)
+    return lookup(signed, led, ["fingerprint"], row_id=TEXT_KEY, broadcast_limit=-1).select(
         *TEXT_KEY, "fingerprint", F.col("leader").dropFields("unnamed").alias("leader")
     )
 
