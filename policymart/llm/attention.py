@@ -59,7 +59,8 @@ class Windows(NamedTuple):
         for place, start, end in zip(places + lead, offsets, offsets[1:]):
             padded[place : place + end - start] = ids[start:end]
         done = ragged.ranges(np.zeros_like(counts), counts) * shape.stride
-        windows = sliding_window_view(padded, shape.window + 1)[np.repeat(places[:-1], counts) + done]
+        starts = np.repeat(places[:-1], counts) + done
+        windows = sliding_window_view(padded, shape.window + 1)[starts]
         counted = np.arange(shape.stride) <= (np.repeat(lengths, counts) - done)[:, None]
         return cls(windows, counted, ragged.offsets_of(counts))
 
@@ -80,7 +81,8 @@ class Network:
         self.shape, self.weights = shape, weights
         vocabulary = len(weights) - sum(shape.dense_rows)
         borders = vocabulary + np.cumsum([0, *shape.dense_rows[:-1]])
-        self._embedding, self._query, self._direct, self._attended, biases = np.split(weights, borders)
+        *matrices, biases = np.split(weights, borders)
+        self._embedding, self._query, self._direct, self._attended = matrices
         self._biases = biases.reshape(-1)
         positions = np.arange(shape.window)
         self._distance = positions[-shape.stride :, None] - positions

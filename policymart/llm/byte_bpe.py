@@ -54,7 +54,7 @@ class ByteBpe:
         for content, rank in self._specials.items():
             by_id[rank] = content.encode()
             self._ranks.pop(content.encode(), None)
-        self.pieces = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)], pa.binary())
+        self.pieces = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 1)])
         self.lengths = np.diff(ragged.from_binary(self.pieces)[1])
         self.id_type = np.min_scalar_type(len(self.pieces)).type
 
@@ -73,8 +73,10 @@ class ByteBpe:
         return content.tobytes().decode(errors="replace")
 
     def merging_within(self, pattern: str) -> tiktoken.Encoding:
-        """An encoder of the same merges that cuts texts by ``pattern`` and has no special tokens."""
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        """An encoder of the same merges, without special tokens, that cuts texts by ``pattern``."""
+        return tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:

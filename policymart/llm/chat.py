@@ -31,7 +31,7 @@ _BLOCK_BYTES = 512 * 1024
 
 
 class ChatTemplate:
-    """The markers, added to the tokenizer in ``tokenizer_file``, and the escaping that guards them."""
+    """The markers, added to the tokenizer in ``tokenizer_file``, and the escaping around them."""
 
     def __init__(self, tokenizer_file: str | None = None) -> None:
         self.definition = byte_bpe.read_definition(tokenizer_file)

@@ -98,7 +98,7 @@ def encode(
         offsets = ragged.offsets_of([len(of_text) for of_text in ids])
         return ragged.to_struct(
             token_ids=ragged.to_lists(np.concatenate(ids, dtype=np.int32), offsets),
-            decoded=pa.array([bpe.decode(one) if with_decoded else None for one in ids], pa.string()),
+            decoded=pa.array([bpe.decode(of_text) if with_decoded else "" for of_text in ids]),
         )
 
     encoded = tasks.map_blocks(
@@ -189,9 +189,8 @@ class _Reuse:
 def _reusable_ids(
     keyed: DataFrame, content: Column, chunker: Chunker, definition: Broadcast
 ) -> _Reuse:
-    cut = tasks.map_blocks(
-        keyed, content, chunker.chunks, "array<struct<start:int,size:int,digest:binary>>", _BLOCK_BYTES
-    )
+    chunk_list = "array<struct<start:int,size:int,digest:binary>>"
+    cut = tasks.map_blocks(keyed, content, chunker.chunks, chunk_list, _BLOCK_BYTES)
     chunks = materialize(keyed.select(*TEXT_KEY, F.inline(cut)), "chunks")
     place = [*TEXT_KEY, "start", "size"]
     firsts = materialize(
@@ -237,8 +236,7 @@ def _with_reusable(keyed: DataFrame, reuse: _Reuse) -> DataFrame:
     if not joins.fits_in(borrowers, joins.BROADCAST_LIMIT_BYTES):
         return joins.null_safe_join(keyed, per_text, TEXT_KEY, "left")
     # Texts that share nothing can stay out of the shuffle.
-    sharing, alone = (
-        joins.null_safe_join(keyed, F.broadcast(borrowers), TEXT_KEY, how) for how in ("semi", "anti")
-    )
+    sharing = joins.null_safe_join(keyed, F.broadcast(borrowers), TEXT_KEY, "semi")
+    alone = joins.null_safe_join(keyed, F.broadcast(borrowers), TEXT_KEY, "anti")
     supplied = joins.null_safe_join(sharing, per_text, TEXT_KEY, "left")
     return supplied.unionByName(alone, allowMissingColumns=True)

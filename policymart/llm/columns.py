@@ -44,7 +44,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
-    """By binary search, how many items pass a test that holds up to some item and fails after it."""
+    """By binary search, how many items pass a test that holds up to some item and then fails."""
     highest_bit = F.log2(F.size(items) + 1).cast("int")
 
     def advance(found: Column, bit: Column) -> Column:

@@ -51,7 +51,8 @@ class Feistel:
                 lambda digest: F.transform(state, lambda digit, at: shifted(digit, at, digest)),
             )
 
-        return F.aggregate(F.sequence(*map(F.lit, self._rounds)), digits.cast("array<int>"), one_round)
+        rounds = F.sequence(*map(F.lit, self._rounds))
+        return F.aggregate(rounds, digits.cast("array<int>"), one_round)
 
     def symbols(self, symbols: Column, tweak: str) -> Column:
         """Permute strings of 0-9 and A-Z so that digits stay digits and letters stay letters."""

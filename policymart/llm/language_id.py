@@ -25,7 +25,7 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class NGrams:
-    """The features: lower-cased runs of 1 to ``longest`` characters, in ``2**hash_bits`` buckets."""
+    """The features: lower-case runs of 1 to ``longest`` characters, hashed to ``hash_bits``."""
 
     longest: int = 4
     hash_bits: int = 16
@@ -74,7 +74,7 @@ def fit_classifier(
     text: str = "text",
     label: str = "lang",
 ) -> LanguageClassifier:
-    """Learn from the whole text of every row that has a label and a text; repeated rows count again.
+    """Learn from the whole text of every row with a label and a text; repeated rows count again.
 
     Each task adds up its own counts, so a dominant language loads no task, and only the matrix is
     collected. A `ValueError` says so if there are too many languages to broadcast it.

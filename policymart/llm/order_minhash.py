@@ -53,7 +53,7 @@ def likeness(left: Column | str, right: Column | str, tuple_size: int = TUPLE_SI
     """How alike two signatures are, from 0 to 1.
 
     A slot agrees if all its k-mers are shared and in the same order. The ``tuple_size``-th root of
-    the agreeing share is therefore on the scale of Jaccard similarity, and lower for reordered text.
+    the agreeing share is thus on the scale of Jaccard similarity, and lower for reordered text.
     """
     agreeing = F.array_remove(F.zip_with(left, right, lambda one, other: one == other), False)
     return F.pow(F.size(agreeing) / F.size(left), 1 / tuple_size)

@@ -34,7 +34,7 @@ _TERM_STEP = 1 << 32
 
 
 class PhraseIndex:
-    """A stored index. Words follow `ALPHANUMERIC`: punctuation and the case of A to Z are ignored."""
+    """A stored index. Words follow `ALPHANUMERIC`, so ASCII punctuation and case are ignored."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         entries = storage.read_table(spark, path)
@@ -212,7 +212,8 @@ def _occurrences(
             alive = postings.gaps(lists[word], start + word - first[phrase]) <= slop
             phrase, start = phrase[alive], start[alive]
         skipped = _skipped_words(postings, lists, first[phrase], sizes[phrase], start, slop)
-        yield np.stack([possible[phrase], start, start + sizes[phrase] + skipped])[:, skipped <= slop]
+        end = start + sizes[phrase] + skipped
+        yield np.stack([possible[phrase], start, end])[:, skipped <= slop]
 
 
 def _skipped_words(
@@ -223,7 +224,7 @@ def _skipped_words(
     start: np.ndarray,
     slop: int,
 ) -> np.ndarray:
-    """How many words lie among a candidate's own when they are taken in order, up to ``slop + 1``."""
+    """How many other words lie among a candidate's own, taken in order; at most ``slop + 1``."""
     skipped = np.where(postings.gaps(lists[first], start) == 0, 0, slop + 1)
     for place in range(1, sizes.max(initial=0)):
         going = (place < sizes) & (skipped <= slop)

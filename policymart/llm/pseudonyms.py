@@ -130,7 +130,8 @@ def _checked_iban(country: Column, account: Column) -> Column:
         number = F.conv(symbol, 36, 10).cast("int")
         return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
 
-    remainder = F.aggregate(characters_of(F.concat(account, country, F.lit("00"))), F.lit(0), absorb)
+    rearranged = characters_of(F.concat(account, country, F.lit("00")))
+    remainder = F.aggregate(rearranged, F.lit(0), absorb)
     return F.concat(country, F.format_string("%02d", 98 - remainder), account)
 
 

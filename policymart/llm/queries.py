@@ -56,7 +56,7 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the corpus in 40 shards by language, source and length, and list what the files hold."""
+    """Store the corpus in 40 shards by language, source and length, and list what they hold."""
     docs = tables.documents(spark, data_dir)
     assigned = sharding.assign_shards(docs, ["lang", "source", "n_chars"], _SHARDS)
     stored = sharding.write_shards(assigned, storage.child(new_folder(spark, "shards"), "corpus"))

@@ -49,8 +49,8 @@ def from_binary(strings: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray,
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Undo `from_binary`."""
-    borders = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, borders, pa.py_buffer(values)])
+    buffers = [*pa.array(offsets * values.itemsize, pa.int32()).buffers(), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:

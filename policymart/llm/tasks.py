@@ -78,11 +78,8 @@ def ship_package(spark: SparkSession) -> None:
         packed = io.BytesIO()
         with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in _PACKAGE.rglob("*.py"):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                archive.writestr(str(module.relative_to(_PACKAGE.parent)), module.read_bytes())
         # Executors that start later fetch the archive too, so it must outlast any scratch scope.
         path = storage.child(Context().run(new_folder, spark, "code"), _ARCHIVE_NAME)
-        file_system, location = storage.hadoop_path(spark, path)
-        stream = file_system.create(location)
-        stream.write(packed.getvalue())
-        stream.close()
-        context.addPyFile(location.toString())
+        storage.write_bytes(spark, path, packed.getvalue())
+        context.addPyFile(storage.hadoop_path(spark, path)[1].toString())

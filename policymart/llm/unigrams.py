@@ -1,4 +1,4 @@
-"""An add-one word unigram model over exact corpus counts: the baseline for other language models."""
+"""An add-one word unigram model over exact corpus counts, as a baseline for other models."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

@@ -29,7 +29,7 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Documents from tuples of id, text, language and source, of which the last two may be left out."""
+    """Documents from tuples of id, text, language and source. The last two may be left out."""
     filled = [(*row, *("aa", "site")[len(row) - 2 :]) for row in rows]
     counted = [(*row, None if row[1] is None else len(row[1])) for row in filled]
     return spark.createDataFrame(counted, DOCUMENTS).coalesce(2)
@@ -47,7 +47,7 @@ def odd_rows() -> list[tuple]:
         (5, prose(6, 300, "bb"), "bb"),
         (None, prose(7, 300, "cc"), "cc"),
         (None, None, None, None),
-        (8, prose(8, 300) + " 🙂\x00  end", None, None),
+        (8, prose(8, 300) + " 🙂\x00\u2028 end", None, None),
     ]
 
 

@@ -29,7 +29,8 @@ def test_odd_rows_keep_their_own_text_on_the_path_for_large_data(spark, as_if_la
     footed = [(n % 7 or None, f"page {n}\nfooter", None, None) for n in range(60)]
     docs = made_up.documents(spark, made_up.odd_rows() + footed)
     cleaned = remove_boilerplate(made_up.with_clashes(docs))
-    expected = [(n, text and text.removesuffix("\nfooter")) for n, text in rows(docs, "doc_id", "text")]
+    given = rows(docs, "doc_id", "text")
+    expected = [(n, text and text.removesuffix("\nfooter")) for n, text in given]
     assert rows(cleaned, "doc_id", "text") == expected
     assert rows(cleaned.where("text IS NULL"), "n_lines", "n_lines_removed") == [(0, 0)] * 2
     made_up.assert_clashes_kept(cleaned)

@@ -1,5 +1,6 @@
 """BPE encoding with shared chunks, against the ``tokenizers`` library on whole texts."""
 
+import json
 from itertools import accumulate
 
 import numpy as np
@@ -16,7 +17,8 @@ from tests.llm import made_up
 from tests.settings import splitting_everything
 
 SMALL_CHUNKS = Chunker(min_bytes=16, mask_bits=5)
-FRAGMENTS = [*" \n\t  \x1c\x85'sl1.é日🙂", "  ", "the", "ing", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t\xa0\N{EM SPACE}\x1c\x85'sl1.é日🙂", "  ", "the", "ing", "<|endof", "text|>"]
+PIECES = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,7 @@ def bpe():
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join), min_size=1, max_size=8))
+@given(st.lists(PIECES, min_size=1, max_size=8))
 def test_repaired_joins_give_the_ids_of_the_whole_text(bpe, library, pieces):
     chunks = [piece.encode() for piece in pieces]
     ids = np.concatenate([bpe.encode(chunk) for chunk in chunks])
@@ -53,11 +55,13 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_starts():
 
 
 def test_texts_that_share_chunks_and_odd_rows_are_encoded_exactly(spark, library):
-    passage = made_up.prose(1, 200, "bb") + "<|endoftext|>  it's\n\n 12345 " + "日本語" * 99 + "a" * 999
+    passage = made_up.prose(1, 200, "bb") + "<|endoftext|>  it's\n\n 12345 "
+    passage += "日本語" * 99 + "a" * 999
     sharing = [(10 + n, made_up.prose(n, n) + passage[n:] + "!" * n) for n in range(40)]
     docs = made_up.documents(spark, made_up.odd_rows() + sharing + [(None, passage * 3)])
     expected = [
-        (n, text, library.encode(text or "").ids, text or "") for n, text in rows(docs, "doc_id", "text")
+        (n, text, library.encode(text or "").ids, text or "")
+        for n, text in rows(docs, "doc_id", "text")
     ]
 
     def check():
@@ -83,6 +87,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_a_tokenizer_that_alters_the_text_is_refused():
-    altering = byte_bpe.read_definition().replace('"normalizer":null', '"normalizer":{"type":"NFC"}')
+    altering = json.loads(byte_bpe.read_definition()) | {"normalizer": {"type": "NFC"}}
     with pytest.raises(ValueError, match="byte-level"):
-        byte_bpe.load(altering.replace('"normalizer": null', '"normalizer": {"type": "NFC"}'))
+        byte_bpe.load(json.dumps(altering))

@@ -16,13 +16,16 @@ LEAKED = made_up.prose(99, 30)
 
 
 def write_corpus(spark, folder, documents):
-    made_up.with_clashes(made_up.documents(spark, documents)).write.parquet(f"{folder}/documents.parquet")
+    docs = made_up.with_clashes(made_up.documents(spark, documents))
+    docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, LEAKED)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
-@pytest.mark.parametrize("job", [queries.texts_without_boilerplate, queries.benchmark_contamination])
+@pytest.mark.parametrize(
+    "job", [queries.texts_without_boilerplate, queries.benchmark_contamination]
+)
 def test_a_job_matches_its_statement(spark, sample_data, job):
     folder = sample_data / "sf0.01"
     with duckdb.connect() as connection:
@@ -36,7 +39,8 @@ def test_each_stage_works_on_what_the_one_before_it_left(spark, tmp_path):
     clean = {n: made_up.prose(n, 60, lang) for n, lang in enumerate(["aa", "bb", "cc"] * 10, 100)}
     documents = [(n, f"{text}\nthe footer", ["cc", "aa", "bb"][n % 3]) for n, text in clean.items()]
     documents += [(200, "12 34"), (201, clean[100]), (202, f"{made_up.prose(0, 60)} {LEAKED}")]
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents + made_up.odd_rows()))
+    folder = write_corpus(spark, tmp_path, documents + made_up.odd_rows())
+    result = corpus_pipeline.run(spark, folder)
 
     survivors = {row[:2] for row in made_up.odd_rows() if (row[1] or "").strip()} | clean.items()
     library = Tokenizer.from_str(byte_bpe.read_definition())
@@ -49,12 +53,13 @@ def test_each_stage_works_on_what_the_one_before_it_left(spark, tmp_path):
         assert text_digest == hashlib.sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize(("stage", "kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [6, 10, 6, 10, 10])))
-def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+@pytest.mark.parametrize(("number", "kept"), list(enumerate([6, 10, 6, 10, 10])))
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, number, kept):
     folder = write_corpus(spark, tmp_path, made_up.odd_rows())
+    name, stage = corpus_pipeline.STAGES[number]
     result = stage(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
     assert len(result.collect()) == kept
-    assert stage is corpus_pipeline.encode_texts or result.columns == corpus_pipeline.DOCUMENT_COLUMNS
+    assert name == "bpe_encoding" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):

@@ -20,16 +20,18 @@ def test_posteriors_equal_naive_bayes_on_the_n_grams_themselves(spark):
     model = fit_classifier(made_up.documents(spark, examples), NGrams(2, 20), smoothing=1)
     joint = {}
     for lang, prior in [("x", 2 / 3), ("y", 1 / 3)]:
-        counts = Counter(gram for _, text, label in examples if label == lang for gram in grams(text))
-        likelihood = math.prod((counts[gram] + 1) / (counts.total() + 2**20) for gram in grams("cbc"))
-        joint[lang] = prior * math.sqrt(likelihood)
+        counts = Counter(gram for _, text, of in examples if of == lang for gram in grams(text))
+        chances = ((counts[gram] + 1) / (counts.total() + 2**20) for gram in grams("cbc"))
+        joint[lang] = prior * math.sqrt(math.prod(chances))
     found = identify_language(made_up.documents(spark, [(0, "CBC")]), model)
-    assert rows(found, "lang_pred", "score") == [("y", pytest.approx(joint["y"] / sum(joint.values()), 1e-4))]
+    posterior = pytest.approx(joint["y"] / sum(joint.values()), rel=1e-4)
+    assert rows(found, "lang_pred", "score") == [("y", posterior)]
 
 
 def test_held_out_sample_documents_are_recognised(spark, sample_data):
     folder = str(sample_data / "sf0.01")
-    found = queries.document_languages(spark, folder).join(tables.documents(spark, folder), "doc_id")
+    labelled = tables.documents(spark, folder)
+    found = queries.document_languages(spark, folder).join(labelled, "doc_id")
     verdicts = [told == true for told, true in rows(found.where("held_out"), "lang_pred", "lang")]
     assert len(verdicts) > 250 and sum(verdicts) / len(verdicts) > 0.97
 
@@ -38,7 +40,8 @@ def test_odd_rows_are_judged_by_their_whole_text_alone(spark):
     switching = made_up.prose(1, 3000) + " " + made_up.prose(2, 30_000, "cc")
     training = made_up.documents(spark, made_up.odd_rows())
     docs = made_up.documents(spark, made_up.odd_rows() + [(9, "12 + 3 = ?"), (10, switching)])
-    found = identify_language(made_up.with_clashes(docs), fit_classifier(made_up.with_clashes(training)))
+    model = fit_classifier(made_up.with_clashes(training))
+    found = identify_language(made_up.with_clashes(docs), model)
     assert [lang for _, lang in rows(found, "doc_id", "lang_pred")] == [
         *["und", "und", "und", "aa", "aa", "aa", "bb", "aa", "und", "cc"],
         *["cc", "und"],
@@ -49,8 +52,9 @@ def test_odd_rows_are_judged_by_their_whole_text_alone(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = made_up.documents(spark, [(1, "same", "y"), (2, "same", "x")])
-    assert rows(identify_language(docs, fit_classifier(docs)), "lang_pred", "score") == [("x", 0.5)] * 2
-    assert identify_language(made_up.documents(spark, []), fit_classifier(docs)).isEmpty()
+    model = fit_classifier(docs)
+    assert rows(identify_language(docs, model), "lang_pred", "score") == [("x", 0.5)] * 2
+    assert identify_language(made_up.documents(spark, []), model).isEmpty()
     with pytest.raises(ValueError, match="hash bits"):
         fit_classifier(docs, NGrams(hash_bits=24))
 

@@ -45,7 +45,8 @@ def test_the_gradient_matches_finite_differences():
 
     touched, slope = Network(SMALL, weights).gradient(windows, classes, counted)
     steps = np.eye(weights.size).reshape(-1, *weights.shape) * 1e-5
-    measured = np.reshape([(loss(weights + h) - loss(weights - h)) / 2e-5 for h in steps], weights.shape)
+    differences = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in steps]
+    measured = np.reshape(differences, weights.shape)
     np.testing.assert_allclose(slope, measured[touched], rtol=0.02, atol=3e-4)
 
 
@@ -101,7 +102,8 @@ def test_odd_rows_get_exact_baselines_and_whole_scores(spark, monkeypatch, as_if
     for text, subwords, score in rows(scored, "copy", "subwords", "score"):
         spaced = b"".join(b" " + word for word in tokens_of(text)[:-1]).decode()
         assert bpe.decode(np.frombuffer(subwords, bpe.id_type)) == spaced
-        assert -math.inf < score < 0 and score == pytest.approx(scores.setdefault(spaced, score), 1e-4)
+        assert -math.inf < score < 0
+        assert score == pytest.approx(scores.setdefault(spaced, score), rel=1e-4)
     made_up.assert_clashes_kept(scored)
 
 

@@ -51,7 +51,7 @@ def test_a_signature_equals_the_brute_force_selection(spark):
 
 def test_likeness_falls_with_the_number_of_edits(spark):
     words = made_up.prose(1, 1000).split()
-    edited = [" ".join(words[:kept]) + " " + made_up.prose(2, 1000 - kept) for kept in (1000, 900, 500, 0)]
+    edited = [" ".join([*words[:n], made_up.prose(2, 1000 - n)]) for n in (1000, 900, 500, 0)]
     same, few, half, unrelated = likenesses(spark, " ".join(words), edited, slots=256)
     assert same == 1 and unrelated == 0
     assert abs(few - 9 / 11) < 0.1 and abs(half - 1 / 3) < 0.1

@@ -1,4 +1,4 @@
-"""Format-preserving pseudonyms. All numbers, addresses and secrets here are made up for the tests."""
+"""Format-preserving pseudonyms. All numbers, addresses and secrets are made up for the tests."""
 
 import ipaddress
 import re
@@ -104,8 +104,9 @@ def test_the_network_is_a_permutation_that_depends_on_the_secret(spark):
 
 def test_the_secret_restores_every_text(spark):
     days = " ".join(f"{date(1895, 1, 1) + timedelta(n * 131)}T10:00" for n in range(400))
-    numbers = " ".join(f"{n * 3 + 1:03}-{n % 99 + 1:02}-{n + 1:04} {n}.9.10.255" for n in range(256))
-    texts = [" ".join(VALID), " ".join(LOOK_ALIKES), days, numbers, made_up.prose(1, 9000) + " a@b.cd"]
+    codes = (f"{n * 3 + 1:03}-{n % 99 + 1:02}-{n + 1:04} {n}.9.10.255" for n in range(256))
+    long = made_up.prose(1, 9000) + " a@b.cd"
+    texts = [" ".join(VALID), " ".join(LOOK_ALIKES), days, " ".join(codes), long]
     docs = made_up.documents(spark, made_up.odd_rows() + list(enumerate(texts, 100)))
     masked = pseudonymise(made_up.with_clashes(docs), SECRET)
     found = rows(masked, "doc_id", "text", "pii_kinds")

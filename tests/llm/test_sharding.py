@@ -51,7 +51,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
 
 def test_odd_rows_and_a_crowded_cell_are_spread_evenly(spark, as_if_large):
     docs = made_up.documents(spark, made_up.odd_rows() + [(n, "same") for n in range(100, 300)])
-    assigned = assign_shards(made_up.with_clashes(docs).withColumn("Shard", F.lit("")), DIMENSIONS, 8)
+    clashing = made_up.with_clashes(docs).withColumn("Shard", F.lit(""))
+    assigned = assign_shards(clashing, DIMENSIONS, 8)
     assert_even_runs(assigned, 8)
     assert rows(assigned, *docs.columns) == rows(docs)
     made_up.assert_clashes_kept(assigned)
@@ -59,7 +60,8 @@ def test_odd_rows_and_a_crowded_cell_are_spread_evenly(spark, as_if_large):
 
 @pytest.mark.parametrize("size", [0, 3])
 def test_fewer_rows_than_shards(spark, tmp_path, size):
-    assigned = assign_shards(made_up.documents(spark, [(n, "x") for n in range(size)]), DIMENSIONS, 40)
+    docs = made_up.documents(spark, [(n, "x") for n in range(size)])
+    assigned = assign_shards(docs, DIMENSIONS, 40)
     assert rows(write_shards(assigned, str(tmp_path / "out")), "slot") == [(0,)] * size
 
 

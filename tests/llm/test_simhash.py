@@ -28,7 +28,7 @@ def smallest_reachable(nodes, links):
 
 
 @pytest.mark.parametrize(("distance", "subtree_size"), [(0, 1000), (2, 1000), (3, 20)])
-def test_the_trie_connects_what_comparing_all_pairs_does(spark, monkeypatch, distance, subtree_size):
+def test_the_trie_connects_what_all_pairs_do(spark, monkeypatch, distance, subtree_size):
     monkeypatch.setattr(hamming_trie, "SUBTREE_SIZE", subtree_size)
     draw = random.Random(distance)
     centres = [0, 2**64 - 1, *(draw.getrandbits(bits) for bits in [64, 56] * 25)]
@@ -42,9 +42,11 @@ def test_the_trie_connects_what_comparing_all_pairs_does(spark, monkeypatch, dis
 
 def test_the_sample_groups_equal_those_of_brute_force(spark, sample_data):
     folder = str(sample_data / "sf0.001")
-    prints = {n: plain_fingerprint(text) for n, text in rows(tables.documents(spark, folder), "doc_id", "text")}
+    texts = rows(tables.documents(spark, folder), "doc_id", "text")
+    prints = {n: plain_fingerprint(text) for n, text in texts}
     near = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
-    expected = [(n, f"{prints[n]:016x}", first) for n, first in smallest_reachable(prints, near).items()]
+    firsts = smallest_reachable(prints, near)
+    expected = [(n, f"{prints[n]:016x}", firsts[n]) for n in prints]
     assert near and rows(queries.near_duplicate_groups(spark, folder)) == expected
 
 
@@ -61,7 +63,8 @@ def test_one_odd_row_of_each_group_stays(spark, as_if_large):
     groups = simhash.group_near_duplicates(docs)
     kept = simhash.keep_leaders(docs, groups)
     assert groups.count() == docs.count()
-    assert rows(kept, "doc_id", "lang") == [(1, "aa"), (4, "aa"), (5, "aa"), (5, "bb"), (8, None), (None, "cc")]
+    leaders = [(1, "aa"), (4, "aa"), (5, "aa"), (5, "bb"), (8, None), (None, "cc")]
+    assert rows(kept, "doc_id", "lang") == leaders
     made_up.assert_clashes_kept(kept)
 
 
