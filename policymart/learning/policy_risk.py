@@ -85,11 +85,15 @@ def _learn_and_score(
     inputs: Mapping[str, Column],
     output: Column,
 ) -> DataFrame:
-    """The book at ``cutoff`` with a ``score``: 0 if there is no earlier book to learn from."""
+    """The book at ``cutoff`` with a ``score``.
+
+    If the whole earlier book had one outcome, that is the score, and without such a book it is 0.
+    """
     books, is_earlier = materialize(_books(events, cutoff), "policy-books"), F.col("as_of") < cutoff
-    if books.where(is_earlier).isEmpty():
-        return books.withColumn("score", F.lit(0.0))
     label = label.cast("double")
+    lowest, highest = books.where(is_earlier).agg(F.min(label), F.max(label)).first()
+    if lowest == highest:
+        return books.where(~is_earlier).withColumn("score", F.lit(lowest or 0.0))
     rated = with_level_effects(books, books.where(is_earlier), RATING_FACTORS, outcome=label > 0)
     described = rated.withColumns(inputs)
     examples = described.where(is_earlier).select(*inputs, label.alias("label"))

@@ -49,12 +49,13 @@ def impute_premiums(events: DataFrame, cutoff: date) -> DataFrame:
     wanted = terms.where(F.isnull("premium_amount") | ~happened_before(cutoff))
     with scratch_scope():
         training = materialize(known.drop("policy_id"), "known-premiums")
-        if training.isEmpty():
+        # A penalty worth one more term at every level, so that it holds back only the rare ones.
+        (penalty,) = training.agg(F.try_divide(F.stddev_pop("label"), F.count("*"))).first()
+        if penalty is None:
             scored = wanted.withColumn("prediction", F.lit(0.0))
         else:
-            # The penalty equals one more term at every level, so it holds back only the rare ones.
             regression = LinearRegression(
-                solver="l-bfgs", regParam=1 / training.count(), standardization=False, tol=1e-5
+                solver="l-bfgs", regParam=penalty, standardization=False, tol=1e-5
             )
             scored = regression.fit(_with_features(training)).transform(_with_features(wanted))
     predicted = F.exp(clamp(F.col("prediction"), -700, 700)).alias("predicted_premium")
