@@ -70,8 +70,8 @@ def test_the_stored_table_equals_the_batch_result(streamed, odd_dir, make_job, s
 def test_a_batch_opens_no_period_that_it_leaves_untouched(spark, tmp_path, make_job, result_rows):
     for batch_id, year in enumerate([2020, 2021, 2022, 2023, 2020]):
         kinds = ("purchase", "renewal", "claim", "claim")
-        batch = clean_frame(spark, [event("P1", kind, f"{year}-05-05") for kind in kinds])
-        job = make_job(batch, str(tmp_path))
+        made = [event("P1", kind, f"{year}-05-05", source_file=str(batch_id)) for kind in kinds]
+        job = make_job(clean_frame(spark, made), str(tmp_path))
         job.write_batch(job.stream, batch_id)
         # Made-up damage: a later batch would fail if it opened this history.
         for path in tmp_path.glob("*/batch-[1-3]/period=*/part-*"):
