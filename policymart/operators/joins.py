@@ -28,6 +28,11 @@ def null_safe_join(
     return joined.drop(*twins.values())
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether the size on storage alone shows that one task can hold the whole table."""
+    return estimated_bytes(table) * _MOST_PACKING <= BROADCAST_LIMIT_BYTES
+
+
 def fits_in(table: DataFrame, limit: int) -> bool:
     """Whether the unpacked rows take at most ``limit`` bytes.
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from policymart.functions.aggregates import first_known, last_known
 from policymart.operators import skew
-from policymart.operators.joins import null_safe_join
+from policymart.operators.joins import is_tiny, null_safe_join
 from policymart.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -109,6 +109,8 @@ class Ordering:
         cls, rows: DataFrame, keys: Sequence[str], order: Order, row_id: Sequence[str] = ()
     ) -> "Ordering":
         """Sample ``rows`` to place the cuts. They also serve any subset or aggregate of it."""
+        if is_tiny(rows):
+            return cls(keys, order, skew.KeySpread({}, []))
         return cls(keys, order, skew.measure_spread(rows, keys, order, row_id))
 
     def stored(self, rows: DataFrame) -> DataFrame:
