@@ -48,7 +48,7 @@ class PhraseIndex:
         path: str | None = None,
         text: str = "text",
         id_column: str = "doc_id",
-        segment_bytes: int = tasks.BLOCK_BYTES,
+        segment_bytes: int = 4 * 1024 * 1024,
     ) -> "PhraseIndex":
         """Index every word of every row, in a new folder at ``path`` or else in scratch space.
 

@@ -66,7 +66,11 @@ def map_partitions(
 
 def blocks_of(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     """Cut texts into runs of at most ``block_bytes``. A longer text is a run of its own."""
-    return batches_of(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), block_bytes)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
+    for block in batches_of(sizes, block_bytes):
+        yield block
+        # Workers outlive their tasks, and would otherwise keep the peak of every kernel they ran.
+        pa.default_memory_pool().release_unused()
 
 
 def ship_package(spark: SparkSession) -> None:
