@@ -98,7 +98,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     features = [language_model.subword_ids(spark), unigrams.common_word_lookup(counts)]
     described = store_features(docs, *features)
     model = language_model.train(described.where("NOT held_out"))
-    return unigrams.add_baseline(language_model.add_scores(described, model), counts).select(
+    scored = language_model.add_scores(described, model).drop(language_model.SUBWORDS)
+    return unigrams.add_baseline(scored, counts).select(
         "doc_id",
         "held_out",
         "n_tokens",

@@ -89,7 +89,7 @@ def add_baseline(described: DataFrame, counts: WordCounts) -> DataFrame:
 
     The tokens are the text's words and its end. A token is known if it was counted. The score sums
     ``log10((count + 1) / (tokens + distinct + 1))``, so it is 0 if nothing was counted. The three
-    columns replace any of their names. Only the rare words are shuffled.
+    columns replace the feature and any of their names. Only the rare words are shuffled.
     """
     rare_words = described.select(ROW_NUMBER, F.explode("word_lookup.rare").alias("word"))
     rare_counts = counts.table.where(~counts.is_common)
@@ -99,7 +99,9 @@ def add_baseline(described: DataFrame, counts: WordCounts) -> DataFrame:
         .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     )
     sums = {name: F.col("word_lookup")[name] for name in ("words", "common", "log_counts")}
-    rows = pack(described, number=F.col(ROW_NUMBER), **sums)
+    rows = pack(described, number=F.col(ROW_NUMBER), **sums).withColumn(
+        "row", F.col("row").dropFields("word_lookup")
+    )
     n_tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("log_rare") + log10(counts.texts + 1)
     return unpack(
