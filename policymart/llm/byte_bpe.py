@@ -5,6 +5,7 @@ The merges are run by ``tiktoken``, which gives the same ids several times faste
 
 import json
 import os
+from collections.abc import Iterable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -31,6 +32,13 @@ def read_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE_NAME)).read_text("utf-8")
 
 
+def with_special_tokens(definition: str, contents: Iterable[str]) -> str:
+    """The definition of the same tokenizer in which each of ``contents`` is one token too."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens(list(contents))
+    return tokenizer.to_str()
+
+
 @lru_cache(maxsize=2)
 def load(definition: str) -> "ByteBpe":
     """The tokenizer of a definition, built once per process."""
@@ -72,12 +80,29 @@ class ByteBpe:
         content, _ = ragged.from_binary(self.pieces.take(ids))
         return content.tobytes().decode(errors="replace")
 
+    def spans(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends in the encoded text, in code points.
+
+        Tokens that share the bytes of one character each span all of it.
+        """
+        opened, touched = self._characters
+        ends = np.cumsum(opened[ids])
+        return ends - touched[ids], ends
+
     def merging_within(self, pattern: str) -> tiktoken.Encoding:
         """An encoder of the same merges, without special tokens, that cuts texts by ``pattern``."""
         return tiktoken.Encoding(
             "", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
         )
 
+    @cached_property
+    def _characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each id, how many characters begin in it, and of how many it holds any byte."""
+        content, offsets = ragged.from_binary(self.pieces)
+        continues = content & 0xC0 == 0x80
+        opened = ragged.sums(~continues, offsets, np.int64)
+        return opened, opened + continues[offsets[:-1]]
+
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding(

@@ -9,15 +9,14 @@ escape reversible.
 import json
 import re
 from collections.abc import Iterable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from policymart.llm import byte_bpe, ragged, tasks
+from policymart.llm.byte_bpe import ByteBpe
 from policymart.llm.columns import or_empty
 from policymart.operators import skew
 from policymart.operators.frames import with_columns_once
@@ -27,24 +26,29 @@ TURN_START, TEXT_START, TURN_END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|i
 
 # Control strings of other common templates, which a model should not meet unescaped either.
 _FOREIGN_CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
+_BACKSLASH = re.escape("\\")
 _BLOCK_BYTES = 512 * 1024
 
 
 class ChatTemplate:
-    """The markers, added to the tokenizer in ``tokenizer_file``, and the escaping around them."""
+    """The markers, added to the byte-level BPE in ``tokenizer_file``, and the escaping."""
 
     def __init__(self, tokenizer_file: str | None = None) -> None:
-        self.definition = byte_bpe.read_definition(tokenizer_file)
+        plain = byte_bpe.read_definition(tokenizer_file)
+        self.definition = byte_bpe.with_special_tokens(plain, MARKERS)
         own = [token["content"] for token in json.loads(self.definition)["added_tokens"]]
-        self._controls = [text for text in (*MARKERS, *_FOREIGN_CONTROLS, *own) if len(text) > 1]
+        self._controls = [text for text in (*own, *_FOREIGN_CONTROLS) if len(text) > 1]
 
     def escape(self, text: Column) -> Column:
         """Break up every control string."""
-        return F.regexp_replace(text, _after_first_character(self._controls, ""), r"\\")
+        firsts = "".join(sorted({re.escape(control[0]) for control in self._controls}))
+        opening = f"[{firsts}]" + _within_control(self._controls, passed="")
+        return F.regexp_replace(text, opening, "$0" + _BACKSLASH)
 
     def unescape(self, text: Column) -> Column:
         """Undo `escape`."""
-        return F.regexp_replace(text, _after_first_character(self._controls, r"\\"), "")
+        inserted = _BACKSLASH + _within_control(self._controls, passed=_BACKSLASH)
+        return F.regexp_replace(text, inserted, "")
 
     def read_turns(self, formatted: Column | str = "formatted") -> Column:
         """Parse a rendered conversation into an array of ``role`` and ``text``."""
@@ -116,8 +120,8 @@ def format_conversations(
     shared = turns.sparkSession.sparkContext.broadcast(template.definition)
     encoded = tasks.map_blocks(
         turns,
-        F.struct("formatted", "lengths"),
-        lambda block: _encode(_marking_tokenizer(shared.value), block),
+        F.struct(F.col("formatted").cast("binary").alias("formatted"), "lengths"),
+        lambda block: _encode(byte_bpe.load(shared.value), block),
         "token_ids array<int>, token_starts array<int>, loss_mask array<boolean>",
         _BLOCK_BYTES,
     )
@@ -146,40 +150,34 @@ def _parts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> Dat
     ).agg(F.sort_array(F.collect_list(escaped)).alias("turns"))
 
 
-def _after_first_character(controls: Iterable[str], consumed: str) -> str:
-    """A pattern for ``consumed`` right after the first character of a control string."""
+def _within_control(controls: Iterable[str], passed: str) -> str:
+    """A pattern that matches, without consuming, after a control's first character and ``passed``.
+
+    Looking around is slow, so it belongs after a plain character that rules out most places.
+    """
     rests: dict[str, list[str]] = {}
     for control in controls:
         rests.setdefault(re.escape(control[0]), []).append(re.escape(control[1:]))
-    return "|".join(
-        rf"(?<={first}){consumed}(?=\\*(?:{'|'.join(rest)}))" for first, rest in rests.items()
-    )
+    cases = (rf"(?<={first}{passed})(?=\\*(?:{'|'.join(rest)}))" for first, rest in rests.items())
+    return f"(?:{'|'.join(cases)})"
+
+
+def _encode(bpe: ByteBpe, parts: pa.Array) -> pa.Array:
+    """Spans count from the start of the block, so that one search masks all of its parts."""
+    encoded = [bpe.encode(text) for text in parts.field("formatted").to_pylist()]
+    ids, offsets = np.concatenate(encoded), ragged.offsets_of([len(one) for one in encoded])
+    token_starts, token_ends = bpe.spans(ids)
 
+    whole, head, masked = parts.field("lengths").flatten().flatten().to_numpy().reshape(-1, 3).T
+    span_starts = (ragged.offsets_of(whole)[:-1] + head)[masked > 0]
+    span_ends = span_starts + masked[masked > 0]
+    # A token meets a span if more spans start before its end than have ended by its start.
+    begun = np.searchsorted(span_starts, token_ends, "left")
+    ended = np.searchsorted(span_ends, token_starts, "right")
 
-@lru_cache(maxsize=2)
-def _marking_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(json.dumps({**json.loads(definition), "post_processor": None}))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens(list(MARKERS))
-    return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, parts: pa.Array) -> pa.Array:
-    columns = {"token_ids": [], "token_starts": [], "loss_mask": []}
-    for part in parts.to_pylist():
-        encoding = tokenizer.encode(part["formatted"], add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int32).T
-        whole, head, masked = np.array(part["lengths"]).T
-        span_starts = (np.cumsum(whole) - whole + head)[masked > 0]
-        span_ends = span_starts + masked[masked > 0]
-        # A token meets a span if more spans start before its end than have ended by its start.
-        begun = np.searchsorted(span_starts, token_ends, "left")
-        ended = np.searchsorted(span_ends, token_starts, "right")
-        columns["token_ids"].append(np.array(encoding.ids, np.int32))
-        columns["token_starts"].append(token_starts)
-        columns["loss_mask"].append(begun > ended)
-    offsets = ragged.offsets_of([len(ids) for ids in columns["token_ids"]])
+    part_starts = np.repeat(token_starts[offsets[:-1]], np.diff(offsets))
     return ragged.to_struct(
-        **{name: ragged.to_lists(np.concatenate(lists), offsets) for name, lists in columns.items()}
+        token_ids=ragged.to_lists(ids.astype(np.int32), offsets),
+        token_starts=ragged.to_lists((token_starts - part_starts).astype(np.int32), offsets),
+        loss_mask=ragged.to_lists(begun > ended, offsets),
     )

@@ -3,8 +3,11 @@
 from itertools import compress
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from policymart.llm import byte_bpe
 from policymart.llm.chat import MARKERS, ChatTemplate, format_conversations
 from tests.llm import made_up
 
@@ -20,20 +23,40 @@ def template():
 
 
 @pytest.fixture(scope="module")
-def library(template):
-    tokenizer = Tokenizer.from_str(template.definition)
+def library():
+    tokenizer = Tokenizer.from_str(byte_bpe.read_definition())
+    tokenizer.post_processor = None
     tokenizer.add_special_tokens(list(MARKERS))
     return tokenizer
 
 
 def formatted(spark, template, turns, **options):
-    given = made_up.with_clashes(spark.createDataFrame(turns, TURNS))
-    parts = format_conversations(given, template, **options).withColumns(
+    table = made_up.with_clashes(spark.createDataFrame(turns, TURNS))
+    parts = format_conversations(table, template, **options).withColumns(
         {"turns": template.read_turns(), "loss": template.read_loss_texts()}
     )
     return parts.orderBy("conv_id", "part").collect()
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*" \n\xa0'sa1.é日語🙂𐍈", " the", *MARKERS])).map("".join))
+def test_ids_and_offsets_are_those_of_the_tokenizers_library(template, library, text):
+    bpe, expected = byte_bpe.load(template.definition), library.encode(text)
+    ids = bpe.encode(text.encode())
+    assert ids.tolist() == expected.ids
+    assert list(zip(*bpe.spans(ids))) == expected.offsets
+
+
+def test_conversations_of_one_block_each_get_their_own_offsets(spark, template, library):
+    said = {n: "🙂é" * n + made_up.prose(n, n) for n in range(1, 60)}
+    turns = [(n, t, ["assistant", "user"][t % 2], said[n]) for n in said for t in range(n % 3 + 1)]
+    parts = formatted(spark, template, turns)
+    assert [row.conv_id for row in parts] == list(said)
+    for row in parts:
+        assert row.token_starts == [start for start, _ in library.encode(row.formatted).offsets]
+        assert row.loss == [said[row.conv_id]] * (row.conv_id % 3 // 2 + 1)
+
+
 @pytest.mark.parametrize(("learn_to_stop", "end"), [(False, ""), (True, "<|im_end|>")])
 def test_the_mask_covers_just_the_assistants_tokens(spark, template, library, learn_to_stop, end):
     turns = [(1, 2, "assistant", " Sí 🙂\n"), (1, 1, "user", "Hi 日本"), (1, 10, "assistant", "Bye")]
