@@ -13,8 +13,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from policymart.llm import ragged
 
-_SQUARINGS = 8
-_LARGEST_LOGIT = 30.0
+_SQUARINGS = 4
+# `_exp` takes logits in this unit. It is cheaper to scale the weights than their products.
+_UNIT = 2.0**_SQUARINGS
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,13 @@ class Windows(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """``attention`` and ``context`` still lack the factor ``normaliser`` of their position."""
+
     embedded: np.ndarray
     own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
+    normaliser: np.ndarray
     context: np.ndarray
     probabilities: np.ndarray
 
@@ -103,28 +107,41 @@ class Network:
     def gradient(
         self, windows: np.ndarray, classes: np.ndarray, counted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the weights that the mean loss on these ``classes`` depends on, and how."""
-        embedded, own, queries, attention, context, d_logits = self._forward(windows)
+        """The rows of the weights that the mean loss on these ``classes`` depends on, and how.
+
+        Arrays are freed as soon as they are spent, so that the next ones reuse cached memory.
+        """
+        embedded, own, queries, attention, normaliser, context, d_logits = self._forward(windows)
         d_logits.reshape(-1)[cells_of(classes)] -= 1
         d_logits *= counted.reshape(-1) * np.float32(1 / np.count_nonzero(counted))
 
-        d_context = (d_logits.T @ self._attended).reshape(queries.shape)
+        d_classes, d_direct = d_logits.sum(axis=1), d_logits @ own
+        d_own = d_logits.T @ self._direct
+        d_logits *= normaliser
+        d_attended = d_logits @ context
+        d_context = d_logits.T @ self._attended
+        del d_logits
+
+        context *= d_context
+        d_context = d_context.reshape(queries.shape)
         d_scores = d_context @ embedded.mT
-        d_scores -= _row_sums(d_context * context.reshape(queries.shape))
+        d_scores -= (_row_sums(context) * normaliser).reshape(*queries.shape[:2], 1)
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(own.shape)
         d_embedded = attention.mT @ d_context
+        del attention, context, d_context
+
+        d_queries = (d_scores @ embedded).reshape(own.shape)
+        queries *= _UNIT
         d_embedded += d_scores.mT @ queries
-        d_own = d_logits.T @ self._direct
         d_own += d_queries @ self._query.T
         d_embedded[:, -self.shape.stride :] += d_own.reshape(queries.shape)
 
         d_distance = np.bincount(self._distance[self._causal], d_scores.sum(axis=0)[self._causal])
         d_biases = np.zeros_like(self._biases)
-        d_biases[: self.shape.classes] = d_logits.sum(axis=1)
+        d_biases[: self.shape.classes] = d_classes
         d_biases[-self.shape.window :] = d_distance
         subwords, d_embedding = _sum_by(windows.reshape(-1), d_embedded.reshape(-1, own.shape[1]))
-        parts = [d_embedding, own.T @ d_queries, d_logits @ own, d_logits @ context, d_biases]
+        parts = [d_embedding, own.T @ d_queries, d_direct, d_attended, d_biases]
         return (
             np.append(subwords, np.arange(len(self._embedding), len(self.weights))),
             np.concatenate([part.reshape(-1, own.shape[1]) for part in parts], dtype=np.float32),
@@ -134,17 +151,20 @@ class Network:
         shape = self.shape
         embedded = self._embedding.take(windows, axis=0)
         own = embedded[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (own @ self._query).reshape(-1, shape.stride, shape.width)
-        attention = _exp(queries @ embedded.mT)
+        queries = (own @ (self._query / _UNIT)).reshape(-1, shape.stride, shape.width)
+        attention = queries @ embedded.mT
+        attention += 1
+        _exp(attention)
         attention *= self._causal * np.exp(self._biases[-shape.window :])[self._distance]
-        attention *= 1 / _row_sums(attention)
+        normaliser = 1 / _row_sums(attention.reshape(-1, shape.window))
         context = (attention @ embedded).reshape(own.shape)
-        logits = self._direct @ own.T
-        logits += self._attended @ context.T
-        logits += self._biases[: shape.classes, None]
+        logits = self._attended / _UNIT @ context.T
+        logits *= normaliser
+        logits += self._direct / _UNIT @ own.T
+        logits += 1 + self._biases[: shape.classes, None] / _UNIT
         probabilities = _exp(logits)
         probabilities *= 1 / probabilities.sum(axis=0)
-        return _Activations(embedded, own, queries, attention, context, probabilities)
+        return _Activations(embedded, own, queries, attention, normaliser, context, probabilities)
 
 
 def cells_of(classes: np.ndarray) -> np.ndarray:
@@ -152,22 +172,22 @@ def cells_of(classes: np.ndarray) -> np.ndarray:
     return classes.reshape(-1) * classes.size + np.arange(classes.size)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    """``(1 + x / 256) ** 256``, in place, which is much faster than ``exp`` on some processors.
+def _exp(values: np.ndarray) -> np.ndarray:
+    """From ``1 + x / _UNIT``, in place, nearly a multiple of ``exp(x)``, which can be much slower.
 
-    A softmax divides by the sum of the same function, so its probabilities still add up to 1.
+    This is the series of ``exp(x / _UNIT)`` up to its square, raised to the power ``_UNIT``. A
+    softmax divides by the sum of the same function, so its probabilities still add up to 1.
     """
-    np.clip(logits, -_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits)
-    logits *= 2.0**-_SQUARINGS
-    logits += 1
+    values.clip(0, 3, out=values)
+    np.square(values, out=values)
+    values += 1
     for _ in range(_SQUARINGS):
-        np.square(logits, out=logits)
-    return logits
+        np.square(values, out=values)
+    return values
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:
-    size = values.shape[-1]
-    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(*values.shape[:-1], 1)
+    return values @ np.ones(values.shape[1], values.dtype)
 
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

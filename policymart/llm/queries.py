@@ -95,8 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = tables.documents(spark, data_dir).select("doc_id", _held_out(2, of=7), "text")
     counts = unigrams.count_words(docs.where("NOT held_out"))
-    features = [language_model.subword_ids(spark), unigrams.common_word_lookup(counts)]
-    described = store_features(docs, *features)
+    subwords = language_model.subword_ids(spark, common=counts.common)
+    described = store_features(docs, subwords, unigrams.common_word_lookup(counts))
     model = language_model.train(described.where("NOT held_out"))
     scored = language_model.add_scores(described, model).drop(language_model.SUBWORDS)
     return unigrams.add_baseline(scored, counts).select(

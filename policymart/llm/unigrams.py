@@ -2,18 +2,19 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policymart.llm import ragged, tasks
 from policymart.llm.columns import pack, unpack, utf8
-from policymart.llm.words import BETWEEN_SPACES, ROW_NUMBER, WordFeature, Words
+from policymart.llm.words import BETWEEN_SPACES, ROW_NUMBER, Lexicon, WordFeature, Words
 from policymart.operators.joins import lookup
 from policymart.scratch import materialize
 
@@ -40,6 +41,14 @@ class WordCounts:
         """Whether a row of the table is among the at most `COMMON_WORDS` that are broadcast."""
         return (F.col("count") >= self.common_from) & (F.length("word") <= _COMMON_WORD_BYTES)
 
+    @cached_property
+    def common(self) -> Broadcast[Lexicon]:
+        """The words that pass `is_common`, without the end of a text."""
+        found = self.table.where(self.is_common & (F.col("word") != _END)).toArrow()
+        words = found["word"].combine_chunks().cast(pa.binary())
+        lexicon = Lexicon(words, found["count"].to_numpy())
+        return self.table.sparkSession.sparkContext.broadcast(lexicon)
+
 
 def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
     """Count the words (`BETWEEN_SPACES`) of every row, and one end for each. Null is empty."""
@@ -78,8 +87,7 @@ def count_words(docs: DataFrame, text: str = "text") -> WordCounts:
 
 def common_word_lookup(counts: WordCounts) -> WordFeature:
     """The feature that `add_baseline` needs: sums over a text's common words, and its rare ones."""
-    table = counts.table.where(counts.is_common).toArrow().combine_chunks()
-    common = counts.table.sparkSession.sparkContext.broadcast(table)
+    common = counts.common
     schema = "struct<words:long,common:long,log_counts:double,rare:array<binary>>"
     return WordFeature("word_lookup", schema, lambda words: _look_up(words, common.value))
 
@@ -112,11 +120,10 @@ def add_baseline(described: DataFrame, counts: WordCounts) -> DataFrame:
     )
 
 
-def _look_up(words: Words, common: pa.Table) -> pa.Array:
-    # The block has the fewer words, so it is the side to build a hash table of.
-    places = pc.index_in(common["word"].cast(pa.binary()), words.vocabulary)
-    counts = np.zeros(len(words.vocabulary), np.int64)
-    counts[places.drop_null().to_numpy()] = common["count"].filter(places.is_valid()).to_numpy()
+def _look_up(words: Words, common: Lexicon) -> pa.Array:
+    places = words.places_in(common)
+    counts = np.zeros(len(places), np.int64)
+    counts[places >= 0] = common.counts[places[places >= 0]]
     rare = np.flatnonzero((counts == 0)[words.ids])
     rare_offsets = np.searchsorted(rare, words.offsets)
     return ragged.to_struct(

@@ -1,10 +1,11 @@
 """Splitting texts into words, by one rule for Spark columns and for blocks inside tasks."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,14 @@ _UPPER_CASE = bytes(range(ord("A"), ord("Z") + 1))
 _TO_LOWER_CASE = bytes(range(256)).lower()
 
 
+@dataclass(frozen=True, eq=False)
+class Lexicon:
+    """A bounded list of distinct, non-empty ``words``, and how often each occurs."""
+
+    words: pa.Array
+    counts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a block of texts: text ``i`` is ``ids[offsets[i]:offsets[i + 1]]``."""
@@ -26,6 +35,17 @@ class Words:
     vocabulary: pa.Array
     ids: np.ndarray
     offsets: np.ndarray
+    _places: dict[Lexicon, np.ndarray] = field(default_factory=dict, repr=False)
+
+    def places_in(self, lexicon: Lexicon) -> np.ndarray:
+        """Where the lexicon has each word of the vocabulary, or -1. Features share one search."""
+        if lexicon not in self._places:
+            # The block has the fewer words, so it is the side to build a hash table of.
+            found = pc.index_in(lexicon.words, self.vocabulary)
+            places = np.full(len(self.vocabulary), -1)
+            places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+            self._places[lexicon] = places
+        return self._places[lexicon]
 
 
 @dataclass(frozen=True)

@@ -29,8 +29,8 @@ def baseline(text, counts):
 
 
 def described(docs, counts):
-    features = [language_model.subword_ids(docs.sparkSession), unigrams.common_word_lookup(counts)]
-    return store_features(docs, *features)
+    subwords = language_model.subword_ids(docs.sparkSession, common=counts.common)
+    return store_features(docs, subwords, unigrams.common_word_lookup(counts))
 
 
 def test_the_gradient_matches_finite_differences():
@@ -97,6 +97,9 @@ def test_odd_rows_get_exact_baselines_and_whole_scores(spark, monkeypatch, as_if
     assert rows(scored, "copy", "n_tokens", "n_known", "base_score") == expected
     made_up.assert_clashes_kept(scored)
 
+    unaided = store_features(docs, language_model.subword_ids(spark))
+    assert rows(encoded, "copy", "subwords") == rows(unaided, "copy", "subwords")
+
     scored = language_model.add_scores(encoded, language_model.train(encoded))
     bpe, scores = byte_bpe.load(byte_bpe.read_definition()), {}
     for text, subwords, score in rows(scored, "copy", "subwords", "score"):
@@ -107,6 +110,15 @@ def test_odd_rows_get_exact_baselines_and_whole_scores(spark, monkeypatch, as_if
     made_up.assert_clashes_kept(scored)
 
 
+def test_words_that_are_all_common_get_their_own_subwords(spark):
+    texts = ["zebra über a", "a zebra", "日本 a"]
+    docs = made_up.documents(spark, list(enumerate(texts)))
+    bpe = byte_bpe.load(byte_bpe.read_definition())
+    assert rows(described(docs, unigrams.count_words(docs)), "doc_id", "subwords") == [
+        (n, bpe.encode(f" {text}".encode()).tobytes()) for n, text in enumerate(texts)
+    ]
+
+
 def test_models_of_nothing_still_give_scores(spark):
     nothing, one = made_up.documents(spark, []), made_up.documents(spark, [(1, "a b")])
     counts = unigrams.count_words(nothing)
