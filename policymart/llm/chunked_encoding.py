@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from policymart.llm import byte_bpe, ragged, tasks
 from policymart.llm.byte_bpe import ByteBpe
-from policymart.llm.columns import TEXT_KEY, let, pack, text_key, unpack, utf8
+from policymart.llm.columns import TEXT_KEY, let, pack, shift_left, text_key, unpack, utf8
 from policymart.operators import joins
 from policymart.operators.frames import with_columns_once
 from policymart.scratch import materialize
 
+# The texts that use shared chunks are marked in a broadcast bitmap of at most this many longs.
+BITMAP_WORDS = 1 << 21
+
 _BLOCK_BYTES = 1024 * 1024
 _WINDOW_BYTES = 16
 # A fixed pseudo-random number for each byte value.
@@ -232,11 +235,19 @@ def _with_reusable(keyed: DataFrame, reuse: _Reuse) -> DataFrame:
     per_text = lent.groupBy(TEXT_KEY).agg(
         F.sort_array(F.collect_set(F.struct("start", "size", "ids"))).alias("reusable")
     )
-    borrowers = materialize(reuse.uses.select(TEXT_KEY).distinct(), "borrowers")
-    if not joins.fits_in(borrowers, joins.BROADCAST_LIMIT_BYTES):
-        return joins.null_safe_join(keyed, per_text, TEXT_KEY, "left")
-    # Texts that share nothing can stay out of the shuffle.
-    sharing = joins.null_safe_join(keyed, F.broadcast(borrowers), TEXT_KEY, "semi")
-    alone = joins.null_safe_join(keyed, F.broadcast(borrowers), TEXT_KEY, "anti")
+    sharing, alone = _split_by_use(keyed, reuse.uses)
     supplied = joins.null_safe_join(sharing, per_text, TEXT_KEY, "left")
     return supplied.unionByName(alone, allowMissingColumns=True)
+
+
+def _split_by_use(keyed: DataFrame, uses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts that may be among ``uses``, and the others, which can stay out of the shuffle.
+
+    A text that merely has the same bit as a sharing one is shuffled in vain, and encoded whole.
+    """
+    word = F.pmod(F.shiftright("text_hash", 6), F.lit(BITMAP_WORDS))
+    bit = shift_left(F.lit(1).cast("long"), F.col("text_hash").bitwiseAND(63).cast("int"))
+    bitmap = uses.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    marked = keyed.join(F.broadcast(materialize(bitmap, "bitmap")), word == F.col("word"), "left")
+    is_marked = F.zeroifnull("bits").bitwiseAND(bit) != 0
+    return tuple(marked.where(side).select(keyed.columns) for side in (is_marked, ~is_marked))

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from policymart.llm import byte_bpe, chunked_encoding
@@ -54,7 +55,7 @@ def test_a_passage_falls_into_the_same_chunks_wherever_it_starts():
     assert len({chunk["digest"] for chunk in alone} - {chunk["digest"] for chunk in embedded}) <= 3
 
 
-def test_texts_that_share_chunks_and_odd_rows_are_encoded_exactly(spark, library):
+def test_texts_that_share_chunks_and_odd_rows_are_encoded_exactly(spark, library, monkeypatch):
     passage = made_up.prose(1, 200, "bb") + "<|endoftext|>  it's\n\n 12345 "
     passage += "日本語" * 99 + "a" * 999
     sharing = [(10 + n, made_up.prose(n, n) + passage[n:] + "!" * n) for n in range(40)]
@@ -72,6 +73,15 @@ def test_texts_that_share_chunks_and_odd_rows_are_encoded_exactly(spark, library
     check()
     with splitting_everything():
         check()
+    monkeypatch.setattr(chunked_encoding, "BITMAP_WORDS", 1)
+    check()
+
+
+def test_only_texts_that_share_a_chunk_are_sent_to_fetch_its_ids(spark):
+    keyed = spark.range(2000).select("id", F.xxhash64("id").alias("text_hash"))
+    uses = keyed.where("id % 4 = 0")
+    sharing, alone = chunked_encoding._split_by_use(keyed, uses.union(uses))
+    assert rows(sharing) == rows(uses) and rows(alone) == rows(keyed.subtract(uses))
 
 
 def test_decoding_skips_unknown_ids_and_marks_broken_characters(spark, library):
