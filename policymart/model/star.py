@@ -6,12 +6,14 @@ order for events. They do not depend on how the input is partitioned.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policymart.functions.aggregates import first_known
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
+from policymart.operators import joins
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.operators.numbering import Numbering, nulls_last, number_rows, numbering_by_position
@@ -72,6 +74,13 @@ DIMENSIONS = {
 }
 
 
+class FactRows(NamedTuple):
+    """The rows of a fact, and whether they are ``clustered`` in runs of ``event_sk``."""
+
+    rows: DataFrame
+    clustered: bool
+
+
 def highest_key(table: DataFrame, key: str) -> int:
     """The highest surrogate key in use, 0 for an empty table."""
     return table.agg(F.max(key)).first()[0] or 0
@@ -100,12 +109,29 @@ def attach_keys(events: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
 def build_fact(
     events: DataFrame, numbering: Numbering, dimensions: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """One fact row for each event, followed by its ``source_pos``.
+    """One fact row for each event, followed by its ``source_pos``."""
+    return fact_rows(events, numbering, dimensions).rows
+
 
-    The events are numbered last, so that a shuffle for that also clusters them for storage.
+def fact_rows(
+    events: DataFrame, numbering: Numbering, dimensions: Mapping[str, DataFrame]
+) -> FactRows:
+    """The rows of `build_fact`, for which whole events are shuffled at most once.
+
+    That shuffle brings them the keys of all dimensions that are too large to broadcast, serves
+    their numbering, and clusters them for storage. The other keys are added after it.
     """
-    numbered = numbering.add(attach_keys(events, dimensions))
-    return numbered.select(*TABLE_SCHEMAS[FACT].names, "source_pos")
+    small, large = {}, {}
+    for name, table in dimensions.items():
+        key = DIMENSIONS[name].surrogate_key
+        members = table.select(*DIMENSIONS[name].natural_key, key)
+        (small if joins.fits_in(members, joins.BROADCAST_LIMIT_BYTES) else large)[key] = members
+    keyed = joins.lookup_in_runs(events, large, numbering.runs) if large else events
+    keyed = numbering.add(keyed)
+    for key, members in small.items():
+        keyed = null_safe_join(keyed, F.broadcast(members), members.drop(key).columns, "left")
+    rows = keyed.select(*TABLE_SCHEMAS[FACT].names, "source_pos")
+    return FactRows(rows, clustered=numbering.clusters or bool(large))
 
 
 def key_listing(dimensions: Mapping[str, DataFrame], key_name: str) -> DataFrame:

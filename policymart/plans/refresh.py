@@ -21,7 +21,7 @@ from policymart.model.build import model_columns, with_lineage
 from policymart.model.cleaning import STANDARD_RULES, Rules, check_events, split_checked
 from policymart.model.events import INPUT_ORDER
 from policymart.model.marts import renewals_daily, status_mart
-from policymart.model.star import DIMENSIONS, build_fact, event_numbering
+from policymart.model.star import DIMENSIONS, event_numbering, fact_rows
 from policymart.operators.frames import spread_if_small, union_labelled
 from policymart.schemas import (
     CLEAN,
@@ -184,8 +184,8 @@ def load_extract(
     if FACT in pending:
         first_steps["numbering"] = partial(event_numbering, events)
     if numbering := run_together(warehouse.spark, first_steps).get("numbering"):
-        fact = partial(build_fact, events, numbering, warehouse.dimensions())
-        store(FACT, fact, clustered=numbering.clusters)
+        fact = fact_rows(events, numbering, warehouse.dimensions())
+        store(FACT, lambda: fact.rows, fact.clustered)
     store(STATUS_MART, lambda: status_mart(warehouse.segmented(FACT)))
     warehouse.publish()
 
