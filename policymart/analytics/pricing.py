@@ -1,8 +1,12 @@
 """Premiums: totals, changes at renewal, trends, outliers and the tariff behind them."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from functools import reduce
+from itertools import permutations
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policymart.functions.dates import each_month
@@ -34,14 +38,12 @@ def premium_cube(events: DataFrame) -> DataFrame:
     """
     axes = ["event_year", *RATING_FACTORS]
     sums = [F.sum(name).alias(name) for name in ("event_count", "priced", "premium_total")]
-    levels = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(axes) - 1)))
+    bits = {axis: 2**place for place, axis in enumerate(reversed(axes))}
     rolled_up = {
-        axis: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(axis))
-        for bit, axis in enumerate(reversed(axes))
+        axis: F.when(F.col("rollup_level").bitwiseAND(bit) == 0, F.col(axis))
+        for axis, bit in bits.items()
     }
-    # ``cube`` with a distinct count would shuffle every row 16 times. Here each customer's cells
-    # are brought together first, so the levels are expanded and folded again within the task.
-    return (
+    cells = (
         events.where(is_activating())
         .groupBy(F.year("event_date").alias("event_year"), *RATING_FACTORS, "customer_id")
         .agg(
@@ -49,18 +51,44 @@ def premium_cube(events: DataFrame) -> DataFrame:
             F.count("premium_amount").alias("priced"),
             F.sum("premium_amount").alias("premium_total"),
         )
-        .repartition("customer_id")
-        .withColumn("rollup_level", levels)
+    )
+    # ``cube`` with a distinct count would copy every customer's cells 16 times. Counting a customer
+    # in just one cell of each total makes the counts add up, so only the summed cells are copied.
+    customers = F.array(*(F.count_if(f"_first_{level}") for level in range(2 ** len(axes))))
+    return (
+        _mark_first_cells(cells, bits)
+        .groupBy(*axes)
+        .agg(*sums, customers.alias("customers"))
+        .select("*", F.posexplode("customers").alias("rollup_level", "customer_count"))
         .withColumns(rolled_up)
-        .groupBy("rollup_level", *axes, "customer_id")
-        .agg(*sums)
         .groupBy("rollup_level", *axes)
-        .agg(sums[0], F.count("*").alias("customer_count"), *sums[1:])
+        .agg(sums[0], F.sum("customer_count").alias("customer_count"), *sums[1:])
         .withColumn("premium_mean", F.try_divide("premium_total", "priced"))
         .drop("priced")
     )
 
 
+def _mark_first_cells(cells: DataFrame, bits: Mapping[str, int]) -> DataFrame:
+    """Add ``_first_<level>``, true for one of a customer's cells in each total of that level.
+
+    One sort serves every level whose axes it begins with, so a few sorts serve all sixteen.
+    """
+
+    def unmarked(order: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+        ends = range(len(order) + 1)
+        levels = {f"_first_{sum(map(bits.get, order[end:]))}": order[:end] for end in ends}
+        return {name: axes for name, axes in levels.items() if name not in cells.columns}
+
+    while levels := max(map(unmarked, permutations(bits)), key=len):
+        window = Window.partitionBy("customer_id").orderBy(*max(levels.values(), key=len))
+        opens = F.row_number().over(window) == 1
+        differs = {axis: ~F.lag(axis).over(window).eqNullSafe(F.col(axis)) for axis in bits}
+        cells = cells.withColumns(
+            {name: reduce(or_, map(differs.get, axes), opens) for name, axes in levels.items()}
+        )
+    return cells
+
+
 def price_changes(events: DataFrame) -> DataFrame:
     """Every renewal's premium with its ``previous_at``, ``previous_premium`` and ``price_ratio``.
 
