@@ -1,6 +1,8 @@
 """Order-aware aggregates. Unlike windows they combine before the shuffle, so hot keys are safe."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +13,22 @@ def first_known(value: Column | str, order: Sequence[Column | str]) -> Column:
     return F.min(_placed(value, order))["_value"]
 
 
+def each_first_known(names: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """`first_known` for several columns, where rows that tie in a non-null ``order`` are copies.
+
+    The rows without a null share one running minimum, so the shuffle carries their place in
+    ``order`` once rather than once per column.
+    """
+    whole = reduce(operator.and_, map(F.isnotnull, [*order, *names]))
+    first_whole = F.min(F.when(whole, F.struct(*order, *names)))
+
+    def first(name: str) -> Column:
+        of_whole = _placed(first_whole[name], [first_whole[part].alias(part) for part in order])
+        return F.least(of_whole, F.min(_placed(F.when(~whole, F.col(name)), order)))["_value"]
+
+    return [first(name).alias(name) for name in names]
+
+
 def last_known(value: Column | str, order: Sequence[Column | str]) -> Column:
     """The group's last non-null ``value`` in ``order``."""
     return F.max(_placed(value, order))["_value"]

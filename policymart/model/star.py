@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policymart.functions.aggregates import first_known
+from policymart.functions.aggregates import each_first_known
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
 from policymart.operators import joins
 from policymart.operators.frames import union_labelled
@@ -42,7 +42,7 @@ class Dimension:
             events = events.dropna(subset=list(self.natural_key))
         if not self.attributes:
             return events.select(*self.natural_key).distinct()
-        firsts = (first_known(name, INPUT_ORDER).alias(name) for name in self.attributes)
+        firsts = each_first_known(self.attributes, INPUT_ORDER)
         return events.groupBy(*self.natural_key).agg(*firsts)
 
     def build(self, events: DataFrame) -> DataFrame:
