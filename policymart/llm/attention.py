@@ -2,7 +2,8 @@
 
 Each position embeds its subword and attends to itself and the positions before it, by a learned
 bilinear score and a learned bias per distance. Its own embedding and what it attended to then give
-a softmax over the classes of the next subword.
+a softmax over the classes of the next subword. Their sum also decides each fork on the way from the
+class to the subword, so the whole choice among the vocabulary depends on the context.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from policymart.llm import ragged
+from policymart.llm.subword_tree import Paths
 
 _SQUARINGS = 4
 # `_exp` takes logits in this unit. It is cheaper to scale the weights than their products.
@@ -20,12 +22,15 @@ _UNIT = 2.0**_SQUARINGS
 
 @dataclass(frozen=True)
 class Shape:
-    """The network's size. Windows of ``window`` subwords start every ``stride`` subwords."""
+    """The network's size. Windows of ``window`` subwords start every ``stride`` subwords.
 
-    width: int = 8
-    window: int = 16
-    stride: int = 12
-    classes: int = 16
+    ``classes`` only divides a prediction between the softmax and the forks below it.
+    """
+
+    width: int = 16
+    window: int = 32
+    stride: int = 24
+    classes: int = 32
 
     def __post_init__(self) -> None:
         if min(self.width, self.classes) < 1 or not 0 < self.stride <= self.window:
@@ -79,7 +84,7 @@ class _Activations(NamedTuple):
 
 
 class Network:
-    """Views into one matrix of ``weights``: a row per subword, then the `Shape.dense_rows`."""
+    """Views into one matrix of ``weights``: a row per subword and fork, then the dense rows."""
 
     def __init__(self, shape: Shape, weights: np.ndarray) -> None:
         self.shape, self.weights = shape, weights
@@ -93,10 +98,11 @@ class Network:
         self._causal = self._distance >= 0
 
     @classmethod
-    def untrained(cls, shape: Shape, vocabulary: int, seed: int) -> "Network":
-        """A network with small random weights and no biases."""
-        size = (vocabulary + sum(shape.dense_rows), shape.width)
+    def untrained(cls, shape: Shape, vocabulary: int, seed: int, forks: int = 0) -> "Network":
+        """A network with small random weights, no biases, and forks that follow the counts."""
+        size = (vocabulary + forks + sum(shape.dense_rows), shape.width)
         weights = np.random.default_rng(seed).normal(0, 0.2, size).astype(np.float32)
+        weights[vocabulary : vocabulary + forks] = 0
         weights[-shape.dense_rows[-1] :] = 0
         return cls(shape, weights)
 
@@ -104,16 +110,33 @@ class Network:
         """For each class, its probability after each of the windows' last ``stride`` positions."""
         return self._forward(windows).probabilities
 
+    def log_probabilities(
+        self, windows: np.ndarray, classes: np.ndarray, paths: Paths
+    ) -> np.ndarray:
+        """The natural log probability of each subword with these ``classes`` and ``paths``."""
+        state = self._forward(windows)
+        *_, margins = self._branch(state.own + state.context * state.normaliser[:, None], paths)
+        of_branch = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        in_class = np.bincount(paths.positions, of_branch, classes.size)
+        of_class = np.log(state.probabilities.take(cells_of(classes)))
+        return (of_class + in_class).reshape(classes.shape)
+
     def gradient(
-        self, windows: np.ndarray, classes: np.ndarray, counted: np.ndarray
+        self,
+        windows: np.ndarray,
+        classes: np.ndarray,
+        counted: np.ndarray,
+        paths: Paths | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The rows of the weights that the mean loss on these ``classes`` depends on, and how.
 
+        With ``paths``, the loss is that on the subwords themselves.
         Arrays are freed as soon as they are spent, so that the next ones reuse cached memory.
         """
         embedded, own, queries, attention, normaliser, context, d_logits = self._forward(windows)
         d_logits.reshape(-1)[cells_of(classes)] -= 1
-        d_logits *= counted.reshape(-1) * np.float32(1 / np.count_nonzero(counted))
+        share = np.float32(1 / np.count_nonzero(counted))
+        d_logits *= counted.reshape(-1) * share
 
         d_classes, d_direct = d_logits.sum(axis=1), d_logits @ own
         d_own = d_logits.T @ self._direct
@@ -122,6 +145,15 @@ class Network:
         d_context = d_logits.T @ self._attended
         del d_logits
 
+        forks, d_forks = np.zeros(0, np.intp), own[:0]
+        if paths is not None and len(paths.forks):
+            hidden = own + context * normaliser[:, None]
+            forks, d_forks, d_hidden = self._fork_gradient(hidden, paths, share)
+            d_own += d_hidden
+            d_hidden *= normaliser[:, None]
+            d_context += d_hidden
+            del hidden, d_hidden
+
         context *= d_context
         d_context = d_context.reshape(queries.shape)
         d_scores = d_context @ embedded.mT
@@ -141,12 +173,33 @@ class Network:
         d_biases[: self.shape.classes] = d_classes
         d_biases[-self.shape.window :] = d_distance
         subwords, d_embedding = _sum_by(windows.reshape(-1), d_embedded.reshape(-1, own.shape[1]))
-        parts = [d_embedding, own.T @ d_queries, d_direct, d_attended, d_biases]
+        parts = [d_embedding, d_forks, own.T @ d_queries, d_direct, d_attended, d_biases]
         return (
-            np.append(subwords, np.arange(len(self._embedding), len(self.weights))),
+            np.concatenate([subwords, forks, np.arange(len(self._embedding), len(self.weights))]),
             np.concatenate([part.reshape(-1, own.shape[1]) for part in parts], dtype=np.float32),
         )
 
+    def _branch(self, hidden: np.ndarray, paths: Paths) -> tuple[np.ndarray, ...]:
+        """For each branch: its fork's weights, its position's state, and its log odds."""
+        weights = self._embedding.take(paths.forks, axis=0)
+        states = hidden.take(paths.positions, axis=0)
+        shifts = np.einsum("ij,ij->i", weights, states)
+        return weights, states, paths.log_odds + paths.signs * shifts
+
+    def _fork_gradient(
+        self, hidden: np.ndarray, paths: Paths, share: float
+    ) -> tuple[np.ndarray, ...]:
+        """The forks on these paths, and the loss's slope by their weights and by ``hidden``."""
+        weights, states, margins = self._branch(hidden, paths)
+        errors = (paths.signs * (np.tanh(margins / 2) - 1) * (share / 2))[:, None]
+        weights *= errors
+        states *= errors
+        summed, d_hidden = np.zeros_like(hidden), np.empty_like(hidden)
+        for size, end in zip(paths.level_sizes, np.cumsum(paths.level_sizes)):
+            summed[:size] += weights[end - size : end]
+        d_hidden[paths.order] = summed
+        return *_sum_by(paths.forks, states), d_hidden
+
     def _forward(self, windows: np.ndarray) -> _Activations:
         shape = self.shape
         embedded = self._embedding.take(windows, axis=0)
@@ -192,7 +245,8 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys, and for each the sum of its rows."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
+    # Sorting each key together with its place is several times faster than a stable argsort.
+    placed = np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys)))
+    keys, order = placed >> 32, placed & 0xFFFFFFFF
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], np.add.reduceat(rows.take(order, axis=0), starts)

@@ -1,8 +1,9 @@
 """Training a causal self-attention language model on a corpus, and scoring texts with it.
 
 The model factors a subword's probability in two (Goodman, "Classes for Fast Maximum Entropy
-Training", 2001). The network in `attention` gives the probability of its class in context, and the
-corpus counts give its share of that class. That spares a softmax over the whole vocabulary.
+Training", 2001): that of its class, and that of the path to it in the class's `subword_tree`. The
+network in `attention` predicts both from the context. The result is an exact distribution over the
+whole vocabulary, at a cost that grows only with the logarithm of its size.
 
     encoded = store_features(docs, subword_ids(spark))
     scored = add_scores(encoded, train(encoded.where("NOT held_out")))
@@ -22,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policymart.llm import byte_bpe, ragged, tasks
-from policymart.llm.attention import Network, Shape, Windows, cells_of
+from policymart.llm.attention import Network, Shape, Windows
+from policymart.llm.subword_tree import SubwordTree
 from policymart.llm.words import Lexicon, WordFeature, Words
 
 SUBWORDS = "subwords"
@@ -30,7 +32,7 @@ SUBWORDS = "subwords"
 # An epoch deals the texts into 16 lots and takes them in three growing steps. The short first steps
 # bring all tasks into one basin of the loss, where the average of their weights is a good model.
 _LOT_BORDERS = (0, 1, 4, 16)
-_WINDOWS_PER_BATCH = 384
+_TARGETS_PER_BATCH = 4608
 _BLOCK_BYTES = 4 * 1024 * 1024
 # A word with the space before it, in pieces of bounded length.
 _WORD_PIECES = r" ?[^ ]{1,64}"
@@ -38,14 +40,23 @@ _WORD_PIECES = r" ?[^ ]{1,64}"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, and each id's class and log10 share of it. The last id ends a text."""
+    """The network's weights, and each id's class and place in its tree. The last id ends a text.
+
+    ``log_shares`` holds each id's log10 share of its class without context, where training starts.
+    """
 
     shape: Shape
     weights: np.ndarray
     classes: np.ndarray
     log_shares: np.ndarray
+    tree: SubwordTree
     id_type: type
 
+    @property
+    def batch_windows(self) -> int:
+        """How many windows the network takes at once."""
+        return -(-_TARGETS_PER_BATCH // self.shape.stride)
+
     def windows(self, encoded: pa.Array) -> Windows:
         """The windows over a block of the `SUBWORDS` column."""
         ids, offsets = ragged.from_binary(encoded, self.id_type)
@@ -55,12 +66,12 @@ class LanguageModel:
         """The log10 probability of each text in a block of the `SUBWORDS` column."""
         network, windows = Network(self.shape, self.weights), self.windows(encoded)
         scores = np.empty(windows.counted.shape, np.float32)
-        for start in range(0, len(scores), _WINDOWS_PER_BATCH):
-            batch = slice(start, start + _WINDOWS_PER_BATCH)
+        for start in range(0, len(scores), self.batch_windows):
+            batch = slice(start, start + self.batch_windows)
             targets = windows.ids[batch, -self.shape.stride :].astype(np.intp)
-            cells = cells_of(self.classes[targets])
-            of_class = network.predict(windows.ids[batch, :-1]).take(cells)
-            scores[batch] = np.log10(of_class).reshape(targets.shape) + self.log_shares[targets]
+            paths = self.tree.paths(targets, windows.counted[batch])
+            logs = network.log_probabilities(windows.ids[batch, :-1], self.classes[targets], paths)
+            scores[batch] = logs / np.log(10)
         scores *= windows.counted
         return pa.array(ragged.sums(scores.reshape(-1), windows.offsets * self.shape.stride))
 
@@ -103,8 +114,9 @@ def train(
     classes = _classes(bpe.pieces, counts, shape.classes)
     smoothed = counts + 0.1
     log_shares = np.log10(smoothed / np.bincount(classes, smoothed)[classes]).astype(np.float32)
-    weights = Network.untrained(shape, len(counts), seed).weights
-    model = LanguageModel(shape, weights, classes, log_shares, bpe.id_type)
+    tree = SubwordTree.of(classes, log_shares)
+    weights = Network.untrained(shape, len(counts), seed, len(tree.parents) - len(counts)).weights
+    model = LanguageModel(shape, weights, classes, log_shares, tree, bpe.id_type)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(SUBWORDS, F.lit(seed + epoch)), F.lit(_LOT_BORDERS[-1]))
         for first, end in pairwise(_LOT_BORDERS):
@@ -216,12 +228,13 @@ def _descend(
         windows = model.windows(block)
         seen += np.count_nonzero(windows.counted)
         order = shuffler.permutation(len(windows.ids))
-        for batch in np.array_split(order, -(-len(order) // _WINDOWS_PER_BATCH)):
-            ids = windows.ids.take(batch, axis=0)
-            classes = model.classes.take(ids[:, -model.shape.stride :])
-            rows, slope = network.gradient(ids[:, :-1], classes, windows.counted[batch])
+        for batch in np.array_split(order, -(-len(order) // model.batch_windows)):
+            ids, counted = windows.ids.take(batch, axis=0), windows.counted[batch]
+            targets = ids[:, -model.shape.stride :].astype(np.intp)
+            classes, paths = model.classes.take(targets), model.tree.paths(targets, counted)
+            rows, slope = network.gradient(ids[:, :-1], classes, counted, paths)
             summed = squares.take(rows, axis=0) + slope * slope
             squares[rows] = summed
             step = rate * slope / np.sqrt(summed)
             network.weights[rows] = network.weights.take(rows, axis=0) - step
-    return network.weights - model.weights, seen
+    return np.subtract(network.weights, model.weights, out=network.weights), seen

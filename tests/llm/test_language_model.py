@@ -10,6 +10,7 @@ import pytest
 
 from policymart.llm import byte_bpe, language_model, queries, ragged, tables, unigrams
 from policymart.llm.attention import Network, Shape, Windows, cells_of
+from policymart.llm.subword_tree import SubwordTree
 from policymart.llm.words import store_features
 from tests.comparing import rows
 from tests.llm import made_up
@@ -50,6 +51,54 @@ def test_the_gradient_matches_finite_differences():
     np.testing.assert_allclose(slope, measured[touched], rtol=0.02, atol=3e-4)
 
 
+@pytest.fixture
+def subword_logs():
+    """Random weights for seven subwords in three classes, and what they make of some targets."""
+    classes = np.array([0, 1, 1, 2, 2, 2, 2])
+    tree = SubwordTree.of(classes, np.log10([1, 0.3, 0.7, 0.5, 0.3, 0.15, 0.05]))
+    size = Network.untrained(SMALL, 7, seed=0, forks=4).weights.shape
+
+    def logs(weights, windows, targets, counted):
+        paths = tree.paths(targets, counted)
+        return Network(SMALL, weights).log_probabilities(windows, classes[targets], paths)
+
+    return classes, tree, np.random.default_rng(0).normal(0, 0.4, size), logs
+
+
+def test_the_probabilities_of_all_subwords_add_up_to_one(subword_logs):
+    *_, weights, logs = subword_logs
+    windows, counted = np.array([[1, 2, 3, 4, 5, 6]]), np.ones((1, 4), bool)
+    total = sum(np.exp(logs(weights, windows, np.full((1, 4), n), counted)) for n in range(7))
+    np.testing.assert_allclose(total, 1, rtol=1e-6)
+
+
+def test_the_gradient_through_the_forks_matches_finite_differences(subword_logs):
+    (classes, tree, weights, logs), draw = subword_logs, np.random.default_rng(1)
+    windows, targets = draw.integers(7, size=(5, 6)), draw.integers(7, size=(5, 4))
+    counted = draw.random((5, 4)) < 0.8
+
+    def loss(weights):
+        return -logs(weights, windows, targets, counted)[counted].mean()
+
+    paths = tree.paths(targets, counted)
+    touched, slope = Network(SMALL, weights).gradient(windows, classes[targets], counted, paths)
+    steps = np.eye(weights.size).reshape(-1, *weights.shape) * 1e-5
+    differences = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in steps]
+    assert touched.tolist() == list(range(len(weights)))
+    np.testing.assert_allclose(slope, np.reshape(differences, weights.shape), rtol=0.02, atol=3e-4)
+
+
+def test_context_tells_apart_the_subwords_of_one_class(spark):
+    # Made-up texts: each walks round the same cycle of 600 ids, far more than there are classes.
+    cycle = np.random.default_rng(0).permutation(np.arange(1000, 1600, dtype=np.uint16))
+    texts = [(n, np.roll(cycle, n).tobytes()) for n in range(600)]
+    encoded = spark.createDataFrame(texts, "doc_id long, subwords binary").coalesce(2)
+    model = language_model.train(encoded.where("doc_id > 0"))
+    held_out = language_model.add_scores(encoded.where("doc_id = 0"), model).first()
+    best_by_class_alone = model.log_shares[cycle].sum()
+    assert held_out.score > best_by_class_alone / 2
+
+
 def test_a_prediction_sees_earlier_subwords_but_no_later_ones():
     windows = np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 0, 6]])
     first, second = Network.untrained(SMALL, 7, seed=0).predict(windows).T.reshape(2, 4, 3)
