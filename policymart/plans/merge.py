@@ -116,7 +116,7 @@ class Merge:
     def _prepare_fact_rows(self, clean: DataFrame) -> DataFrame:
         """Save the new members of each dimension, and then the new fact rows."""
         warehouse = self._warehouse
-        events = materialize(model_columns(clean), "clean-events")
+        events = materialize(model_columns(clean), "clean-events", dense=True)
 
         def extended(name: str) -> DataFrame:
             stored = warehouse.read(name)
