@@ -4,8 +4,10 @@ Surrogate keys run from 1 without gaps: in natural-key order for dimension membe
 order for events. They do not depend on how the input is partitioned.
 """
 
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,7 @@ from policymart.functions.aggregates import each_first_known
 from policymart.functions.dates import utc_date
 from policymart.model.events import INPUT_ORDER, POLICY_ATTRIBUTES
 from policymart.operators import joins
+from policymart.operators.bitmaps import bitmap_of, mark_present
 from policymart.operators.frames import union_labelled
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.operators.numbering import Numbering, nulls_last, number_rows, numbering_by_position
@@ -22,6 +25,7 @@ from policymart.schemas import FACT, TABLE_SCHEMAS
 from policymart.scratch import materialize
 
 _MEMBER = ("dimension", "natural_key", "brand")
+_LINE_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -46,8 +50,10 @@ class Dimension:
         firsts = each_first_known(self.attributes, INPUT_ORDER)
         return events.groupBy(*self.natural_key).agg(*firsts)
 
-    def build(self, events: DataFrame) -> DataFrame:
-        """The whole dimension."""
+    def build(self, events: DataFrame, stored: bool = False) -> DataFrame:
+        """The whole dimension. Events that are ``stored`` are read more and shuffled less."""
+        if stored and self.attributes and not joins.is_tiny(events):
+            events = self._attribute_sources(events)
         return self.numbered(self.members(events))
 
     def build_keys(self, events: DataFrame) -> DataFrame:
@@ -66,6 +72,29 @@ class Dimension:
         stored = materialize(members, "members")
         return number_rows(stored, nulls_last(*self.natural_key), self.surrogate_key, after)
 
+    def _attribute_sources(self, events: DataFrame) -> DataFrame:
+        """Leave out the complete events that follow their member's first complete one.
+
+        They cannot give it an attribute, and a shuffle of just the key and one number finds them.
+        If the files or the first events are too many to broadcast, all events are kept.
+        """
+        file, line = INPUT_ORDER
+        files = materialize(events.select(file).distinct(), "files")
+        if not joins.fits_in(files, joins.BROADCAST_LIMIT_BYTES):
+            return events
+        ranks = materialize(number_rows(files, [file], "_rank"), "file-ranks")
+        # Lines out of range share the first or last place of their file, which only keeps more.
+        in_file = F.least(F.greatest(line, F.lit(0)), F.lit(2**_LINE_BITS - 1))
+        ranked = null_safe_join(events, F.broadcast(ranks), [file], "left")
+        placed = ranked.withColumn("_place", F.shiftleft("_rank", _LINE_BITS) + in_file)
+        complete = reduce(operator.and_, map(F.isnotnull, self.attributes))
+        firsts = placed.where(complete).groupBy(*self.natural_key)
+        places = bitmap_of(firsts.agg(F.min("_place").alias("_place")), "_place")
+        if not joins.fits_in(places, joins.BROADCAST_LIMIT_BYTES):
+            return events
+        marked = mark_present(placed, "_place", places, "_first")
+        return marked.where(F.col("_first") | ~complete).select(*events.columns)
+
 
 DIMENSIONS = {
     "dim_customer": Dimension(("customer_id",), "customer_sk"),

@@ -176,7 +176,7 @@ def load_extract(
     events = model_columns(clean)
 
     independent = {
-        **{name: partial(dimension.build, events) for name, dimension in DIMENSIONS.items()},
+        **{name: partial(DIMENSIONS[name].build, events, builds_star) for name in DIMENSIONS},
         RENEWALS_MART: lambda: renewals_daily(events, stored=builds_star),
         CLEAN: lambda: clean,
         QUARANTINE: lambda: rejected,
