@@ -14,6 +14,12 @@ def bitmap_of(rows: DataFrame, number: str) -> DataFrame:
     return materialize(_blocks(rows, number).drop("_rows"), "bitmap")
 
 
+def possible_repeats(rows: DataFrame, number: str) -> DataFrame:
+    """A stored set that holds every non-null value that occurs twice, and its near neighbours."""
+    crowded = _blocks(rows, number).where(F.col("_rows") > F.bit_count("_mask"))
+    return materialize(crowded.drop("_rows"), "bitmap")
+
+
 def mark_present(
     rows: DataFrame, number: str, bitmap: DataFrame, name: str, row_id: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from policymart.model.events import RENEWAL, has_plausible_age, is_type
 from policymart.model.marts import DAILY_GROUP
 from policymart.model.star import DIMENSIONS
+from policymart.operators.bitmaps import bitmap_of, mark_present, possible_repeats
 from policymart.operators.frames import union_all
 from policymart.operators.joins import lookup, null_safe_join
 from policymart.schemas import FACT, RENEWALS_MART, STATUS_MART
@@ -17,6 +18,8 @@ from policymart.sources.warehouse import Warehouse
 # If one of these fails, the load is broken. The other checks measure what the senders delivered.
 STRUCTURAL_CHECKS = ("event_key_unique", "foreign_keys_exist", "daily_counts_match")
 
+_ROW_ID = ("event_sk",)
+
 
 def check_warehouse(warehouse: Warehouse) -> DataFrame:
     """One row per check, with the rows checked and failed. A failed check stops no other."""
@@ -24,6 +27,7 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
     outcomes = [
         _check_event_keys(fact),
         _check_dimension_keys(fact, warehouse),
+        _check_policy_customers(fact, warehouse),
         _check_event_values(fact),
         _check_status_mart(warehouse),
         _check_renewals_mart(fact, warehouse),
@@ -32,28 +36,28 @@ def check_warehouse(warehouse: Warehouse) -> DataFrame:
 
 
 def _check_event_keys(fact: DataFrame) -> DataFrame:
-    uses = F.col("count")
-    return _tally(fact.groupBy("event_sk").count(), {"event_key_unique": uses > 1}, weight=uses)
+    """Count only the keys that may repeat one by one, and all others as one group."""
+    marked = mark_present(fact, "event_sk", possible_repeats(fact, "event_sk"), "crowded", _ROW_ID)
+    suspect, uses = F.col("crowded") | F.isnull("event_sk"), F.col("count")
+    counted = marked.groupBy(suspect.alias("suspect"), F.when(suspect, F.col("event_sk"))).count()
+    return _tally(counted, {"event_key_unique": F.col("suspect") & (uses > 1)}, weight=uses)
 
 
 def _check_dimension_keys(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
-    keys = {name: dimension.surrogate_key for name, dimension in DIMENSIONS.items()}
-    combinations = materialize(fact.groupBy(*keys.values(), "customer_id").count(), "fact-keys")
-    joined = combinations
     dangling = F.lit(False)
-    for name, key in keys.items():
-        # Grouping by key keeps a dimension with repeated keys from multiplying the fact's rows.
-        found = [F.count("*").alias(name)]
-        if name == "dim_policy":
-            found.append(F.min("customer_id").alias("policy_customer_id"))
-        members = warehouse.read(name).groupBy(key).agg(*found)
-        joined = lookup(joined, members, [key], sample_from=combinations)
-        dangling |= F.isnotnull(key) & F.isnull(name)
-    failures = {
-        "foreign_keys_exist": dangling,
-        "customer_matches_policy": F.col("customer_id") != F.col("policy_customer_id"),
-    }
-    return _tally(joined, failures, weight=F.col("count"))
+    for name, dimension in DIMENSIONS.items():
+        key = dimension.surrogate_key
+        fact = mark_present(fact, key, bitmap_of(warehouse.read(name), key), name, _ROW_ID)
+        dangling |= F.isnotnull(key) & ~F.col(name)
+    return _tally(fact, {"foreign_keys_exist": dangling})
+
+
+def _check_policy_customers(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
+    # Grouping by key keeps a dimension with repeated keys from multiplying the fact's rows.
+    policies = warehouse.read("dim_policy").groupBy("policy_sk")
+    holders = materialize(policies.agg(F.min("customer_id").alias("holder")), "policy-holders")
+    joined = lookup(fact, holders, ["policy_sk"], row_id=_ROW_ID)
+    return _tally(joined, {"customer_matches_policy": F.col("customer_id") != F.col("holder")})
 
 
 def _check_event_values(fact: DataFrame) -> DataFrame:
@@ -68,9 +72,10 @@ def _check_event_values(fact: DataFrame) -> DataFrame:
 
 
 def _check_status_mart(warehouse: Warehouse) -> DataFrame:
-    statuses = warehouse.read(STATUS_MART).groupBy("policy_sk").count()
-    policies = warehouse.read("dim_policy").join(statuses, "policy_sk", "left")
-    return _tally(policies, {"policy_has_status": F.isnull("count")})
+    statuses = bitmap_of(warehouse.read(STATUS_MART), "policy_sk")
+    policies = warehouse.read("dim_policy").select("policy_sk")
+    marked = mark_present(policies, "policy_sk", statuses, "has_status")
+    return _tally(marked, {"policy_has_status": ~F.col("has_status")})
 
 
 def _check_renewals_mart(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
